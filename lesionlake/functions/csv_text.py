@@ -41,10 +41,15 @@ def leaves_quote_open(record: str) -> str:
     return f"""(contains({record}, '"') AND NOT {record} RLIKE r'{pattern}')"""
 
 
+def ends_inside_quotes(text: str) -> str:
+    return f"coalesce({leaves_quote_open(f'try_element_at({records(text)}, -1)')}, false)"
+
+
 def fields(record: str) -> str:
     """The fields of one record, unquoted. Records without quotes take the plain split."""
     raw = f"""regexp_extract_all(concat(',', {record}), r',((?:{_OPENED}")?+[^,]*+)', 1)"""
-    unquoted = """IF(startswith(f, '"'), regexp_replace(substring(f, 2), '"("?)', '$1'), f)"""
+    inside = f"""replace(substring(regexp_extract(f, r'^{_OPENED}', 0), 2), '""', '"')"""
+    unquoted = f"""IF(startswith(f, '"'), concat({inside}, regexp_replace(f, r'^{_OPENED}"?', '')), f)"""
     return f"""IF(contains({record}, '"'), transform({raw}, f -> {unquoted}), split({record}, ','))"""
 
 

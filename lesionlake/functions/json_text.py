@@ -33,6 +33,11 @@ def without_text_values(text: str) -> str:
     return rf"""regexp_replace({text}, r'"({_STRING_BODY})"(?=\s*+:)|"{_STRING_BODY}"', '"$1"')"""
 
 
+def number(value: str) -> str:
+    """A value that was parsed as text, as a double or null. The parser puts ``NaN`` and infinities in quotes."""
+    return f"""try_cast(btrim({value}, '"') AS DOUBLE)"""
+
+
 def last_entries(members: str) -> str:
     """The ``(key, value)`` entries of a parsed object, by key. Of a repeated key the last one counts."""
     entries, keys = f"reverse(map_entries({members}))", f"reverse(map_keys({members}))"

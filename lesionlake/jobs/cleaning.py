@@ -69,13 +69,14 @@ def clean(
     destination: WritableBucket,
     columns: Sequence[str] = EXPORT_COLUMNS,
     single_file: bool = True,
+    verify: bool = False,
     purge: bool = False,
 ) -> Cleaning:
     """Clean the exports under ``raw/``, write them under ``cleaned/`` and sort the images by their labels.
 
-    ``columns`` is the header that exports must have; columns beyond the usual ones pass through. With
-    ``purge``, raw images with a verified copy are deleted, last of all. The exports stay, so a run that
-    stopped at any point can be repeated and ends with the same outputs.
+    ``columns`` is the header that exports must have; columns beyond the usual ones pass through. Last of
+    all, ``verify`` records the copies that match their original, and ``purge`` also deletes those originals.
+    The exports stay, so a run that stopped at any point can be repeated and ends with the same outputs.
     """
     if purge:
         require_deletable(source)
@@ -99,8 +100,8 @@ def clean(
         lambda: export_table(table, f"{root}/{TABLE}", f"{root}/{SINGLE_FILE}" if single_file else None),
         lambda: export_label_mapping(mapping, f"{root}/{LABEL_MAPPING}"),
     )
-    if purge:
-        purge_originals(source, destination, sort, delete=True)
+    if verify or purge:
+        purge_originals(source, destination, sort, delete=purge)
     return Cleaning(table, mapping, sort, counted["before"], counted["after"])
 
 

@@ -140,11 +140,17 @@ def train_on_images(
 
 
 def train_on_folders(
-    spark: SparkSession, images: str, metadata: str | None, extractor: Extractor, store: str, **options
+    spark: SparkSession,
+    images: str,
+    metadata: str | None,
+    extractor: Extractor,
+    store: str,
+    prefix: str = "",
+    **options,
 ) -> ImageRun | None:
     """``train_on_images`` for the locations of the class folders, the CSV tree and the model store."""
     return train_on_images(
-        Tree(open_bucket(spark, images, must_exist=True)),
+        Tree(open_bucket(spark, images, must_exist=True), prefix),
         Tree(open_bucket(spark, metadata)) if metadata else None,
         extractor,
         ModelStore(open_bucket(spark, store)),

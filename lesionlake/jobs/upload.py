@@ -62,11 +62,16 @@ def upload(source: Bucket, destination: WritableBucket, uploader: str = UPLOADER
     return Transfer(files, counts)
 
 
-def upload_folder(
-    spark: SparkSession, source: str, destination: str, uploader: str = UPLOADER, packed: bool = False
-) -> Transfer:
-    """``upload`` between locations. Raises if the source is missing or is not a folder."""
+def open_ends(spark: SparkSession, source: str, destination: str, packed: bool) -> tuple[Bucket, WritableBucket]:
+    """The two buckets of an upload. Raises if the source is missing, is not a folder or holds the destination."""
     origin, target = open_bucket(spark, source, must_exist=True), open_bucket(spark, destination, packed=packed)
     if is_inside(target.location, origin.location):
         raise ValueError(f"The destination {destination} lies inside the source {source}")
-    return upload(origin, target, uploader)
+    return origin, target
+
+
+def upload_folder(
+    spark: SparkSession, source: str, destination: str, uploader: str = UPLOADER, packed: bool = False
+) -> Transfer:
+    """``upload`` between locations."""
+    return upload(*open_ends(spark, source, destination, packed), uploader)

@@ -131,13 +131,16 @@ def readiness(documents: DataFrame) -> DataFrame:
 
 def report_entries(documents: DataFrame) -> DataFrame:
     """A row per entry of each run's classification report, which mixes objects with a bare accuracy."""
-    report = json_text.parsed(json_text.without_text_values("body"), "classification_report map<string, string>")
-    reports = documents.where(f"document = '{METRICS}'").selectExpr("run_id", f"{report}.classification_report AS report")
-    entries = reports.selectExpr("run_id", f"inline({json_text.last_entries('report')}) AS (entry, value)")
+    metrics = json_text.parsed(json_text.without_text_values("body"), "classification_report map<string, string>")
     fields = {**MEASURES, "support": "support"}
-    measures = json_text.parsed("IF(startswith(value, '{'), value, NULL)", ", ".join(f"`{key}` double" for key in fields.values()))
-    return entries.selectExpr("*", f"{measures} AS measures").selectExpr(
-        "run_id", "entry", *(f"measures.`{key}` AS {name}" for name, key in fields.items()), "try_cast(value AS DOUBLE) AS accuracy"
+    schema = ", ".join(f"`{key}` double" for key in fields.values())
+    measures = json_text.parsed("IF(startswith(value, '{'), value, NULL)", schema)
+    return (
+        documents.where(f"document = '{METRICS}'")
+        .selectExpr("run_id", f"{metrics}.classification_report AS report")
+        .selectExpr("run_id", f"inline({json_text.last_entries('report')}) AS (entry, value)")
+        .selectExpr("*", f"{measures} AS measures", f"{json_text.number('value')} AS accuracy")
+        .selectExpr("run_id", "entry", *(f"measures.`{key}` AS {name}" for name, key in fields.items()), "accuracy")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.operators import class_metrics, curves, evaluation
 from lesionlake.operators.cleaning import kept_records
-from lesionlake.queries.inputs import CLASS_NAMES, N_CLASSES, feed
+from lesionlake.queries.inputs import CLASS_NAMES, N_CLASSES, feed, pairs
 from lesionlake.queries.metadata import KEPT_SQL
 from lesionlake.sources.tables import read_table
 
@@ -30,11 +30,6 @@ def _truth(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "reviewed_images")
 
 
-def pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The predictions that can be evaluated, each with its true class."""
-    return evaluation.counted_pairs(read_table(spark, folder, "predictions"), _truth(spark, folder), N_CLASSES)
-
-
 def _metrics(spark: SparkSession, folder: str) -> DataFrame:
     return class_metrics.run_metrics(class_metrics.count_cells(pairs(spark, folder)), N_CLASSES)
 

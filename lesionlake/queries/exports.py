@@ -7,10 +7,9 @@ from lesionlake.jobs.sorting import count_sorted_files
 from lesionlake.operators.cleaning import kept_records
 from lesionlake.operators.encoding import CODE_COLUMNS
 from lesionlake.plans.scratch import scratch_folder
-from lesionlake.queries.inputs import feed, raw_bucket
-from lesionlake.queries.landing import IMAGE_FILES_SQL, scratch_copy
+from lesionlake.queries.inputs import empty_bucket, feed, raw_bucket, scratch_copy
+from lesionlake.queries.landing import IMAGE_FILES_SQL
 from lesionlake.queries.metadata import CLEANED_SQL, KEPT_SQL, RECORD
-from lesionlake.sources.buckets import PackedBucket
 from lesionlake.sources.csv_exports import read_exports
 from lesionlake.sources.csv_folder import read_csv
 
@@ -90,7 +89,7 @@ UNION ALL SELECT *, 'updated' FROM (FROM incoming EXCEPT FROM stored) SEMI JOIN
 
 def clean_raw_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Run the cleaning job, purge included, on a copy of the bucket. Returns the table and files as written."""
-    destination = PackedBucket(spark, scratch_folder(spark, "cleaned"))
+    destination = empty_bucket(spark)
     cleaned = cleaning.clean(scratch_copy(spark, folder), destination, purge=True)
     table = read_csv(spark, f"{destination.location}/{cleaning.TABLE}", cleaned.table.schema)
     with_files = table.join(count_sorted_files(destination).drop("dx_label"), "image_id", "left")

@@ -1,10 +1,14 @@
-"""The tables of a dataset folder in the forms that several queries share."""
+"""The tables of a dataset folder in the forms that several queries share, and scratch places to write to."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.imaging.extractors import TileExtractor
 from lesionlake.learning.classifier import Classifier
-from lesionlake.sources.buckets import TableBucket
+from lesionlake.operators.evaluation import counted_pairs
+from lesionlake.plans.scratch import scratch_folder
+from lesionlake.sources.buckets import PackedBucket, TableBucket
+from lesionlake.sources.folder_bucket import FolderBucket
+from lesionlake.sources.model_store import ModelStore
 from lesionlake.sources.tables import read_table
 
 # Where training_files keeps its images and its CSV tree.
@@ -39,3 +43,22 @@ def saved_extractor(spark: SparkSession, folder: str) -> TileExtractor:
 
 def saved_head(spark: SparkSession, folder: str) -> Classifier:
     return Classifier.from_weights(read_table(spark, folder, "network_weights"))
+
+
+def pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The predictions that can be evaluated, each with its true class."""
+    predictions, truth = (read_table(spark, folder, name) for name in ("predictions", "reviewed_images"))
+    return counted_pairs(predictions, truth, N_CLASSES)
+
+
+def empty_bucket(spark: SparkSession) -> PackedBucket:
+    return PackedBucket(spark, scratch_folder(spark, "bucket"))
+
+
+def scratch_copy(spark: SparkSession, folder: str) -> PackedBucket:
+    """A copy of the landing bucket that a query may change."""
+    return PackedBucket.copy_of(raw_bucket(spark, folder), scratch_folder(spark, "bucket"))
+
+
+def empty_store(spark: SparkSession) -> ModelStore:
+    return ModelStore(FolderBucket(spark, scratch_folder(spark, "store")))

@@ -13,10 +13,8 @@ from lesionlake.operators.profiling import lower_median
 from lesionlake.operators.splits import split_sizes
 from lesionlake.plans.concurrency import concurrently
 from lesionlake.plans.joins import lookup
-from lesionlake.plans.scratch import scratch_folder
-from lesionlake.queries.inputs import feed, raw_bucket, upload_source
+from lesionlake.queries.inputs import empty_bucket, feed, raw_bucket, scratch_copy, upload_source
 from lesionlake.queries.metadata import CLEAN_METADATA_SQL, KEPT_SQL
-from lesionlake.sources.buckets import PackedBucket
 
 REBASED = "data/"
 FIRST_HALF = "modified_at < TIMESTAMP '2025-07-01 00:00:00Z'"
@@ -44,15 +42,6 @@ FROM (SELECT f.*, dx_label::BIGINT AS dx_label, 'cleaned/img/' || dx_label::BIGI
       FROM ({IMAGE_FILES_SQL}) f LEFT JOIN ({CLEAN_METADATA_SQL}) USING (image_id))"""
 
 
-def _scratch_bucket(spark: SparkSession) -> PackedBucket:
-    return PackedBucket(spark, scratch_folder(spark, "bucket"))
-
-
-def scratch_copy(spark: SparkSession, folder: str) -> PackedBucket:
-    """A copy of the landing bucket that a query may change."""
-    return PackedBucket.copy_of(raw_bucket(spark, folder), scratch_folder(spark, "bucket"))
-
-
 def _labels(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return with_labels(kept_records(feed(spark, folder)))
 
@@ -78,7 +67,7 @@ FROM (SELECT object_key, 'data/' || replace(object_key[5:], '\', '/') AS target_
 
 def ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Upload the source folder into an empty bucket, and tell what happened to each file."""
-    return upload(upload_source(spark, folder), _scratch_bucket(spark)).files.selectExpr(
+    return upload(upload_source(spark, folder), empty_bucket(spark)).files.selectExpr(
         "object_key AS path",
         f"{paths.file_name('object_key')} AS original_filename",
         "dest_key AS landing_key",
@@ -112,7 +101,7 @@ FROM raw_objects o FULL JOIN (FROM ({UPLOADS_SQL}) WHERE status = 'uploaded') u
 
 def sort_images_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the raw images into one folder per label, and tell what happened to each."""
-    sort = sorting.sort_images(raw_bucket(spark, folder), _scratch_bucket(spark), *_labels(spark, folder))
+    sort = sorting.sort_images(raw_bucket(spark, folder), empty_bucket(spark), *_labels(spark, folder))
     return sort.files.selectExpr("object_key", "image_id", "dx_label", "dest_key", "status")
 
 
@@ -121,7 +110,7 @@ SORT_IMAGES_BY_LABEL_SQL = f"SELECT object_key, image_id, dx_label, dest_key, st
 
 def resume_image_sort(spark: SparkSession, folder: str) -> DataFrame:
     """Sort the files of the first half of 2025, stop, and sort again. Tells which attempt wrote each copy."""
-    source, destination, labels = raw_bucket(spark, folder), _scratch_bucket(spark), _labels(spark, folder)
+    source, destination, labels = raw_bucket(spark, folder), empty_bucket(spark), _labels(spark, folder)
     stopped = sorting.sort_images(source, destination, *labels, only=FIRST_HALF)
     resumed = sorting.sort_images(source, destination, *labels)
     first, second = (
@@ -140,7 +129,7 @@ FROM ({SORTED_SQL}) WHERE status = 'copied'"""
 def purge_raw(spark: SparkSession, folder: str) -> DataFrame:
     """In a copy of the bucket, sort the images and delete the verified originals. Tells why the rest stays."""
     bucket, labels = concurrently(spark, lambda: scratch_copy(spark, folder), lambda: _labels(spark, folder))
-    before, destination = bucket.listing(paths.RAW), _scratch_bucket(spark)
+    before, destination = bucket.listing(paths.RAW), empty_bucket(spark)
     sort = sorting.sort_images(bucket, destination, *labels)
     return sorting.explain_retention(before, sort, sorting.purge_originals(bucket, destination, sort, delete=True))
 

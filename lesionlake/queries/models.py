@@ -11,9 +11,6 @@ from lesionlake.learning.training import BEST_MODEL, TrainingSettings, history_t
 from lesionlake.plans.scratch import scratch_folder
 from lesionlake.queries import inputs
 from lesionlake.queries.inputs import CHANNELS
-from lesionlake.sources.buckets import PackedBucket
-from lesionlake.sources.folder_bucket import FolderBucket
-from lesionlake.sources.model_store import ModelStore
 from lesionlake.sources.tables import no_rows, read_table
 
 EPOCHS_BEFORE_STOP = 3
@@ -37,10 +34,6 @@ def _split(spark: SparkSession, folder: str) -> DataFrame:
     return training.split_feature_maps(read_table(spark, folder, "feature_maps"), CHANNELS)
 
 
-def _scratch_store(spark: SparkSession) -> ModelStore:
-    return ModelStore(FolderBucket(spark, scratch_folder(spark, "store")))
-
-
 def global_avg_pool(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored feature map's mean per channel."""
     return by_channel(_pooled(spark, folder), "image_id")
@@ -118,11 +111,11 @@ def train_image_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Run the training job on the class folders, and return its verdict on each validation image."""
     bucket = inputs.training_bucket(spark, folder)
     images, metadata = training.Tree(bucket, inputs.CLASS_FOLDERS), training.Tree(bucket, inputs.CSV_TREE)
-    run = training.train_on_images(images, metadata, inputs.saved_extractor(spark, folder), _scratch_store(spark))
+    run = training.train_on_images(images, metadata, inputs.saved_extractor(spark, folder), inputs.empty_store(spark))
     return run.validation.drop("label", "prediction") if run else no_rows(spark, _VALIDATED)
 
 
 def upload_to_served_model(spark: SparkSession, folder: str) -> DataFrame:
     """Upload, clean, train and publish, and return the served statistics under diagnosis names."""
-    source, data = inputs.upload_source(spark, folder), PackedBucket(spark, scratch_folder(spark, "bucket"))
-    return upload_and_serve(source, data, _scratch_store(spark), inputs.saved_extractor(spark, folder))
+    source, data = inputs.upload_source(spark, folder), inputs.empty_bucket(spark)
+    return upload_and_serve(source, data, inputs.empty_store(spark), inputs.saved_extractor(spark, folder))

@@ -7,11 +7,9 @@ from lesionlake.jobs.publishing import publish
 from lesionlake.jobs.serving import ServedRun
 from lesionlake.operators import history, runs
 from lesionlake.plans.concurrency import concurrently
-from lesionlake.plans.scratch import scratch_folder
-from lesionlake.queries.evaluation import CONFUSION_MATRIX_SQL, PAIRS_SQL, WEIGHTED_METRICS_SQL, pairs
-from lesionlake.queries.inputs import CLASS_NAMES
-from lesionlake.sources.folder_bucket import FolderBucket
-from lesionlake.sources.model_store import ModelStore, documents_of, newest_pointer, run_documents
+from lesionlake.queries.evaluation import CONFUSION_MATRIX_SQL, PAIRS_SQL, WEIGHTED_METRICS_SQL
+from lesionlake.queries.inputs import CLASS_NAMES, empty_store, pairs
+from lesionlake.sources.model_store import documents_of, newest_pointer, run_documents
 from lesionlake.sources.tables import read_table
 
 RUNS_SQL = r"""
@@ -93,7 +91,7 @@ SELECT run_id, epoch, learning_rate, next_rate, next_rate < learning_rate AS red
 
 def publish_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every scored run to a new model store, and return what its files and pointer then say."""
-    store = ModelStore(FolderBucket(spark, scratch_folder(spark, "store")))
+    store = empty_store(spark)
     published = publish(pairs(spark, folder), CLASS_NAMES, store)
     documents, current = concurrently(spark, store.documents, store.current_run_id)
     stored = published.join(runs.headline_metrics(documents).withColumnRenamed("run_id", "folder"), "folder")

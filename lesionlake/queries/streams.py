@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.plans.scratch import scratch_folder
 from lesionlake.queries.evaluation import LOSS_SQL, PAIRS_SQL
-from lesionlake.queries.inputs import N_CLASSES, saved_extractor, saved_head
+from lesionlake.queries.inputs import N_CLASSES, empty_bucket, saved_extractor, saved_head
 from lesionlake.queries.landing import IMAGE_FILES_SQL, UPLOADS_SQL
 from lesionlake.queries.metadata import KEPT_SQL
 from lesionlake.queries.runs import EARLY_STOPPING_SQL, RUNS_SQL
-from lesionlake.sources.buckets import PackedBucket
 from lesionlake.sources.tables import read_table, stream_table
 from lesionlake.streaming import files, metadata, runs
 
 
 def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land files as they appear, the newest of each name winning, and describe what has landed."""
-    bucket = PackedBucket(spark, scratch_folder(spark, "bucket"))
+    bucket = empty_bucket(spark)
     winners = files.land_files(stream_table(spark, folder, "upload_files"), bucket).catch_up()
     landed = bucket.digests(winners, "dest_key", "content_sha256")
     return landed.selectExpr("dest_key AS landing_key", "object_key AS source_path", "content_sha256", "n_sources")

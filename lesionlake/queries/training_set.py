@@ -11,12 +11,10 @@ from lesionlake.plans.concurrency import concurrently
 from lesionlake.plans.joins import lookup
 from lesionlake.plans.scratch import scratch_folder
 from lesionlake.queries.exports import DECIMAL_SQL, FIELDS_SQL, TEXT_SQL
-from lesionlake.queries.inputs import CLASS_FOLDERS, CSV_TREE, training_bucket
+from lesionlake.queries.inputs import CLASS_FOLDERS, CSV_TREE, empty_store, training_bucket
 from lesionlake.sources.class_folders import class_images, number_classes
 from lesionlake.sources.csv_exports import EXPORT_COLUMNS
 from lesionlake.sources.csv_tree import CsvTree, read_csv_tree
-from lesionlake.sources.folder_bucket import FolderBucket
-from lesionlake.sources.model_store import ModelStore
 
 TREE_COLUMNS = (*EXPORT_COLUMNS, *CODE_COLUMNS.values(), "dx_name")
 TREE_NUMBERS = ("age", *CODE_COLUMNS.values())
@@ -114,7 +112,7 @@ SELECT * REPLACE ({_NUMBERS_SQL}) FROM (SELECT path, {_TEXTS_SQL} FROM ({_GOOD_R
 def metadata_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Write the summary document of the CSV tree, and return its values."""
     leaves = summary_leaves(_tree(spark, folder))
-    ModelStore(FolderBucket(spark, scratch_folder(spark, "store"))).write_documents(summary_report(leaves, "summary"))
+    empty_store(spark).write_documents(summary_report(leaves, "summary"))
     return leaves.drop("order")
 
 

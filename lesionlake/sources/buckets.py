@@ -8,7 +8,8 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lesionlake.functions.paths import is_folder, is_under
+from lesionlake.functions.csv_text import utf8_text, without_byte_order_mark
+from lesionlake.functions.paths import below, is_folder, is_under
 from lesionlake.sources.filesystem import qualify, timestamped_name
 from lesionlake.sources.keyed_table import KeyedTable
 from lesionlake.sources.tables import no_rows
@@ -30,6 +31,8 @@ class Bucket(ABC):
     """Files that can be listed and read. Size and content are null for a file that cannot be read."""
 
     spark: SparkSession
+    # Whether a large file may come as several ``line_blocks``.
+    splits_files = False
 
     @abstractmethod
     def listing(self, prefix: str = "") -> DataFrame:
@@ -50,13 +53,16 @@ class Bucket(ABC):
         A bucket may answer from the digests that it recorded while writing, unless it is to ``reread``.
         """
 
-    def line_blocks(self, folder: str, where: str) -> DataFrame:
-        """The chosen text files directly in a folder, as ``object_key``, ``block`` (from 0) and ``content``.
+    @abstractmethod
+    def line_blocks(self, prefix: str, where: str, recursive: bool) -> DataFrame:
+        """Like ``objects``, with ``object_key``, ``block`` (from 0) and ``content``. No line spans two blocks."""
 
-        No line crosses from one block into the next.
-        """
-        directly_inside = f"instr(substring(object_key, {len(folder) + 1}), '/') = 0"
-        return self.objects(folder, f"{directly_inside} AND {where}").selectExpr("object_key", "0L AS block", "content")
+    def csv_blocks(self, prefix: str, recursive: bool) -> DataFrame:
+        """The ``line_blocks`` of CSV files as ``text``, which is null if they are ``unreadable`` or not UTF-8."""
+        content = f"IF(block = 0, {without_byte_order_mark('content')}, content)"
+        return self.line_blocks(prefix, "endswith(object_key, '.csv')", recursive).selectExpr(
+            "object_key", "block", "content IS NULL AS unreadable", f"{utf8_text(content)} AS text"
+        )
 
 
 class WritableBucket(Bucket):
@@ -103,6 +109,10 @@ class _RowBucket(Bucket):
         digest = "sha2(content, 256)" if reread else "sha256"
         return wanted.join(self._rows().selectExpr(f"object_key AS {key}", f"{digest} AS {name}"), key)
 
+    def line_blocks(self, prefix: str, where: str, recursive: bool) -> DataFrame:
+        within_reach = f"({recursive} OR NOT contains({below('object_key', prefix)}, '/'))"
+        return self.objects(prefix, f"{within_reach} AND {where}").selectExpr("object_key", "0L AS block", "content")
+
 
 class TableBucket(_RowBucket):
     """A read-only view of a DataFrame with a unique key column, ``modified_at`` and ``content``."""
@@ -150,4 +160,5 @@ class PackedBucket(_RowBucket, WritableBucket):
 
     @staticmethod
     def _stamped(files: DataFrame) -> DataFrame:
-        return files.selectExpr("* EXCEPT (content)", "current_timestamp() AS modified_at", *_DESCRIBED_CONTENT)
+        others = files.drop("modified_at", "size_bytes")
+        return others.selectExpr("* EXCEPT (content)", "current_timestamp() AS modified_at", *_DESCRIBED_CONTENT)

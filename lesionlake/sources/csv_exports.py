@@ -85,10 +85,7 @@ class Exports:
 
 def read_exports(bucket: Bucket) -> Exports:
     """Find the CSV files directly under ``raw/`` and check that each is readable UTF-8 with a header."""
-    content = f"IF(block = 0, {csv_text.without_byte_order_mark('content')}, content)"
-    blocks = bucket.line_blocks(RAW, "endswith(object_key, '.csv')").selectExpr(
-        "object_key", "block", "content IS NULL AS unreadable", f"{csv_text.utf8_text(content)} AS text"
-    )
+    blocks = bucket.csv_blocks(RAW, recursive=False)
     files = (
         blocks.selectExpr("*", f"{csv_text.first_line('text')} AS first_line")
         .selectExpr("object_key", "block", "unreadable", "text IS NULL AS not_text", "first_line")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from lesionlake.functions import csv_text
 from lesionlake.functions.expressions import literal, named, quoted
 from lesionlake.plans.joins import broadcast_if_small, lookup
-from lesionlake.plans.scratch import checkpoint
+from lesionlake.plans.scratch import checkpoint, measured_checkpoint
 from lesionlake.sources.buckets import Bucket
 
 
@@ -38,12 +38,47 @@ class CsvTree:
         return self.rows.where("NOT is_header").select("path", *named(**texts)).select("path", *named(**typed))
 
 
+def _number_pieces(blocks: DataFrame) -> DataFrame:
+    """Give blocks that a quoted field runs across the same ``piece``, and tell if that piece is ``unclosed``.
+
+    A block is read both ways, as if it began outside quotes and as if inside. That shows whether it keeps,
+    flips or sets the state, and a window over these few flags per block then finds the true states.
+    """
+    if_outside, if_inside = (csv_text.ends_inside_quotes(text) for text in ("text", """concat('"', text)"""))
+    so_far = "OVER (PARTITION BY object_key ORDER BY block)"
+    last_set = f"coalesce(last(IF(if_outside = if_inside, int(if_outside) - flips, NULL), true) {so_far}, 0)"
+    return (
+        blocks.selectExpr("object_key", "block", f"{if_outside} AS if_outside", f"{if_inside} AS if_inside")
+        .selectExpr("*", f"count_if(if_outside AND NOT if_inside) {so_far} AS flips")
+        .selectExpr("object_key", "block", f"pmod({last_set} + flips, 2) = 0 AS closes")
+        .selectExpr("*", f"count_if(closes) {so_far} - int(closes) AS piece")
+        .selectExpr("* EXCEPT (closes)", "piece = count_if(closes) OVER (PARTITION BY object_key) AS unclosed")
+    )
+
+
+def _headed_pieces(blocks: DataFrame) -> DataFrame:
+    """Turn blocks of lines into pieces that each read like a file: whole records below the file's header."""
+    blocks, found = measured_checkpoint(blocks, any_split="max(block) > 0")
+    if not found["any_split"]:
+        return blocks
+    numbered = blocks.join(_number_pieces(blocks), ["object_key", "block"])
+    # What follows a quote that never closes may be most of a file, so it is not gathered.
+    gathered = "array_join(sort_array(collect_list(IF(unclosed, NULL, struct(block, text)))).text, '')"
+    text = f"""CASE WHEN bool_or(text IS NULL) THEN NULL WHEN bool_or(unclosed) THEN '"' ELSE {gathered} END"""
+    pieces = checkpoint(numbered.groupBy("object_key", "piece").agg(*named(unreadable="bool_or(unreadable)", text=text)))
+
+    starts = pieces.selectExpr("object_key", "piece", f"get({csv_text.records('text')}, 0) AS record")
+    headers = starts.groupBy("object_key").agg(*named(header="min(nvl2(record, struct(piece, record), NULL))"))
+    headed = r"IF(piece > header.piece, concat(header.record, '\r\n', text), text)"
+    return lookup(pieces, headers, "object_key").selectExpr("object_key", "unreadable", f"{headed} AS text")
+
+
 def read_csv_tree(bucket: Bucket, prefix: str = "") -> CsvTree:
     """Read the files that end in ``.csv`` at any depth below a prefix."""
-    text = csv_text.utf8_text(csv_text.without_byte_order_mark("content"))
+    blocks = bucket.csv_blocks(prefix, recursive=True)
     files = (
-        bucket.objects(prefix, "endswith(object_key, '.csv')")
-        .selectExpr("object_key AS path", "content IS NULL AS unreadable", f"{csv_text.records(text)} AS records")
+        (_headed_pieces(blocks) if bucket.splits_files else blocks)
+        .selectExpr("object_key AS path", "unreadable", f"{csv_text.records('text')} AS records")
         .selectExpr(
             "path",
             "records",

@@ -119,6 +119,8 @@ def _write(root: str, key: str, content: bytes | None) -> tuple[str | None]:
 class FolderBucket(WritableBucket):
     """Loose files below ``location``. Each is written atomically, so a retried task does no harm."""
 
+    splits_files = True
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = qualify(spark, location)
@@ -141,8 +143,8 @@ class FolderBucket(WritableBucket):
         hashed = with_computed(self._deal(wanted), digest, [key], f"_exists boolean, {name} string")
         return hashed.where("_exists").drop("_exists")
 
-    def line_blocks(self, folder: str, where: str) -> DataFrame:
-        files = self._walk(folder, recursive=False).where(f"NOT {is_folder('object_key')} AND {where}")
+    def line_blocks(self, prefix: str, where: str, recursive: bool) -> DataFrame:
+        files = self._walk(prefix, recursive).where(f"NOT {is_folder('object_key')} AND {where}")
         blocks = files.selectExpr("object_key", f"explode(sequence(0L, size_bytes DIV {LINE_BLOCK_BYTES})) AS block")
         read = functools.partial(_read_lines, self.location, LINE_BLOCK_BYTES)
         return with_computed(self._deal(blocks, per_task=8), read, ["object_key", "block"], "content binary")
