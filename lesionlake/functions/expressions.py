@@ -33,6 +33,21 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
+def struct(**fields: str) -> str:
+    """A struct with one field per keyword."""
+    return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
+
+
+def array(elements: Iterable[object]) -> str:
+    """An array of expressions or numbers."""
+    return f"array({', '.join(map(str, elements))})"
+
+
+def once(costly: str) -> str:
+    """The same value, behind a generator, so that the optimizer cannot copy its work into a later filter."""
+    return f"explode(array({costly}))"
+
+
 def is_finite(number: str) -> str:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
     return f"(abs({number}) < double('inf'))"

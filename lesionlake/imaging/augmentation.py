@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from lesionlake.functions.expressions import uniform
+from lesionlake.functions.expressions import array, struct, uniform
 from lesionlake.imaging.pictures import Pictures
 from lesionlake.imaging.pixels import INPUT_SIZE
 from lesionlake.operators.splits import SEED
@@ -21,19 +21,19 @@ FLIP_CHANCE = 0.5
 
 
 def draws(key: str, epoch: str, seed: int = SEED) -> str:
-    """A struct of independent arguments for ``pixels.warp`` that depend on the key, epoch and seed alone."""
+    """A struct of independent arguments for ``Resampler.warp`` that depend on the key, epoch and seed alone."""
 
     def draw(name: str, low: float, high: float) -> str:
         return uniform(low, high, str(seed), f"'{name}'", epoch, key)
 
-    fields = [f"{draw(name, *limits)} AS {name}" for name, limits in RANGES.items()]
-    return f"struct({', '.join(fields)}, {draw('flipped', 0, 1)} < {FLIP_CHANCE}D AS flipped)"
+    geometry = {name: draw(name, *limits) for name, limits in RANGES.items()}
+    return struct(**geometry, flipped=f"{draw('flipped', 0, 1)} < {FLIP_CHANCE}D")
 
 
 def training_views(
     pictures: DataFrame, key: str, epochs: Iterable[int], size: tuple[int, int] = INPUT_SIZE, seed: int = SEED
 ) -> Pictures:
     """One view of each picture per ``epoch``: resized, warped by its draws and scaled to the range 0 to 1."""
-    per_epoch = pictures.selectExpr("*", f"explode(array({', '.join(map(str, epochs))})) AS epoch")
+    per_epoch = pictures.selectExpr("*", f"explode({array(epochs)}) AS epoch")
     drawn = per_epoch.selectExpr("*", f"inline(array({draws(key, 'epoch', seed)}))")
     return Pictures(drawn).resize(size).warp(*RANGES, "flipped").rescale()

@@ -16,7 +16,7 @@ from pathlib import Path
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from lesionlake.functions.expressions import literal
+from lesionlake.functions.expressions import literal, once
 from lesionlake.plans.scratch import scratch_folder
 from lesionlake.sources.filesystem import resolve, write_file
 
@@ -76,5 +76,5 @@ def decode_images(files: DataFrame) -> DataFrame:
     The bytes decide the format, not the file's name. All four are null for a file that cannot be decoded.
     """
     _register(files.sparkSession)
-    # Behind a generator, the call cannot be copied into a later filter and run twice.
-    return files.selectExpr("* EXCEPT (content)", f"inline(array({_FUNCTION}(content)))")
+    decoded = files.selectExpr("* EXCEPT (content)", f"{once(f'{_FUNCTION}(content)')} AS _picture")
+    return decoded.selectExpr("* EXCEPT (_picture)", "_picture.*")

@@ -61,26 +61,29 @@ class TileExtractor(Extractor):
         return self.layer.bias.size
 
     @functools.cached_property
-    def _kernel_by_colour(self) -> np.ndarray:
-        """The kernel for unscaled inputs that are ordered by colour first, as ``pixels.warp`` stores them."""
-        by_pixel = self.layer.kernel.reshape(TILE * TILE, 3, -1)
-        return by_pixel.transpose(1, 0, 2).reshape(self.layer.kernel.shape) * pixels.PIXEL_SCALE
-
-    def _activations(self, view: np.ndarray) -> np.ndarray:
-        down, across = view.shape[0] // TILE, view.shape[1] // TILE
-        precision = np.float32 if view.dtype == np.float32 else np.float64
-        tiles = view.reshape(down, TILE, across, TILE, 3).transpose(0, 2, 4, 1, 3).astype(precision, order="C")
-        outputs = tiles.reshape(down * across, -1) @ self._kernel_by_colour.astype(precision, copy=False)
-        return (outputs + self.layer.bias).clip(0, ACTIVATION_CEILING)
+    def _kernel(self) -> np.ndarray:
+        """The kernel for inputs from 0 to 255."""
+        return self.layer.kernel * pixels.PIXEL_SCALE
+
+    def _activations(self, planes: np.ndarray, run: int, kernel: np.ndarray) -> np.ndarray:
+        """A row per channel and a column per tile. One line of a tile is ``run`` adjacent values of a plane."""
+        # Seen as single items, the lines are rearranged many times faster than their values would be.
+        lines = np.ascontiguousarray(planes).view(f"V{run * planes.itemsize}")
+        tiles = lines.reshape(len(planes), -1, TILE, lines.shape[2]).transpose(1, 3, 0, 2).copy().view(planes.dtype)
+        outputs = kernel.T @ tiles.reshape(-1, len(kernel)).astype(kernel.dtype, copy=False).T
+        outputs += self.layer.bias[:, None].astype(kernel.dtype)
+        return outputs.clip(0, ACTIVATION_CEILING, out=outputs)
 
     def pool(self, view: np.ndarray) -> np.ndarray:
-        return self._activations(view).mean(axis=0)
+        by_colour = self._kernel.reshape(-1, 3, self.n_features).swapaxes(0, 1).reshape(self._kernel.shape)
+        activations = self._activations(view.transpose(2, 0, 1), TILE, by_colour.astype(np.result_type(view, 1.0)))
+        return activations.mean(axis=1).astype(np.float64)
 
     def features(self, picture: np.ndarray) -> np.ndarray:
         """Enlarging a small picture repeats whole tiles, so each distinct one is computed once and weighted."""
         (rows, row_shares), (columns, column_shares) = map(_distinct_strips, picture.shape, self.size)
-        activations = self._activations(picture.take(rows, axis=0).take(columns, axis=1))
-        return np.outer(row_shares, column_shares).ravel() @ activations
+        distinct = pixels.gather(picture, rows, columns).reshape(1, len(rows), -1)
+        return self._activations(distinct, TILE * 3, self._kernel) @ (row_shares[:, None] * column_shares).ravel()
 
 
 @functools.lru_cache(maxsize=2)

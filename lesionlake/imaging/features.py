@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lesionlake.functions import scores
+from lesionlake.functions.expressions import array
 from lesionlake.imaging import pixels
 from lesionlake.imaging.augmentation import draws
 from lesionlake.imaging.decoding import decode_images
@@ -30,9 +31,10 @@ def with_augmented_features(
     """
 
     def pool_views(picture: np.ndarray, row: dict) -> np.ndarray:
-        return np.stack([extractor.pool(pixels.warp(picture, **drawn, dtype=np.float32)) for drawn in row["_draws"]])
+        resampler = pixels.Resampler(picture)
+        return np.stack([extractor.pool(resampler.warp(**drawn, dtype=np.float32)) for drawn in row["_draws"]])
 
-    numbers = f"array({', '.join(map(str, epochs))})"
+    numbers = array(epochs)
     drawn = pictures.selectExpr("*", f"transform({numbers}, epoch -> {draws(key, 'epoch', seed)}) AS _draws")
     pooled = Pictures(drawn).resize(extractor.size).then(pool_views, "_draws")
     views = pooled.select(Output("_views array<array<double>>", lambda features: (list(features),)))
@@ -42,9 +44,13 @@ def with_augmented_features(
 def classify_files(files: DataFrame, extractor: Extractor, classifier: Classifier) -> DataFrame:
     """Replace ``content`` by a ``status`` (``scored`` or ``invalid``), the class index and its probability."""
     classifier.require_inputs(extractor.n_features)
-    # One picture at a time: a matrix product over a batch would let the last digits depend on its neighbours.
-    output = Output("probabilities array<double>", lambda picture: (classifier.probabilities(extractor.features(picture)),))
-    return Pictures(decode_images(files)).select(output).selectExpr(
+
+    def classify(picture: np.ndarray) -> tuple[np.ndarray]:
+        # One at a time: in a matrix product over a batch, the last digits would depend on the neighbours.
+        return (classifier.probabilities(extractor.features(picture)),)
+
+    scored = Pictures(decode_images(files)).select(Output("probabilities array<double>", classify))
+    return scored.selectExpr(
         "* EXCEPT (format, height, width, probabilities)",
         "nvl2(probabilities, 'scored', 'invalid') AS status",
         f"{scores.likeliest('probabilities')} AS prediction",

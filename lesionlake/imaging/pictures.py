@@ -33,13 +33,25 @@ class Output:
     compute: Callable[[np.ndarray], tuple[Any, ...]]
 
 
-def _digest(picture: np.ndarray) -> str:
-    return hashlib.sha256(picture.tobytes()).hexdigest()
+def _as_bytes(picture: np.ndarray) -> tuple[int, int, bytes]:
+    return *picture.shape[:2], picture.astype(np.uint8, casting="safe", copy=False).tobytes()
 
 
-def _colour_means(picture: np.ndarray) -> np.ndarray:
+def _as_floats(picture: np.ndarray) -> tuple[int, int, np.ndarray]:
+    return *picture.shape[:2], picture.astype(np.float32).ravel()
+
+
+def _sha256(picture: np.ndarray) -> str:
+    return hashlib.sha256(np.ascontiguousarray(picture)).hexdigest()
+
+
+def _colour_means(picture: np.ndarray) -> list[float]:
     height, width, _ = picture.shape
-    return picture.sum(axis=0, dtype=np.float64).sum(axis=0) / (height * width)
+    return (picture.sum(axis=0, dtype=np.float64).sum(axis=0) / (height * width)).tolist()
+
+
+def _range(picture: np.ndarray) -> tuple[float, ...]:
+    return *_colour_means(picture), float(picture.min()), float(picture.max())
 
 
 def _moments(picture: np.ndarray) -> tuple[float, ...]:
@@ -47,19 +59,19 @@ def _moments(picture: np.ndarray) -> tuple[float, ...]:
     brightness = picture.sum(axis=2, dtype=np.float64)
     by_row, by_column = brightness.sum(axis=1), brightness.sum(axis=0)
     totals = (by_row.sum(), by_row @ np.arange(1, height + 1), by_column @ np.arange(1, width + 1))
-    return *(total / picture.size for total in totals), float(picture[height // 4, width // 4, 0])
+    return *(float(total) / picture.size for total in totals), float(picture[height // 4, width // 4, 0])
 
 
 _MEANS = "mean_red double, mean_green double, mean_blue double"
 
 # The picture itself: as bytes, or as floats after a step that leaves fractions.
-PIXELS = Output("height int, width int, pixels binary", lambda p: (*p.shape[:2], p.astype(np.uint8, casting="safe").tobytes()))
-VALUES = Output("height int, width int, values array<float>", lambda p: (*p.shape[:2], p.astype(np.float32).ravel()))
+PIXELS = Output("height int, width int, pixels binary", _as_bytes)
+VALUES = Output("height int, width int, values array<float>", _as_floats)
 
 # Compact descriptions, for checking and monitoring. The moments change when the picture moves.
-DIGEST = Output("pixel_sha256 string, pixel_sum bigint", lambda p: (_digest(p), int(p.sum(dtype=np.int64))))
-COLOURS = Output(f"{_MEANS}, pixel_sha256 string", lambda p: (*_colour_means(p), _digest(p)))
-RANGE = Output(f"{_MEANS}, min_value double, max_value double", lambda p: (*_colour_means(p), float(p.min()), float(p.max())))
+DIGEST = Output("pixel_sha256 string, pixel_sum bigint", lambda picture: (_sha256(picture), int(picture.sum())))
+COLOURS = Output(f"{_MEANS}, pixel_sha256 string", lambda picture: (*_colour_means(picture), _sha256(picture)))
+RANGE = Output(f"{_MEANS}, min_value double, max_value double", _range)
 MOMENTS = Output("mean_value double, y_moment double, x_moment double, probe_red double", _moments)
 
 Step = Callable[[np.ndarray, dict[str, Any]], np.ndarray]
@@ -86,8 +98,12 @@ class Pictures:
         return self.then(lambda picture, _: picture * scale + offset)
 
     def warp(self, *columns: str) -> "Pictures":
-        """Resample with each row's own values of some arguments of ``pixels.warp``, held in columns so named."""
-        return self.then(lambda picture, row: pixels.warp(picture, **{name: row[name] for name in columns}), *columns)
+        """Resample bytes with each row's own arguments for ``Resampler.warp``, held in columns so named."""
+
+        def step(picture: np.ndarray, row: dict[str, Any]) -> np.ndarray:
+            return pixels.Resampler(picture).warp(**{name: row[name] for name in columns})
+
+        return self.then(step, *columns)
 
     def select(self, output: Output) -> DataFrame:
         """Run the steps and put the output's columns in place of ``pixels``. They are null where that is."""
@@ -101,4 +117,5 @@ class Pictures:
                 picture = step(picture, row)
             return compute(picture)
 
-        return with_computed(self.rows, run, ["height", "width", "pixels", *parameters], output.columns, drop=["pixels"])
+        inputs = ["height", "width", "pixels", *parameters]
+        return with_computed(self.rows, run, inputs, output.columns, drop=["pixels"])

@@ -9,20 +9,26 @@ from numpy.typing import DTypeLike
 INPUT_SIZE = (224, 224)
 PIXEL_SCALE = 1 / 255
 
+_COLOUR_SHIFTS = np.array([[0], [8], [16]], np.int32)
+
 
 def nearest_indices(source_length: int, target_length: int) -> np.ndarray:
     """For each position along a resized axis, the source position under its centre."""
     return (2 * np.arange(target_length) + 1) * source_length // (2 * target_length)
 
 
-def resize(picture: np.ndarray, size: tuple[int, int] = INPUT_SIZE) -> np.ndarray:
-    """Resize by nearest neighbour, ignoring the aspect ratio."""
-    rows, columns = (nearest_indices(*lengths) for lengths in zip(picture.shape, size))
-    if picture.shape[0] < size[0]:
+def gather(picture: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The picture of the given rows and columns. Picking columns costs more, so it is done on the fewer rows."""
+    if len(picture) < len(rows):
         return picture.take(columns, axis=1).take(rows, axis=0)
     return picture.take(rows, axis=0).take(columns, axis=1)
 
 
+def resize(picture: np.ndarray, size: tuple[int, int] = INPUT_SIZE) -> np.ndarray:
+    """Resize by nearest neighbour, ignoring the aspect ratio."""
+    return gather(picture, *map(nearest_indices, picture.shape, size))
+
+
 def mirror(picture: np.ndarray) -> np.ndarray:
     return picture[:, ::-1]
 
@@ -35,43 +41,70 @@ def _blend(near: np.ndarray, far: np.ndarray, share: np.ndarray) -> np.ndarray:
     return far
 
 
-def warp(
-    picture: np.ndarray,
-    angle: float = 0.0,
-    shift_y: float = 0.0,
-    shift_x: float = 0.0,
-    zoom_y: float = 1.0,
-    zoom_x: float = 1.0,
-    flipped: bool = False,
-    dtype: DTypeLike = np.float64,
-) -> np.ndarray:
-    """Zoom, shift and rotate about the centre, then mirror, all in one bilinear resampling.
-
-    The angle is in degrees and shifts are shares of the size. A zoom below 1 magnifies. Edge pixels are
-    repeated outward, and the result keeps the picture's size and scale.
+def _unpack(words: np.ndarray, dtype: DTypeLike) -> np.ndarray:
+    """One row of values per colour."""
+    return (words >> _COLOUR_SHIFTS & 0xFF).astype(dtype)
+
+
+class Resampler:
+    """A picture of bytes, prepared once for any number of bilinear warps.
+
+    Each pixel becomes one word, so that a single lookup fetches all its colours. The spare byte marks pixels
+    that differ from a neighbour below or to the right. Only there is anything to interpolate.
     """
-    height, width, colours = picture.shape
-    centre_y, centre_x = (height - 1) / 2, (width - 1) / 2
-    sine, cosine = math.sin(math.radians(angle)), math.cos(math.radians(angle))
-    down = zoom_y * (np.arange(height) - centre_y) + height * shift_y
-    across = zoom_x * (np.arange(width)[:: -1 if flipped else 1] - centre_x) + width * shift_x
-
-    def sample(by_row: np.ndarray, by_column: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        position = np.add.outer(by_row.astype(dtype), by_column.astype(dtype)).ravel()
-        whole = np.floor(position.clip(0, length - 1, out=position))
-        position -= whole
-        return whole.astype(np.int32), position
-
-    row, row_share = sample(centre_y + down * cosine, -across * sine, height)
-    column, column_share = sample(centre_x + down * sine, across * cosine, width)
-    corner = (row * width + column).astype(np.intp)
-
-    warped = np.empty((colours, height * width), dtype)
-    # Neighbours beyond the last row or column have no weight; the padding only keeps them addressable.
-    plane = np.zeros((height + 1) * width + 1, dtype)
-    for colour in range(colours):
-        plane[: height * width].reshape(height, width)[:] = picture[:, :, colour]
-        upper = _blend(plane[corner], plane[1:][corner], column_share)
-        lower = _blend(plane[width:][corner], plane[width + 1 :][corner], column_share)
-        warped[colour] = _blend(upper, lower, row_share)
-    return warped.reshape(colours, height, width).transpose(1, 2, 0)
+
+    def __init__(self, picture: np.ndarray):
+        self.height, self.width, _ = picture.shape
+        padded = np.zeros((self.height + 1, self.width + 1, 4), np.uint8)
+        for colour in range(3):
+            np.copyto(padded[:-1, :-1, colour], picture[:, :, colour], casting="safe")
+        words = padded.view("<i4")[:, :, 0]
+        words[-1], words[:, -1] = words[-2], words[:, -2]
+        own = words[:-1, :-1]
+        padded[:-1, :-1, 3] = varies = (own != words[1:, :-1]) | (own != words[:-1, 1:]) | (own != words[1:, 1:])
+        self._words, self._mostly_flat = words.ravel(), 2 * np.count_nonzero(varies) < varies.size
+
+    def warp(
+        self,
+        angle: float = 0.0,
+        shift_y: float = 0.0,
+        shift_x: float = 0.0,
+        zoom_y: float = 1.0,
+        zoom_x: float = 1.0,
+        flipped: bool = False,
+        dtype: DTypeLike = np.float64,
+    ) -> np.ndarray:
+        """Zoom, shift and rotate about the centre, then mirror, all in one resampling.
+
+        The angle is in degrees and shifts are shares of the size. A zoom below 1 magnifies. Edge pixels are
+        repeated outward. The result keeps the picture's size and scale, and is stored colour by colour.
+        """
+        height, width = self.height, self.width
+        centre_y, centre_x = (height - 1) / 2, (width - 1) / 2
+        sine, cosine = math.sin(math.radians(angle)), math.cos(math.radians(angle))
+        down = zoom_y * (np.arange(height) - centre_y) + height * shift_y
+        across = zoom_x * (np.arange(width)[:: -1 if flipped else 1] - centre_x) + width * shift_x
+
+        def source(by_row: np.ndarray, by_column: np.ndarray, length: int) -> np.ndarray:
+            position = np.add.outer(by_row.astype(dtype), by_column.astype(dtype)).ravel()
+            return position.clip(0, length - 1, out=position)
+
+        row = source(centre_y + down * cosine, -across * sine, height)
+        column = source(centre_x + down * sine, across * cosine, width)
+        corner = (row.astype(np.int32) * (width + 1) + column.astype(np.int32)).astype(np.intp)
+        if self._mostly_flat:
+            nearest = self._words[corner]
+            warped, varying = _unpack(nearest, dtype), np.flatnonzero(nearest >= 1 << 24)
+            for plane, values in zip(warped, self._interpolate(corner[varying], row[varying], column[varying])):
+                plane[varying] = values
+        else:
+            warped = self._interpolate(corner, row, column)
+        return warped.reshape(3, height, width).transpose(1, 2, 0)
+
+    def _interpolate(self, corner: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        sideways = column - np.floor(column)
+        upper, lower = (
+            _blend(*(_unpack(self._words[start + step :][corner], row.dtype) for step in (0, 1)), sideways)
+            for start in (0, self.width + 1)
+        )
+        return _blend(upper, lower, row - np.floor(row))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lesionlake.functions import paths, scores
-from lesionlake.functions.expressions import literal
+from lesionlake.functions.expressions import array, literal
 from lesionlake.imaging.decoding import decode_images
 from lesionlake.imaging.extractors import Extractor
 from lesionlake.imaging.features import classify_files, with_features
@@ -34,9 +34,9 @@ def store_class_features(images: Tree, extractor: Extractor, output: str) -> Dat
 
 def with_predicted_class(features: DataFrame, classifier: Classifier, prefix: str = "") -> DataFrame:
     """Add the likeliest of the classifier's classes as ``prediction``, and its ``confidence``, under a prefix."""
-    classes = ", ".join(literal(name) if isinstance(name, str) else str(name) for name in classifier.classes)
+    classes = array(literal(name) if isinstance(name, str) else name for name in classifier.classes)
     return classifier.transform(features, "_scores").selectExpr(
         "* EXCEPT (_scores)",
-        f"array({classes})[{scores.likeliest('_scores')}] AS {prefix}prediction",
+        f"{classes}[{scores.likeliest('_scores')}] AS {prefix}prediction",
         f"{scores.confidence('_scores')} AS {prefix}confidence",
     )

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.functions import scores
-from lesionlake.functions.expressions import literal
+from lesionlake.functions.expressions import array, literal
 from lesionlake.imaging.decoding import decode_images
 from lesionlake.imaging.extractors import Extractor
 from lesionlake.imaging.features import with_augmented_features, with_features
@@ -94,7 +94,7 @@ def _fit_to_images(
     run = fit_classifier(examples, class_names, model_folder, settings, views)
     if run is None:
         return None
-    names = f"array({', '.join(map(literal, class_names))})"
+    names = array(map(literal, class_names))
     prediction = scores.likeliest("probabilities")
     validation = run.classifier.transform(examples.where("split = 'validation'")).selectExpr(
         "example_id AS path",
@@ -169,6 +169,6 @@ def train_on_features(
     """Fit a classifier to ``split_feature_maps``, or continue the run in ``folder``. Each label is a class."""
     labelled = features.where("label IS NOT NULL")
     labels = class_list(labelled.select("label").distinct())
-    target = f"int(array_position(CAST(array({', '.join(map(str, labels))}) AS ARRAY<INT>), label) - 1)"
+    target = f"int(array_position(CAST({array(labels)} AS ARRAY<INT>), label) - 1)"
     examples = labelled.selectExpr("image_id AS example_id", f"{target} AS target", "split", "features")
     return fit_classifier(examples, labels, folder, settings)

@@ -70,10 +70,12 @@ class Classifier:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the classifier as one NumPy archive, whole or not at all."""
-        arrays = {f"{part}_{k}": values for k, layer in enumerate(self.layers) for part, values in layer._asdict().items()}
+        arrays = self.normaliser._asdict()
+        for number, layer in enumerate(self.layers):
+            arrays |= {f"kernel_{number}": layer.kernel, f"bias_{number}": layer.bias}
         description = json.dumps({"n_layers": len(self.layers), "classes": list(self.classes), "notes": self.notes})
         content = io.BytesIO()
-        np.savez(content, description=description, **self.normaliser._asdict(), **arrays)
+        np.savez(content, description=description, **arrays)
         write_file(*resolve(qualify(spark, location)), content.getvalue())
 
     @classmethod
@@ -81,4 +83,5 @@ class Classifier:
         with np.load(io.BytesIO(read_file(*resolve(qualify(spark, location))))) as stored:
             description = json.loads(stored["description"].item())
             layers = [Layer(stored[f"kernel_{k}"], stored[f"bias_{k}"]) for k in range(description["n_layers"])]
-            return cls(Normaliser(stored["mean"], stored["scale"]), layers, description["classes"], description["notes"])
+            normaliser = Normaliser(stored["mean"], stored["scale"])
+        return cls(normaliser, layers, description["classes"], description["notes"])

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from lesionlake.functions.expressions import double, has_no_nulls, is_finite, named
+from lesionlake.functions.expressions import array, double, has_no_nulls, is_finite, named
 
 
 def usable_maps(maps: DataFrame, channels: int) -> DataFrame:
@@ -50,6 +50,6 @@ class Normaliser(NamedTuple):
         return (features - self.mean) * self.scale
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        mean, scale = (f"array({', '.join(map(double, values))})[i]" for values in self)
+        mean, scale = (f"{array(map(double, values))}[i]" for values in self)
         scaled = f"transform(features, (value, i) -> IF({scale} = 0, 0D, (value - {mean}) * {scale}))"
         return rows.selectExpr("* EXCEPT (features)", f"{scaled} AS features")

@@ -31,7 +31,8 @@ from lesionlake.sources.filesystem import child_names, qualify
 log = logging.getLogger(__name__)
 
 MAX_CLASSES = 10_000
-SHARD_ROWS = range(256, 16_384)
+MIN_SHARD_ROWS = 256
+MAX_SHARD_ROWS = 16_384
 BEST_MODEL = "best.npz"
 HISTORY = (
     "epoch int, attempt int, learning_rate double, start_val_loss double, "
@@ -94,11 +95,13 @@ def class_list(classes: DataFrame) -> list:
 
 def count_shards(n_examples: int) -> int:
     """Shards grow in number and in size together, for parallel work and more steps, until they are full."""
-    return max(1, math.isqrt(n_examples // SHARD_ROWS.start), math.ceil(n_examples / SHARD_ROWS.stop))
+    return max(1, math.isqrt(n_examples // MIN_SHARD_ROWS), math.ceil(n_examples / MAX_SHARD_ROWS))
 
 
 def _deal(examples: DataFrame, n_shards: int) -> DataFrame:
-    return checkpoint(examples.repartition(n_shards, "example_id").sortWithinPartitions("example_id").drop("example_id"))
+    """One partition per shard, stored so that no epoch has to shuffle the examples again."""
+    shards = examples.repartition(n_shards, "example_id").sortWithinPartitions("example_id")
+    return checkpoint(shards.drop("example_id"))
 
 
 def _tally(probabilities: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -136,7 +139,9 @@ def train_epoch(
     def train_shard(shard: pa.Table) -> np.ndarray:
         inputs = classifier.normaliser.apply(feature_matrix(shard["features"], classifier.n_inputs))
         targets, random = shard["target"].to_numpy(), np.random.default_rng([settings.seed, epoch, len(shard)])
-        weights = descent.descend(classifier.layers, inputs, targets, rate, settings.batch_size, settings.dropout, random)
+        weights = descent.descend(
+            classifier.layers, inputs, targets, rate, settings.batch_size, settings.dropout, random
+        )
         return len(shard) * np.append(weights, 1.0)
 
     total = sum_over_partitions(shards, n_shards, train_shard)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lesionlake.functions import json_text
-from lesionlake.functions.expressions import literal, named, ratio
+from lesionlake.functions.expressions import array, literal, named, ratio
 
 # Each measure's name as a column, and as a key inside a document's classification report.
 MEASURES = {"precision": "precision", "recall": "recall", "f1_score": "f1-score"}
@@ -61,7 +61,8 @@ def run_metrics(cells: DataFrame, n_classes: int) -> DataFrame:
 
 def _report_entries(class_names: Sequence[str]) -> list[tuple[str, list[str]]]:
     """The name of each entry of a classification report, and its three measures and support."""
-    per_class = [(name, [f"classes[{k}].{part}" for part in (*MEASURES, "support")]) for k, name in enumerate(class_names)]
+    parts = (*MEASURES, "support")
+    per_class = [(name, [f"classes[{index}].{part}" for part in parts]) for index, name in enumerate(class_names)]
     macro = [f"{_class_sum(f'c.{measure}')} / size(classes)" for measure in MEASURES]
     return [*per_class, ("macro avg", [*macro, "n_samples"]), ("weighted avg", [*MEASURES, "n_samples"])]
 
@@ -75,7 +76,7 @@ def report_rows(metrics: DataFrame, class_names: Sequence[str]) -> DataFrame:
     entries = [*_report_entries(class_names), ("accuracy", ["NULL", "NULL", "accuracy", "n_samples"])]
     columns = ("entry", *MEASURES, "support")
     rows = (_object(list(zip(columns, [literal(name), *values]))) for name, values in entries)
-    return metrics.selectExpr("run_id", f"inline(array({', '.join(rows)}))")
+    return metrics.selectExpr("run_id", f"inline({array(rows)})")
 
 
 def metrics_json(class_names: Sequence[str]) -> str:
@@ -85,7 +86,7 @@ def metrics_json(class_names: Sequence[str]) -> str:
     report.insert(len(class_names), ("accuracy", "accuracy"))
     members = [(name, name) for name in ("accuracy", *MEASURES, "confusion_matrix")] + [
         ("classification_report", _object(report)),
-        ("class_labels", f"array({', '.join(map(literal, class_names))})"),
+        ("class_labels", array(map(literal, class_names))),
         ("per_class_metrics", _object([(part, f"classes.{part}") for part in (*MEASURES, "support")])),
     ]
     return json_text.document(_object(members))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lesionlake.functions.expressions import listed, literal, named, quoted
+from lesionlake.functions.expressions import array, listed, literal, named, quoted, struct
 from lesionlake.plans.joins import lookup
 
 # The columns that may be missing from a record, and the value that takes their place.
@@ -86,21 +86,23 @@ def audit_stages(feed: DataFrame) -> DataFrame:
     watched = ("dx", "age", *OPTIONAL_CATEGORIES)
     per_image = feed.groupBy("image_id").agg(
         *named(n_rows="count(*)", has_age="min_by(age IS NOT NULL AND NOT isnan(age), row_id)"),
-        *named(**{f"n_null_{name}": f"count_if({name} IS NULL)" for name in watched}),
+        *named(**{f"null_{name}": f"count_if({name} IS NULL)" for name in watched}),
         *named(**{f"lacks_{name}": f"min_by({name} IS NULL, row_id)" for name in watched}),
     )
-    kept = f"{HAS_ID} AND NOT lacks_dx"
-    n_kept = f"count_if({kept})"
-    unfilled_ages = f"IF(count_if({kept} AND has_age) > 0, 0L, count_if({kept} AND lacks_age))"
-    stages = {
-        "raw": ["coalesce(sum(n_rows), 0)", "count(image_id)", *(f"coalesce(sum(n_null_{name}), 0)" for name in watched)],
-        "deduplicated": ["count(*)", "count(image_id)", *(f"count_if(lacks_{name})" for name in watched)],
-        "filtered": [n_kept, n_kept, *(f"count_if({kept} AND lacks_{name})" for name in watched)],
-        "cleaned": [n_kept, n_kept, *(unfilled_ages if name == "age" else "0L" for name in watched)],
-    }
-    rows = ", ".join(f"struct('{stage}', {', '.join(counts)})" for stage, counts in stages.items())
-    columns = listed(["stage", "n_rows", "n_image_ids", *(f"null_{name}" for name in watched)])
-    return per_image.selectExpr(f"array({rows}) AS stages").selectExpr(f"inline(stages) AS ({columns})")
+
+    def count_winners(kept: str) -> dict[str, str]:
+        nulls = {f"null_{name}": f"count_if({kept} AND lacks_{name})" for name in watched}
+        return {"n_rows": f"count_if({kept})", "n_image_ids": f"count_if({kept} AND image_id IS NOT NULL)", **nulls}
+
+    complete = f"{HAS_ID} AND NOT lacks_dx"
+    deduplicated, filtered = count_winners("true"), count_winners(complete)
+    raw = deduplicated | {name: f"coalesce(sum({name}), 0)" for name in deduplicated if name != "n_image_ids"}
+    cleaned = filtered | {f"null_{name}": "0L" for name in OPTIONAL_CATEGORIES}
+    cleaned["null_age"] = f"IF(count_if({complete} AND has_age) > 0, 0L, {filtered['null_age']})"
+
+    stages = {"raw": raw, "deduplicated": deduplicated, "filtered": filtered, "cleaned": cleaned}
+    rows = array(struct(stage=literal(stage), **counts) for stage, counts in stages.items())
+    return per_image.selectExpr(f"{rows} AS stages").selectExpr("inline(stages)")
 
 
 def record_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

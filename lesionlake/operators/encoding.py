@@ -101,11 +101,10 @@ def label_changes(feed: DataFrame, is_old: str) -> DataFrame:
         .groupBy("image_id")
         .agg(*named(old=f"min_by(dx, row_id) FILTER (WHERE {is_old})", new="min_by(dx, row_id)"))
     )
-    sides = {}
-    for side in ("old", "new"):
-        sides[f"{side}_label"] = f"max(code) FILTER (WHERE column_name = '{side}')"
-        sides[f"{side}_images"] = f"sum(IF(column_name = '{side}', n_rows, 0))"
+    sides = ("old", "new")
+    labels = {f"{side}_label": f"max(code) FILTER (WHERE column_name = '{side}')" for side in sides}
+    images = {f"{side}_images": f"sum(IF(column_name = '{side}', n_rows, 0))" for side in sides}
     change = """CASE WHEN old_label IS NULL THEN 'added' WHEN new_label IS NULL THEN 'removed'
                      WHEN old_label = new_label THEN 'same' ELSE 'renumbered' END"""
-    compared = fit_codes(diagnoses, ("old", "new")).groupBy("value").agg(*named(**sides))
-    return compared.selectExpr("value AS dx", "old_label", "new_label", "old_images", "new_images", f"{change} AS change")
+    compared = fit_codes(diagnoses, sides).groupBy("value").agg(*named(**labels, **images))
+    return compared.selectExpr("value AS dx", *labels, *images, f"{change} AS change")

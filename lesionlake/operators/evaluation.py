@@ -58,7 +58,8 @@ def mean_loss(pairs: DataFrame) -> DataFrame:
 def accuracy_by_confidence(pairs: DataFrame, n_bands: int = 10) -> DataFrame:
     """How often each run is right within equally wide bands of confidence."""
     band = named(band=f"int(least(floor(confidence * {n_bands}), {n_bands - 1}))")
-    return pairs.groupBy("run_id", *band).agg(*named(n_samples="count(*)", mean_confidence="avg(confidence)", accuracy=ACCURACY))
+    measures = named(n_samples="count(*)", mean_confidence="avg(confidence)", accuracy=ACCURACY)
+    return pairs.groupBy("run_id", *band).agg(*measures)
 
 
 def accuracy_by_attribute(pairs: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -73,8 +74,8 @@ def accuracy_by_attribute(pairs: DataFrame, attributes: Sequence[str]) -> DataFr
 
 def most_confident_errors(pairs: DataFrame, per_run: int = 10) -> DataFrame:
     """The images that each run got wrong with the highest confidence, each image once."""
-    errors = pairs.where("prediction != label").groupBy("run_id", "image_id", "label")
-    worst = errors.agg(*named(prediction="min_by(prediction, struct(-confidence, prediction))", confidence="max(confidence)"))
+    surest = named(prediction="min_by(prediction, struct(-confidence, prediction))", confidence="max(confidence)")
+    worst = pairs.where("prediction != label").groupBy("run_id", "image_id", "label").agg(*surest)
     # Spark applies the limit on a row number before the shuffle too, so each task sends only its best few.
     place = "row_number() OVER (PARTITION BY run_id ORDER BY confidence DESC, image_id)"
     return worst.selectExpr("run_id", f"{place} AS place", "* EXCEPT (run_id)").where(f"place <= {per_run}")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lesionlake.functions.expressions import double, named
+from lesionlake.functions.expressions import array, double, named, struct
 from lesionlake.learning.schedule import PATIENCE, Plateau
 from lesionlake.plans.joins import lookup
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint
@@ -65,14 +65,15 @@ def stopping_points(lines: DataFrame, patience: int = PATIENCE) -> DataFrame:
     A run stops after ``patience`` successive epochs without a strictly lower loss. Epochs without a loss
     are left out, NaN never improves, and epochs after the stop change nothing.
     """
-
-    def state(best_loss: str, best_epoch: str, waited: str, stop_epoch: str) -> str:
-        return f"named_struct('best_loss', {best_loss}, 'best_epoch', {best_epoch}, 'waited', {waited}, 'stop_epoch', {stop_epoch})"
-
-    improved = state("e.val_loss", "e.epoch", "0", "int(NULL)")
-    stalled = state("state.best_loss", "state.best_epoch", "state.waited + 1", f"IF(state.waited + 1 >= {patience}, e.epoch, NULL)")
+    improved = struct(best_loss="e.val_loss", best_epoch="e.epoch", waited="0", stop_epoch="int(NULL)")
+    stalled = struct(
+        best_loss="state.best_loss",
+        best_epoch="state.best_epoch",
+        waited="state.waited + 1",
+        stop_epoch=f"IF(state.waited + 1 >= {patience}, e.epoch, NULL)",
+    )
     rule = _Rule(
-        start=state("double('inf')", "int(NULL)", "0", "int(NULL)"),
+        start=struct(best_loss="double('inf')", best_epoch="int(NULL)", waited="0", stop_epoch="int(NULL)"),
         step=f"IF(e.val_loss < state.best_loss, {improved}, {stalled})",
         settled="state.stop_epoch IS NOT NULL",
     )
@@ -94,21 +95,17 @@ def stopping_points(lines: DataFrame, patience: int = PATIENCE) -> DataFrame:
 def learning_rates(lines: DataFrame, plateau: Plateau = Plateau()) -> DataFrame:
     """The rate of each epoch of the ``latest_lines``, the ``next_rate`` after it and whether it was ``reduced``."""
     rates = plateau.rates()
-
-    def state(best_loss: str, waited: str, cuts: str) -> str:
-        return f"named_struct('best_loss', {best_loss}, 'waited', {waited}, 'cuts', {cuts})"
-
     # The rate reaches its floor after a few cuts, so their epochs describe the whole schedule.
+    improved = struct(best_loss="e.val_loss", waited="0", cuts="state.cuts")
+    stalled = struct(best_loss="state.best_loss", waited="state.waited + 1", cuts="state.cuts")
+    lowered = struct(best_loss="state.best_loss", waited="0", cuts="array_append(state.cuts, e.epoch)")
     rule = _Rule(
-        start=state("double('inf')", "0", "CAST(array() AS ARRAY<INT>)"),
-        step=f"""CASE WHEN e.val_loss < state.best_loss - {double(plateau.min_gain)}
-                      THEN {state("e.val_loss", "0", "state.cuts")}
-                      WHEN state.waited + 1 < {plateau.patience}
-                      THEN {state("state.best_loss", "state.waited + 1", "state.cuts")}
-                      ELSE {state("state.best_loss", "0", "array_append(state.cuts, e.epoch)")} END""",
+        start=struct(best_loss="double('inf')", waited="0", cuts="CAST(array() AS ARRAY<INT>)"),
+        step=f"""CASE WHEN e.val_loss < state.best_loss - {double(plateau.min_gain)} THEN {improved}
+                      WHEN state.waited + 1 < {plateau.patience} THEN {stalled} ELSE {lowered} END""",
         settled=f"size(state.cuts) = {len(rates) - 1}",
     )
-    ladder = f"array({', '.join(map(double, rates))})"
+    ladder = array(map(double, rates))
     epochs = _with_final_state(lines, rule).selectExpr("run_id", "state", "explode(epochs.epoch) AS epoch")
     return epochs.selectExpr(
         "run_id",

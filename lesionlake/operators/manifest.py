@@ -15,10 +15,11 @@ IS_RAW_IMAGE = paths.is_image("object_key", paths.RAW_IMAGES)
 
 def describe_files(listing: DataFrame) -> DataFrame:
     """Each key's ``file_name``, its ``kind`` (``folder``, ``image`` or ``other``) and an image's id."""
+    kind = f"CASE WHEN {paths.is_folder('object_key')} THEN 'folder' WHEN {IS_RAW_IMAGE} THEN 'image' ELSE 'other' END"
     return listing.selectExpr(
         "object_key",
         f"{paths.file_name('object_key')} AS file_name",
-        f"CASE WHEN {paths.is_folder('object_key')} THEN 'folder' WHEN {IS_RAW_IMAGE} THEN 'image' ELSE 'other' END AS kind",
+        f"{kind} AS kind",
         f"IF({IS_RAW_IMAGE}, {paths.image_id('object_key')}, NULL) AS image_id",
         "size_bytes",
     )
@@ -78,9 +79,9 @@ def honour_claims(plan: DataFrame, claims: DataFrame) -> DataFrame:
 def plan_rebase(listing: DataFrame, source_prefix: str, target_prefix: str) -> DataFrame:
     """Each file's ``target_path`` after a move between prefixes. ``n_sources`` above 1 is a clash."""
     files = listing.where(f"{paths.is_under('object_key', source_prefix)} AND NOT {paths.is_folder('object_key')}")
-    moves = files.selectExpr("object_key", f"{paths.rebased('object_key', source_prefix, target_prefix)} AS target_path")
+    moves = files.select("object_key", *named(target_path=paths.rebased("object_key", source_prefix, target_prefix)))
     clashes = moves.groupBy("target_path").agg(*named(n_sources="count(*)")).where("n_sources > 1")
-    return lookup(moves, clashes, "target_path").selectExpr("object_key", "target_path", "coalesce(n_sources, 1) AS n_sources")
+    return lookup(moves, clashes, "target_path").fillna({"n_sources": 1})
 
 
 def tally(outcomes: DataFrame) -> DataFrame:
@@ -110,6 +111,7 @@ def reconcile(listing: DataFrame, feed: DataFrame) -> DataFrame:
         .groupBy("image_id")
         .agg(*named(dx=f"min_by(dx, row_id) FILTER (WHERE {HAS_ID})", n_records="count(*)"))
     )
-    problem = "CASE WHEN n_files IS NULL THEN 'no_file' WHEN n_records > 0 THEN 'dropped_metadata' ELSE 'no_metadata' END"
+    problem = """CASE WHEN n_files IS NULL THEN 'no_file' WHEN n_records > 0 THEN 'dropped_metadata'
+                      ELSE 'no_metadata' END AS problem"""
     unmatched = files.join(records, "image_id", "full").where("(n_files IS NULL) != (dx IS NULL)")
-    return unmatched.selectExpr("image_id", f"{problem} AS problem", "coalesce(n_files, 0) AS n_files", "first_key", "dx")
+    return unmatched.selectExpr("image_id", problem, "coalesce(n_files, 0) AS n_files", "first_key", "dx")

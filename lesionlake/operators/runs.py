@@ -14,7 +14,7 @@ from lesionlake.plans.ordering import with_place, with_running
 from lesionlake.sources.model_store import MAPPING, MAPPING_SCHEMA, METRICS, METRICS_SCHEMA, SUMMARY, SUMMARY_SCHEMA
 
 _REQUIRED = f"document IN ('{METRICS}', '{MAPPING}')"
-_SAMPLES_EVALUATED = "aggregate(metrics.per_class_metrics.support, 0L, (total, n) -> try_add(total, try_cast(n AS BIGINT)))"
+_SAMPLES_EVALUATED = "aggregate(metrics.per_class_metrics.support, 0L, (s, n) -> try_add(s, try_cast(n AS BIGINT)))"
 
 
 def _is_valid(document: str) -> str:
@@ -26,9 +26,13 @@ LOADS = f"({_is_valid(METRICS)} AND {_is_valid(MAPPING)})"
 HAS_SUMMARY = f"({_is_valid(SUMMARY)})"
 
 
-def _from(document: str, value: str) -> str:
-    """Within a run, the value that one of its documents gives."""
-    return f"max({value}) FILTER (WHERE document = '{document}')"
+def _body(document: str) -> str:
+    return f"max(body) FILTER (WHERE document = '{document}')"
+
+
+def _state(document: str) -> str:
+    is_there = f"count_if(document = '{document}') > 0"
+    return f"CASE WHEN {_is_valid(document)} THEN 'valid' WHEN {is_there} THEN 'invalid' ELSE 'missing' END"
 
 
 def _parsed(document: str, schema: str) -> str:
@@ -37,7 +41,7 @@ def _parsed(document: str, schema: str) -> str:
 
 def loaded_runs(documents: DataFrame) -> DataFrame:
     """The runs that load, whole: parsed ``metrics`` and ``mapping``, and the text of the ``summary``."""
-    bodies = named(metrics=_from(METRICS, "body"), mapping=_from(MAPPING, "body"), summary=_from(SUMMARY, "body"))
+    bodies = named(metrics=_body(METRICS), mapping=_body(MAPPING), summary=_body(SUMMARY))
     complete = documents.groupBy("run_id").agg(*bodies).where("metrics IS NOT NULL AND mapping IS NOT NULL")
     return complete.selectExpr(
         "run_id",
@@ -104,10 +108,7 @@ def run_overview(documents: DataFrame) -> DataFrame:
         "total_samples": "try_cast(summary.total_samples AS BIGINT)",
         "mean_age": "summary.age_statistics.mean",
     }
-    states = {
-        name: f"CASE {_from(document, 'body IS NOT NULL')} WHEN true THEN 'valid' WHEN false THEN 'invalid' ELSE 'missing' END"
-        for name, document in (("metrics_state", METRICS), ("mapping_state", MAPPING), ("summary_state", SUMMARY))
-    }
+    states = {"metrics_state": _state(METRICS), "mapping_state": _state(MAPPING), "summary_state": _state(SUMMARY)}
     parsed = documents.selectExpr(
         "*", f"{_parsed(METRICS, METRICS_SCHEMA)} AS metrics", f"{_parsed(SUMMARY, SUMMARY_SCHEMA)} AS summary"
     )
@@ -174,5 +175,9 @@ def replay_reloads(writes: DataFrame, documents: DataFrame) -> DataFrame:
     )
     success = "IF(reloaded, struct(written_at, version_id, run_id, accuracy), NULL)"
     return with_running(attempts, "served", "max", success, ["written_at", "version_id"]).selectExpr(
-        "version_id", "run_id AS requested_run", "reloaded", "served.run_id AS served_run", "served.accuracy AS served_accuracy"
+        "version_id",
+        "run_id AS requested_run",
+        "reloaded",
+        "served.run_id AS served_run",
+        "served.accuracy AS served_accuracy",
     )

@@ -1,12 +1,14 @@
-"""Split labelled rows into training and validation, and deal them into batches. Nothing depends on how
-the rows are stored, and a class may hold any share of them."""
+"""Split labelled rows into training and validation, and deal them into batches.
+
+Nothing depends on how the rows are stored, and a class may hold any share of them.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from lesionlake.functions.expressions import double, listed, named
-from lesionlake.plans.joins import lookup
+from lesionlake.plans.joins import broadcast_if_small, lookup
 from lesionlake.plans.ordering import with_place
 
 # The training defaults.
@@ -32,7 +34,8 @@ def with_split(rows: DataFrame, label: str, order: Sequence[str], share: float =
     ``unlabelled``.
     """
     placed = with_place(rows, order, [label])
-    sizes = placed.where(f"{label} IS NOT NULL").groupBy(label).agg(*named(_held_out=validation_size("count(*)", share)))
+    classes = placed.where(f"{label} IS NOT NULL").groupBy(label)
+    sizes = broadcast_if_small(classes.agg(*named(_held_out=validation_size("count(*)", share))))
     split = f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN place <= _held_out THEN 'validation' ELSE 'training' END"
     return lookup(placed, sizes, label).selectExpr("* EXCEPT (_held_out)", f"{split} AS split")
 

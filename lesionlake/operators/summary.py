@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lesionlake.functions import json_text
-from lesionlake.functions.expressions import literal
+from lesionlake.functions.expressions import struct
 from lesionlake.operators.profiling import count_values, describe_numbers
 from lesionlake.plans.scratch import checkpoint
 from lesionlake.sources.csv_tree import CsvTree
@@ -13,33 +13,35 @@ DISTRIBUTIONS = {"dx": "class_distribution", "sex": "sex_distribution", "localiz
 AGE_STATISTICS = ("mean", "std", "min", "max")
 
 
-def summary_leaves(tree: CsvTree) -> DataFrame:
-    """One row per value of the summary: ``section``, ``name``, ``value`` and its ``order`` in the section.
+def _order(number: str, path: str = "''") -> str:
+    return f"{struct(path=path, number=f'bigint({number})')} AS order"
 
-    A section whose column no file has gives no rows, and neither does a tree without readable files.
-    """
-    records = tree.records([*DISTRIBUTIONS, "age"], numbers=["age"])
-    names = tree.column_names()
-    sections = ", ".join(f"{literal(column)}, {literal(section)}" for column, section in DISTRIBUTIONS.items())
-    statistics = ", ".join(f"'age_statistics', '{name}', `{name}`, {order}" for order, name in enumerate(AGE_STATISTICS))
-    total = "'total_samples', 'all', double(n_values + n_skipped), 0"
 
-    def ordered(number: str, path: str = "''") -> str:
-        return f"named_struct('path', {path}, 'number', bigint({number})) AS order"
-
-    headers = tree.rows.where("is_header").selectExpr("bool_or(array_contains(names, 'age'))")
-    figures = (
+def _size_and_ages(tree: CsvTree, records: DataFrame) -> DataFrame:
+    """The number of records if any file has a header, and the age statistics if any header names the age."""
+    leaves = ["'total_samples', 'all', double(n_values + n_skipped), 0"]
+    leaves += [f"'age_statistics', '{name}', `{name}`, {number}" for number, name in enumerate(AGE_STATISTICS)]
+    has_age = tree.rows.where("is_header").selectExpr("bool_or(array_contains(names, 'age'))")
+    return (
         describe_numbers(records, "age")
-        .withColumn("has_age", headers.scalar())
-        .selectExpr("has_age", f"stack({len(AGE_STATISTICS) + 1}, {total}, {statistics}) AS (section, name, value, number)")
+        .selectExpr(f"stack({len(leaves)}, {', '.join(leaves)}) AS (section, name, value, number)")
+        .withColumn("has_age", has_age.scalar())
         .where("IF(section = 'total_samples', has_age IS NOT NULL, has_age)")
-        .selectExpr("section", "name", "value", ordered("number"))
-    )
-    columns = names.selectExpr("'columns'", "name", "double(NULL)", ordered("first_seen.position", "first_seen.path"))
-    counts = count_values(records, list(DISTRIBUTIONS)).selectExpr(
-        f"map({sections})[column_name]", "value", "double(n_rows)", ordered("-n_rows")
+        .selectExpr("section", "name", "value", _order("number"))
     )
-    return checkpoint(figures.union(columns).union(counts))
+
+
+def summary_leaves(tree: CsvTree) -> DataFrame:
+    """One row per value of the summary: ``section``, ``name``, ``value`` and its ``order`` in the section.
+
+    A section whose column no file has gives no rows, and neither does a tree without readable files.
+    """
+    records = tree.records([*DISTRIBUTIONS, "age"], numbers=["age"]).withColumnsRenamed(DISTRIBUTIONS)
+    first_seen = _order("first_seen.position", "first_seen.path")
+    columns = tree.column_names().selectExpr("'columns'", "name", "double(NULL)", first_seen)
+    counts = count_values(records, list(DISTRIBUTIONS.values()))
+    distributions = counts.selectExpr("column_name", "value", "double(n_rows)", _order("-n_rows"))
+    return checkpoint(_size_and_ages(tree, records).union(columns).union(distributions))
 
 
 def summary_document(leaves: DataFrame) -> DataFrame:
@@ -57,4 +59,5 @@ def summary_document(leaves: DataFrame) -> DataFrame:
         *(as_object(section, "bigint") for section in DISTRIBUTIONS.values()),
         as_object("age_statistics", "double"),
     ]
-    return leaves.selectExpr(*members).where("total_samples IS NOT NULL").selectExpr(f"{json_text.document('struct(*)')} AS body")
+    summary = leaves.selectExpr(*members).where("total_samples IS NOT NULL")
+    return summary.selectExpr(f"{json_text.document('struct(*)')} AS body")

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from lesionlake.plans.joins import broadcast_within_limit, total_bytes
 from lesionlake.plans.scratch import measured_checkpoint
 from lesionlake.sources.buckets import Bucket, WritableBucket
 
+IS_WRITTEN = "action IN ('added', 'replaced')"
+
 
 def existing_copies(moves: DataFrame, source: Bucket, destination: Bucket, reread: bool = False) -> DataFrame:
     """The moves (``object_key``, ``dest_key``) of which both ends exist, and whether they are ``identical``.
@@ -23,17 +26,19 @@ def copy_files(plan: DataFrame, chosen: str, source: Bucket, destination: Writab
     there already and is not touched) or ``failed``, with its ``error``. A failure does not stop the others.
     """
     copies = existing_copies(plan.where(chosen).select("object_key", "dest_key"), source, destination)
+    compared = plan.join(copies.select("object_key", "identical"), "object_key", "left")
     action = "CASE WHEN identical THEN 'unchanged' WHEN NOT identical THEN 'replaced' ELSE 'added' END"
-    is_due = "action IN ('added', 'replaced')"
-    planned = plan.join(copies.select("object_key", "identical"), "object_key", "left")
     planned, measured = measured_checkpoint(
-        planned.selectExpr("* EXCEPT (identical)", f"IF({chosen}, {action}, NULL) AS action"), n_due=f"count_if({is_due})"
+        compared.selectExpr("* EXCEPT (identical)", f"IF({chosen}, {action}, NULL) AS action"),
+        due_bytes=total_bytes("struct(object_key, dest_key, action)", where=IS_WRITTEN),
     )
-    if not measured["n_due"]:
+    if not measured["due_bytes"]:
         return planned.selectExpr("*", "string(NULL) AS error")
 
-    files = source.fetch(planned.where(is_due).select("object_key", "dest_key", "action"))
-    failures = destination.put(files.selectExpr("dest_key AS object_key", "content", "action"), new_where="action = 'added'")
-    failed = planned.where(is_due).join(failures.withColumnRenamed("object_key", "dest_key"), "dest_key")
-    outcomes = planned.join(failed.select("object_key", "error"), "object_key", "left")
+    # A short list of due files is sent to the source's rows, so that a small job never shuffles a large bucket.
+    due = planned.where(IS_WRITTEN).select("object_key", "dest_key", "action")
+    files = source.fetch(broadcast_within_limit(due, measured["due_bytes"]))
+    renamed = files.selectExpr("dest_key AS object_key", "content", "action")
+    failures = destination.put(renamed, new_where="action = 'added'").withColumnRenamed("object_key", "dest_key")
+    outcomes = planned.join(due.join(failures, "dest_key").select("object_key", "error"), "object_key", "left")
     return outcomes.selectExpr("* EXCEPT (action, error)", "nvl2(error, 'failed', action) AS action", "error")

@@ -21,12 +21,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.join(entries, F.expr(f"{quoted(key)} <=> _lookup_key"), how).drop("_lookup_key")
 
 
-def size_in_bytes(row: str) -> str:
-    """About what a struct takes up in a broadcast table."""
-    return f"(octet_length(string({row})) + {_ROW_OVERHEAD_BYTES})"
+def total_bytes(row: str = "struct(*)", where: str = "true") -> str:
+    """An aggregate for about how much the given structs would take up as a broadcast table."""
+    return f"coalesce(sum(IF({where}, octet_length(string({row})) + {_ROW_OVERHEAD_BYTES}, 0)), 0)"
+
+
+def broadcast_within_limit(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a table for broadcast if its ``total_bytes`` allow that. Beyond the limit, a join shuffles it."""
+    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a table once, and mark it for broadcast only if its measured size allows that."""
-    stored, measured = measured_checkpoint(table, size=f"coalesce(sum({size_in_bytes('struct(*)')}), 0)")
-    return F.broadcast(stored) if measured["size"] <= BROADCAST_BYTES else stored
+    """Compute and measure a table once, for ``broadcast_within_limit``."""
+    stored, measured = measured_checkpoint(table, size=total_bytes())
+    return broadcast_within_limit(stored, measured["size"])

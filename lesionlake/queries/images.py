@@ -4,6 +4,7 @@ import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lesionlake.functions.expressions import array, struct
 from lesionlake.imaging import pictures
 from lesionlake.imaging.augmentation import RANGES, training_views
 from lesionlake.imaging.decoding import decode_images
@@ -24,9 +25,8 @@ def _bitmaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def _warp_to_corners(bitmaps: DataFrame, *arguments: str) -> DataFrame:
     """Warp with every combination of the ends of the arguments' training ranges, which are shown in percent."""
-    corners = itertools.product(*(RANGES[name] for name in arguments))
-    rows = ", ".join(f"struct({', '.join(f'{100 * end:.0f}' for end in corner)})" for corner in corners)
-    percent = bitmaps.selectExpr("*", f"inline(array({rows})) AS ({', '.join(f'{name}_pct' for name in arguments)})")
+    corners = itertools.product(*([(f"{name}_pct", f"{100 * end:.0f}") for end in RANGES[name]] for name in arguments))
+    percent = bitmaps.selectExpr("*", f"inline({array(struct(**dict(corner)) for corner in corners)})")
     shares = percent.selectExpr("*", *(f"{name}_pct / 100 AS {name}" for name in arguments))
     return Pictures(shares).warp(*arguments).select(pictures.MOMENTS).drop("height", "width", *arguments)
 
@@ -56,7 +56,7 @@ def image_rescale(spark: SparkSession, folder: str) -> DataFrame:
 
 def image_rotate(spark: SparkSession, folder: str) -> DataFrame:
     """Rotate every picture about its centre to both ends of the training range."""
-    angles = _bitmaps(spark, folder).selectExpr("*", f"explode(CAST(array{RANGES['angle']} AS ARRAY<INT>)) AS angle")
+    angles = _bitmaps(spark, folder).selectExpr("*", f"explode({array(map(int, RANGES['angle']))}) AS angle")
     return Pictures(angles).warp("angle").select(pictures.MOMENTS).drop("height", "width")
 
 

@@ -11,6 +11,7 @@ from lesionlake.operators.cleaning import kept_records
 from lesionlake.operators.encoding import with_labels
 from lesionlake.operators.profiling import lower_median
 from lesionlake.operators.splits import split_sizes
+from lesionlake.operators.transfer import IS_WRITTEN
 from lesionlake.plans.concurrency import concurrently
 from lesionlake.plans.joins import lookup
 from lesionlake.queries.inputs import empty_bucket, feed, raw_bucket, scratch_copy, upload_source
@@ -114,7 +115,7 @@ def resume_image_sort(spark: SparkSession, folder: str) -> DataFrame:
     stopped = sorting.sort_images(source, destination, *labels, only=FIRST_HALF)
     resumed = sorting.sort_images(source, destination, *labels)
     first, second = (
-        sort.files.where("action IN ('added', 'replaced')").selectExpr("dest_key", "object_key", f"{number} AS attempt")
+        sort.files.where(IS_WRITTEN).selectExpr("dest_key", "object_key", f"{number} AS attempt")
         for number, sort in enumerate([stopped, resumed], 1)
     )
     return destination.digests(first.union(second), "dest_key", "content_sha256", reread=True)

@@ -38,4 +38,5 @@ def number_classes(files: DataFrame, prefix: str) -> DataFrame:
         .where("class_name IS NOT NULL")
         .distinct()
     )
-    return broadcast_if_small(with_place(names, ["class_name"]).selectExpr("class_name", "int(place - 1) AS class_index"))
+    placed = with_place(names, ["class_name"])
+    return broadcast_if_small(placed.selectExpr("class_name", "int(place - 1) AS class_index"))

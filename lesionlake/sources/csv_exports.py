@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lesionlake.functions import csv_text
-from lesionlake.functions.expressions import literal, named, quoted
+from lesionlake.functions.expressions import literal, named, once, quoted
 from lesionlake.functions.paths import RAW
 from lesionlake.plans.joins import lookup
 from lesionlake.plans.scratch import checkpoint
@@ -27,7 +27,8 @@ class Exports:
         """The lines after the header, shared evenly among tasks however unequal the files are."""
         blocks = lookup(self.blocks, files.where("problem IS NULL"), "object_key", "inner")
         lines = blocks.selectExpr("* EXCEPT (text)", f"posexplode({csv_text.lines('text')}) AS (line_no, line)")
-        return lines.where("block > header_block OR line_no > 0").select("object_key", "header", "line").hint("rebalance")
+        below_header = lines.where("block > header_block OR line_no > 0")
+        return below_header.select("object_key", "header", "line").hint("rebalance")
 
     def records(self, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
         """Typed records, with their ``object_key``, from the files whose header is exactly ``columns``.
@@ -37,7 +38,7 @@ class Exports:
         lines = self._lines(self.files.where(f"header = {literal(','.join(columns))}"))
         values = {name: csv_text.field("fields", position) for position, name in enumerate(columns)}
         values["age"] = csv_text.number(values["age"], keep_nan=True)
-        split = lines.selectExpr("object_key", f"{csv_text.fields('line')} AS fields")
+        split = lines.selectExpr("object_key", f"{once(csv_text.fields('line'))} AS fields")
         return split.selectExpr("object_key", *(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
     def rejected(self, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
@@ -85,7 +86,8 @@ class Exports:
 
 def read_exports(bucket: Bucket) -> Exports:
     """Find the CSV files directly under ``raw/`` and check that each is readable UTF-8 with a header."""
-    blocks = bucket.csv_blocks(RAW, recursive=False)
+    # Both passes read the stored text, so a bucket that is mostly images is scanned only once.
+    blocks = checkpoint(bucket.csv_blocks(RAW, recursive=False))
     files = (
         blocks.selectExpr("*", f"{csv_text.first_line('text')} AS first_line")
         .selectExpr("object_key", "block", "unreadable", "text IS NULL AS not_text", "first_line")

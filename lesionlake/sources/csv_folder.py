@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lesionlake.sources.filesystem import child_names, is_inside, qualify, resolve, write_file
+from lesionlake.sources.filesystem import child_names, is_inside, put_in_place, qualify, resolve, write_file
 
 RECORDS_PER_FILE = 250_000
 
@@ -58,7 +58,7 @@ def write_csv(table: DataFrame, folder: str, single_file: bool = False, order: S
     written = [f"{path}/{drafts}/{name}" for name in child_names(f"{folder}/{drafts}") if name.startswith("part-")]
     parts = [f"{path}/part-{number:05d}.csv" for number in range(len(written))]
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(filesystem.move, written, parts))
+        list(pool.map(put_in_place, itertools.repeat(filesystem), written, parts))
     filesystem.delete_dir(f"{path}/{drafts}")
 
     with filesystem.open_input_stream(parts[0]) as first_part:

@@ -34,7 +34,8 @@ class CsvTree:
         Columns in ``numbers`` are doubles, null for anything but a decimal number. The rest are text.
         """
         texts = {name: csv_text.field("fields", f"int(array_position(names, {literal(name)})) - 1") for name in columns}
-        typed = {name: csv_text.number(quoted(name), keep_nan=False) if name in numbers else quoted(name) for name in columns}
+        typed = {name: quoted(name) for name in columns}
+        typed |= {name: csv_text.number(quoted(name), keep_nan=False) for name in columns if name in numbers}
         return self.rows.where("NOT is_header").select("path", *named(**texts)).select("path", *named(**typed))
 
 
@@ -65,7 +66,8 @@ def _headed_pieces(blocks: DataFrame) -> DataFrame:
     # What follows a quote that never closes may be most of a file, so it is not gathered.
     gathered = "array_join(sort_array(collect_list(IF(unclosed, NULL, struct(block, text)))).text, '')"
     text = f"""CASE WHEN bool_or(text IS NULL) THEN NULL WHEN bool_or(unclosed) THEN '"' ELSE {gathered} END"""
-    pieces = checkpoint(numbered.groupBy("object_key", "piece").agg(*named(unreadable="bool_or(unreadable)", text=text)))
+    joined = named(unreadable="bool_or(unreadable)", text=text)
+    pieces = checkpoint(numbered.groupBy("object_key", "piece").agg(*joined))
 
     starts = pieces.selectExpr("object_key", "piece", f"get({csv_text.records('text')}, 0) AS record")
     headers = starts.groupBy("object_key").agg(*named(header="min(nvl2(record, struct(piece, record), NULL))"))

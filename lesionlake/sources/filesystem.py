@@ -61,6 +61,14 @@ def read_file(filesystem: arrow_fs.FileSystem, path: str) -> bytes:
         return stream.read()
 
 
+def put_in_place(filesystem: arrow_fs.FileSystem, draft: str, path: str) -> None:
+    """Make a finished draft the content of a path. HDFS cannot rename onto a file, so there it is copied over."""
+    if filesystem.type_name == "hdfs" and filesystem.get_file_info(path).is_file:
+        filesystem.copy_file(draft, path)
+    else:
+        filesystem.move(draft, path)
+
+
 def write_file(filesystem: arrow_fs.FileSystem, path: str, content: bytes, staging: str | None = None) -> None:
     """Write a file so that readers see its old content or all of the new one, never a part.
 
@@ -75,4 +83,4 @@ def write_file(filesystem: arrow_fs.FileSystem, path: str, content: bytes, stagi
     with filesystem.open_output_stream(target, compression=None) as stream:
         stream.write(content)
     if target != path:
-        filesystem.move(target, path)
+        put_in_place(filesystem, target, path)

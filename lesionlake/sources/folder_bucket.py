@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from lesionlake.functions.expressions import literal
 from lesionlake.functions.paths import is_folder
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint
 from lesionlake.plans.tasks import Batches, map_batches, with_computed
@@ -169,7 +168,9 @@ class FolderBucket(WritableBucket):
     def _walk(self, prefix: str, recursive: bool = True) -> DataFrame:
         """List a tree one level at a time, with the folders of each level shared among the tasks."""
         list_folders = functools.partial(_list_folders, self.location)
-        folders, levels = self.spark.sql(f"SELECT {literal(prefix)} AS object_key"), []
+        # Rows from an RDD have no size estimate. Grown from a literal, a huge listing would look fit to broadcast.
+        folders = self.spark.createDataFrame(self.spark.sparkContext.parallelize([(prefix,)], 1), "object_key string")
+        levels = []
         while True:
             entries = map_batches(folders, list_folders, _LISTING)
             level, found = measured_checkpoint(entries, n_folders=f"count_if({is_folder('object_key')})")

@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lesionlake.functions.expressions import listed, named, quoted
-from lesionlake.plans.joins import BROADCAST_BYTES, lookup, size_in_bytes
+from lesionlake.plans.joins import broadcast_within_limit, lookup, total_bytes
 from lesionlake.sources.filesystem import child_names, qualify, read_file, resolve, write_file
 from lesionlake.sources.tables import no_rows
 
@@ -63,8 +62,7 @@ class KeyedTable:
         if superseding := [change for change in changes[1:] if change.key_bytes]:
             keys = self._scan(superseding).where("_supersedes")
             newest = keys.groupBy(*named(_key=self._key)).agg(*named(_newest="max(_version)"))
-            if sum(change.key_bytes for change in superseding) <= BROADCAST_BYTES:
-                newest = F.broadcast(newest)
+            newest = broadcast_within_limit(newest, sum(change.key_bytes for change in superseding))
             rows = lookup(rows.selectExpr("*", f"{self._key} AS _key"), newest, "_key")
             rows = rows.where("_version >= coalesce(_newest, 0)")
         return rows.where("NOT _deleted").drop("_key", "_newest", *_MARKS)
@@ -108,7 +106,7 @@ class KeyedTable:
             f"({new_where}) IS NOT TRUE AS _supersedes",
             f"({delete_where}) IS TRUE AS _deleted",
         )
-        sizes = named(n_rows="count(*)", key_bytes=f"coalesce(sum(IF(_supersedes, {size_in_bytes(self._key)}, 0)), 0)")
+        sizes = named(n_rows="count(*)", key_bytes=total_bytes(self._key, where="_supersedes"))
         measured = Observation()
         marked.observe(measured, *sizes).write.parquet(f"{self.location}/{folder}")
         return Change(folder, **measured.get)

@@ -28,7 +28,8 @@ def document_key(run_id: str, document: str) -> str:
 def folder_name(run_id: str) -> str:
     """A run's id as it is, or a digest of an id that cannot name a folder or be told by the pointer."""
     usable = rf"""{run_id} = {json_text.stripped(run_id)} AND octet_length({run_id}) <= 255
-        AND {run_id} NOT IN ('', '.', '..', {literal(POINTER.removeprefix(MODELS))}) AND NOT {run_id} RLIKE r'[/\x00]'"""
+        AND {run_id} NOT IN ('', '.', '..', {literal(POINTER.removeprefix(MODELS))})
+        AND NOT {run_id} RLIKE r'[/\x00]'"""
     return f"IF({usable}, {run_id}, concat('run-', sha2({run_id}, 256)))"
 
 
@@ -94,7 +95,8 @@ class ModelStore:
 
     def point_to(self, run_id: str) -> None:
         """Make a run the current one. Call this last, so that a stop never leaves it on an incomplete run."""
-        self._put(self.bucket.spark.sql(f"SELECT {literal(POINTER)} AS object_key, {literal(run_id + chr(10))} AS body"))
+        line = literal(f"{run_id}\n")
+        self._put(self.bucket.spark.sql(f"SELECT {literal(POINTER)} AS object_key, {line} AS body"))
 
     def _put(self, texts: DataFrame) -> None:
         require_no_failure(self.bucket.put(texts.selectExpr("object_key", "encode(body, 'UTF-8') AS content")))

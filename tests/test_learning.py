@@ -11,7 +11,7 @@ from lesionlake.learning import descent
 from lesionlake.learning.classifier import Classifier
 from lesionlake.learning.network import load_layers
 from lesionlake.learning.preparation import Normaliser
-from lesionlake.learning.training import BEST_MODEL, SHARD_ROWS, TrainingSettings, count_shards, fit_classifier
+from lesionlake.learning.training import BEST_MODEL, MAX_SHARD_ROWS, TrainingSettings, count_shards, fit_classifier
 from lesionlake.operators import curves, evaluation
 from lesionlake.queries import models
 from tests.compare import assert_same_rows, duckdb_result
@@ -52,7 +52,7 @@ def test_the_gradient_equals_finite_differences():
 
 @pytest.mark.parametrize("n_examples", [1, 5_000, 10**6, 10**10])
 def test_shards_stay_bounded(n_examples):
-    assert n_examples / count_shards(n_examples) <= SHARD_ROWS.stop
+    assert n_examples / count_shards(n_examples) <= MAX_SHARD_ROWS
 
 
 def test_a_resumed_run_on_reordered_rows_equals_an_unbroken_one(spark, tmp_path):
