@@ -15,20 +15,19 @@ from lesionlake.operators import splits
 from lesionlake.operators.evaluation import counted_pairs
 from lesionlake.queries import inputs
 from lesionlake.queries.catalog import all_queries
+from lesionlake.queries.stream_jobs import STREAM_JOBS
 from lesionlake.session import build_session
 from lesionlake.sources.csv_exports import EXPORT_COLUMNS
 from lesionlake.sources.filesystem import timestamped_name
 from lesionlake.sources.folder_bucket import open_bucket
 from lesionlake.sources.model_store import ModelStore
-from lesionlake.sources.tables import read_table, report_problems, stream_table
-from lesionlake.streaming import files, metadata, runs
+from lesionlake.sources.tables import report_problems
+from lesionlake.streaming import files
 from lesionlake.streaming.job import StreamJob
 
 # A command returns whether it succeeded.
 Command = Callable[[SparkSession, Namespace], bool]
 
-STREAMS = ("land", "score", "clean", "match", "intake", "metrics", "stopping", "registry")
-
 
 def _print(rows: DataFrame) -> None:
     for row in rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").toLocalIterator():
@@ -124,36 +123,20 @@ def _chain(spark: SparkSession, given: Namespace) -> bool:
     return not served.isEmpty()
 
 
-def _stream_job(spark: SparkSession, name: str, folder: str, output: str) -> StreamJob:
-    def stream(table: str) -> DataFrame:
-        return stream_table(spark, folder, table)
-
-    match name:
-        case "land":
-            return files.land_files(stream("upload_files"), open_bucket(spark, output))
-        case "score":
-            network = inputs.saved_extractor(spark, folder), inputs.saved_head(spark, folder)
-            return files.score_files(stream("upload_files"), *network, output)
-        case "clean":
-            return metadata.keep_clean(stream("raw_metadata"), output)
-        case "match":
-            return metadata.match_images(stream("raw_objects"), stream("raw_metadata"), output)
-        case "intake":
-            return metadata.count_daily_intake(stream("raw_metadata"), output)
-        case "metrics":
-            truth = read_table(spark, folder, "reviewed_images")
-            return runs.track_daily_metrics(stream("predictions"), truth, inputs.N_CLASSES, output)
-        case "stopping":
-            return runs.watch_early_stopping(stream("epoch_log"), output)
-        case _:
-            return runs.register_runs(stream("model_objects"), output)
+def _run_stream(job: StreamJob, every: str | None) -> bool:
+    job.start(**{"processingTime": every} if every else {"availableNow": True}).awaitTermination()
+    return True
+
+
+def _watch(spark: SparkSession, given: Namespace) -> bool:
+    """Land the files that appear in a folder. The newest file of each name wins."""
+    source, bucket = upload.open_ends(spark, given.source, given.bucket, given.packed)
+    return _run_stream(files.land_files(files.stream_folder(spark, source.location), bucket), given.every)
 
 
 def _stream(spark: SparkSession, given: Namespace) -> bool:
     """Keep an output current while Parquet files are added to the tables of a dataset folder."""
-    trigger = {"processingTime": given.every} if given.every else {"availableNow": True}
-    _stream_job(spark, given.job, given.folder, given.output).start(**trigger).awaitTermination()
-    return True
+    return _run_stream(STREAM_JOBS[given.job](spark, given.folder, given.output), given.every)
 
 
 def _query(spark: SparkSession, given: Namespace) -> bool:
@@ -171,9 +154,10 @@ def _comma_separated(text: str) -> list[str]:
 
 
 def _shared_options() -> tuple[ArgumentParser, ...]:
-    packed, prefix, network, fitting = (ArgumentParser(add_help=False) for _ in range(4))
+    packed, prefix, every, network, fitting = (ArgumentParser(add_help=False) for _ in range(5))
     packed.add_argument("--packed", action="store_true", help="keep a new bucket's files in Parquet")
     prefix.add_argument("--prefix", default="", help="where the class folders lie in a packed bucket: cleaned/img/")
+    every.add_argument("--every", help='keep running at this interval, such as "1 minute", and not just catch up')
 
     kinds = network.add_mutually_exclusive_group(required=True)
     kinds.add_argument("--onnx", help="a pretrained convolutional network without its top")
@@ -187,13 +171,13 @@ def _shared_options() -> tuple[ArgumentParser, ...]:
     fitting.add_argument("--validation-share", type=float, default=splits.VALIDATION_SHARE)
     fitting.add_argument("--seed", type=int, default=splits.SEED)
     fitting.add_argument("--run-id", help="the id of a stopped run continues it")
-    return packed, prefix, network, fitting
+    return packed, prefix, every, network, fitting
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lesionlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    packed, prefix, network, fitting = _shared_options()
+    packed, prefix, every, network, fitting = _shared_options()
 
     def add(command: Command, locations: str, *shared: ArgumentParser, **choices: Sequence[str]) -> ArgumentParser:
         about = {"help": command.__doc__, "description": command.__doc__}
@@ -219,7 +203,8 @@ def build_parser() -> ArgumentParser:
     publish.add_argument("--classes", type=_comma_separated, default=inputs.CLASS_NAMES, help="names in score order")
     add(_report, "store", about=("health", "statistics", "info"))
     add(_chain, "source bucket store", packed, network, fitting)
-    add(_stream, "folder output", job=STREAMS).add_argument("--every", help='keep running, such as "1 minute"')
+    add(_watch, "source bucket", packed, every)
+    add(_stream, "folder output", every, job=list(STREAM_JOBS))
     add(_query, "folder", name=list(all_queries())).add_argument("--output", help="a new Parquet folder")
     return parser
 

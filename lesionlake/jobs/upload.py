@@ -62,7 +62,7 @@ def upload(source: Bucket, destination: WritableBucket, uploader: str = UPLOADER
     return Transfer(files, counts)
 
 
-def open_ends(spark: SparkSession, source: str, destination: str, packed: bool) -> tuple[Bucket, WritableBucket]:
+def open_ends(spark: SparkSession, source: str, destination: str, packed: bool) -> tuple[WritableBucket, ...]:
     """The two buckets of an upload. Raises if the source is missing, is not a folder or holds the destination."""
     origin, target = open_bucket(spark, source, must_exist=True), open_bucket(spark, destination, packed=packed)
     if is_inside(target.location, origin.location):

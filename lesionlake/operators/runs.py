@@ -7,7 +7,7 @@ reported as stored. A missing field gives null, and an invalid document gives no
 from pyspark.sql import DataFrame
 
 from lesionlake.functions import json_text
-from lesionlake.functions.expressions import is_finite, literal, named
+from lesionlake.functions.expressions import array, double, is_finite, literal, named
 from lesionlake.operators.class_metrics import MEASURES
 from lesionlake.plans.joins import lookup
 from lesionlake.plans.ordering import with_place, with_running
@@ -145,6 +145,31 @@ def report_entries(documents: DataFrame) -> DataFrame:
     )
 
 
+def inconsistencies(documents: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Each ``problem`` of a run that loads although its reports lack a field or contradict each other."""
+    cells = "try_cast(metrics.confusion_matrix AS ARRAY<ARRAY<DOUBLE>>)"
+
+    def total(numbers: str) -> str:
+        return f"aggregate({numbers}, 0D, (s, n) -> s + n)"
+
+    reports = loaded_runs(documents).selectExpr(
+        "run_id",
+        "mapping",
+        "metrics.*",
+        f"transform({cells}, counts -> {total('counts')}) AS row_sums",
+        f"{total(f'transform({cells}, (counts, k) -> get(counts, k))')} AS hits",
+    )
+    numbered = "sort_array(transform(class_labels, (name, k) -> struct(name AS key, string(k) AS value)))"
+    holds = {
+        "missing_metric": " AND ".join(is_finite(name) for name in ("accuracy", *MEASURES)),
+        "mapping_differs_from_labels": f"{json_text.last_entries('mapping')} = {numbered}",
+        "support_differs_from_matrix": "CAST(per_class_metrics.support AS ARRAY<DOUBLE>) = row_sums",
+        "accuracy_differs_from_matrix": f"abs(accuracy - try_divide(hits, {total('row_sums')})) <= {double(tolerance)}",
+    }
+    problems = array(f"IF({condition}, NULL, '{problem}')" for problem, condition in holds.items())
+    return reports.selectExpr("run_id", f"explode(array_compact({problems})) AS problem")
+
+
 def leaderboard(documents: DataFrame, stops: DataFrame, current_run_id: str | None) -> DataFrame:
     """The loadable runs by falling F1, with their best logged epoch and their lead over the current run."""
     runs = run_overview(documents.where(_REQUIRED)).where(f"loadable AND {is_finite('f1_score')}")

@@ -73,13 +73,6 @@ def count_splits(images: DataFrame, classes: DataFrame, share: float = VALIDATIO
     return with_totals.selectExpr("* EXCEPT (_totals)", "_totals.*")
 
 
-def diagnosis_names(mapping: DataFrame) -> DataFrame:
-    """The ``dx_name`` for each ``class_name``, from a label mapping that may repeat or contradict itself."""
-    label = "try_cast(dx_label AS DECIMAL(38, 0))"
-    whole = mapping.where(f"dx_name IS NOT NULL AND dx_label = {label}")
-    return whole.groupBy(*named(class_name=f"string({label})")).agg(*named(dx_name="min(dx_name)"))
-
-
 def deal_batches(images: DataFrame, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
     """The ``batch_no`` and ``slot`` of each of the ``split_images`` in each ``epoch``.
 

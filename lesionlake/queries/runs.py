@@ -188,6 +188,27 @@ FROM (SELECT run_id, metrics -> 'classification_report' AS report FROM ({RUNS_SQ
 WHERE json_type(report) = 'OBJECT' QUALIFY id = max(id) OVER (PARTITION BY run_id, key)"""
 
 
+def audit_run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs that would load but whose reports lack a headline metric or contradict each other."""
+    return runs.inconsistencies(_documents(spark, folder))
+
+
+INCONSISTENT_RUNS_SQL = f"""
+WITH loaded AS (
+    SELECT *, (metrics -> 'confusion_matrix')::DOUBLE[][] AS matrix, [list_sum([0] || r) FOR r IN matrix] AS row_sums
+    FROM ({RUNS_SQL}) WHERE loadable)
+SELECT run_id, 'missing_metric' AS problem FROM loaded
+WHERE isfinite(accuracy + "precision" + recall + f1_score) IS NOT TRUE
+UNION ALL SELECT run_id, 'mapping_differs_from_labels' FROM loaded
+WHERE (list_sort(list_distinct(json_keys(mapping))) = list_sort(labels)
+       AND NOT EXISTS (FROM (SELECT key, arg_max(value, id) AS last FROM json_each(mapping) GROUP BY key)
+                       WHERE last::VARCHAR IS DISTINCT FROM (list_position(labels, key) - 1)::VARCHAR)) IS NOT TRUE
+UNION ALL SELECT run_id, 'support_differs_from_matrix' FROM loaded
+WHERE ((metrics -> '$.per_class_metrics.support')::DOUBLE[] = row_sums) IS NOT TRUE
+UNION ALL SELECT run_id, 'accuracy_differs_from_matrix' FROM loaded
+WHERE (abs(accuracy - list_sum([r[k] FOR r, k IN matrix]) / list_sum(row_sums)) <= 1e-6) IS NOT TRUE"""
+
+
 def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The servable runs by weighted F1, with their best logged epoch and their lead over the current run."""
     stops, current = concurrently(spark, lambda: early_stopping(spark, folder), lambda: _pointer(spark, folder))

@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.plans.scratch import scratch_folder
+from lesionlake.queries import stream_jobs
 from lesionlake.queries.evaluation import LOSS_SQL, PAIRS_SQL
-from lesionlake.queries.inputs import N_CLASSES, empty_bucket, saved_extractor, saved_head
+from lesionlake.queries.inputs import empty_bucket
 from lesionlake.queries.landing import IMAGE_FILES_SQL, UPLOADS_SQL
 from lesionlake.queries.metadata import KEPT_SQL
 from lesionlake.queries.runs import EARLY_STOPPING_SQL, RUNS_SQL
-from lesionlake.sources.tables import read_table, stream_table
-from lesionlake.streaming import files, metadata, runs
 
 
 def stream_ingest_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land files as they appear, the newest of each name winning, and describe what has landed."""
     bucket = empty_bucket(spark)
-    winners = files.land_files(stream_table(spark, folder, "upload_files"), bucket).catch_up()
-    landed = bucket.digests(winners, "dest_key", "content_sha256")
+    landed = bucket.digests(stream_jobs.land(spark, folder, bucket.location).catch_up(), "dest_key", "content_sha256")
     return landed.selectExpr("dest_key AS landing_key", "object_key AS source_path", "content_sha256", "n_sources")
 
 
@@ -28,15 +26,12 @@ QUALIFY row_number() OVER (namesakes ORDER BY modified_at DESC, path) = 1"""
 
 def stream_score_images(spark: SparkSession, folder: str) -> DataFrame:
     """Classify images with the saved network as they appear in the upload folder."""
-    arrivals = stream_table(spark, folder, "upload_files")
-    network = saved_extractor(spark, folder), saved_head(spark, folder)
-    return files.score_files(arrivals, *network, scratch_folder(spark, "predictions")).catch_up()
+    return stream_jobs.score(spark, folder, scratch_folder(spark, "predictions")).catch_up()
 
 
 def stream_clean_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one validated record per image while the feed streams in."""
-    feed = stream_table(spark, folder, "raw_metadata").drop("notes", "recorded_at")
-    return metadata.keep_clean(feed, scratch_folder(spark, "metadata")).catch_up()
+    return stream_jobs.clean(spark, folder, scratch_folder(spark, "metadata")).catch_up()
 
 
 CURRENT_METADATA_SQL = f"""
@@ -47,8 +42,7 @@ FROM ({KEPT_SQL})"""
 
 def stream_match_images(spark: SparkSession, folder: str) -> DataFrame:
     """Label image files as files and records stream in apart, holding back those without a record."""
-    streams = (stream_table(spark, folder, name) for name in ("raw_objects", "raw_metadata"))
-    return metadata.match_images(*streams, scratch_folder(spark, "matches")).catch_up()
+    return stream_jobs.match(spark, folder, scratch_folder(spark, "matches")).catch_up()
 
 
 MATCHED_IMAGES_SQL = f"""
@@ -58,8 +52,7 @@ FROM ({IMAGE_FILES_SQL}) LEFT JOIN ({KEPT_SQL}) USING (image_id)"""
 
 def stream_daily_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Count per day how many records came and how many lack a value."""
-    feed = stream_table(spark, folder, "raw_metadata")
-    return metadata.count_daily_intake(feed, scratch_folder(spark, "intake")).catch_up()
+    return stream_jobs.intake(spark, folder, scratch_folder(spark, "intake")).catch_up()
 
 
 DAILY_INTAKE_SQL = """
@@ -71,9 +64,7 @@ FROM raw_metadata GROUP BY ALL"""
 
 def stream_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Track each run's daily accuracy and loss while its predictions stream in."""
-    predictions, truth = stream_table(spark, folder, "predictions"), read_table(spark, folder, "reviewed_images")
-    job = runs.track_daily_metrics(predictions, truth, N_CLASSES, scratch_folder(spark, "daily-metrics"))
-    return job.catch_up().drop("n_right", "total_loss")
+    return stream_jobs.metrics(spark, folder, scratch_folder(spark, "metrics")).catch_up().drop("n_right", "total_loss")
 
 
 DAILY_METRICS_SQL = f"""
@@ -84,8 +75,7 @@ FROM ({PAIRS_SQL}) GROUP BY ALL"""
 
 def stream_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every run's stop signal and best epoch current while the training log streams in."""
-    log = stream_table(spark, folder, "epoch_log")
-    return runs.watch_early_stopping(log, scratch_folder(spark, "stops")).catch_up()
+    return stream_jobs.stopping(spark, folder, scratch_folder(spark, "stops")).catch_up()
 
 
 STOP_SIGNALS_SQL = f"SELECT * EXCLUDE (epochs_saved) FROM ({EARLY_STOPPING_SQL})"
@@ -93,8 +83,7 @@ STOP_SIGNALS_SQL = f"SELECT * EXCLUDE (epochs_saved) FROM ({EARLY_STOPPING_SQL})
 
 def stream_run_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Register runs as their reports stream into the model store."""
-    objects = stream_table(spark, folder, "model_objects")
-    return runs.register_runs(objects, scratch_folder(spark, "registry")).catch_up()
+    return stream_jobs.registry(spark, folder, scratch_folder(spark, "registry")).catch_up()
 
 
 RUN_REGISTRY_SQL = f"""

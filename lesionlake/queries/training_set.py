@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.functions.scores import one_hot
 from lesionlake.jobs.training import Tree, load_csv_tree, summary_report
-from lesionlake.operators import splits
+from lesionlake.operators import class_labels, splits
 from lesionlake.operators.encoding import CODE_COLUMNS
 from lesionlake.operators.summary import summary_leaves
 from lesionlake.plans.concurrency import concurrently
@@ -135,7 +135,7 @@ def split_counts(spark: SparkSession, folder: str) -> DataFrame:
     classes, tree = concurrently(
         spark, lambda: _classes(spark, folder), lambda: read_csv_tree(training_bucket(spark, folder), CSV_TREE)
     )
-    names = splits.diagnosis_names(tree.records(["dx_name", "dx_label"], TREE_NUMBERS))
+    names = class_labels.diagnosis_names(tree.records(["dx_name", "dx_label"], TREE_NUMBERS))
     counts = splits.count_splits(_images(spark, folder), classes).join(names, "class_name", "left")
     return counts.selectExpr("class_name", "class_index", "dx_name", "* EXCEPT (class_name, class_index, dx_name)")
 
@@ -150,3 +150,19 @@ SELECT class_name, class_index,
 FROM (SELECT class_name, class_index, count(*) FILTER (split = 'training') AS n_training,
              count(*) FILTER (split = 'validation') AS n_validation
       FROM ({_CLASSES_SQL}) LEFT JOIN ({STRATIFIED_SPLIT_SQL}) USING (class_name) GROUP BY ALL)"""
+
+
+def audit_class_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per class folder, how many of its images the CSV tree confirms, files elsewhere, disputes or lacks."""
+    records = read_csv_tree(training_bucket(spark, folder), CSV_TREE).records(["image_id", "dx_label"], TREE_NUMBERS)
+    return class_labels.compare_with_records(_images(spark, folder), records)
+
+
+CLASS_FOLDER_AUDIT_SQL = f"""
+SELECT class_name, count(*) AS n_images, count(*) FILTER (folders = [class_name]) AS n_confirmed,
+       count(*) FILTER (len(folders) = 1) - n_confirmed AS n_misfiled,
+       count(*) FILTER (len(folders) > 1) AS n_disputed, count(*) - count(folders) AS n_unrecorded
+FROM ({_IMAGES_SQL})
+LEFT JOIN (SELECT image_id, list(DISTINCT dx_label::HUGEINT::VARCHAR) AS folders FROM ({CSV_TREE_SQL})
+           WHERE dx_label = try_cast(dx_label AS HUGEINT) GROUP BY image_id) ON image_id = split_part(file_name, '.', 1)
+GROUP BY class_name"""

@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.functions.csv_text import utf8_text, without_byte_order_mark
+from lesionlake.functions.expressions import literal
 from lesionlake.functions.paths import below, is_folder, is_under
 from lesionlake.sources.filesystem import qualify, timestamped_name
 from lesionlake.sources.keyed_table import KeyedTable
@@ -42,6 +43,10 @@ class Bucket(ABC):
     def objects(self, prefix: str = "", where: str = "true") -> DataFrame:
         """The listed files whose ``object_key`` meets a condition, with their ``content``."""
 
+    @abstractmethod
+    def read(self, key: str) -> bytes | None:
+        """The content of one small file; ``None`` if it is missing or cannot be read."""
+
     @abstractmethod
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add ``content`` to rows that name a listed ``object_key``."""
@@ -75,6 +80,10 @@ class WritableBucket(Bucket):
         ``new_where`` picks the rows whose key the caller knows to be free.
         """
 
+    @abstractmethod
+    def write(self, key: str, content: bytes) -> None:
+        """Store one small file whole, or raise."""
+
     @abstractmethod
     def make_folders(self, markers: DataFrame) -> None:
         """Make sure that each folder exists. Its ``object_key`` ends in ``/``."""
@@ -101,6 +110,10 @@ class _RowBucket(Bucket):
     def objects(self, prefix: str = "", where: str = "true") -> DataFrame:
         return self._rows().where(f"{is_under('object_key', prefix)} AND ({where})").drop("sha256")
 
+    def read(self, key: str) -> bytes | None:
+        found = self._rows().where(f"object_key = {literal(key)}").select("content").collect()
+        return found[0].content if found else None
+
     def fetch(self, wanted: DataFrame) -> DataFrame:
         return self._rows().select("object_key", "content").join(wanted, "object_key")
 
@@ -150,6 +163,9 @@ class PackedBucket(_RowBucket, WritableBucket):
         self._table.upsert(self._stamped(files), new_where=new_where)
         return no_rows(self.spark, FAILURES)
 
+    def write(self, key: str, content: bytes) -> None:
+        self.put(self.spark.sql(f"SELECT {literal(key)} AS object_key, X'{content.hex()}' AS content"))
+
     def make_folders(self, markers: DataFrame) -> None:
         missing = markers.join(self.listing().where(is_folder("object_key")), "object_key", "left_anti")
         self.put(missing.selectExpr("object_key", "X'' AS content"), new_where="true")

@@ -27,6 +27,12 @@ def read_class_images(bucket: Bucket, prefix: str) -> DataFrame:
     return class_images(bucket.objects(prefix, _is_class_image(prefix)), prefix)
 
 
+def folder_of_label(label: str) -> str:
+    """The class name that a whole-numbered label is written as; null for any other number."""
+    whole = f"try_cast({label} AS DECIMAL(38, 0))"
+    return f"IF({label} = {whole}, string({whole}), NULL)"
+
+
 def number_classes(files: DataFrame, prefix: str) -> DataFrame:
     """Every ``class_name``, even without images, and its ``class_index``.
 

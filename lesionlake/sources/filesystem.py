@@ -19,8 +19,6 @@ _STORES_WITH_ATOMIC_UPLOADS = {"s3", "gcs"}
 
 def qualify(spark: SparkSession, location: str) -> str:
     """The URI of a location as Spark reads it: a bare path lies on the cluster's default filesystem."""
-    if _URI.match(location):
-        return location.rstrip("/")
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 

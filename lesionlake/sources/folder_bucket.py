@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lesionlake.functions.paths import is_folder
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint
 from lesionlake.plans.tasks import Batches, map_batches, with_computed
-from lesionlake.sources.buckets import BOOKKEEPING, PackedBucket, WritableBucket, require_no_failure
+from lesionlake.sources.buckets import BOOKKEEPING, FAILURES, PackedBucket, WritableBucket, require_no_failure
 from lesionlake.sources.filesystem import file_type, qualify, read_file, resolve, write_file
+from lesionlake.sources.tables import no_rows
 
 FILES_PER_TASK = 2_000
 LINE_BLOCK_BYTES = 16 << 20
@@ -101,18 +102,22 @@ def _read_lines(root: str, block_bytes: int, key: str, block: int) -> tuple[byte
         return (None,)
 
 
-def _write(root: str, key: str, content: bytes | None) -> tuple[str | None]:
+def _store(root: str, key: str, content: bytes) -> None:
+    filesystem, path = _locate(root, key)
+    if key.endswith("/"):
+        filesystem.create_dir(path)
+    else:
+        write_file(filesystem, path, content, staging=f"{_open_root(root)[1]}/{BOOKKEEPING}/drafts")
+
+
+def _error_of_storing(root: str, key: str, content: bytes | None) -> tuple[str | None]:
     if content is None:
         return ("the source cannot be read",)
     try:
-        filesystem, path = _locate(root, key)
-        if key.endswith("/"):
-            filesystem.create_dir(path)
-        else:
-            write_file(filesystem, path, content, staging=f"{_open_root(root)[1]}/{BOOKKEEPING}/drafts")
-        return (None,)
+        _store(root, key, content)
     except _FILE_ERRORS as error:
         return (str(error),)
+    return (None,)
 
 
 class FolderBucket(WritableBucket):
@@ -133,6 +138,9 @@ class FolderBucket(WritableBucket):
         files = self.fetch(self._walk(prefix).where(where))
         return files.selectExpr("object_key", "modified_at", "bigint(octet_length(content)) AS size_bytes", "content")
 
+    def read(self, key: str) -> bytes | None:
+        return _read(self.location, key)[0]
+
     def fetch(self, wanted: DataFrame) -> DataFrame:
         read = functools.partial(_read, self.location)
         return with_computed(self._deal(wanted), read, ["object_key"], "content binary")
@@ -150,9 +158,13 @@ class FolderBucket(WritableBucket):
 
     def put(self, files: DataFrame, new_where: str = "false") -> DataFrame:
         columns = ["object_key", "content"]
-        write = functools.partial(_write, self.location)
+        write = functools.partial(_error_of_storing, self.location)
         outcomes = with_computed(files.select(*columns), write, columns, "error string", drop=["content"])
-        return checkpoint(outcomes.where("error IS NOT NULL"))
+        failures, measured = measured_checkpoint(outcomes.where("error IS NOT NULL"), n_failures="count(*)")
+        return failures if measured["n_failures"] else no_rows(self.spark, FAILURES)
+
+    def write(self, key: str, content: bytes) -> None:
+        _store(self.location, key, content)
 
     def make_folders(self, markers: DataFrame) -> None:
         require_no_failure(self.put(markers.selectExpr("object_key", "X'' AS content")))

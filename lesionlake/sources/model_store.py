@@ -1,9 +1,10 @@
 """The model store: three JSON reports per run under ``models/RUN/``, and a pointer to the current run."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lesionlake.functions import csv_text, json_text
-from lesionlake.functions.expressions import literal
+from lesionlake.functions.expressions import literal, named
 from lesionlake.sources.buckets import WritableBucket, require_no_failure
 
 # The layout of the store, and the fields of its reports.
@@ -59,44 +60,42 @@ def newest_pointer(writes: DataFrame) -> str | None:
     return newest[0] if newest else None
 
 
+def _documents_in(files: DataFrame) -> DataFrame:
+    return run_documents(files.selectExpr("object_key", "modified_at", f"{csv_text.utf8_text('content')} AS body"))
+
+
 class ModelStore:
     """The runs in a bucket. Every call reads afresh, so following the pointer again is a reload."""
 
     def __init__(self, bucket: WritableBucket):
         self.bucket = bucket
 
-    def _texts(self, files: DataFrame) -> DataFrame:
-        return files.selectExpr("* EXCEPT (content)", f"{csv_text.utf8_text('content')} AS body")
-
     def current_run_id(self) -> str | None:
-        pointer = self.bucket.fetch(self.bucket.spark.sql(f"SELECT {literal(POINTER)} AS object_key"))
-        found = self._texts(pointer).selectExpr(json_text.stripped("body")).first()
-        return found[0] if found else None
+        pointer = self.bucket.read(POINTER)
+        return None if pointer is None else pointer.decode(errors="replace").strip()
 
     def documents(self) -> DataFrame:
         """``run_documents`` of all runs."""
-        return run_documents(self._texts(self.bucket.objects(MODELS, f"object_key RLIKE r'{_DOCUMENT_KEY}'")))
+        return _documents_in(self.bucket.objects(MODELS, f"object_key RLIKE r'{_DOCUMENT_KEY}'"))
 
     def documents_of(self, run_id: str | None) -> DataFrame:
-        """``run_documents`` of one run, fetched by key. A missing report may appear as an invalid one."""
-        keys = ", ".join(document_key(literal(run_id or ""), literal(name)) for name in DOCUMENTS)
-        wanted = self.bucket.spark.sql(f"SELECT explode(array({keys})) AS object_key, timestamp(NULL) AS modified_at")
-        return run_documents(self._texts(self.bucket.fetch(wanted)))
+        """``run_documents`` of one run, read by their keys without a listing."""
+        keys = [f"{MODELS}{run_id}/{name}.json" for name in DOCUMENTS if run_id]
+        found = {key: content for key in keys if (content := self.bucket.read(key)) is not None}
+        files = pa.table({"object_key": pa.array(found, pa.string()), "content": pa.array(found.values(), pa.binary())})
+        return _documents_in(self.bucket.spark.createDataFrame(files).selectExpr("*", "timestamp(NULL) AS modified_at"))
 
     def run_folder(self, run_id: str) -> str:
         """The URI of the folder for a run's further files, such as its model."""
-        if self.bucket.spark.sql(f"SELECT {folder_name(literal(run_id))}").first()[0] != run_id:
+        if self.bucket.spark.sql(f"VALUES ({folder_name(literal(run_id))})").first()[0] != run_id:
             raise ValueError(f"The run id {run_id!r} cannot name a folder")
         return f"{self.bucket.location}/{MODELS}{run_id}"
 
     def write_documents(self, documents: DataFrame) -> None:
         """Store each ``body`` as the ``document`` of its ``run_id``. Raises unless all are stored."""
-        self._put(documents.selectExpr(f"{document_key('run_id', 'document')} AS object_key", "body"))
+        files = named(object_key=document_key("run_id", "document"), content="encode(body, 'UTF-8')")
+        require_no_failure(self.bucket.put(documents.select(*files)))
 
     def point_to(self, run_id: str) -> None:
         """Make a run the current one. Call this last, so that a stop never leaves it on an incomplete run."""
-        line = literal(f"{run_id}\n")
-        self._put(self.bucket.spark.sql(f"SELECT {literal(POINTER)} AS object_key, {line} AS body"))
-
-    def _put(self, texts: DataFrame) -> None:
-        require_no_failure(self.bucket.put(texts.selectExpr("object_key", "encode(body, 'UTF-8') AS content")))
+        self.bucket.write(POINTER, f"{run_id}\n".encode())

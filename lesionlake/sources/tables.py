@@ -34,17 +34,18 @@ SCHEMAS = {
     "pointer_writes": "version_id bigint, written_at timestamp, body string",
 }
 
+# A backlog is worked off in batches of a bounded size, and a file counts however old it is when it turns up.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 256 << 30, "maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
-    """A table as a stream of its Parquet files, of which one micro-batch takes about ``batch_bytes``."""
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table as a stream of its Parquet files."""
     # The file source wants a folder or a pattern. Braces make a pattern that fits a single file too.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # A file counts however old it is when it turns up.
-    return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}.parquet}}")
+    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

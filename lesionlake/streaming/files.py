@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.functions import paths
 from lesionlake.imaging.extractors import Extractor
@@ -13,7 +13,9 @@ from lesionlake.operators.transfer import copy_files
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint
 from lesionlake.plans.tasks import spread
 from lesionlake.sources.buckets import TableBucket, WritableBucket, require_no_failure
+from lesionlake.sources.folder_bucket import open_bucket
 from lesionlake.sources.keyed_table import KeyedTable
+from lesionlake.sources.tables import STREAM_OPTIONS
 from lesionlake.streaming.job import StreamJob, is_applied, merged_with_stored
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,16 @@ _NEWEST_WINS = {
 _PREDICTIONS = "path string, status string, prediction int, confidence double"
 
 
+def stream_folder(spark: SparkSession, location: str) -> DataFrame:
+    """The loose files that appear below a folder. Spark's file source passes over empty and hidden ones."""
+    root = open_bucket(spark, location, must_exist=True).location
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).options(**STREAM_OPTIONS, recursiveFileLookup=True)
+    return reader.load(root).selectExpr(
+        f"{paths.below('path', f'{root}/')} AS path", "modificationTime AS modified_at", "content"
+    )
+
+
 def unreadable_arrivals(destination: WritableBucket) -> KeyedTable:
     """The files that arrived without content and so landed nowhere."""
     return destination.ledger("unreadable", "path string, modified_at timestamp", "path")

@@ -4,6 +4,7 @@ There are no watermarks, because a row counts however late it is. A batch that i
 either repeats an upsert, which changes nothing, or is recognised by its id.
 """
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,6 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lesionlake.functions.expressions import named
 from lesionlake.sources.keyed_table import KeyedTable
 
+# PySpark sets up its callbacks on first use, which is not safe for jobs that start at the same time.
+_registering_callback = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -24,7 +28,8 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for instance with ``processingTime="1 minute"``."""
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.apply)
+        with _registering_callback:
+            writer = self.updates.writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.table.location}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -18,9 +18,9 @@ _RECORDS = [
     ("L", "twin", "B", "unknown", -0.0, "unknown", "unknown", ' a "quoted", text\\ ', 5),
     ("L", "twin", "a", None, 7.0, None, None, None, 4),
     ("L", "Twin", "a", None, INF, None, None, "one\r\ntwo\rthree\n", 6),
-    ("#L", "é", "～", None, 0.1 + 0.2, "NaN", "null", '\\"', 7),
+    ("#L", "é", "\uff5e", None, 0.1 + 0.2, "NaN", "null", '\\"', 7),
     ("L", "#é", "\U0001f600", None, 1e-320, "\t", "${spark.app.name}", '""', 8),
-    ("L", "cr", "it's", None, -INF, "﻿", "a\0b", "ends in\r", -400.5),
+    ("L", "cr", "it's", None, -INF, "\ufeff", "a\0b", "ends in\r", -400.5),
     ("L", "late winner", "only new", "new type", None, None, None, '"', 273),
     ("L", "late winner", "only old", None, None, None, None, None, 272.999),
 ]
@@ -55,7 +55,7 @@ _DOCUMENTS = {
     "a/b/metrics.json": "{}",
     "newline/metrics.json\n": "{}",
 }
-_POINTERS = [(-5, "bare"), (400, "　bare \x85"), (401, None), (401, "cut"), (402, " "), (403, "repeats")]
+_POINTERS = [(-5, "bare"), (400, "\u3000bare\u00a0\x85"), (401, None), (401, "cut"), (402, " "), (403, "repeats")]
 
 _LOSSES = {
     "never improves": [NAN, INF, NAN, NAN, NAN, 0.1, 0.05],
@@ -111,8 +111,9 @@ TABLES = {
         ("raw/img\\twin.jpg", day(1), b"x"),
         ("RAW/img/twin.png", day(1), b"x"),
         ("raw/_quotes.csv", day(1), BOM + HEADER + b'\r\n\r\n"",twin,"a,""b""",\\, 5,,"""",x,surplus\r\n,,,\n \nshort'),
-        ("raw/ages.csv", day(1), b"\n" + HEADER + b"\n,i,d,,+.5e1\n,i,d,,NaN\n,j,d,,nan\n,k,d,,5.\n,l,d,,1d\n,l,,,inf\n"),
-        ("raw/types.csv", day(1), b'a,b,c,"d,e",a,\n+1,2147483648,9223372036854775808,TRUE,1\n-2147483648,1,1,false,true'),
+        ("raw/ages.csv", day(1), b"\n" + HEADER + b"\n,i,d,,+.5e1\n,i,d,,NaN\n,k,d,,5.\n"),
+        ("raw/not ages.csv", day(1), HEADER + b"\n,j,d,,nan\n,l,d,,1d\n,l,,,inf\n"),
+        ("raw/types.csv", day(1), f'a,b,c,"d,e",a,\n+1,{2**31},{2**63},TRUE,1\n-{2**31},1,1,false,true'.encode()),
         ("raw/header only.csv", day(1), b"x,y"),
         ("raw/blank.csv", day(1), BOM + b"\r\n\n"),
         ("raw/surrogate.csv", day(1), HEADER + b"\n,\xed\xa0\x80,d\n"),
@@ -124,8 +125,9 @@ TABLES = {
         ("train//no class.png", day(1), b""),
         ("train/-1/a.PNG", day(1), None),
         *((f"train/é/{folder}/same.png", day(1), b"") for folder in "edcbaB"),
-        ("csv/quoted.csv", day(1), BOM + b'\r\nnotes,dx,dx,"a\nb",age\r\n"1\r\n\r\n""2"",",x,y,,1e1\r\n\r\n""\n,,,,NaN'),
+        ("csv/q.csv", day(1), BOM + b'\r\nnotes,dx,dx,"a\nb",age\r\n"1\r\n\r\n""2"",",x,y,,1e1\r\n\r\n""\n,,,,NaN'),
         ("csv/deep/_mapping.csv", day(1), b"dx_label,dx_name\n-1.0,minus\n1.5,half\n1e1,Ten\n10,\n1e400,huge\n"),
+        ("csv/labels.csv", day(1), b"image_id,dx_label\na,-1\na,2\nsame,3\nsame,3.0\nsame,3.5\n,1\n"),
         ("csv/open.csv", day(1), b'dx,only_in_open\n"never closed,1\n2,3\n'),
         ("csv/open at end.csv", day(1), b'dx\n"a""'),
         ("csv/long.csv", day(1), b"dx,only_in_long\na,b,\n"),
@@ -150,7 +152,7 @@ TABLES = {
     ],
     "reviewed_images": [("twin", 1), ("lost", 6), ("", 0), ("high", 7), ("low", -1)],
     "predictions": [
-        *(("odd", image, scores, day(9)) for image in ("twin", "lost", "", "high", "low", "Twin") for scores in _SCORES),
+        *(("odd", image, row, day(9)) for image in ("twin", "lost", "", "high", "low", "Twin") for row in _SCORES),
         *((run, "twin", _SCORES[3], day(500)) for run in ("", "..", "a/b", " padded ", "latest.txt", "z" * 300)),
     ],
     "epoch_log": [

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,21 @@ def bucket(request, spark, tmp_path):
     return request.param(spark, str(tmp_path / "the bucket"))
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """A function that runs a check for every selected case of a parametrised test, several at a time.
+
+    Small Spark jobs mostly wait, so this saves minutes. It returns each case's finished future by its id.
+    """
+
+    def run(test, check) -> dict[str, Future]:
+        cases = [item.callspec for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(5) as pool:
+            return {case.id: pool.submit(check, **case.params) for case in cases}
+
+    return run
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes the session's settings until the test ends."""

@@ -1,6 +1,7 @@
 """Whole jobs from files to served statistics, as queries and from the command line on real folders."""
 
 import json
+import os
 from collections import Counter
 
 import pytest
@@ -10,16 +11,15 @@ from lesionlake.queries import inputs, models, training_set
 from lesionlake.sources.folder_bucket import FolderBucket
 from lesionlake.sources.model_store import ModelStore
 from tests.compare import assert_same_rows, duckdb_result
-from tests.samples import lay_out, stored_rows, write_dataset
+from tests.samples import contents, lay_out, stored_rows, write_dataset
 
 
 def test_the_training_job_learns_and_its_reports_agree_with_its_verdicts(spark, small, tmp_path, monkeypatch):
     monkeypatch.setattr(inputs, "empty_store", lambda _: ModelStore(FolderBucket(spark, str(tmp_path))))
     verdicts = models.train_image_classifier(spark, small).collect()
     (run,) = (tmp_path / "models").iterdir()
-    metrics, mapping, summary, history = (
-        json.loads((run / f"{name}.json").read_text()) for name in ("metrics", "class_mapping", "metadata_summary", "history")
-    )
+    reports = ("metrics", "class_mapping", "metadata_summary", "history")
+    metrics, mapping, summary, history = (json.loads((run / f"{name}.json").read_text()) for name in reports)
 
     undecodable = spark.read.json([str(path) for path in tmp_path.glob("_lesionlake/reports/undecodable_images/*")])
     held_out = [row.path for row in verdicts + undecodable.where("split = 'validation'").collect()]
@@ -68,7 +68,8 @@ def test_the_commands_take_a_real_folder_to_a_served_model(spark, tiny, tmp_path
     output("upload", source, data)
     output("clean", data, data, "--verify")
     sorted_images = list((tmp_path / "data/cleaned/img").glob("*/*"))
-    assert sorted_images and all(path.read_bytes() == (tmp_path / "data/raw/img" / path.name).read_bytes() for path in sorted_images)
+    assert sorted_images
+    assert all(path.read_bytes() == (tmp_path / "data/raw/img" / path.name).read_bytes() for path in sorted_images)
 
     fitting = ["--csv", f"{data}/cleaned/table", "--epochs", "2", "--run-id", "first", "--publish"]
     output("train", f"{data}/cleaned/img", store, *network, *fitting)
@@ -85,6 +86,16 @@ def test_the_commands_take_a_real_folder_to_a_served_model(spark, tiny, tmp_path
     assert [row["action"] for row in output("merge", data, f"{tmp_path}/table")] == ["inserted"]
 
 
+def test_a_watched_folder_lands_its_newest_files(spark, tmp_path):
+    source = tmp_path / "so urce%"
+    for name, seconds in [("img/a/x y%+.png", 2e9), ("img/late but older/x y%+.png", 1e9), ("other/sheet.csv", 1e9)]:
+        lay_out(source, {name: name.encode()})
+        os.utime(source / name, (seconds, seconds))
+        assert main(["watch", f"file://{source}/", f"{tmp_path}/bucket"]) == 0
+    landed = contents(FolderBucket(spark, f"{tmp_path}/bucket"))
+    assert landed == {"raw/img/x y%+.png": b"img/a/x y%+.png", "raw/sheet.csv": b"other/sheet.csv"}
+
+
 def test_the_commands_on_tables(spark, tiny, tmp_path):
     assert main(["publish", f"{tiny}/predictions.parquet", f"{tiny}/reviewed_images.parquet", f"{tmp_path}/store"]) == 0
     assert main(["report", "health", f"{tmp_path}/store"]) == 0

@@ -78,7 +78,7 @@ def test_a_resumed_sort_repairs_a_cut_off_copy_and_leaves_finished_ones(spark, b
     bucket.put(bucket_of(spark, {"cleaned/img/0/b.png": b"pict"}).objects())
     finished = times(bucket)["cleaned/img/0/a.png"]
 
-    actions = sorting.sort_images(source, bucket, *labels).files.where("action IS NOT NULL").select("object_key", "action")
+    actions = sorting.sort_images(source, bucket, *labels).files.select("object_key", "action").dropna()
     assert_same_rows(actions, zip(sorted(ORIGINALS), ["unchanged", "added", "replaced"]))
     assert contents(bucket) == SORTED
     assert times(bucket)["cleaned/img/0/a.png"] == finished
@@ -90,7 +90,8 @@ def test_a_purge_deletes_only_on_request_and_only_what_is_verified(spark, raw, b
     bucket.put(bucket_of(spark, {"cleaned/img/0/b.png": b"picture of x"}).objects())
     verified = ORIGINALS - {"raw/img/b.png"}
 
-    assert_same_rows(sorting.purge_originals(raw, bucket, sort).select("object_key", "deleted"), [(key, False) for key in verified])
+    dry_run = sorting.purge_originals(raw, bucket, sort)
+    assert_same_rows(dry_run.select("object_key", "deleted"), [(key, False) for key in verified])
     assert contents(raw) == RAW
     assert sorting.purge_originals(raw, bucket, sort, delete=True).where("deleted").count() == 2
     assert contents(raw).keys() == RAW.keys() - verified
@@ -117,6 +118,7 @@ def test_loose_originals_are_never_deleted(spark, tmp_path):
 
 def test_cleaning_again_after_the_purge_loses_nothing_and_ends_the_same(spark, raw, bucket):
     root = local_path(bucket.location)
+    records = [("a", 30.0, "unknown", 0.0), ("b", 30.0, "unknown", 0.0), ("c", 50.0, "unknown", 1.0)]
     for _ in range(2):
         done = cleaning.clean(raw, bucket, purge=True)
         assert (done.n_records_before, done.n_records_after) == (6, 3)
@@ -125,7 +127,7 @@ def test_cleaning_again_after_the_purge_loses_nothing_and_ends_the_same(spark, r
         assert (root / "cleaned/label_mapping/part-00000.csv").read_text() == "dx_name,dx_label\nnevus,0\ncyst,1\n"
         for folder in (cleaning.TABLE, cleaning.SINGLE_FILE):
             table = read_csv(spark, f"{root}/{folder}", done.table.schema).select("image_id", "age", "sex", "dx_label")
-            assert_same_rows(table, [("a", 30.0, "unknown", 0.0), ("b", 30.0, "unknown", 0.0), ("c", 50.0, "unknown", 1.0)])
+            assert_same_rows(table, records)
 
 
 def test_cleaning_refuses_to_leave_sorted_images_under_an_outdated_label(spark, raw, tmp_path):
@@ -137,6 +139,6 @@ def test_cleaning_refuses_to_leave_sorted_images_under_an_outdated_label(spark,
 
 def test_merging_the_same_exports_again_makes_no_new_version(spark, raw, tmp_path):
     table = cleaning.metadata_table(spark, str(tmp_path / "table"))
-    actions = [{row.action for row in cleaning.merge_exports(raw, table, f"{tmp_path}/{name}").collect()} for name in "ab"]
-    assert actions == [{"inserted"}, {"unchanged"}]
+    for action in ("inserted", "unchanged"):
+        assert {row.action for row in cleaning.merge_exports(raw, table, f"{tmp_path}/{action}").collect()} == {action}
     assert table.last_commit().version == 1

@@ -61,7 +61,8 @@ def test_bad_files_decode_to_nulls_without_stopping_the_job(spark):
     # Made-up damage: cut-off files, text, another format, and a header that claims a billion pixels.
     picture = np.zeros((4, 4, 3), np.uint8)
     giant = bmp(picture)[:18] + (2**15).to_bytes(4, "little") * 2 + bmp(picture)[26:]
-    bad = [None, b"", b"B", b"BM is not a bitmap", b"\xff\xd8\xff", b"GIF89a", png(picture, 2)[:40], bmp(picture)[:60], giant]
+    bad = [None, b"", b"B", b"BM is not a bitmap", b"\xff\xd8\xff", b"GIF89a", giant]
+    bad += [png(picture, 2)[:40], bmp(picture)[:60]]
     decoded = decode_images(frame(spark, [(content,) for content in bad], "content binary"))
     assert_same_rows(decoded, [(None,) * 4] * len(bad))
 
@@ -112,7 +113,7 @@ def test_flip(spark, awkward, stored, bitmaps):
 )
 def test_warps_to_the_ends_of_the_training_range(spark, awkward, stored, query, arguments, ends, unit):
     expected = [
-        (name, *corner, *plain.moments(plain.warped(picture, **{key: end / unit for key, end in zip(arguments, corner)})))
+        (name, *corner, *plain.moments(plain.warped(picture, **dict(zip(arguments, np.divide(corner, unit))))))
         for name, picture in stored.items()
         for corner in itertools.product(ends, repeat=len(arguments))
     ]
@@ -128,7 +129,8 @@ def test_scaled_pictures_can_be_kept_as_floats(spark):
 def test_training_views_follow_from_their_own_draws(spark, awkward, stored, network, bitmaps):
     views = images.image_augment(spark, awkward).collect()
     assert sorted(view[:2] for view in views) == sorted(itertools.product(stored, [1, 2, 3]))
-    pooled = with_augmented_features(bitmaps.repartition(3), inputs.saved_extractor(spark, awkward), "image_id", [1, 2, 3])
+    extractor = inputs.saved_extractor(spark, awkward)
+    pooled = with_augmented_features(bitmaps.repartition(3), extractor, "image_id", [1, 2, 3])
     features = {(row.image_id, row.epoch): row.features for row in pooled.collect()}
     for view in views:
         expected = plain.warped(plain.resized(stored[view.image_id]), *view[2:8])

@@ -1,6 +1,5 @@
 """Classifiers learn, stop, resume and reload, and their measures agree with the evaluation operators."""
 
-import itertools
 from collections import Counter
 from dataclasses import replace
 
@@ -47,7 +46,8 @@ def test_the_gradient_equals_finite_differences():
         return -np.log(classifier.probabilities(inputs)[np.arange(6), targets]).mean()
 
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(weights.size)]
-    assert descent.gradient(descent.as_layers(weights, layers), inputs, targets, 0, chance) == pytest.approx(slopes, abs=1e-7)
+    gradient = descent.gradient(descent.as_layers(weights, layers), inputs, targets, 0, chance)
+    assert gradient == pytest.approx(slopes, abs=1e-7)
 
 
 @pytest.mark.parametrize("n_examples", [1, 5_000, 10**6, 10**10])
@@ -86,7 +86,8 @@ def test_a_stalled_run_cuts_its_rate_stops_and_keeps_its_best_weights_across_a_r
     assert np.array_equal(descent.as_vector(saved.layers), descent.as_vector(first.classifier.layers))
 
     # Validation rows steer the stopping but never enter the fit.
-    honest = fit_classifier(frame(spark, clusters(400), EXAMPLES), CLASSES, f"{tmp_path}/honest", TrainingSettings(epochs=1))
+    truthful = frame(spark, clusters(400), EXAMPLES)
+    honest = fit_classifier(truthful, CLASSES, f"{tmp_path}/honest", TrainingSettings(epochs=1))
     assert np.array_equal(descent.as_vector(honest.classifier.layers), descent.as_vector(saved.layers))
 
 
@@ -106,13 +107,14 @@ def test_the_head_beats_the_largest_class_and_resumes_seamlessly(spark, small):
     resumed = sorted(models.resume_training(spark, small).collect())
     assert [row.attempt for row in resumed] == [1] * 3 + [2] * (len(history) - 3)
     assert [row.val_loss for row in resumed] == pytest.approx([row.val_loss for row in history])
-    assert all(later.start_val_loss == pytest.approx(earlier.val_loss) for earlier, later in itertools.pairwise(resumed))
+    assert [row.start_val_loss for row in resumed[1:]] == pytest.approx([row.val_loss for row in resumed[:-1]])
     assert best.val_loss < resumed[0].start_val_loss / 2
 
     labelled = models.save_reload_model(spark, small).collect()
     splits = duckdb_result(small, f"SELECT DISTINCT image_id, split FROM ({models.STANDARDIZE_FEATURES_SQL})")
     assert_same_rows([(row.image_id, row.split) for row in labelled], splits)
-    assert all((row.prediction, row.confidence) == (row.reloaded_prediction, row.reloaded_confidence) for row in labelled)
+    for row in labelled:
+        assert (row.prediction, row.confidence) == (row.reloaded_prediction, row.reloaded_confidence)
     held_out = [row for row in labelled if row.split == "validation"]
     assert np.mean([row.prediction == row.label for row in held_out]) == pytest.approx(best.val_accuracy)
     assert best.n_validation == len(held_out)

@@ -72,7 +72,8 @@ def test_the_diagnosis_profile_stays_within_its_errors(spark, request, dataset):
         ages = [record["age"] for record in groups[row.dx] if is_known(record["age"])]
         assert (row.n_rows, row.n_ages) == (len(groups[row.dx]), len(ages))
         for estimate, column in [(row.approx_images, "image_id"), (row.approx_lesions, "lesion_id")]:
-            assert estimate == pytest.approx(len({record[column] for record in groups[row.dx]} - {None}), rel=0.05, abs=2)
+            exact = len({record[column] for record in groups[row.dx]} - {None})
+            assert estimate == pytest.approx(exact, rel=0.05, abs=2)
         assert all(row[f"age_p{share}"] in near_rank(ages, share / 100) for share in (25, 50, 75))
 
 

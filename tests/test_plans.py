@@ -44,7 +44,8 @@ def test_running_aggregates_equal_a_plain_walk(spark, monkeypatch, unsliced_rows
 def test_a_hot_group_is_ranked_by_several_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ranked = ordering.with_place(spark.range(50_000).selectExpr("'hot' AS g", "id"), ["id"], ["g"])
-    sizes = ranked.selectExpr("spark_partition_id() AS task", "place = id + 1 AS exact").groupBy("task", "exact").count()
+    checked = ranked.selectExpr("spark_partition_id() AS task", "place = id + 1 AS exact")
+    sizes = checked.groupBy("task", "exact").count()
     assert all(row.exact and row["count"] < 50_000 for row in sizes.collect())
 
 
@@ -107,7 +108,7 @@ def test_computed_columns_keep_their_rows_when_batches_are_cut(spark):
 def test_vectors_of_many_partitions_are_summed_in_a_tree(spark):
     n_partitions = tasks.VECTORS_PER_SUM + 8
     rows = spark.range(0, 35, numPartitions=n_partitions)
-    total = tasks.sum_over_partitions(rows, n_partitions, lambda held: np.array([len(held), held["id"].to_numpy().sum()]))
+    total = tasks.sum_over_partitions(rows, n_partitions, lambda held: np.array([len(held), np.sum(held["id"])]))
     assert total.tolist() == [35, sum(range(35))]
 
 
@@ -120,7 +121,8 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
 def test_literals_come_back_unchanged(spark):
     texts = [None, "", "it's", "\\'", "\\", "a\\%\\_", "${spark.app.name}", "{x}", "\n\r\0", "\\u0041", "\U0001f600"]
     numbers = [None, 0.1 + 0.2, -1e-320, float("inf"), float("-inf"), float("nan")]
-    assert_same_rows(spark.range(1).selectExpr(*map(literal, texts), *map(double, numbers)).collect(), [texts + numbers])
+    returned = spark.range(1).selectExpr(*map(literal, texts), *map(double, numbers)).collect()
+    assert_same_rows(returned, [texts + numbers], tolerance=0)
 
 
 @pytest.mark.parametrize(

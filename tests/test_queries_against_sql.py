@@ -37,6 +37,7 @@ EXPECTED = {
     training_set.scan_csv_tree: training_set.CSV_TREE_SQL,
     training_set.metadata_summary: training_set.METADATA_SUMMARY_SQL,
     training_set.split_counts: training_set.SPLIT_COUNTS_SQL,
+    training_set.audit_class_folders: training_set.CLASS_FOLDER_AUDIT_SQL,
     models.global_avg_pool: models.GLOBAL_AVG_POOL_SQL,
     models.standardize_features: models.STANDARDIZE_FEATURES_SQL,
     evaluation.join_predictions_truth: evaluation.PREDICTIONS_WITH_TRUTH_SQL,
@@ -59,6 +60,7 @@ EXPECTED = {
     runs.reload_history: runs.RELOAD_HISTORY_SQL,
     runs.scan_run_artifacts: runs.RUN_ARTIFACTS_SQL,
     runs.flatten_run_reports: runs.RUN_REPORTS_SQL,
+    runs.audit_run_reports: runs.INCONSISTENT_RUNS_SQL,
     runs.run_leaderboard: runs.RUN_LEADERBOARD_SQL,
     streams.stream_ingest_landing: streams.LANDED_FILES_SQL,
     streams.stream_clean_metadata: streams.CURRENT_METADATA_SQL,
@@ -70,6 +72,14 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, awkward, side_by_side):
+    def compare(query):
+        assert_matches_sql(query(spark, awkward), awkward, EXPECTED[query])
+
+    return side_by_side(test_query_matches_its_sql, compare)
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, awkward, query):
-    assert_matches_sql(query(spark, awkward), awkward, EXPECTED[query])
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query.__name__].result()

@@ -89,8 +89,8 @@ def test_stored_logs_get_the_decisions_of_live_training(spark, monkeypatch, epoc
     chance = random.Random(2)
     lines, rates, stops = [], [], []
     for run in map(str, range(80)):
-        losses = [chance.choice([1 - 7e-5 * epoch, 1 - 7e-5 * epoch, 1.0, math.nan]) for epoch in range(chance.randint(1, 30))]
-        epochs = range(1, len(losses) + 1)
+        epochs = range(1, chance.randint(2, 31))
+        losses = [chance.choice([1 - 7e-5 * epoch, 1 - 7e-5 * epoch, 1.0, math.nan]) for epoch in epochs]
         lines += [(run, epoch, loss) for epoch, loss in zip(epochs, losses)]
         rates += [(run, epoch, Plateau().rate_after(losses[: epoch - 1])) for epoch in epochs]
         stop = next((epoch for epoch in epochs if epoch - best_epoch(losses[:epoch]) >= PATIENCE), None)

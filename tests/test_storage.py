@@ -71,7 +71,8 @@ def test_files_come_back_byte_for_byte_under_their_keys(spark, bucket):
 
 def test_a_folder_refuses_keys_that_would_escape_or_clash_and_goes_on(spark, tmp_path):
     bucket = FolderBucket(spark, lay_out(tmp_path / "bucket", {"taken/file": b""}))
-    refused = ["../escaped", "/rooted", "a//b", "a/./b", "taken", "taken/file/below", "_lesionlake/x", "nul\0", "n" * 300]
+    refused = ["../escaped", "/rooted", "a//b", "a/./b", "_lesionlake/x", "nul\0", "n" * 300]
+    refused += ["taken", "taken/file/below"]
     failures = bucket.put(bucket_of(spark, {**dict.fromkeys(refused, b"x"), "unread": None, "fine": b"x"}).objects())
     assert {row.object_key for row in failures.collect()} == {*refused, "unread"}
     assert contents(bucket) == {"taken/file": b"", "fine": b"x"}

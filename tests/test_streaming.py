@@ -1,37 +1,59 @@
 """Streaming jobs end with the batch result for any order and batching, even if stopped within a batch."""
 
+import itertools
 import os
+import shutil
 from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
-from lesionlake.queries import inputs, streams
-from lesionlake.sources.folder_bucket import FolderBucket
-from lesionlake.sources.tables import read_table, stream_table
+from lesionlake.queries import streams
+from lesionlake.queries.stream_jobs import STREAM_JOBS
+from lesionlake.sources.buckets import PackedBucket
+from lesionlake.sources.tables import stream_table
 from lesionlake.streaming import files, metadata, runs
-from tests.compare import assert_matches_sql, assert_same_rows, duckdb_result
+from lesionlake.streaming.job import StreamJob
+from tests.compare import assert_same_rows, duckdb_result
 from tests.samples import day, frame
 
+# Each job's streamed tables, and the SQL for its table once they have all arrived.
+CASES = {
+    "land": (["upload_files"], f"SELECT * EXCLUDE (content_sha256) FROM ({streams.LANDED_FILES_SQL})"),
+    "score": (["upload_files"], None),
+    "clean": (["raw_metadata"], streams.CURRENT_METADATA_SQL),
+    "match": (["raw_objects", "raw_metadata"], streams.MATCHED_IMAGES_SQL),
+    "intake": (["raw_metadata"], streams.DAILY_INTAKE_SQL),
+    "metrics": (["predictions"], streams.DAILY_METRICS_SQL),
+    "stopping": (["epoch_log"], streams.STOP_SIGNALS_SQL),
+    "registry": (["model_objects"], streams.RUN_REGISTRY_SQL),
+}
 
-def run_in_pieces(dataset: str, tables: list[str], folder, build):
+
+def run_in_pieces(spark, dataset: str, name: str, folder) -> DataFrame:
     """Feed shuffled halves of the tables to a new job each time. The second is applied, lost and replayed."""
+    for fixed in ("network_weights", "reviewed_images"):
+        shutil.copy(f"{dataset}/{fixed}.parquet", folder)
 
     def deliver(half: int) -> None:
-        for name in tables:
-            table = pq.read_table(f"{dataset}/{name}.parquet")
-            (folder / f"{name}.parquet").mkdir(exist_ok=True)
-            chosen = np.random.default_rng(4).permutation(len(table))[half::2]
-            pq.write_table(table.take(chosen), folder / f"{name}.parquet/{half}.parquet")
+        for streamed in CASES[name][0]:
+            table = pq.read_table(f"{dataset}/{streamed}.parquet")
+            file = folder / f"{streamed}.parquet" / f"{half}.parquet"
+            file.parent.mkdir(exist_ok=True)
+            pq.write_table(table.take(np.random.default_rng(4).permutation(len(table))[half::2]), file)
             if half:
-                os.utime(folder / f"{name}.parquet/{half}.parquet", (1e9, 1e9))
+                os.utime(file, (1e9, 1e9))
+
+    def new_job() -> StreamJob:
+        return STREAM_JOBS[name](spark, str(folder), f"{folder}/out")
 
     deliver(0)
-    build().catch_up()
+    new_job().catch_up()
     deliver(1)
-    job = build()
+    job = new_job()
 
     def apply_and_stop(batch, batch_id):
         job.apply(batch, batch_id)
@@ -39,56 +61,30 @@ def run_in_pieces(dataset: str, tables: list[str], folder, build):
 
     with pytest.raises(StreamingQueryException, match="stopped before"):
         replace(job, apply=apply_and_stop).catch_up()
-    return build().catch_up()
-
-
-@pytest.mark.parametrize(
-    ("job", "tables", "sql"),
-    [
-        (metadata.keep_clean, ["raw_metadata"], streams.CURRENT_METADATA_SQL),
-        (metadata.count_daily_intake, ["raw_metadata"], streams.DAILY_INTAKE_SQL),
-        (metadata.match_images, ["raw_objects", "raw_metadata"], streams.MATCHED_IMAGES_SQL),
-        (runs.watch_early_stopping, ["epoch_log"], streams.STOP_SIGNALS_SQL),
-        (runs.register_runs, ["model_objects"], streams.RUN_REGISTRY_SQL),
-    ],
-    ids=["clean", "intake", "match", "stopping", "registry"],
-)
-def test_stateful_jobs(spark, awkward, tmp_path, job, tables, sql):
-    def build():
-        return job(*(stream_table(spark, str(tmp_path), name) for name in tables), f"{tmp_path}/out")
-
-    expected = duckdb_result(awkward, sql)
-    assert_same_rows(run_in_pieces(awkward, tables, tmp_path, build).select(*expected.column_names), expected)
-
+    return new_job().catch_up()
 
-def test_daily_metrics(spark, awkward, tmp_path):
-    def build():
-        predictions, truth = stream_table(spark, str(tmp_path), "predictions"), read_table(spark, awkward, "reviewed_images")
-        return runs.track_daily_metrics(predictions, truth, 7, f"{tmp_path}/out")
 
-    table = run_in_pieces(awkward, ["predictions"], tmp_path, build)
-    assert_matches_sql(table.drop("n_right", "total_loss"), awkward, streams.DAILY_METRICS_SQL)
+@pytest.fixture(scope="module")
+def restarted(spark, awkward, tmp_path_factory, side_by_side):
+    folders = {name: tmp_path_factory.mktemp(name) for name in CASES}
 
+    def run(name):
+        return run_in_pieces(spark, awkward, name, folders[name]), f"{folders[name]}/out"
 
-@pytest.mark.parametrize("loose", [False, True], ids=["packed", "loose"])
-def test_landing(spark, tiny, awkward, tmp_path, loose):
-    dataset, bucket = (tiny, FolderBucket(spark, f"{tmp_path}/out")) if loose else (awkward, inputs.empty_bucket(spark))
+    return side_by_side(test_a_restarted_job_neither_loses_nor_repeats_rows, run)
 
-    def build():
-        return files.land_files(stream_table(spark, str(tmp_path), "upload_files"), bucket)
 
-    landed = bucket.digests(run_in_pieces(dataset, ["upload_files"], tmp_path, build), "dest_key", "digest", reread=True)
-    assert_same_rows(landed.select("dest_key", "object_key", "digest", "n_sources"), duckdb_result(dataset, streams.LANDED_FILES_SQL))
-    unreadable = duckdb_result(dataset, "SELECT path FROM upload_files WHERE content IS NULL")
-    assert_same_rows(files.unreadable_arrivals(bucket).read().select("path"), unreadable)
-
-
-def test_scoring(spark, awkward, tmp_path):
-    def build():
-        network = inputs.saved_extractor(spark, awkward), inputs.saved_head(spark, awkward)
-        return files.score_files(stream_table(spark, str(tmp_path), "upload_files"), *network, f"{tmp_path}/out")
-
-    assert_same_rows(run_in_pieces(awkward, ["upload_files"], tmp_path, build), streams.stream_score_images(spark, awkward), tolerance=0)
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_restarted_job_neither_loses_nor_repeats_rows(spark, awkward, restarted, name):
+    (table, output), sql = restarted[name].result(), CASES[name][1]
+    expected = duckdb_result(awkward, sql) if sql else streams.stream_score_images(spark, awkward)
+    assert_same_rows(table.drop("modified_at", "n_right", "total_loss"), expected)
+    if name == "land":
+        bucket = PackedBucket(spark, output)
+        landed = duckdb_result(awkward, f"SELECT landing_key, content_sha256 FROM ({streams.LANDED_FILES_SQL})")
+        assert_same_rows(bucket.objects().selectExpr("object_key", "sha2(content, 256)"), landed)
+        unreadable = duckdb_result(awkward, "SELECT path FROM upload_files WHERE content IS NULL")
+        assert_same_rows(files.unreadable_arrivals(bucket).read().select("path"), unreadable)
 
 
 def test_a_late_winner_without_a_diagnosis_takes_a_record_and_its_label_back(spark, tmp_path):
@@ -99,14 +95,19 @@ def test_a_late_winner_without_a_diagnosis_takes_a_record_and_its_label_back(spa
         record.write.parquet(f"{folder}/raw_metadata.parquet", mode="append")
         objects, feed = (stream_table(spark, folder, name) for name in ("raw_objects", "raw_metadata"))
         assert metadata.keep_clean(feed, f"{folder}/clean").catch_up().count() == n_clean
-        assert [row.status for row in metadata.match_images(objects, feed, f"{folder}/match").catch_up().collect()] == [status]
+        matches = metadata.match_images(objects, feed, f"{folder}/match").catch_up()
+        assert [row.status for row in matches.collect()] == [status]
 
 
 def test_a_corrected_line_withdraws_a_stop_or_a_whole_run(spark, tmp_path):
-    stalled = [("stalls", epoch, 1.0) for epoch in range(1, 7)] + [("vanishes", 1, 1.0)]
-    corrections = [("stalls", 4, 0.5), ("vanishes", 1, None)]
-    for first_id, lines, signals in [(0, stalled, [("stalls", 6, 1), ("vanishes", None, 1)]), (50, corrections, [("stalls", None, 4)])]:
-        rows = [(log_id, run, epoch, *[None] * 3, loss, None, None, day(0)) for log_id, (run, epoch, loss) in enumerate(lines, first_id)]
+    log_ids = itertools.count()
+
+    def signals_after(*lines: tuple):
+        rows = [(next(log_ids), run, epoch, None, None, None, loss, None, None, day(0)) for run, epoch, loss in lines]
         frame(spark, rows, "epoch_log").write.parquet(f"{tmp_path}/epoch_log.parquet", mode="append")
-        table = runs.watch_early_stopping(stream_table(spark, str(tmp_path), "epoch_log"), f"{tmp_path}/out").catch_up()
-        assert_same_rows(table.select("run_id", "stop_epoch", "best_epoch"), signals)
+        job = runs.watch_early_stopping(stream_table(spark, str(tmp_path), "epoch_log"), f"{tmp_path}/out")
+        return job.catch_up().select("run_id", "stop_epoch", "best_epoch")
+
+    stalled = [("stalls", epoch, 1.0) for epoch in range(1, 7)]
+    assert_same_rows(signals_after(*stalled, ("vanishes", 1, 1.0)), [("stalls", 6, 1), ("vanishes", None, 1)])
+    assert_same_rows(signals_after(("stalls", 4, 0.5), ("vanishes", 1, None)), [("stalls", None, 4)])

@@ -20,8 +20,9 @@ from tests.compare import assert_same_rows
 from tests.samples import HEADER, bucket_of, frame, lay_out
 
 BOM = b"\xef\xbb\xbf"
+GROWING_LINES = "".join(f'\r\n,é{n},"a,b",,{n},,,{"x" * n}' for n in range(90))
 EXPORTS = {
-    "raw/good.csv": BOM + b"\r\n" * 30 + HEADER + "".join(f'\r\n,é{n},"a,b",,{n},,,{"x" * n}' for n in range(90)).encode(),
+    "raw/good.csv": BOM + b"\r\n" * 30 + HEADER + GROWING_LINES.encode(),
     "raw/late damage.csv": HEADER + b"\n,a,b" * 40 + b"\n,\xe9,b",
     "raw/other.csv": b"image_id,dx,age,clinic\na,b,1,north\n",
     "raw/empty.csv": b"",
@@ -53,7 +54,8 @@ def test_exports_may_have_further_columns(spark):
 def test_a_csv_tree_reads_like_the_standard_library(spark, tmp_path, monkeypatch, loose):
     monkeypatch.setattr(folder_bucket, "LINE_BLOCK_BYTES", 12)
     pieces = ["a", "é ", ",", '"', '""', "\n", "\r\n", "\\", '"x,\ny"']
-    texts = {f"{number}.csv": "b,a,b\n" + text for number, text in enumerate(scrambles(pieces, 120 if loose else 600, 12))}
+    bodies = scrambles(pieces, 120 if loose else 600, 12)
+    texts = {f"{number}.csv": "b,a,b\n" + body for number, body in enumerate(bodies)}
     records, skipped = [], []
     for path, text in texts.items():
         *lines, last = csv.reader(io.StringIO(text + "\nend", newline=""))
@@ -81,14 +83,15 @@ def test_the_summary_document_has_empty_objects_for_missing_columns(spark):
 
     (summary,) = document({"a.csv": b"z,dx\n1,rare\n2,usual\n3,usual\n4,", "b.csv": b"y,z\n"})
     empty = {"age_statistics": {}, "sex_distribution": {}, "localization_distribution": {}}
-    assert summary == {"total_samples": 4, "columns": ["z", "dx", "y"], "class_distribution": {"usual": 2, "rare": 1}, **empty}
+    filled = {"total_samples": 4, "columns": ["z", "dx", "y"], "class_distribution": {"usual": 2, "rare": 1}}
+    assert summary == filled | empty
     assert list(summary["class_distribution"]) == ["usual", "rare"]
     assert document({"a.csv": b"age\n5\nNaN"})[0]["age_statistics"] == {"mean": 5, "std": None, "min": 5, "max": 5}
     assert document({"a.csv": b""}) == []
 
 
 def test_an_export_reads_back_without_loss(spark, tmp_path):
-    pieces = ["a", " ", ",", '"', "\n", "\r", "\r\n", "\\", "#", "\t", "\0", "﻿", "\U0001f600", "NaN"]
+    pieces = ["a", " ", ",", '"', "\n", "\r", "\r\n", "\\", "#", "\t", "\0", "\ufeff", "\U0001f600", "NaN"]
     texts = [None, *scrambles(pieces, 1500, 4), "long " * 5000]
     numbers = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324, -1.7976931348623157e308]
     rows = [(text, key, numbers[key % 7], text) for key, text in enumerate(texts)]
@@ -121,7 +124,8 @@ def test_exports_refuse_nested_folders_and_foreign_files(spark, tmp_path):
 def test_a_document_is_valid_exactly_when_python_reads_it_as_an_object(spark):
     whole = '{"a": [1, NaN, -Infinity, 1e5, "x\\"\\u00e9"], "b": {"c": null, "d": true}}'
     chance = random.Random(3)
-    texts = [whole[:cut] for cut in range(len(whole) + 1)] + ["{},{}", '{},"x"]', "{'a': 1}", '{"a": 1,}', "﻿{}", "[{}]"]
+    texts = [whole[:cut] for cut in range(len(whole) + 1)]
+    texts += ["{},{}", '{},"x"]', "{'a': 1}", '{"a": 1,}', "\ufeff{}", "[{}]"]
     for _ in range(2000):
         spot = chance.randrange(len(whole) + 1)
         texts.append(whole[:spot] + chance.choice(["", *'{}[],:"\\ \n0.-e/\'x']) + whole[spot + chance.randint(0, 1) :])
