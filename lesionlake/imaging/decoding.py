@@ -1,10 +1,12 @@
 """Decode a column of JPEG, PNG and BMP files to RGB pictures, inside the executors' JVMs.
 
-Spark's ``image`` source uses the same codecs but reads loose files only, so it cannot decode a packed
-bucket or a stream. ``DecodeImage.java`` makes them a column function. It is compiled once per application.
+Spark's ``image`` source uses the JDK's codecs, but only on loose files that it lists first.
+``DecodeImage.java`` makes the same codecs a column function, so that bytes are decoded where they are read.
+It is compiled once per application. Without a compiler, the files take a detour through the ``image`` source.
 """
 
 import io
+import logging
 import os
 import subprocess
 import threading
@@ -13,31 +15,39 @@ import zipfile
 from importlib import resources
 from pathlib import Path
 
+import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.functions.expressions import literal, once
+from lesionlake.functions.paths import file_name
+from lesionlake.plans.joins import lookup
 from lesionlake.plans.scratch import scratch_folder
+from lesionlake.plans.tasks import with_computed
+from lesionlake.sources.buckets import require_no_failure
 from lesionlake.sources.filesystem import resolve, write_file
+from lesionlake.sources.folder_bucket import FolderBucket
+
+log = logging.getLogger(__name__)
 
 JAR_SETTING = "spark.lesionlake.decoderJar"
 
 _CLASS = "lesionlake.DecodeImage"
 _FUNCTION = "lesionlake_decode_image"
-_DECODED = "format string, height int, width int, pixels binary"
 _COMPILED_AGAINST = ("org.apache.spark.sql.RowFactory", "scala.Option")
 
-_jars: dict[str, str] = {}
+# The first two bytes of each format.
+_FORMAT = "CASE substring(content, 1, 2) WHEN X'FFD8' THEN 'jpeg' WHEN X'8950' THEN 'png' WHEN X'424D' THEN 'bmp' END"
+
+_jars: dict[str, str | None] = {}
 _registered: set[str] = set()
 _registering = threading.Lock()
 
 
 def build_decoder_jar(spark: SparkSession) -> bytes:
-    """Compile the decoder with the JDK that Spark runs on."""
+    """Compile the column function with the JDK that Spark runs on."""
     java = spark._jvm.java.lang
     compiler = Path(java.System.getProperty("java.home"), "bin", "javac")
-    if not compiler.exists():
-        raise RuntimeError(f"Decoding needs {compiler}, or a jar from build_decoder_jar named in {JAR_SETTING}.")
     origins = (java.Class.forName(name).getProtectionDomain().getCodeSource() for name in _COMPILED_AGAINST)
     class_path = os.pathsep.join(origin.getLocation().toURI().getPath() for origin in origins)
 
@@ -55,19 +65,54 @@ def build_decoder_jar(spark: SparkSession) -> bytes:
     return jar.getvalue()
 
 
-def _register(spark: SparkSession) -> None:
-    application, session = spark.sparkContext.applicationId, spark._jsparkSession.sessionUUID()
+def _decoder_jar(spark: SparkSession) -> str | None:
+    """The jar that the session names, or one built now; ``None`` if there is no way to build it."""
+    application = spark.sparkContext.applicationId
+    if given := spark.conf.get(JAR_SETTING, None):
+        return given
+    if application not in _jars:
+        try:
+            content = build_decoder_jar(spark)
+        except (OSError, subprocess.CalledProcessError) as error:
+            log.warning("Decoding through scratch files, which is slow. Use a JDK or set %s: %s", JAR_SETTING, error)
+            _jars[application] = None
+        else:
+            location = f"{scratch_folder(spark, 'decoder')}/lesionlake-decoder.jar"
+            write_file(*resolve(location), content)
+            _jars[application] = location
+    return _jars[application]
+
+
+def _register_function(spark: SparkSession) -> bool:
+    session = spark._jsparkSession.sessionUUID()
     with _registering:
-        if session in _registered:
-            return
-        jar = spark.conf.get(JAR_SETTING, None) or _jars.get(application)
-        if not jar:
-            jar = f"{scratch_folder(spark, 'decoder')}/lesionlake-decoder.jar"
-            write_file(*resolve(jar), build_decoder_jar(spark))
-            _jars[application] = jar
-        spark.sql(f"ADD JAR {literal(jar)}")
-        spark.udf.registerJavaFunction(_FUNCTION, _CLASS, _DECODED)
-        _registered.add(session)
+        jar = _decoder_jar(spark)
+        if jar and session not in _registered:
+            spark.sql(f"ADD JAR {literal(jar)}")
+            spark.udf.registerJavaFunction(_FUNCTION, _CLASS, "height int, width int, pixels binary")
+            _registered.add(session)
+    return jar is not None
+
+
+def _as_rgb(n_channels: int, data: bytes) -> tuple[bytes]:
+    """The ``image`` source gives grey, BGR or BGRA."""
+    samples = np.frombuffer(data, np.uint8).reshape(-1, n_channels)
+    return (samples[:, [0, 0, 0] if n_channels == 1 else [2, 1, 0]].tobytes(),)
+
+
+def _through_image_source(files: DataFrame) -> DataFrame:
+    """Write each file under the digest of its bytes, read those as images and join them back as ``_picture``."""
+    scratch = FolderBucket(files.sparkSession, scratch_folder(files.sparkSession, "images"))
+    scratch.write("files/", b"")
+    keyed = files.where("_format IS NOT NULL").selectExpr("'files/' || sha2(content, 256) AS object_key", "content")
+    require_no_failure(scratch.put(keyed.dropDuplicates(["object_key"])))
+
+    images = files.sparkSession.read.format("image").option("dropInvalid", True).load(f"{scratch.location}/files")
+    rgb = with_computed(images.select("image.*"), _as_rgb, ["nChannels", "data"], "pixels binary", drop=["data"])
+    pictures = rgb.selectExpr(f"{file_name('origin')} AS _digest", "struct(height, width, pixels) AS _picture")
+    # The files' size says little about the pictures', so the join must not be left to broadcast them.
+    digests = files.selectExpr("* EXCEPT (content)", "sha2(content, 256) AS _digest")
+    return lookup(digests, pictures.hint("merge"), "_digest").drop("_digest")
 
 
 def decode_images(files: DataFrame) -> DataFrame:
@@ -75,6 +120,9 @@ def decode_images(files: DataFrame) -> DataFrame:
 
     The bytes decide the format, not the file's name. All four are null for a file that cannot be decoded.
     """
-    _register(files.sparkSession)
-    decoded = files.selectExpr("* EXCEPT (content)", f"{once(f'{_FUNCTION}(content)')} AS _picture")
-    return decoded.selectExpr("* EXCEPT (_picture)", "_picture.*")
+    files = files.selectExpr("*", f"{_FORMAT} AS _format")
+    if _register_function(files.sparkSession):
+        decoded = files.selectExpr("* EXCEPT (content)", f"{once(f'{_FUNCTION}(_format, content)')} AS _picture")
+    else:
+        decoded = _through_image_source(files)
+    return decoded.selectExpr("* EXCEPT (_format, _picture)", "nvl2(_picture, _format, NULL) AS format", "_picture.*")

@@ -6,10 +6,10 @@ import itertools
 import numpy as np
 import pytest
 
-from lesionlake.imaging import augmentation, pictures
+from lesionlake.imaging import augmentation, decoding, pictures
 from lesionlake.imaging.decoding import decode_images
 from lesionlake.imaging.extractors import TileExtractor
-from lesionlake.imaging.features import with_augmented_features
+from lesionlake.imaging.features import with_augmented_features, with_features
 from lesionlake.imaging.pictures import Pictures
 from lesionlake.queries import images, inputs, models, streams
 from lesionlake.sources.tables import read_table
@@ -35,11 +35,21 @@ def bitmaps(spark, awkward):
     return pictures.usable_pictures(read_table(spark, awkward, "bitmaps"))
 
 
+@pytest.fixture(params=["compiled", "without a compiler"])
+def either_decoder(request, monkeypatch):
+    def no_compiler(spark):
+        raise FileNotFoundError("javac")
+
+    if request.param != "compiled":
+        monkeypatch.setattr(decoding, "_jars", {})
+        monkeypatch.setattr(decoding, "build_decoder_jar", no_compiler)
+
+
 def digest(picture: np.ndarray) -> str:
     return hashlib.sha256(picture.tobytes()).hexdigest()
 
 
-def test_every_kind_of_lossless_file_decodes_to_its_exact_rgb(spark):
+def test_every_kind_of_lossless_file_decodes_to_its_exact_rgb(spark, either_decoder):
     noise = np.random.default_rng(0).integers(0, 256, (3, 5, 4), np.uint8)
     rgb, grey = noise[:, :, :3], noise[:, :, [0, 0, 0]]
     cases = [
@@ -57,7 +67,7 @@ def test_every_kind_of_lossless_file_decodes_to_its_exact_rgb(spark):
     assert_same_rows(decode_images(files), expected)
 
 
-def test_bad_files_decode_to_nulls_without_stopping_the_job(spark):
+def test_bad_files_decode_to_nulls_without_stopping_the_job(spark, either_decoder):
     # Made-up damage: cut-off files, text, another format, and a header that claims a billion pixels.
     picture = np.zeros((4, 4, 3), np.uint8)
     giant = bmp(picture)[:18] + (2**15).to_bytes(4, "little") * 2 + bmp(picture)[26:]
@@ -67,6 +77,13 @@ def test_bad_files_decode_to_nulls_without_stopping_the_job(spark):
     assert_same_rows(decoded, [(None,) * 4] * len(bad))
 
 
+def test_files_become_features_in_one_stage_with_one_decoding(spark, tiny):
+    files = inputs.training_bucket(spark, tiny).objects().select("content")
+    features = with_features(decode_images(files).where("pixels IS NOT NULL"), inputs.saved_extractor(spark, tiny))
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("lesionlake_decode_image"), plan.count("MapInArrow"), plan.count("Exchange")) == (1, 1, 0)
+
+
 def test_decoding_agrees_with_sparks_image_source(spark, awkward, tmp_path):
     described = images.image_decode(spark, awkward).collect()
     stored_files = {row["path"]: row["content"] for row in stored_rows(awkward, "training_files")}
