@@ -35,6 +35,7 @@ JAR_SETTING = "spark.lesionlake.decoderJar"
 _CLASS = "lesionlake.DecodeImage"
 _FUNCTION = "lesionlake_decode_image"
 _COMPILED_AGAINST = ("org.apache.spark.sql.RowFactory", "scala.Option")
+_ANY_SIZE = (2**31 - 1, 2**31 - 1)
 
 # The first two bytes of each format.
 _FORMAT = "CASE substring(content, 1, 2) WHEN X'FFD8' THEN 'jpeg' WHEN X'8950' THEN 'png' WHEN X'424D' THEN 'bmp' END"
@@ -115,14 +116,17 @@ def _through_image_source(files: DataFrame) -> DataFrame:
     return lookup(digests, pictures.hint("merge"), "_digest").drop("_digest")
 
 
-def decode_images(files: DataFrame) -> DataFrame:
+def decode_images(files: DataFrame, for_size: tuple[int, int] = _ANY_SIZE) -> DataFrame:
     """Replace ``content`` by ``format``, ``height``, ``width`` and RGB ``pixels``, row by row from the top.
 
     The bytes decide the format, not the file's name. All four are null for a file that cannot be decoded.
+    If the pictures are to be resized, give ``for_size``: longer axes may then come resized already, which
+    leads to the same pixels and keeps most of a large photograph from ever reaching Python.
     """
     files = files.selectExpr("*", f"{_FORMAT} AS _format")
     if _register_function(files.sparkSession):
-        decoded = files.selectExpr("* EXCEPT (content)", f"{once(f'{_FUNCTION}(_format, content)')} AS _picture")
+        call = f"{_FUNCTION}(_format, content, {for_size[0]}, {for_size[1]})"
+        decoded = files.selectExpr("* EXCEPT (content)", f"{once(call)} AS _picture")
     else:
         decoded = _through_image_source(files)
     return decoded.selectExpr("* EXCEPT (_format, _picture)", "nvl2(_picture, _format, NULL) AS format", "_picture.*")

@@ -49,7 +49,7 @@ def classify_files(files: DataFrame, extractor: Extractor, classifier: Classifie
         # One at a time: in a matrix product over a batch, the last digits would depend on the neighbours.
         return (classifier.probabilities(extractor.features(picture)),)
 
-    scored = Pictures(decode_images(files)).select(Output("probabilities array<double>", classify))
+    scored = Pictures(decode_images(files, extractor.size)).select(Output("probabilities array<double>", classify))
     return scored.selectExpr(
         "* EXCEPT (format, height, width, probabilities)",
         "nvl2(probabilities, 'scored', 'invalid') AS status",

@@ -27,7 +27,7 @@ def store_class_features(images: Tree, extractor: Extractor, output: str) -> Dat
     Many heads can then be trained without running the network again. An undecodable file has null features.
     """
     files, _ = split_class_files(images)
-    pooled = with_features(decode_images(files), extractor)
+    pooled = with_features(decode_images(files, extractor.size), extractor)
     examples = pooled.selectExpr("path AS example_id", "class_name", "class_index AS target", "split", "features")
     return write_table(examples, output)
 

@@ -27,7 +27,7 @@ def verified_copies(destination: WritableBucket) -> KeyedTable:
 
 def count_sorted_files(destination: Bucket) -> DataFrame:
     """``n_files`` that the label folders really hold for each ``image_id`` and ``dx_label``."""
-    images = class_images(destination.listing(paths.SORTED_IMAGES), paths.SORTED_IMAGES)
+    images = class_images(destination.keys(paths.SORTED_IMAGES), paths.SORTED_IMAGES)
     owner = named(image_id=paths.image_id("path"), dx_label="try_cast(class_name AS BIGINT)")
     return images.groupBy(*owner).agg(*named(n_files="count(*)"))
 

@@ -63,7 +63,7 @@ def split_class_files(images: Tree, validation_share: float = splits.VALIDATION_
 
     Only names are sorted. The files meet one small row per class, so their bytes stay where they are read.
     """
-    listing = images.bucket.listing(images.prefix)
+    listing = images.bucket.keys(images.prefix)
     classes, boundaries = concurrently(
         images.bucket.spark,
         lambda: number_classes(listing, images.prefix),
@@ -81,14 +81,15 @@ def _fit_to_images(
     model_folder = f"{store.run_folder(run_id)}/model"
     files, class_names = split_class_files(images, share)
     files = files.selectExpr("path AS example_id", "class_index AS target", "split", "content")
-    examples = checkpoint(with_features(decode_images(files), extractor).drop("format", "height", "width"))
+    pictures = decode_images(files, extractor.size).drop("format")
+    examples = checkpoint(with_features(pictures, extractor).drop("height", "width"))
     undecodable = examples.where("features IS NULL").selectExpr("example_id AS path", "split")
     report_problems(undecodable, store.bucket.report_folder("undecodable_images"), "Undecodable images")
     examples = examples.where("features IS NOT NULL")
 
     def views(epochs: range) -> DataFrame:
-        pictures = decode_images(files.where("split = 'training'")).where("pixels IS NOT NULL")
-        viewed = with_augmented_features(pictures, extractor, "example_id", epochs, settings.seed)
+        to_learn = pictures.where("split = 'training' AND pixels IS NOT NULL")
+        viewed = with_augmented_features(to_learn, extractor, "example_id", epochs, settings.seed)
         return viewed.select("example_id", "target", "epoch", "features")
 
     run = fit_classifier(examples, class_names, model_folder, settings, views)

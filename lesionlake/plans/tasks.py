@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from lesionlake.plans.scratch import scratch_folder
 from lesionlake.sources.filesystem import resolve, write_file
 
+SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 OUTPUT_BATCH_BYTES = 32 << 20
 VECTORS_PER_SUM = 32
 
@@ -48,7 +49,8 @@ def ship_package(spark: SparkSession) -> None:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small scan to all cores before costly work per row. A large scan is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, key) if estimated_bytes <= cores * SMALL_SCAN_BYTES_PER_CORE else rows
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:

@@ -6,10 +6,10 @@ hundreds of millions of small images; ``folder_bucket`` has the one that keeps t
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from lesionlake.functions.csv_text import utf8_text, without_byte_order_mark
-from lesionlake.functions.expressions import literal
+from lesionlake.functions.expressions import literal, named
 from lesionlake.functions.paths import below, is_folder, is_under
 from lesionlake.sources.filesystem import qualify, timestamped_name
 from lesionlake.sources.keyed_table import KeyedTable
@@ -17,6 +17,7 @@ from lesionlake.sources.tables import no_rows
 
 BOOKKEEPING = "_lesionlake"
 FAILURES = "object_key string, error string"
+NO_CONTENT = "the source cannot be read"
 
 _DESCRIBED_CONTENT = ("bigint(octet_length(content)) AS size_bytes", "content", "sha2(content, 256) AS sha256")
 
@@ -39,6 +40,10 @@ class Bucket(ABC):
     def listing(self, prefix: str = "") -> DataFrame:
         """``object_key``, ``modified_at`` and ``size_bytes`` of all below a folder, markers included."""
 
+    def keys(self, prefix: str = "") -> DataFrame:
+        """Only the ``object_key`` of the ``listing``, which costs no look at any file."""
+        return self.listing(prefix).select("object_key")
+
     @abstractmethod
     def objects(self, prefix: str = "", where: str = "true") -> DataFrame:
         """The listed files whose ``object_key`` meets a condition, with their ``content``."""
@@ -160,8 +165,13 @@ class PackedBucket(_RowBucket, WritableBucket):
         return self._table.read()
 
     def put(self, files: DataFrame, new_where: str = "false") -> DataFrame:
-        self._table.upsert(self._stamped(files), new_where=new_where)
-        return no_rows(self.spark, FAILURES)
+        unread, counted = "size_bytes IS NULL", Observation()
+        rows = self._stamped(files).observe(counted, *named(n_unread=f"count_if({unread})"))
+        # A row that is both new and deleted changes nothing, so a source that went bad leaves the stored file.
+        written = self._table.upsert(rows, delete_where=unread, new_where=f"{unread} OR ({new_where})")
+        if not counted.get["n_unread"]:
+            return no_rows(self.spark, FAILURES)
+        return written.where(unread).selectExpr("object_key", f"{literal(NO_CONTENT)} AS error")
 
     def write(self, key: str, content: bytes) -> None:
         self.put(self.spark.sql(f"SELECT {literal(key)} AS object_key, X'{content.hex()}' AS content"))
@@ -174,6 +184,10 @@ class PackedBucket(_RowBucket, WritableBucket):
         """Commit a version of the bucket without each ``object_key``. No Parquet file is touched."""
         self._table.upsert(self._stamped(keys.selectExpr("object_key", "binary(NULL) AS content")), delete_where="true")
 
+    def compact(self) -> None:
+        """Rewrite what is left after a large removal, so that reads need no join and old folders may expire."""
+        self._table.compact()
+
     @staticmethod
     def _stamped(files: DataFrame) -> DataFrame:
         others = files.drop("modified_at", "size_bytes")

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lesionlake.functions.paths import is_folder
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint
 from lesionlake.plans.tasks import Batches, map_batches, with_computed
-from lesionlake.sources.buckets import BOOKKEEPING, FAILURES, PackedBucket, WritableBucket, require_no_failure
+from lesionlake.sources.buckets import (
+    BOOKKEEPING,
+    FAILURES,
+    NO_CONTENT,
+    PackedBucket,
+    WritableBucket,
+    require_no_failure,
+)
 from lesionlake.sources.filesystem import file_type, qualify, read_file, resolve, write_file
 from lesionlake.sources.tables import no_rows
 
@@ -112,7 +119,7 @@ def _store(root: str, key: str, content: bytes) -> None:
 
 def _error_of_storing(root: str, key: str, content: bytes | None) -> tuple[str | None]:
     if content is None:
-        return ("the source cannot be read",)
+        return (NO_CONTENT,)
     try:
         _store(root, key, content)
     except _FILE_ERRORS as error:
@@ -134,6 +141,9 @@ class FolderBucket(WritableBucket):
         probe = functools.partial(_size_if_readable, self.location)
         return checkpoint(with_computed(entries, probe, ["object_key", "size_bytes"], "size_bytes bigint"))
 
+    def keys(self, prefix: str = "") -> DataFrame:
+        return self._walk(prefix).select("object_key")
+
     def objects(self, prefix: str = "", where: str = "true") -> DataFrame:
         files = self.fetch(self._walk(prefix).where(where))
         return files.selectExpr("object_key", "modified_at", "bigint(octet_length(content)) AS size_bytes", "content")

@@ -77,6 +77,16 @@ def test_bad_files_decode_to_nulls_without_stopping_the_job(spark, either_decode
     assert_same_rows(decoded, [(None,) * 4] * len(bad))
 
 
+def test_pictures_shrunk_while_decoding_resize_to_the_same_pixels(spark):
+    shapes = [(301, 450), (225, 7), (3, 1000), (224, 224)]
+    originals = [np.random.default_rng(1).integers(0, 256, (*shape, 3), np.uint8) for shape in shapes]
+    files = frame(spark, [(number, bmp(picture)) for number, picture in enumerate(originals)], "n int, content binary")
+    decoded = decode_images(files, for_size=(224, 224))
+    assert decoded.selectExpr("max(height)", "max(width)").first() == (224, 224)
+    resized = Pictures(decoded).resize().select(pictures.DIGEST).select("n", "pixel_sha256")
+    assert_same_rows(resized, enumerate(digest(plain.resized(picture)) for picture in originals))
+
+
 def test_files_become_features_in_one_stage_with_one_decoding(spark, tiny):
     files = inputs.training_bucket(spark, tiny).objects().select("content")
     features = with_features(decode_images(files).where("pixels IS NOT NULL"), inputs.saved_extractor(spark, tiny))

@@ -96,6 +96,13 @@ def test_checkpoints_measure_empty_tables_too(spark):
         assert scratch.measured_checkpoint(rows, n="count(*)", top="max(id)")[1] == {"n": 0, "top": None}
 
 
+def test_only_a_small_scan_is_spread_over_the_cores(spark):
+    large = spark.range(10**12)
+    assert tasks.spread(large, "id") is large
+    dealt = tasks.spread(spark.range(0, 100, numPartitions=1), "id")
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_computed_columns_keep_their_rows_when_batches_are_cut(spark):
     def inflate(number):
         return (bytes([number]) * (12 << 20),) if number != 3 else None

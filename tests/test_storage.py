@@ -69,6 +69,19 @@ def test_files_come_back_byte_for_byte_under_their_keys(spark, bucket):
     assert type(open_bucket(spark, bucket.location)) is type(bucket)
 
 
+def test_a_source_without_content_fails_and_leaves_the_stored_file(spark, bucket):
+    bucket.write("kept", b"old")
+    failures = bucket.put(bucket_of(spark, {"kept": None, "never": None, "fine": b"x"}).objects())
+    assert {row.object_key for row in failures.collect()} == {"kept", "never"}
+    assert [bucket.read(key) for key in ("kept", "never", "fine")] == [b"old", None, b"x"]
+
+
+def test_a_folder_listing_is_never_taken_for_small(spark, tmp_path):
+    keys = FolderBucket(spark, lay_out(tmp_path, {"a": b""})).keys()
+    joined = spark.range(10**9).selectExpr("string(id) AS object_key").join(keys, "object_key")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_folder_refuses_keys_that_would_escape_or_clash_and_goes_on(spark, tmp_path):
     bucket = FolderBucket(spark, lay_out(tmp_path / "bucket", {"taken/file": b""}))
     refused = ["../escaped", "/rooted", "a//b", "a/./b", "_lesionlake/x", "nul\0", "n" * 300]
@@ -82,7 +95,8 @@ def test_a_folder_refuses_keys_that_would_escape_or_clash_and_goes_on(spark, tmp
 def test_removing_from_a_packed_copy_touches_no_file(spark, tmp_path):
     copy = PackedBucket.copy_of(bucket_of(spark, {**FILES, "unread": None}), str(tmp_path))
     before = set(tmp_path.rglob("*"))
-    copy.remove(copy.listing("a/"))
+    copy.remove(copy.keys("a/"))
+    copy.compact()
     assert contents(copy) == {"ab": FILES["ab"], "unread": None}
     assert before < set(tmp_path.rglob("*"))
 
