@@ -153,10 +153,14 @@ def _comma_separated(text: str) -> list[str]:
     return text.split(",")
 
 
+def _folder_prefix(text: str) -> str:
+    return f"{text.strip('/')}/".lstrip("/")
+
+
 def _shared_options() -> tuple[ArgumentParser, ...]:
     packed, prefix, every, network, fitting = (ArgumentParser(add_help=False) for _ in range(5))
     packed.add_argument("--packed", action="store_true", help="keep a new bucket's files in Parquet")
-    prefix.add_argument("--prefix", default="", help="where the class folders lie in a packed bucket: cleaned/img/")
+    prefix.add_argument("--prefix", type=_folder_prefix, default="", help="where in a bucket the class folders lie")
     every.add_argument("--every", help='keep running at this interval, such as "1 minute", and not just catch up')
 
     kinds = network.add_mutually_exclusive_group(required=True)

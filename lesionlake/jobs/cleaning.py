@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lesionlake.jobs.sorting import count_sorted_files, purge_originals, require_deletable, sort_images
 from lesionlake.jobs.upload import Transfer
 from lesionlake.operators.cleaning import IS_COMPLETE, drop_incomplete, least_per_image, record_changes
-from lesionlake.operators.encoding import MetadataEncoder, label_mapping
+from lesionlake.operators.encoding import CODE_COLUMNS, MetadataEncoder, label_mapping
 from lesionlake.plans.concurrency import concurrently
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint
 from lesionlake.sources.buckets import Bucket, WritableBucket
@@ -78,6 +78,8 @@ def clean(
     all, ``verify`` records the copies that match their original, and ``purge`` also deletes those originals.
     The exports stay, so a run that stopped at any point can be repeated and ends with the same outputs.
     """
+    if missing := {"image_id", "age", *CODE_COLUMNS}.difference(columns):
+        raise ValueError(f"Cleaning also needs the columns {sorted(missing)}")
     if purge:
         require_deletable(source)
     records = load_records(source, destination.report_folder("rejected_exports"), columns).drop("object_key")

@@ -22,7 +22,7 @@ def count_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def rank_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``count_values`` with each value's ``place`` by falling frequency; ties go in code point order."""
-    return with_place(count_values(records, columns), ["-n_rows", "value"], ["column_name"])
+    return with_place(count_values(records, columns), ["-n_rows", "value"], ["column_name"]).drop("group_size")
 
 
 def _known(number: str) -> str:

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lesionlake.functions.expressions import double, listed, named
-from lesionlake.plans.joins import broadcast_if_small, lookup
 from lesionlake.plans.ordering import with_place
 
 # The training defaults.
@@ -33,11 +32,9 @@ def with_split(rows: DataFrame, label: str, order: Sequence[str], share: float =
     The first rows of a class are ``validation`` and the rest ``training``. Those with a null label are
     ``unlabelled``.
     """
-    placed = with_place(rows, order, [label])
-    classes = placed.where(f"{label} IS NOT NULL").groupBy(label)
-    sizes = broadcast_if_small(classes.agg(*named(_held_out=validation_size("count(*)", share))))
-    split = f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN place <= _held_out THEN 'validation' ELSE 'training' END"
-    return lookup(placed, sizes, label).selectExpr("* EXCEPT (_held_out)", f"{split} AS split")
+    split = f"""CASE WHEN {label} IS NULL THEN 'unlabelled'
+                     WHEN place <= {validation_size("group_size", share)} THEN 'validation' ELSE 'training' END"""
+    return with_place(rows, order, [label]).selectExpr("* EXCEPT (group_size)", f"{split} AS split")
 
 
 def split_images(images: DataFrame, share: float = VALIDATION_SHARE) -> DataFrame:
@@ -68,7 +65,7 @@ def count_splits(images: DataFrame, classes: DataFrame, share: float = VALIDATIO
     """Each of the ``classes`` with the sizes of its splits, beside the totals over all classes."""
     counts = classes.join(images.groupBy("class_name").agg(*named(_n_images="count(*)")), "class_name", "left")
     sizes = counts.select(*classes.columns, *named(**split_sizes("coalesce(_n_images, 0)", share)))
-    totals = "int(count(*)) AS n_classes, sum(n_training) AS total_training, sum(n_validation) AS total_validation"
+    totals = "sum(n_training) AS total_training, sum(n_validation) AS total_validation"
     with_totals = sizes.withColumn("_totals", sizes.selectExpr(f"struct({totals})").scalar())
     return with_totals.selectExpr("* EXCEPT (_totals)", "_totals.*")
 

@@ -1,7 +1,8 @@
 """Exact ranks and running aggregates over groups of any size.
 
 A window sends each group to one task. Here the rows are cut into ranges of the sort order instead, so a
-large group spans many slices. Each slice runs its own window and adds what the earlier slices carry in.
+large group spans many slices, and each slice learns from a small table what the earlier ones add up to.
+``order`` always lists ascending expressions that leave no ties within a group.
 """
 
 import math
@@ -12,18 +13,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lesionlake.functions.expressions import listed, named
-from lesionlake.plans.joins import lookup
+from lesionlake.plans.joins import broadcast_if_small, lookup
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint
 
-UNSLICED_ROWS = 20_000
+# Tables of up to this many rows, such as most vocabularies and histograms, take a plain window.
+UNSLICED_ROWS = 500
 ROWS_PER_SLICE = 1_000_000
 
-_WITH_CARRY = {"sum": "coalesce(_carried, 0) + {}", "max": "greatest(_carried, {})"}
+_WITH_CARRY = {"sum": "coalesce(_carried, 0) + _within", "max": "greatest(_carried, _within)"}
 
 
-def _window(groups: Sequence[str], order: Sequence[str], last_row: str = "CURRENT ROW") -> str:
-    partition = f"PARTITION BY {listed(groups)} " if groups else ""
-    return f"OVER ({partition}ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
+def _over(groups: Sequence[str], order: Sequence[str] = (), last_row: str = "CURRENT ROW") -> str:
+    partition = f"PARTITION BY {listed(groups)}" if groups else ""
+    frame = f"ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row}" if order else ""
+    return f"OVER ({partition} {frame})"
+
+
+def _sorted_slices(rows: DataFrame, n_rows: int, order: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Add the ``_slice``, a ``_position`` that counts up within it, and the ``_part``: slice and group."""
+    n_slices = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_SLICE))
+    keys = [*groups, *map(F.expr, order)]
+    ranges = rows.repartitionByRange(n_slices, *keys).sortWithinPartitions(*keys)
+    numbered = ranges.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position")
+    # Range bounds come from a sample. Storing the slices makes every later pass and retry see the same ones.
+    return checkpoint(numbered).selectExpr("*", f"struct({listed(['_slice', *groups])}) AS _part")
+
+
+def with_place(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``place`` in its group, counted from 1, and the ``group_size``. Takes one shuffle."""
+    rows, measured = measured_checkpoint(rows, n_rows="count(*)")
+    if measured["n_rows"] <= UNSLICED_ROWS:
+        counts = named(place=f"count(*) {_over(groups, order)}", group_size=f"count(*) {_over(groups)}")
+        return rows.coalesce(1).select("*", *counts)
+
+    sliced = _sorted_slices(rows, measured["n_rows"], order, groups)
+    parts = sliced.groupBy("_part", "_slice", *groups).agg(*named(_size="count(*)", _last="max(_position)"))
+    offsets = parts.selectExpr(
+        "_part", f"sum(_size) {_over(groups, ['_slice'])} - _last AS _offset", f"sum(_size) {_over(groups)} AS _total"
+    )
+    placed = lookup(sliced, broadcast_if_small(offsets), "_part")
+    return placed.select(*rows.columns, *named(place="_position + _offset", group_size="_total"))
 
 
 def with_running(
@@ -34,35 +63,20 @@ def with_running(
     order: Sequence[str],
     groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the sum or maximum of ``value`` over each group's rows up to and including the current one.
-
-    ``order`` lists ascending expressions that leave no ties within a group. Summed values must not be null.
-    """
+    """Add the sum or maximum of ``value`` over each group's rows so far. Summed values must not be null."""
     total = f"{function}({value})"
     rows, measured = measured_checkpoint(rows, n_rows="count(*)")
     if measured["n_rows"] <= UNSLICED_ROWS:
-        return rows.coalesce(1).selectExpr("*", f"{total} {_window(groups, order)} AS {name}")
-
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_slices = max(cores, math.ceil(measured["n_rows"] / ROWS_PER_SLICE))
-    ranges = rows.repartitionByRange(n_slices, *groups, *map(F.expr, order))
-    # Range bounds come from a sample. Storing the slices makes both passes, and any retry, see the same ones.
-    sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+        return rows.coalesce(1).selectExpr("*", f"{total} {_over(groups, order)} AS {name}")
 
-    part = ["_slice", *groups]
-    part_key = f"struct({listed(part)}) AS _part"
+    sliced = _sorted_slices(rows, measured["n_rows"], order, groups)
     carried = (
-        sliced.groupBy(*part)
+        sliced.groupBy("_part", "_slice", *groups)
         .agg(*named(_total=total))
-        .selectExpr(part_key, f"{function}(_total) {_window(groups, ['_slice'], '1 PRECEDING')} AS _carried")
+        .selectExpr("_part", f"{function}(_total) {_over(groups, ['_slice'], '1 PRECEDING')} AS _carried")
         .where("_carried IS NOT NULL")
     )
-    within = sliced.selectExpr("*", part_key, f"{total} {_window(part, order)} AS _within")
+    within = sliced.selectExpr("*", f"{total} {_over(['_part'], ['_position'])} AS _within")
     # Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
     joined = lookup(within, F.broadcast(carried), "_part")
-    return joined.select(*rows.columns, *named(**{name: _WITH_CARRY[function].format("_within")}))
-
-
-def with_place(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Add ``place``, each row's position in its group, counted from 1."""
-    return with_running(rows, "place", "sum", "1", order, groups)
+    return joined.select(*rows.columns, *named(**{name: _WITH_CARRY[function]}))

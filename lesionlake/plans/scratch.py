@@ -13,6 +13,7 @@ from lesionlake.sources.filesystem import qualify
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_in_use: dict[str, str] = {}
 _setup = threading.Lock()
 
 
@@ -26,14 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
     context = spark.sparkContext
     with _setup:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+        application = context.applicationId
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _in_use.get(application) or context.getCheckpointDir()
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
             folder = f"file:{_single_machine_folder().name}"
-        if not in_use:
-            context.setCheckpointDir(folder)
+        if _in_use.get(application) != folder:
+            # Spark applies the setting by itself only if it was there when the application started.
+            if not (context.getCheckpointDir() or "").startswith(qualify(spark, folder)):
+                context.setCheckpointDir(folder)
+            _in_use[application] = folder
     return folder
 
 

@@ -84,10 +84,9 @@ def epoch_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Each image's training target, in long form: 1 for its own class and 0 for every other."""
-    classes = _classes(spark, folder)
-    targets = one_hot("class_index", str(classes.count()))
-    images = lookup(_images(spark, folder), classes, "class_name").selectExpr("path", f"{targets} AS targets")
-    return images.selectExpr("path", "posexplode_outer(targets) AS (class_index, target)")
+    images = lookup(_images(spark, folder), _classes(spark, folder), "class_name")
+    targets = images.selectExpr("path", f"{one_hot('class_index', 'n_classes')} AS targets")
+    return targets.selectExpr("path", "posexplode_outer(targets) AS (class_index, target)")
 
 
 ONE_HOT_TARGETS_SQL = f"""
@@ -137,7 +136,8 @@ def split_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
     names = class_labels.diagnosis_names(tree.records(["dx_name", "dx_label"], TREE_NUMBERS))
     counts = splits.count_splits(_images(spark, folder), classes).join(names, "class_name", "left")
-    return counts.selectExpr("class_name", "class_index", "dx_name", "* EXCEPT (class_name, class_index, dx_name)")
+    own = ("class_name", "class_index", "dx_name", "n_training", "n_validation")
+    return counts.selectExpr(*own, "n_classes", "total_training", "total_validation")
 
 
 SPLIT_COUNTS_SQL = f"""

@@ -34,7 +34,7 @@ def folder_of_label(label: str) -> str:
 
 
 def number_classes(files: DataFrame, prefix: str) -> DataFrame:
-    """Every ``class_name``, even without images, and its ``class_index``.
+    """Every ``class_name``, even without images, with its ``class_index`` and ``n_classes``.
 
     Classes are numbered from 0 in text order, so folder ``10`` comes before folder ``2``.
     """
@@ -45,4 +45,5 @@ def number_classes(files: DataFrame, prefix: str) -> DataFrame:
         .distinct()
     )
     placed = with_place(names, ["class_name"])
-    return broadcast_if_small(placed.selectExpr("class_name", "int(place - 1) AS class_index"))
+    numbered = placed.selectExpr("class_name", "int(place - 1) AS class_index", "int(group_size) AS n_classes")
+    return broadcast_if_small(numbered)

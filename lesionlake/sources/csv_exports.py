@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from lesionlake.functions import csv_text
 from lesionlake.functions.expressions import literal, named, once, quoted
 from lesionlake.functions.paths import RAW
-from lesionlake.plans.joins import lookup
-from lesionlake.plans.scratch import checkpoint
+from lesionlake.plans.joins import broadcast_if_small, lookup
+from lesionlake.plans.scratch import measured_checkpoint
 from lesionlake.sources.buckets import Bucket
 
 # The header of an export. Only the age is a number.
 EXPORT_COLUMNS = ("lesion_id", "image_id", "dx", "dx_type", "age", "sex", "localization", "notes")
 
+TEXT_BYTES_PER_TASK = 64 << 20
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -22,13 +24,14 @@ class Exports:
 
     files: DataFrame
     blocks: DataFrame
+    n_tasks: int
 
     def _lines(self, files: DataFrame) -> DataFrame:
         """The lines after the header, shared evenly among tasks however unequal the files are."""
         blocks = lookup(self.blocks, files.where("problem IS NULL"), "object_key", "inner")
         lines = blocks.selectExpr("* EXCEPT (text)", f"posexplode({csv_text.lines('text')}) AS (line_no, line)")
         below_header = lines.where("block > header_block OR line_no > 0")
-        return below_header.select("object_key", "header", "line").hint("rebalance")
+        return below_header.select("object_key", "header", "line").repartition(self.n_tasks)
 
     def records(self, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
         """Typed records, with their ``object_key``, from the files whose header is exactly ``columns``.
@@ -37,7 +40,8 @@ class Exports:
         """
         lines = self._lines(self.files.where(f"header = {literal(','.join(columns))}"))
         values = {name: csv_text.field("fields", position) for position, name in enumerate(columns)}
-        values["age"] = csv_text.number(values["age"], keep_nan=True)
+        if "age" in values:
+            values["age"] = csv_text.number(values["age"], keep_nan=True)
         split = lines.selectExpr("object_key", f"{once(csv_text.fields('line'))} AS fields")
         return split.selectExpr("object_key", *(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
@@ -87,7 +91,7 @@ class Exports:
 def read_exports(bucket: Bucket) -> Exports:
     """Find the CSV files directly under ``raw/`` and check that each is readable UTF-8 with a header."""
     # Both passes read the stored text, so a bucket that is mostly images is scanned only once.
-    blocks = checkpoint(bucket.csv_blocks(RAW, recursive=False))
+    blocks, measured = measured_checkpoint(bucket.csv_blocks(RAW, recursive=False), size="sum(octet_length(text))")
     files = (
         blocks.selectExpr("*", f"{csv_text.first_line('text')} AS first_line")
         .selectExpr("object_key", "block", "unreadable", "text IS NULL AS not_text", "first_line")
@@ -101,4 +105,5 @@ def read_exports(bucket: Bucket) -> Exports:
             )
         )
     )
-    return Exports(checkpoint(files), blocks.drop("unreadable"))
+    n_tasks = max(bucket.spark.sparkContext.defaultParallelism, (measured["size"] or 0) // TEXT_BYTES_PER_TASK)
+    return Exports(broadcast_if_small(files), blocks.drop("unreadable"), n_tasks)

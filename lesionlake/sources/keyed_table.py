@@ -113,4 +113,6 @@ class KeyedTable:
 
     def _commit(self, commit: Commit) -> None:
         target = f"{self.location}/commits/{commit.version:010d}.json"
+        if self.last_commit().version >= commit.version:
+            raise FileExistsError(f"Another writer has changed {self.location} in the meantime")
         write_file(*resolve(target), json.dumps(commit._asdict()).encode())

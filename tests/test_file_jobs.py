@@ -109,10 +109,12 @@ def test_a_failed_deletion_is_reported_and_keeps_the_originals(spark, raw, label
     assert contents(raw) == RAW | SORTED
 
 
-def test_loose_originals_are_never_deleted(spark, tmp_path):
+def test_cleaning_refuses_a_loose_purge_and_missing_columns_before_it_writes(spark, tmp_path):
     loose = FolderBucket(spark, str(tmp_path))
     with pytest.raises(ValueError, match="packed"):
         cleaning.clean(loose, loose, purge=True)
+    with pytest.raises(ValueError, match="needs the columns"):
+        cleaning.clean(loose, loose, columns=["image_id", "dx"])
     assert list(tmp_path.iterdir()) == []
 
 

@@ -33,7 +33,8 @@ def test_running_aggregates_equal_a_plain_walk(spark, monkeypatch, unsliced_rows
     for group in set(groups):
         members = sorted((row for row in rows if row[0] == group), key=lambda row: -row[1])
         for place, row in enumerate(members, 1):
-            expected.append((*row, place, max((v for _, _, v in members[:place] if v is not None), default=None)))
+            top = max((v for _, _, v in members[:place] if v is not None), default=None)
+            expected.append((*row, place, len(members), top))
     placed = ordering.with_place(table, ["-k"], ["g"])
     assert_same_rows(ordering.with_running(placed, "top", "max", "v", ["-k"], ["g"]), expected)
 
@@ -41,12 +42,12 @@ def test_running_aggregates_equal_a_plain_walk(spark, monkeypatch, unsliced_rows
     assert_same_rows(totals, enumerate(itertools.accumulate(range(600))))
 
 
-def test_a_hot_group_is_ranked_by_several_tasks(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_a_hot_group_is_ranked_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 5_000)
     ranked = ordering.with_place(spark.range(50_000).selectExpr("'hot' AS g", "id"), ["id"], ["g"])
     checked = ranked.selectExpr("spark_partition_id() AS task", "place = id + 1 AS exact")
     sizes = checked.groupBy("task", "exact").count()
-    assert all(row.exact and row["count"] < 50_000 for row in sizes.collect())
+    assert all(row.exact and row["count"] < 10_000 for row in sizes.collect())
 
 
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, settings):
@@ -79,15 +80,19 @@ def test_scratch_folders_are_fresh_and_inside_the_shared_folder(spark):
     assert first.parent == local_path(scratch.shared_folder(spark))
 
 
-def test_only_a_local_session_may_lack_a_shared_folder():
-    def session(master: str, chosen: list) -> SimpleNamespace:
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-        return SimpleNamespace(sparkContext=context, conf={})
+def test_only_a_local_session_may_lack_a_shared_folder(monkeypatch):
+    monkeypatch.setattr(scratch, "qualify", lambda _, location: location)
+    chosen = []
+
+    def session(master: str, conf: dict) -> SimpleNamespace:
+        folders = {"getCheckpointDir": lambda: None, "setCheckpointDir": chosen.append}
+        return SimpleNamespace(sparkContext=SimpleNamespace(master=master, applicationId=master, **folders), conf=conf)
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(session("yarn", []))
-    chosen = []
-    assert [scratch.shared_folder(session("local[2]", chosen))] == chosen
+        scratch.shared_folder(session("yarn", {}))
+    assert scratch.shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    own = scratch.shared_folder(session("local[2]", {}))
+    assert chosen == ["hdfs:///shared", own]
 
 
 def test_checkpoints_measure_empty_tables_too(spark):

@@ -47,6 +47,19 @@ def test_a_failed_or_empty_upsert_leaves_the_old_table(spark, table):
     assert_same_rows(table.read(), [("a", 1, 1)])
 
 
+def test_a_writer_that_was_overtaken_does_not_commit(spark, table, monkeypatch):
+    write, rival = table._write, KeyedTable(spark, table.location, SCHEMA, table.keys)
+
+    def overtaken(*arguments):
+        rival.upsert(frame(spark, [("rival", 1, 1)], SCHEMA))
+        return write(*arguments)
+
+    monkeypatch.setattr(table, "_write", overtaken)
+    with pytest.raises(FileExistsError, match="Another writer"):
+        table.upsert(frame(spark, [("slow", 1, 1)], SCHEMA))
+    assert_same_rows(table.read(), [("rival", 1, 1)])
+
+
 def test_many_changes_are_folded_into_one(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "CHANGES_BEFORE_COMPACTION", 2)
     for batch_id, row in enumerate([("a", 1, 1), ("b", 1, 2), ("a", 1, None)]):
