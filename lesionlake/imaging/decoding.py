@@ -5,27 +5,23 @@ Spark's ``image`` source uses the JDK's codecs, but only on loose files that it
 It is compiled once per application. Without a compiler, the files take a detour through the ``image`` source.
 """
 
-import io
 import logging
 import os
 import subprocess
 import threading
-import uuid
 import zipfile
 from importlib import resources
 from pathlib import Path
 
 import numpy as np
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.functions.expressions import literal, once
 from lesionlake.functions.paths import file_name
 from lesionlake.plans.joins import lookup
 from lesionlake.plans.scratch import scratch_folder
-from lesionlake.plans.tasks import with_computed
+from lesionlake.plans.tasks import artifact_folder, with_computed
 from lesionlake.sources.buckets import require_no_failure
-from lesionlake.sources.filesystem import resolve, write_file
 from lesionlake.sources.folder_bucket import FolderBucket
 
 log = logging.getLogger(__name__)
@@ -45,25 +41,24 @@ _registered: set[str] = set()
 _registering = threading.Lock()
 
 
-def build_decoder_jar(spark: SparkSession) -> bytes:
-    """Compile the column function with the JDK that Spark runs on."""
+def build_decoder_jar(spark: SparkSession) -> Path:
+    """Compile the column function with the JDK that Spark runs on. The jar lasts as long as the application."""
     java = spark._jvm.java.lang
     compiler = Path(java.System.getProperty("java.home"), "bin", "javac")
     origins = (java.Class.forName(name).getProtectionDomain().getCodeSource() for name in _COMPILED_AGAINST)
     class_path = os.pathsep.join(origin.getLocation().toURI().getPath() for origin in origins)
 
-    build = Path(SparkFiles.getRootDirectory(), f"decoder-{uuid.uuid4().hex}")
-    build.mkdir()
+    build = artifact_folder()
     source = build / "DecodeImage.java"
     source.write_bytes(resources.files(__package__).joinpath(source.name).read_bytes())
     command = [compiler, "-J-XX:TieredStopAtLevel=1", "-proc:none", "-nowarn", "-cp", class_path, "-d", build, source]
     subprocess.run(command, check=True)
 
-    jar = io.BytesIO()
+    jar = build / "lesionlake-decoder.jar"
     with zipfile.ZipFile(jar, "w") as archive:
         for compiled in build.rglob("*.class"):
             archive.write(compiled, compiled.relative_to(build))
-    return jar.getvalue()
+    return jar
 
 
 def _decoder_jar(spark: SparkSession) -> str | None:
@@ -73,14 +68,10 @@ def _decoder_jar(spark: SparkSession) -> str | None:
         return given
     if application not in _jars:
         try:
-            content = build_decoder_jar(spark)
+            _jars[application] = build_decoder_jar(spark).as_uri()
         except (OSError, subprocess.CalledProcessError) as error:
             log.warning("Decoding through scratch files, which is slow. Use a JDK or set %s: %s", JAR_SETTING, error)
             _jars[application] = None
-        else:
-            location = f"{scratch_folder(spark, 'decoder')}/lesionlake-decoder.jar"
-            write_file(*resolve(location), content)
-            _jars[application] = location
     return _jars[application]
 
 

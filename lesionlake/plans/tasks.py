@@ -1,7 +1,7 @@
 """Python work inside tasks, on Arrow batches: file access, pixels and matrix products."""
 
-import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -9,13 +9,11 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lesionlake.plans.scratch import scratch_folder
-from lesionlake.sources.filesystem import resolve, write_file
-
 SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 OUTPUT_BATCH_BYTES = 32 << 20
 VECTORS_PER_SUM = 32
@@ -27,6 +25,13 @@ _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
+def artifact_folder() -> Path:
+    """A fresh folder for code that Spark serves to executors, new ones included, while the application lives."""
+    folder = Path(SparkFiles.getRootDirectory(), f"build-{uuid.uuid4().hex}")
+    folder.mkdir()
+    return folder
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application.
 
@@ -36,13 +41,11 @@ def ship_package(spark: SparkSession) -> None:
     with _shipping:
         if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        modules = artifact_folder() / f"{_PACKAGE.name}-modules.zip"
+        with zipfile.ZipFile(modules, "w") as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        location = f"{scratch_folder(spark, 'package')}/{_PACKAGE.name}-modules.zip"
-        write_file(*resolve(location), content.getvalue())
-        context.addPyFile(location)
+        context.addPyFile(modules.as_uri())
         _shipped_to.add(context.applicationId)
 
 
