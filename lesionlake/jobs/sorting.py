@@ -10,9 +10,8 @@ from lesionlake.functions import paths
 from lesionlake.functions.expressions import named
 from lesionlake.jobs.upload import Transfer
 from lesionlake.operators.manifest import honour_claims, plan_sort, tally
-from lesionlake.operators.transfer import copy_files, existing_copies
+from lesionlake.operators.transfer import copy_files, verified_moves
 from lesionlake.plans.concurrency import concurrently
-from lesionlake.plans.scratch import checkpoint
 from lesionlake.sources.buckets import Bucket, PackedBucket, WritableBucket
 from lesionlake.sources.class_folders import class_images
 from lesionlake.sources.keyed_table import KeyedTable
@@ -40,16 +39,12 @@ def sort_images(
     Finished copies are left untouched, so after a stop the same call does what is left. ``only`` is a
     condition on the listing that confines this call to a part of the copies, for instance to older files.
     """
-    listing, _ = concurrently(
-        source.spark,
-        lambda: checkpoint(source.listing(paths.RAW_IMAGES)),
-        lambda: destination.make_folders(mapping.selectExpr(f"{paths.label_folder('dx_label')} AS object_key")),
-    )
     # Once an original is purged, its copy is the only one. A namesake that lost to it must not move up.
-    plan = honour_claims(plan_sort(listing, labels), verified_copies(destination).read())
+    plan = honour_claims(plan_sort(source.listing(paths.RAW_IMAGES), labels), verified_copies(destination).read())
     copied = copy_files(plan.where(only), "status = 'copied'", source, destination)
     files = copied.selectExpr("* EXCEPT (status)", "IF(action <=> 'failed', 'failed', status) AS status")
-    counts = tally(files).first()
+    folders = mapping.selectExpr(f"{paths.label_folder('dx_label')} AS object_key")
+    counts, _ = concurrently(source.spark, tally(files).first, lambda: destination.make_folders(folders))
     log.info("Image sort into %s: %s", destination.location, counts.asDict())
     return Transfer(files, counts)
 
@@ -67,9 +62,8 @@ def purge_originals(source: Bucket, destination: WritableBucket, sort: Transfer,
     """
     if delete:
         require_deletable(source)
-    copies = sort.files.where("status = 'copied'").select("object_key", "dest_key")
-    compared = existing_copies(copies, source, destination, reread=True)
-    verified = verified_copies(destination).upsert(compared.where("identical"))
+    matching = verified_moves(sort.files.where("status = 'copied'"), source, destination)
+    verified = verified_copies(destination).upsert(matching)
     deleted = False
     if delete:
         try:

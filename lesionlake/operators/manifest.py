@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from lesionlake.functions import paths
 from lesionlake.functions.expressions import named
 from lesionlake.operators.cleaning import HAS_ID
-from lesionlake.plans.joins import lookup
+from lesionlake.plans.joins import broadcast_if_small, lookup
+from lesionlake.plans.scratch import checkpoint
 
 IS_RAW_IMAGE = paths.is_image("object_key", paths.RAW_IMAGES)
 
@@ -33,16 +34,17 @@ def raw_images(listing: DataFrame) -> DataFrame:
 def _with_winner(files: DataFrame, target: str) -> DataFrame:
     """Add ``wins``, which among the readable files with one ``target`` is true for the lowest key only.
 
-    Only contested targets are joined back, and they are usually few.
+    Only contested targets are joined back, and they are usually few. The listing is stored for the two
+    passes, since finding the sizes may have meant reading every file.
     """
-    files = files.selectExpr("*", f"{target} AS _target")
+    files = checkpoint(files).selectExpr("*", f"{target} AS _target")
     contested = (
         files.where("size_bytes IS NOT NULL")
         .groupBy("_target")
         .agg(*named(_winner="min(object_key)", _n_files="count(*)"))
         .where("_n_files > 1")
     )
-    placed = lookup(files, contested, "_target")
+    placed = lookup(files, broadcast_if_small(contested), "_target")
     return placed.selectExpr("* EXCEPT (_target, _winner, _n_files)", "coalesce(_winner = object_key, true) AS wins")
 
 
@@ -81,7 +83,7 @@ def plan_rebase(listing: DataFrame, source_prefix: str, target_prefix: str) -> D
     files = listing.where(f"{paths.is_under('object_key', source_prefix)} AND NOT {paths.is_folder('object_key')}")
     moves = files.select("object_key", *named(target_path=paths.rebased("object_key", source_prefix, target_prefix)))
     clashes = moves.groupBy("target_path").agg(*named(n_sources="count(*)")).where("n_sources > 1")
-    return lookup(moves, clashes, "target_path").fillna({"n_sources": 1})
+    return lookup(moves, broadcast_if_small(clashes), "target_path").fillna({"n_sources": 1})
 
 
 def tally(outcomes: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Copy files between buckets so that a repeat, or a restart after a stop, does only what is left."""
+"""Copy files between buckets so that a repeat, or a restart after a stop, does only what is left.
+
+A move is a row with the ``object_key`` of a file and the unique ``dest_key`` of its copy. The two ends are
+compared by digest, so a copy that was cut short or altered never passes for a good one.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -8,37 +12,45 @@ from lesionlake.sources.buckets import Bucket, WritableBucket
 
 IS_WRITTEN = "action IN ('added', 'replaced')"
 
+_MOVE = ("object_key", "dest_key")
+_DUE_BYTES = total_bytes("struct(object_key, dest_key, action)", where=IS_WRITTEN)
 
-def existing_copies(moves: DataFrame, source: Bucket, destination: Bucket, reread: bool = False) -> DataFrame:
-    """The moves (``object_key``, ``dest_key``) of which both ends exist, and whether they are ``identical``.
 
-    The ends are compared by digest, so a copy that was cut short or altered never passes for a good one.
-    """
-    stored = destination.digests(moves, "dest_key", "_stored", reread)
-    compared = source.digests(stored, "object_key", "_original", reread)
-    return compared.selectExpr("* EXCEPT (_stored, _original)", "coalesce(_stored = _original, false) AS identical")
+def verified_moves(moves: DataFrame, source: Bucket, destination: Bucket) -> DataFrame:
+    """The moves whose copy, read back from storage, equals an original that still exists."""
+    copies = destination.digests(moves.select(*_MOVE), "dest_key", "copy", reread=True)
+    return source.digests(copies, "object_key", "original").where("copy = original").select(*_MOVE)
+
+
+def _with_actions(plan: DataFrame, chosen: str, source: Bucket, destination: Bucket) -> tuple[DataFrame, int]:
+    """The stored plan with its ``action``, and the size of the list of files that have to be written."""
+    plan, due = measured_checkpoint(plan.selectExpr("*", f"IF({chosen}, 'added', NULL) AS action"), size=_DUE_BYTES)
+    copies = destination.digests(plan.where(IS_WRITTEN).select(*_MOVE), "dest_key", "copy")
+    copies, existing = measured_checkpoint(copies, size=total_bytes())
+    # The source is hashed only if there is anything to compare it with.
+    if existing["size"]:
+        both = source.digests(broadcast_within_limit(copies, existing["size"]), "object_key", "original")
+        verdicts = both.selectExpr("object_key", "IF(copy = original, 'unchanged', 'replaced') AS verdict")
+        judged = plan.join(verdicts, "object_key", "left")
+        revised = judged.selectExpr("* EXCEPT (action, verdict)", "coalesce(verdict, action) AS action")
+        plan, due = measured_checkpoint(revised, size=_DUE_BYTES)
+    return plan, due["size"]
 
 
 def copy_files(plan: DataFrame, chosen: str, source: Bucket, destination: WritableBucket) -> DataFrame:
-    """Copy the plan's files that meet the condition ``chosen`` from ``object_key`` to their unique ``dest_key``.
+    """Make the moves of a plan that meet the condition ``chosen``.
 
-    Returns the plan with an ``action`` for those files: ``added``, ``replaced``, ``unchanged`` (the copy was
+    Returns the plan with an ``action`` for those moves: ``added``, ``replaced``, ``unchanged`` (the copy was
     there already and is not touched) or ``failed``, with its ``error``. A failure does not stop the others.
     """
-    copies = existing_copies(plan.where(chosen).select("object_key", "dest_key"), source, destination)
-    compared = plan.join(copies.select("object_key", "identical"), "object_key", "left")
-    action = "CASE WHEN identical THEN 'unchanged' WHEN NOT identical THEN 'replaced' ELSE 'added' END"
-    planned, measured = measured_checkpoint(
-        compared.selectExpr("* EXCEPT (identical)", f"IF({chosen}, {action}, NULL) AS action"),
-        due_bytes=total_bytes("struct(object_key, dest_key, action)", where=IS_WRITTEN),
-    )
-    if not measured["due_bytes"]:
-        return planned.selectExpr("*", "string(NULL) AS error")
+    plan, due_bytes = _with_actions(plan, chosen, source, destination)
+    if not due_bytes:
+        return plan.selectExpr("*", "string(NULL) AS error")
 
     # A short list of due files is sent to the source's rows, so that a small job never shuffles a large bucket.
-    due = planned.where(IS_WRITTEN).select("object_key", "dest_key", "action")
-    files = source.fetch(broadcast_within_limit(due, measured["due_bytes"]))
+    due = plan.where(IS_WRITTEN).select(*_MOVE, "action")
+    files = source.fetch(broadcast_within_limit(due, due_bytes))
     renamed = files.selectExpr("dest_key AS object_key", "content", "action")
     failures = destination.put(renamed, new_where="action = 'added'").withColumnRenamed("object_key", "dest_key")
-    outcomes = planned.join(due.join(failures, "dest_key").select("object_key", "error"), "object_key", "left")
+    outcomes = plan.join(due.join(failures, "dest_key").select("object_key", "error"), "object_key", "left")
     return outcomes.selectExpr("* EXCEPT (action, error)", "nvl2(error, 'failed', action) AS action", "error")

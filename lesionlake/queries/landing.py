@@ -144,8 +144,11 @@ def transfer_tally(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the upload and of the image sort: their counts of files done, skipped and failed."""
     # Which label an image has does not change its status, so none needs to be fitted.
     labels = kept_records(feed(spark, folder)).selectExpr("image_id", "0 AS dx_label")
-    uploads = manifest.tally(manifest.plan_upload(upload_source(spark, folder).listing()))
-    copies = manifest.tally(manifest.plan_sort(raw_bucket(spark, folder).listing(), labels))
+    uploads, copies = concurrently(
+        spark,
+        lambda: manifest.tally(manifest.plan_upload(upload_source(spark, folder).listing())),
+        lambda: manifest.tally(manifest.plan_sort(raw_bucket(spark, folder).listing(), labels)),
+    )
     return uploads.selectExpr("'upload' AS job", "*").union(copies.selectExpr("'sort' AS job", "*"))
 
 
