@@ -86,3 +86,46 @@ def bmp(picture: np.ndarray, top_down: bool = False) -> bytes:
     lines = b"".join(line[:, ::-1].tobytes() + bytes(-3 * width % 4) for line in ordered)
     header = struct.pack("<IiiHHIIiiII", 40, width, -height if top_down else height, 1, 24, 0, len(lines), 0, 0, 0, 0)
     return b"BM" + struct.pack("<III", 54 + len(lines), 0, 54) + header + lines
+
+
+def flat_jpeg(levels: Sequence[int], height: int, width: int, subsampled: bool = False) -> bytes:
+    """A baseline JPEG file of one colour, given as grey or as Y, Cb and Cr, that fits in one coding unit."""
+
+    def segment(marker: int, data: bytes) -> bytes:
+        return struct.pack(">BBH", 0xFF, marker, len(data) + 2) + data
+
+    def block(change: int) -> str:
+        """The size of the change in the mean as four bits, the change itself, and the end of the block."""
+        size = abs(change).bit_length()
+        return f"{size:04b}" + (f"{change + (change < 0) * (2**size - 1):0{size}b}" if size else "") + "0"
+
+    luma, *chroma = (block(8 * (level - 128)) for level in levels)
+    bits = luma + block(0) * 3 * subsampled + "".join(chroma)
+    bits += "1" * (-len(bits) % 8)
+    numbers = range(1, len(levels) + 1)
+    components = b"".join(bytes([n, 0x22 if subsampled and n == 1 else 0x11, 0]) for n in numbers)
+    segments = [
+        segment(0xE0, b"JFIF\0\1\1\0\0\1\0\1\0\0"),
+        segment(0xDB, bytes([0] + [1] * 64)),
+        segment(0xC0, struct.pack(">BHHB", 8, height, width, len(levels)) + components),
+        segment(0xC4, bytes([0x00, 0, 0, 0, 12, *[0] * 12, *range(12)])),
+        segment(0xC4, bytes([0x10, 1, *[0] * 15, 0])),
+        segment(0xDA, bytes([len(levels), *(byte for n in numbers for byte in (n, 0)), 0, 63, 0])),
+    ]
+    scan = int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\0")
+    return b"\xff\xd8" + b"".join(segments) + scan + b"\xff\xd9"
+
+
+def relu_network(*shape: int) -> bytes:
+    """The smallest ONNX model: one ReLU on an input of the given shape, whose sizes are below 128."""
+
+    def field(number: int, *parts: bytes) -> bytes:
+        return bytes([number << 3 | 2, sum(map(len, parts))]) + b"".join(parts)
+
+    def port(name: bytes) -> bytes:
+        sizes = field(2, *(field(1, bytes([8, size])) for size in shape))
+        return field(1, name) + field(2, field(1, b"\x08\x01", sizes))
+
+    node = field(1, field(1, b"x"), field(2, b"y"), field(4, b"Relu"))
+    graph = field(7, node, field(2, b"relu"), field(11, port(b"x")), field(12, port(b"y")))
+    return b"\x08\x08" + graph + field(8, b"\x10\x0d")

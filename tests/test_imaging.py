@@ -8,14 +8,14 @@ import pytest
 
 from lesionlake.imaging import augmentation, decoding, pictures
 from lesionlake.imaging.decoding import decode_images
-from lesionlake.imaging.extractors import TileExtractor
+from lesionlake.imaging.extractors import OnnxExtractor, TileExtractor
 from lesionlake.imaging.features import with_augmented_features, with_features
 from lesionlake.imaging.pictures import Pictures
 from lesionlake.queries import images, inputs, models, streams
 from lesionlake.sources.tables import read_table
 from tests import plain_pictures as plain
 from tests.compare import assert_same_rows
-from tests.samples import bmp, frame, png, stored_rows
+from tests.samples import bmp, flat_jpeg, frame, png, relu_network, stored_rows
 
 SUFFIXES = (".jpg", ".jpeg", ".png", ".bmp")
 
@@ -67,6 +67,20 @@ def test_every_kind_of_lossless_file_decodes_to_its_exact_rgb(spark, either_deco
     assert_same_rows(decode_images(files), expected)
 
 
+def test_jpeg_colours_follow_the_standard_conversion(spark, either_decoder):
+    y, cb, cr = 120, 90, 170
+    rgb = [y + 1.402 * (cr - 128), y - 0.344136 * (cb - 128) - 0.714136 * (cr - 128), y + 1.772 * (cb - 128)]
+    cases = [
+        (flat_jpeg([y, cb, cr], 5, 7), np.full((5, 7, 3), rgb)),
+        (flat_jpeg([y, cb, cr], 16, 11, subsampled=True), np.full((16, 11, 3), rgb)),
+        (flat_jpeg([77], 8, 3), np.full((8, 3, 3), 77)),
+    ]
+    files = frame(spark, [(number, case[0]) for number, case in enumerate(cases)], "number int, content binary")
+    for row, (_, expected) in zip(sorted(decode_images(files).collect()), cases, strict=True):
+        assert (row.format, row.height, row.width, 3) == ("jpeg", *expected.shape)
+        assert list(row.pixels) == pytest.approx(expected.ravel().tolist(), abs=1)
+
+
 def test_bad_files_decode_to_nulls_without_stopping_the_job(spark, either_decoder):
     # Made-up damage: cut-off files, text, another format, and a header that claims a billion pixels.
     picture = np.zeros((4, 4, 3), np.uint8)
@@ -186,6 +200,22 @@ def test_features(spark, awkward, stored, network):
         TileExtractor.load(read_table(spark, awkward, "network_weights"), (100, 224))
 
 
+@pytest.mark.parametrize("shape", [(1, 3, 2, 4), (1, 2, 4, 3)], ids=["colours first", "colours last"])
+def test_an_onnx_network_is_fed_scaled_pictures_and_pooled_per_channel(spark, tmp_path, shape):
+    (tmp_path / "relu.onnx").write_bytes(relu_network(*shape))
+    extractor = OnnxExtractor.load(spark, f"{tmp_path}/relu.onnx", (2, 4), scale=0.5, offset=-10)
+    two_pixels = frame(spark, [("pair", 1, 2, bytes([0, 40, 200, 60, 40, 100]))], "bitmaps")
+    assert with_features(two_pixels, extractor).first().features == [10, 10, 65]
+    assert extractor.n_features == 3
+
+
+@pytest.mark.parametrize("shape", [(3, 2, 4), (1, 3, 4, 2), (8, 3, 2, 4), (1, 1, 2, 4)])
+def test_a_misshapen_onnx_network_is_rejected(spark, tmp_path, shape):
+    (tmp_path / "relu.onnx").write_bytes(relu_network(*shape))
+    with pytest.raises(ValueError, match="shape"):
+        OnnxExtractor.load(spark, f"{tmp_path}/relu.onnx", (2, 4))
+
+
 def test_files_are_scored_from_bytes_to_class(spark, awkward, network, tmp_path):
     objects = {row["object_key"]: row["content"] for row in stored_rows(awkward, "raw_objects")}
     files = {key: objects[key] for key in objects if key.startswith("raw/img/") and key.lower().endswith(SUFFIXES)}
