@@ -18,6 +18,7 @@ from lesionlake.queries.catalog import all_queries
 from lesionlake.queries.stream_jobs import STREAM_JOBS
 from lesionlake.session import build_session
 from lesionlake.sources.csv_exports import EXPORT_COLUMNS
+from lesionlake.sources.csv_folder import write_csv
 from lesionlake.sources.filesystem import timestamped_name
 from lesionlake.sources.folder_bucket import open_bucket
 from lesionlake.sources.model_store import ModelStore
@@ -25,6 +26,8 @@ from lesionlake.sources.tables import report_problems
 from lesionlake.streaming import files
 from lesionlake.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 # A command returns whether it succeeded.
 Command = Callable[[SparkSession, Namespace], bool]
 
@@ -58,8 +61,13 @@ def _clean(spark: SparkSession, given: Namespace) -> bool:
     """Clean a landing area into a table, a label mapping and one image folder per label."""
     options = {name: getattr(given, name) for name in ("packed", "columns", "single_file", "verify", "purge")}
     done = cleaning.clean_bucket(spark, given.bucket, given.output, **options)
-    report = open_bucket(spark, given.output).report_folder("not_sorted")
-    report_problems(done.sort.files.where("status != 'copied'"), report, "Images not sorted")
+    output = open_bucket(spark, given.output)
+    left_out = done.sort.files.where("status != 'copied'")
+    report_problems(left_out, output.report_folder("not_sorted"), "Images not sorted")
+    if given.verify and not given.purge:
+        expirable = output.report_folder("safe_to_expire")
+        write_csv(done.verified.select("object_key"), expirable)
+        log.info("The raw images that are safe to expire are listed in %s", expirable)
     return True
 
 

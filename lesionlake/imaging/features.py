@@ -5,7 +5,6 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from lesionlake.functions import scores
 from lesionlake.functions.expressions import array
 from lesionlake.imaging import pixels
 from lesionlake.imaging.augmentation import draws
@@ -42,7 +41,7 @@ def with_augmented_features(
 
 
 def classify_files(files: DataFrame, extractor: Extractor, classifier: Classifier) -> DataFrame:
-    """Replace ``content`` by a ``status`` (``scored`` or ``invalid``), the class index and its probability."""
+    """Replace ``content`` by a ``status`` (``scored`` or ``invalid``) and the classifier's verdict."""
     classifier.require_inputs(extractor.n_features)
 
     def classify(picture: np.ndarray) -> tuple[np.ndarray]:
@@ -53,6 +52,5 @@ def classify_files(files: DataFrame, extractor: Extractor, classifier: Classifie
     return scored.selectExpr(
         "* EXCEPT (format, height, width, probabilities)",
         "nvl2(probabilities, 'scored', 'invalid') AS status",
-        f"{scores.likeliest('probabilities')} AS prediction",
-        f"{scores.confidence('probabilities')} AS confidence",
+        *classifier.verdict("probabilities"),
     )

@@ -28,9 +28,12 @@ LABEL_MAPPING = "cleaned/label_mapping/"
 
 
 class Cleaning(NamedTuple):
+    """What a cleaning made. ``verified`` lists the originals whose copy it checked, if it was asked to."""
+
     table: DataFrame
     mapping: DataFrame
     sort: Transfer
+    verified: DataFrame | None
     n_records_before: int
     n_records_after: int
 
@@ -102,9 +105,8 @@ def clean(
         lambda: export_table(table, f"{root}/{TABLE}", f"{root}/{SINGLE_FILE}" if single_file else None),
         lambda: export_label_mapping(mapping, f"{root}/{LABEL_MAPPING}"),
     )
-    if verify or purge:
-        purge_originals(source, destination, sort, delete=purge)
-    return Cleaning(table, mapping, sort, counted["before"], counted["after"])
+    verified = purge_originals(source, destination, sort, delete=purge) if verify or purge else None
+    return Cleaning(table, mapping, sort, verified, counted["before"], counted["after"])
 
 
 def clean_bucket(spark: SparkSession, source: str, destination: str, packed: bool = False, **options) -> Cleaning:

@@ -1,9 +1,8 @@
-"""Run frozen networks and saved classifiers over whole collections of images or features."""
+"""Run frozen networks and saved classifiers over whole collections of images."""
 
 from pyspark.sql import DataFrame
 
-from lesionlake.functions import paths, scores
-from lesionlake.functions.expressions import array, literal
+from lesionlake.functions import paths
 from lesionlake.imaging.decoding import decode_images
 from lesionlake.imaging.extractors import Extractor
 from lesionlake.imaging.features import classify_files, with_features
@@ -30,13 +29,3 @@ def store_class_features(images: Tree, extractor: Extractor, output: str) -> Dat
     pooled = with_features(decode_images(files, extractor.size), extractor)
     examples = pooled.selectExpr("path AS example_id", "class_name", "class_index AS target", "split", "features")
     return write_table(examples, output)
-
-
-def with_predicted_class(features: DataFrame, classifier: Classifier, prefix: str = "") -> DataFrame:
-    """Add the likeliest of the classifier's classes as ``prediction``, and its ``confidence``, under a prefix."""
-    classes = array(literal(name) if isinstance(name, str) else name for name in classifier.classes)
-    return classifier.transform(features, "_scores").selectExpr(
-        "* EXCEPT (_scores)",
-        f"{classes}[{scores.likeliest('_scores')}] AS {prefix}prediction",
-        f"{scores.confidence('_scores')} AS {prefix}confidence",
-    )

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from lesionlake.functions import scores
+from lesionlake.functions.expressions import array, literal
 from lesionlake.learning.network import Layer, load_layers, softmax
 from lesionlake.learning.preparation import Normaliser
 from lesionlake.plans.tasks import Batches, map_batches
@@ -68,6 +70,22 @@ class Classifier:
 
         return map_batches(rows, predict, StructType([*rows.schema, StructField(name, ArrayType(DoubleType()))]))
 
+    @property
+    def class_type(self) -> str:
+        return "string" if isinstance(self.classes[0], str) else "int"
+
+    def verdict(self, probabilities: str, prefix: str = "") -> list[str]:
+        """Expressions for the likeliest of the ``classes`` as ``prediction``, and for its ``confidence``."""
+        classes = array(map(literal, self.classes) if self.class_type == "string" else self.classes)
+        return [
+            f"get({classes}, {scores.likeliest(probabilities)}) AS {prefix}prediction",
+            f"{scores.confidence(probabilities)} AS {prefix}confidence",
+        ]
+
+    def predict(self, rows: DataFrame, prefix: str = "") -> DataFrame:
+        """Add the ``verdict`` for each row's ``features``."""
+        return self.transform(rows, "_scores").selectExpr("* EXCEPT (_scores)", *self.verdict("_scores", prefix))
+
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the classifier as one NumPy archive, whole or not at all."""
         arrays = self.normaliser._asdict()

@@ -6,8 +6,9 @@ A listing has ``object_key`` and ``size_bytes``, which is null for an unreadable
 from pyspark.sql import DataFrame
 
 from lesionlake.functions import paths
-from lesionlake.functions.expressions import named
+from lesionlake.functions.expressions import double, named
 from lesionlake.operators.cleaning import HAS_ID
+from lesionlake.operators.splits import split_sizes
 from lesionlake.plans.joins import broadcast_if_small, lookup
 from lesionlake.plans.scratch import checkpoint
 
@@ -102,6 +103,15 @@ def tally(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def images_per_diagnosis(listing: DataFrame, labelled: DataFrame, median_age: float | None) -> DataFrame:
+    """Count the raw images of each ``dx`` and ``dx_label``, size their splits and average their filled ages."""
+    files = raw_images(listing).groupBy("image_id").agg(*named(n_files="count(*)"))
+    age = f"nanvl(coalesce(age, {double(median_age)}), NULL)"
+    mean_age = f"sum(n_files * {age}) / sum(nvl2({age}, n_files, NULL))"
+    measures = named(n_images="sum(n_files)", **split_sizes("sum(n_files)"), mean_age=mean_age)
+    return files.join(labelled, "image_id").groupBy("dx", "dx_label").agg(*measures)
+
+
 def reconcile(listing: DataFrame, feed: DataFrame) -> DataFrame:
     """The ids that have image files or a kept record, but not both.
 

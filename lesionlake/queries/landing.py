@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.functions import paths
-from lesionlake.functions.expressions import double, named
 from lesionlake.jobs import sorting
 from lesionlake.jobs.upload import upload
 from lesionlake.operators import manifest
 from lesionlake.operators.cleaning import kept_records
 from lesionlake.operators.encoding import with_labels
 from lesionlake.operators.profiling import lower_median
-from lesionlake.operators.splits import split_sizes
 from lesionlake.operators.transfer import IS_WRITTEN
 from lesionlake.plans.concurrency import concurrently
-from lesionlake.plans.joins import lookup
 from lesionlake.queries.inputs import empty_bucket, feed, raw_bucket, scratch_copy, upload_source
 from lesionlake.queries.metadata import CLEAN_METADATA_SQL, KEPT_SQL
 
@@ -183,10 +180,7 @@ FULL JOIN ({KEPT_SQL}) USING (image_id) WHERE n IS NULL OR dx IS NULL"""
 def usable_images_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """Per diagnosis: its labelled image files, how they split for training, and their mean age."""
     records, _ = with_labels(kept_records(feed(spark, folder), ["image_id", "dx", "age"]))
-    age = f"nanvl(coalesce(age, {double(lower_median(records, 'age'))}), NULL)"
-    images = lookup(manifest.raw_images(raw_bucket(spark, folder).listing()), records, "image_id", "inner")
-    counts = named(n_images="count(*)", **split_sizes("count(*)"), mean_age=f"avg({age})")
-    return images.groupBy("dx", "dx_label").agg(*counts)
+    return manifest.images_per_diagnosis(raw_bucket(spark, folder).keys(), records, lower_median(records, "age"))
 
 
 USABLE_IMAGES_BY_DIAGNOSIS_SQL = f"""

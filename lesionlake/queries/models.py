@@ -103,8 +103,7 @@ def save_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     if run is None:
         return no_rows(spark, _RELABELLED)
     reloaded = Classifier.load(spark, f"{model_folder}/{BEST_MODEL}")
-    labelled = scoring.with_predicted_class(features, run.classifier)
-    return scoring.with_predicted_class(labelled, reloaded, "reloaded_").drop("features")
+    return reloaded.predict(run.classifier.predict(features), prefix="reloaded_").drop("features")
 
 
 def train_image_classifier(spark: SparkSession, folder: str) -> DataFrame:

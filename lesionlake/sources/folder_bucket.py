@@ -6,6 +6,7 @@ write the files themselves. Only keys are shuffled: a task reads the bytes where
 
 import functools
 import hashlib
+import itertools
 import math
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ LINE_BLOCK_BYTES = 16 << 20
 
 _LISTING = "object_key string, modified_at timestamp, size_bytes bigint"
 _LISTING_BATCH = 10_000
+_LISTED_TYPES = (arrow_fs.FileType.File, arrow_fs.FileType.Directory)
+_OWN_FOLDER = f"{BOOKKEEPING}/"
 _SEEK_BYTES = 1 << 16
 _FILE_ERRORS = (OSError, ValueError)
 
@@ -46,17 +49,23 @@ def _locate(root: str, key: str) -> tuple[arrow_fs.FileSystem, str]:
     return filesystem, "/".join([base, *segments])
 
 
+def _name(entry: arrow_fs.FileInfo) -> str:
+    """An entry's part of its key. A name that is not UTF-8 is escaped, and so shows up as an unreadable file."""
+    try:
+        return entry.base_name if entry.is_file else f"{entry.base_name}/"
+    except UnicodeDecodeError as error:
+        return error.object.decode(errors="backslashreplace")
+
+
 def _list_folders(root: str, batches: Batches) -> Batches:
     filesystem, base = _open_root(root)
     for folder in (key for batch in batches for key in batch["object_key"].to_pylist()):
         found = filesystem.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True))
-        found = [entry for entry in found if folder or entry.base_name != BOOKKEEPING]
-        found = [entry for entry in found if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)]
-        for start in range(0, len(found), _LISTING_BATCH):
-            entries = found[start : start + _LISTING_BATCH]
+        listed = (entry for entry in found if entry.type in _LISTED_TYPES and folder + _name(entry) != _OWN_FOLDER)
+        for entries in itertools.batched(listed, _LISTING_BATCH):
             yield pa.record_batch(
                 {
-                    "object_key": [folder + entry.base_name + ("" if entry.is_file else "/") for entry in entries],
+                    "object_key": [folder + _name(entry) for entry in entries],
                     "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
                     "size_bytes": [entry.size or 0 for entry in entries],
                 }

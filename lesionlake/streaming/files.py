@@ -26,7 +26,6 @@ _NEWEST_WINS = {
     "modified_at": "max(modified_at)",
     "n_sources": "sum(n_sources)",
 }
-_PREDICTIONS = "path string, status string, prediction int, confidence double"
 
 
 def stream_folder(spark: SparkSession, location: str) -> DataFrame:
@@ -79,7 +78,8 @@ def land_files(files: DataFrame, destination: WritableBucket, uploader: str = UP
 def score_files(files: DataFrame, extractor: Extractor, classifier: Classifier, location: str) -> StreamJob:
     """Add a prediction to a table for every image that appears under ``img/``. Bad files are ``invalid``."""
     classifier.require_inputs(extractor.n_features)
-    table = KeyedTable(files.sparkSession, location, _PREDICTIONS, ["path"])
+    schema = f"path string, status string, prediction {classifier.class_type}, confidence double"
+    table = KeyedTable(files.sparkSession, location, schema, ["path"])
 
     def score(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(table, batch_id):

@@ -70,6 +70,8 @@ def test_the_commands_take_a_real_folder_to_a_served_model(spark, tiny, tmp_path
     sorted_images = list((tmp_path / "data/cleaned/img").glob("*/*"))
     assert sorted_images
     assert all(path.read_bytes() == (tmp_path / "data/raw/img" / path.name).read_bytes() for path in sorted_images)
+    expirable = spark.read.csv(f"{data}/_lesionlake/reports/safe_to_expire/*", header=True)
+    assert_same_rows(expirable, [(f"raw/img/{path.name}",) for path in sorted_images])
 
     fitting = ["--csv", f"{data}/cleaned/table", "--epochs", "2", "--run-id", "first", "--publish"]
     output("train", f"{data}/cleaned/img", store, *network, *fitting)
@@ -80,7 +82,9 @@ def test_the_commands_take_a_real_folder_to_a_served_model(spark, tiny, tmp_path
     assert info["total_samples_evaluated"] == sum(row["support"] for row in output("report", "statistics", store))
 
     output("score", data, f"{tmp_path}/scores", *network, "--model", f"{store}/models/first/model/best.npz")
-    assert spark.read.parquet(f"{tmp_path}/scores").count() >= len(sorted_images)
+    predicted = [row.prediction for row in spark.read.parquet(f"{tmp_path}/scores").collect()]
+    assert len(predicted) >= len(sorted_images)
+    assert set(predicted) - {None} <= set(info["class_labels"].split(","))
     output("features", data, f"{tmp_path}/features", *network, "--prefix", "cleaned/img/")
     assert spark.read.parquet(f"{tmp_path}/features").count() == len(sorted_images)
     assert [row["action"] for row in output("merge", data, f"{tmp_path}/table")] == ["inserted"]

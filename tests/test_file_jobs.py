@@ -1,5 +1,7 @@
 """Uploading, sorting, purging and cleaning leave exactly the right files, also when repeated or stopped."""
 
+import os
+
 import pytest
 
 from lesionlake.jobs import cleaning, sorting
@@ -57,11 +59,13 @@ def test_an_upload_lands_and_tags_files_and_a_repeat_changes_nothing(spark, buck
     assert contents(bucket) == {**LANDED, "raw/img/x.png": b"fifth", "raw/new": b"n"}
 
 
-def test_an_upload_goes_on_after_a_file_that_cannot_be_written(spark, tmp_path):
+def test_an_upload_goes_on_after_files_that_cannot_be_read_or_written(spark, tmp_path):
     destination = lay_out(tmp_path / "bucket", {"raw/sheet.csv/in the way": b""})
-    done = upload_folder(spark, lay_out(tmp_path / "source", SOURCE), destination)
-    assert (done.counts.n_done, done.counts.n_failed, done.counts.succeeded) == (2, 1, False)
-    assert done.files.where("status = 'error' AND error IS NOT NULL").first().object_key == "notes/sheet.csv"
+    source = lay_out(tmp_path / "source", {**SOURCE, os.fsdecode(b"img/not utf-8 \xe9.png"): b"x"})
+    done = upload_folder(spark, source, destination)
+    assert (done.counts.n_done, done.counts.n_failed, done.counts.succeeded) == (2, 2, False)
+    errors = done.files.where("status = 'error'").selectExpr("object_key", "error IS NOT NULL")
+    assert_same_rows(errors, [("notes/sheet.csv", True), ("img/not utf-8 \\xe9.png", False)])
     assert (tmp_path / "bucket/raw/img/x.png").read_bytes() == b"first"
 
 
