@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from lesionlake.cli import main
-from lesionlake.queries import inputs, models, training_set
+from lesionlake.queries import exports, inputs, landing, models, training_set
 from lesionlake.sources.folder_bucket import FolderBucket
 from lesionlake.sources.model_store import ModelStore
 from tests.compare import assert_same_rows, duckdb_result
@@ -39,7 +39,10 @@ def test_the_training_job_learns_and_its_reports_agree_with_its_verdicts(spark,
 
 def test_the_chain_serves_a_model_that_beats_the_largest_class(spark, small):
     served = models.upload_to_served_model(spark, small).collect()
-    assert sorted(row.dx_label for row in served) == list(range(len(served)))
+    landed = f"SELECT landing_key AS object_key, content FROM ({landing.UPLOADS_SQL}) WHERE status = 'uploaded'"
+    labels = f"SELECT dx, dx_label::INT, sum(n_files)::INT FROM ({exports.CLEAN_RAW_BUCKET_SQL}) GROUP BY ALL"
+    expected = duckdb_result(small, f"WITH raw_objects AS ({landed}) {labels}")
+    assert_same_rows([(row.dx, row.dx_label, row.n_files) for row in served], expected)
     assert [row.class_index for row in sorted(served, key=lambda row: str(row.dx_label))] == list(range(len(served)))
     assert all(row.support <= row.n_files // 5 for row in served)
     total = sum(row.support for row in served)
