@@ -23,8 +23,8 @@ def is_object(text: str) -> str:
     ``from_json`` stops at the end of the first value. Reading the text as the first element of an
     array, before a known last one, also exposes whatever trails it.
     """
-    elements = parsed(f"""concat('[', {text}, ',"end of document"]')""", "array<string>")
-    ends_cleanly = f"slice({elements}, 2, 2) = array('end of document')"
+    elements = parsed(f"""concat('[', {text}, ',{{"_is_end": true}}]')""", "array<struct<_is_end: boolean>>")
+    ends_cleanly = f"slice({elements}._is_end, 2, 2) = array(true)"
     return rf"coalesce(startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{') AND {ends_cleanly}, false)"
 
 

@@ -24,26 +24,23 @@ HAS_ID = "(image_id IS NOT NULL AND image_id != '')"
 IS_COMPLETE = f"({HAS_ID} AND dx IS NOT NULL)"
 
 
-def _winner_per_image(records: DataFrame, order: str, **aggregates: str) -> DataFrame:
-    record = f"struct({listed(name for name in records.columns if name != 'image_id')})"
-    winners = records.groupBy("image_id").agg(*named(_winner=f"min_by({record}, {order})", **aggregates))
-    return winners.selectExpr("image_id", "_winner.*", *aggregates)
-
-
 def first_per_image(feed: DataFrame, **aggregates: str) -> DataFrame:
     """Each id's whole record with the lowest ``row_id``, beside any aggregates over its records.
 
     Null ids form one group. Works on streams too.
     """
-    return _winner_per_image(feed, "row_id", **aggregates)
+    record = f"struct({listed(name for name in feed.columns if name != 'image_id')})"
+    winners = feed.groupBy("image_id").agg(*named(_first=f"min_by({record}, row_id)", **aggregates))
+    return winners.selectExpr("image_id", "_first.*", *aggregates)
 
 
 def least_per_image(records: DataFrame, **aggregates: str) -> DataFrame:
     """Each id's least record by ``TIE_BREAK`` and then by any other columns, with nulls last."""
-    present = [name for name in records.columns if name != "image_id"]
-    order = [name for name in TIE_BREAK if name in present] + [name for name in present if name not in TIE_BREAK]
+    others = [name for name in records.columns if name != "image_id"]
+    order = [name for name in TIE_BREAK if name in others] + [name for name in others if name not in TIE_BREAK]
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, order))
-    return _winner_per_image(records, f"struct({nulls_last})", **aggregates)
+    winners = records.groupBy("image_id").agg(*named(_least=f"min(struct({nulls_last}))", **aggregates))
+    return winners.selectExpr("image_id", *(f"_least.{quoted(name)}" for name in others), *aggregates)
 
 
 def drop_incomplete(records: DataFrame) -> DataFrame:
