@@ -45,7 +45,10 @@ def summary_leaves(tree: CsvTree) -> DataFrame:
 
 
 def summary_document(leaves: DataFrame) -> DataFrame:
-    """The text of ``metadata_summary.json`` as ``body``; no row without leaves. A missing column gives ``{}``."""
+    """The text of ``metadata_summary.json`` as ``body``; no row without leaves. A missing column gives ``{}``.
+
+    One task assembles it, from counts only: it receives no more than the document itself holds.
+    """
 
     def entries(section: str) -> str:
         return f"sort_array(collect_list(struct(order, name, value)) FILTER (WHERE section = '{section}'))"

@@ -21,7 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Far from UTC, so that any result that depends on the session's zone goes wrong.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("lesionlake-tests", "local[*]", **settings)
+    # All cores, and a second attempt for a task that fails, as on a cluster.
+    session = build_session("lesionlake-tests", "local[*,2]", **settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
