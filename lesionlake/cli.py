@@ -45,7 +45,7 @@ def _extractor(spark: SparkSession, given: Namespace) -> Extractor:
 
 
 def _training_options(given: Namespace) -> dict:
-    settings = TrainingSettings(epochs=given.epochs, batch_size=given.batch_size, seed=given.seed)
+    settings = TrainingSettings(epochs=given.epochs, batch_size=given.batch_size, seed=given.seed, n_views=given.views)
     return {"run_id": given.run_id, "settings": settings, "validation_share": given.validation_share}
 
 
@@ -182,6 +182,7 @@ def _shared_options() -> tuple[ArgumentParser, ...]:
     fitting.add_argument("--batch-size", type=int, default=splits.BATCH_SIZE)
     fitting.add_argument("--validation-share", type=float, default=splits.VALIDATION_SHARE)
     fitting.add_argument("--seed", type=int, default=splits.SEED)
+    fitting.add_argument("--views", type=int, help="reuse so many augmented views per image, to run the network less")
     fitting.add_argument("--run-id", help="the id of a stopped run continues it")
     return packed, prefix, every, network, fitting
 

@@ -1,6 +1,7 @@
 """Train a classifier, from class folders of images or from stored feature maps."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +88,7 @@ def _fit_to_images(
     report_problems(undecodable, store.bucket.report_folder("undecodable_images"), "Undecodable images")
     examples = examples.where("features IS NOT NULL")
 
-    def views(epochs: range) -> DataFrame:
+    def views(epochs: Sequence[int]) -> DataFrame:
         to_learn = pictures.where("split = 'training' AND pixels IS NOT NULL")
         viewed = with_augmented_features(to_learn, extractor, "example_id", epochs, settings.seed)
         return viewed.select("example_id", "target", "epoch", "features")

@@ -39,12 +39,14 @@ HISTORY = (
     "loss double, accuracy double, auc double, val_loss double, val_accuracy double, val_auc double"
 )
 
-# Gives fresh training examples for a range of epochs, with an ``epoch`` column in place of ``split``.
-Views = Callable[[range], DataFrame]
+# Gives fresh training examples for some epochs, with an ``epoch`` column in place of ``split``.
+Views = Callable[[Sequence[int]], DataFrame]
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
+    """``n_views`` makes epochs take turns with so many views per image, in place of a fresh one each."""
+
     epochs: int = EPOCHS
     batch_size: int = BATCH_SIZE
     hidden_units: Sequence[int] = (256, 128)
@@ -52,10 +54,11 @@ class TrainingSettings:
     patience: int = PATIENCE
     plateau: Plateau = Plateau()
     seed: int = SEED
+    n_views: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.batch_size, self.patience) < 1 or not 0 <= self.dropout < 1:
-            raise ValueError("Epochs, batch size and patience must be positive, and dropout from 0 to below 1")
+        if min(self.epochs, self.batch_size, self.patience, self.n_views or 1) < 1 or not 0 <= self.dropout < 1:
+            raise ValueError("Epochs, batch size, patience and views must be positive, and dropout from 0 to below 1")
 
 
 class Quality(NamedTuple):
@@ -153,13 +156,41 @@ def _epochs_sure_to_run(losses: Sequence[float], settings: TrainingSettings) ->
     return range(len(losses) + 1, min(settings.epochs, best_epoch(losses) + settings.patience) + 1)
 
 
+class _ViewShards:
+    """The shards of augmented examples for each epoch.
+
+    Images are costly to read, so views are made for several epochs at once, but never for one in doubt.
+    """
+
+    def __init__(self, views: Views, n_shards: int, n_views: int):
+        self._views, self._n_shards, self._n_views = views, n_shards, n_views
+        self._made: dict[int, DataFrame] = {}
+
+    def for_first_of(self, sure_epochs: range) -> DataFrame:
+        numbers = [(epoch - 1) % self._n_views + 1 for epoch in sure_epochs]
+        if numbers[0] not in self._made:
+            missing = sorted(set(numbers).difference(self._made))
+            shards = _deal(self._views(missing), self._n_shards)
+            self._made |= {number: shards.where(f"epoch = {number}") for number in missing}
+        return self._made[numbers[0]]
+
+
 def _epoch_file(folder: str, epoch: int) -> str:
     return f"{folder}/epochs/{epoch:06d}.npz"
 
 
-def _last_stored(spark: SparkSession, folder: str) -> Classifier | None:
-    names = [name for name in child_names(f"{folder}/epochs") if name.endswith(".npz")]
-    return Classifier.load(spark, f"{folder}/epochs/{names[-1]}") if names else None
+def _starting_point(
+    training: DataFrame, width: int, classes: Sequence[str | int], folder: str, settings: TrainingSettings
+) -> Classifier:
+    """The classifier of the last finished epoch in a folder, or else an untrained one."""
+    finished = [name for name in child_names(f"{folder}/epochs") if name.endswith(".npz")]
+    if not finished:
+        layers = descent.initial_layers([width, *settings.hidden_units, len(classes)], settings.seed)
+        return Classifier(Normaliser.fit(training, width), layers, classes, {"history": []})
+    stored = Classifier.load(training.sparkSession, f"{folder}/epochs/{finished[-1]}")
+    if list(stored.classes) != list(classes) or stored.n_inputs != width:
+        raise ValueError(f"{folder} holds a run with other classes or features")
+    return stored
 
 
 def fit_classifier(
@@ -191,31 +222,26 @@ def fit_classifier(
     n_shards = count_shards(found["n_training"] + found["n_validation"])
     shards = _deal(examples, n_shards)
     training = shards.where("NOT held_out")
-    classifier = _last_stored(spark, folder)
-    if classifier is None:
-        layers = descent.initial_layers([found["width"], *settings.hidden_units, len(classes)], settings.seed)
-        classifier = Classifier(Normaliser.fit(training, found["width"]), layers, classes, {"history": []})
-    elif list(classifier.classes) != list(classes) or classifier.n_inputs != found["width"]:
-        raise ValueError(f"{folder} holds a run with other classes or features")
+    augmented = _ViewShards(views, n_shards, settings.n_views or settings.epochs) if views else None
+    classifier = _starting_point(training, found["width"], classes, folder, settings)
 
-    records = classifier.notes["history"]
+    records = list(classifier.notes["history"])
     losses = [record["val_loss"] for record in records]
     attempt = records[-1]["attempt"] + 1 if records else 1
-    start_val_loss = measure(classifier, shards, n_shards)[1].loss
-    while epochs := _epochs_sure_to_run(losses, settings):
-        # Views are costly to read, so they are made for several epochs at once, but never for one in doubt.
-        viewed = _deal(views(epochs), n_shards) if views else None
-        for epoch in epochs:
-            rate = settings.plateau.rate_after(losses)
-            current = viewed.where(f"epoch = {epoch}") if views else training
-            classifier = train_epoch(classifier, current, n_shards, epoch, rate, settings)
-            trained, validated = measure(classifier, shards, n_shards)
-            record = {"epoch": epoch, "attempt": attempt, "learning_rate": rate, "start_val_loss": start_val_loss}
-            record |= trained._asdict() | {f"val_{name}": value for name, value in validated._asdict().items()}
-            records, losses, start_val_loss = [*records, record], [*losses, validated.loss], validated.loss
-            state = {"history": records, "best_epoch": best_epoch(losses), "settings": asdict(settings)}
-            replace(classifier, notes=state).save(spark, _epoch_file(folder, epoch))
-            log.info("Finished an epoch: %s", record)
+    _, validated = measure(classifier, shards, n_shards)
+    while upcoming := _epochs_sure_to_run(losses, settings):
+        epoch, rate = upcoming[0], settings.plateau.rate_after(losses)
+        record = {"epoch": epoch, "attempt": attempt, "learning_rate": rate, "start_val_loss": validated.loss}
+        current = augmented.for_first_of(upcoming) if augmented else training
+        classifier = train_epoch(classifier, current, n_shards, epoch, rate, settings)
+        trained, validated = measure(classifier, shards, n_shards)
+
+        record |= trained._asdict() | {f"val_{name}": value for name, value in validated._asdict().items()}
+        records.append(record)
+        losses.append(validated.loss)
+        state = {"history": records, "best_epoch": best_epoch(losses), "settings": asdict(settings)}
+        replace(classifier, notes=state).save(spark, _epoch_file(folder, epoch))
+        log.info("Finished an epoch: %s", record)
 
     if not best_epoch(losses):
         raise FloatingPointError("No epoch had a finite validation loss")

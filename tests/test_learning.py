@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from lesionlake.functions.expressions import array
 from lesionlake.learning import descent
 from lesionlake.learning.classifier import Classifier
 from lesionlake.learning.network import load_layers
@@ -91,6 +92,18 @@ def test_a_stalled_run_cuts_its_rate_stops_and_keeps_its_best_weights_across_a_r
     assert np.array_equal(descent.as_vector(honest.classifier.layers), descent.as_vector(saved.layers))
 
 
+@pytest.mark.parametrize(("n_views", "expected"), [(None, [[1, 2, 3, 4, 5], [6]]), (2, [[1, 2]])])
+def test_views_are_made_once_and_only_for_epochs_that_run(spark, tmp_path, n_views, expected):
+    misleading, requests = frame(spark, clusters(400, validation_shift=1), EXAMPLES), []
+
+    def views(epochs):
+        requests.append(list(epochs))
+        return misleading.where("split = 'training'").selectExpr("*", f"explode({array(epochs)}) AS epoch")
+
+    run = fit_classifier(misleading, CLASSES, str(tmp_path), TrainingSettings(n_views=n_views), views)
+    assert (len(run.records), requests) == (6, expected)
+
+
 @pytest.mark.parametrize("kept", ["split = 'training'", "split = 'validation' OR target = 0", "false"])
 def test_nothing_is_trained_without_validation_rows_and_two_classes(spark, tmp_path, kept):
     assert fit_classifier(frame(spark, clusters(90), EXAMPLES).where(kept), CLASSES, str(tmp_path)) is None
