@@ -59,8 +59,8 @@ def _upload(spark: SparkSession, given: Namespace) -> bool:
 
 def _clean(spark: SparkSession, given: Namespace) -> bool:
     """Clean a landing area into a table, a label mapping and one image folder per label."""
-    options = {name: getattr(given, name) for name in ("packed", "columns", "single_file", "verify", "purge")}
-    done = cleaning.clean_bucket(spark, given.bucket, given.output, **options)
+    options = {name: getattr(given, name) for name in ("columns", "single_file", "keep_labels", "verify", "purge")}
+    done = cleaning.clean_bucket(spark, given.bucket, given.output, given.packed, **options)
     output = open_bucket(spark, given.output)
     left_out = done.sort.files.where("status != 'copied'")
     report_problems(left_out, output.report_folder("not_sorted"), "Images not sorted")
@@ -204,6 +204,7 @@ def build_parser() -> ArgumentParser:
     clean = add(_clean, "bucket output", packed)
     clean.add_argument("--columns", type=_comma_separated, default=EXPORT_COLUMNS, help="the header of the exports")
     clean.add_argument("--no-single-file", dest="single_file", action="store_false", help="skip the one-file table")
+    clean.add_argument("--keep-labels", action="store_true", help="keep the numbers in the output's label mapping")
     clean.add_argument("--verify", action="store_true", help="record the raw images whose copy matches them")
     clean.add_argument("--purge", action="store_true", help="also delete those from a packed bucket")
     add(_merge, "bucket table")

@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame
 from lesionlake.functions.expressions import named
 from lesionlake.functions.paths import SORTED_IMAGES
 from lesionlake.imaging.extractors import Extractor
-from lesionlake.jobs.cleaning import LABEL_MAPPING, TABLE, clean
+from lesionlake.jobs.cleaning import TABLE, clean, read_label_mapping
 from lesionlake.jobs.serving import ServedRun
 from lesionlake.jobs.sorting import count_sorted_files
 from lesionlake.jobs.training import Tree, train_on_images
 from lesionlake.jobs.upload import upload
 from lesionlake.sources.buckets import Bucket, WritableBucket
-from lesionlake.sources.csv_folder import read_csv
 from lesionlake.sources.folder_bucket import FolderBucket
 from lesionlake.sources.model_store import ModelStore
 from lesionlake.sources.tables import no_rows
@@ -41,7 +40,7 @@ def upload_and_serve(
     store.point_to(run.run_id)
 
     served = ServedRun.from_store(store).statistics().selectExpr("*", "try_cast(class_label AS BIGINT) AS dx_label")
-    mapping = read_csv(spark, f"{data.location}/{LABEL_MAPPING}", "dx_name string, dx_label bigint")
+    mapping = read_label_mapping(data)
     sizes = count_sorted_files(data).groupBy("dx_label").agg(*named(n_files="sum(n_files)"))
     return (
         mapping.join(served, "dx_label")

@@ -14,7 +14,8 @@ from lesionlake.plans.concurrency import concurrently
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint
 from lesionlake.sources.buckets import Bucket, WritableBucket
 from lesionlake.sources.csv_exports import EXPORT_COLUMNS, read_exports
-from lesionlake.sources.csv_folder import require_separate, write_csv
+from lesionlake.sources.csv_folder import read_csv, require_separate, write_csv
+from lesionlake.sources.filesystem import child_names
 from lesionlake.sources.folder_bucket import open_bucket
 from lesionlake.sources.keyed_table import KeyedTable
 from lesionlake.sources.tables import report_problems
@@ -59,12 +60,19 @@ def export_label_mapping(mapping: DataFrame, folder: str) -> None:
     write_csv(mapping, folder, single_file=True, order=["dx_label"])
 
 
+def read_label_mapping(cleaned: WritableBucket) -> DataFrame:
+    return read_csv(cleaned.spark, f"{cleaned.location}/{LABEL_MAPPING}", "dx_name string, dx_label bigint")
+
+
 def _require_same_labels(table: DataFrame, destination: WritableBucket) -> None:
     """Earlier copies stay where they are, so a label that changed would leave them in a wrong class."""
     labels = table.selectExpr("image_id", "dx_label AS new_label")
     moved = count_sorted_files(destination).join(labels, "image_id").where("dx_label != new_label").first()
     if moved:
-        raise ValueError(f"{destination.location} holds {moved.image_id!r} under another label; use a new location")
+        raise ValueError(
+            f"{destination.location} holds {moved.image_id!r} under another label. "
+            "Keep the labels if they were only renumbered, or else clean into a new location."
+        )
 
 
 def clean(
@@ -72,14 +80,16 @@ def clean(
     destination: WritableBucket,
     columns: Sequence[str] = EXPORT_COLUMNS,
     single_file: bool = True,
+    keep_labels: bool = False,
     verify: bool = False,
     purge: bool = False,
 ) -> Cleaning:
     """Clean the exports under ``raw/``, write them under ``cleaned/`` and sort the images by their labels.
 
-    ``columns`` is the header that exports must have; columns beyond the usual ones pass through. Last of
-    all, ``verify`` records the copies that match their original, and ``purge`` also deletes those originals.
-    The exports stay, so a run that stopped at any point can be repeated and ends with the same outputs.
+    ``columns`` is the header that exports must have; columns beyond the usual ones pass through. With
+    ``keep_labels``, diagnoses in the destination's label mapping keep their numbers, and so their folders.
+    Last of all, ``verify`` records the copies that match their original, and ``purge`` also deletes those
+    originals. The exports stay, so a run that stopped at any point can be repeated with the same outputs.
     """
     if missing := {"image_id", "age", *CODE_COLUMNS}.difference(columns):
         raise ValueError(f"Cleaning also needs the columns {sorted(missing)}")
@@ -92,13 +102,14 @@ def clean(
         after=f"count_if({IS_COMPLETE})",
     )
     kept = drop_incomplete(winners).select(*records.columns)
-    encoder = MetadataEncoder.fit(kept)
+    encoder, root = MetadataEncoder.fit(kept), destination.location
+    if keep_labels and child_names(f"{root}/{LABEL_MAPPING}"):
+        encoder = encoder.keeping_labels(read_label_mapping(destination))
     table, mapping = checkpoint(encoder.transform(kept)), label_mapping(encoder.codes)
     log.info("Before cleaning: %d records of %s", counted["before"], records.schema.simpleString())
     log.info("After cleaning: %d records of %s", counted["after"], table.schema.simpleString())
 
     _require_same_labels(table, destination)
-    root = destination.location
     sort, *_ = concurrently(
         source.spark,
         lambda: sort_images(source, destination, table, mapping),

@@ -1,6 +1,6 @@
 """Fill the gaps in metadata records and turn their categories into numbers."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from lesionlake.operators.cleaning import HAS_ID, fill_unknown
 from lesionlake.operators.profiling import lower_median, rank_values
 from lesionlake.plans.concurrency import concurrently
 from lesionlake.plans.joins import broadcast_if_small, lookup
+from lesionlake.plans.ordering import with_place
 from lesionlake.plans.scratch import checkpoint
 
 # Each category and the column that holds its code.
@@ -68,6 +69,15 @@ class MetadataEncoder:
             )
         )
 
+    def keeping_labels(self, earlier: DataFrame) -> "MetadataEncoder":
+        """This encoder with the numbers of an earlier ``label_mapping``. New diagnoses follow after them."""
+        known = earlier.selectExpr("dx_name AS value", "dx_label")
+        diagnoses = self.codes.where("column_name = 'dx'").join(known, "value", "full")
+        labels = with_place(diagnoses, ["dx_label IS NULL", "dx_label", "code"]).selectExpr(
+            "'dx' AS column_name", "value", "place - 1 AS code", "coalesce(n_rows, 0) AS n_rows"
+        )
+        return replace(self, codes=broadcast_if_small(labels.union(self.codes.where("column_name != 'dx'"))))
+
     def transform(self, records: DataFrame) -> DataFrame:
         """Fill null ages and categories and add the codes. NaN ages stay; an unseen value's code is null."""
         encoded = fill_unknown(records.drop(*CODE_COLUMNS.values()))

@@ -143,6 +143,14 @@ def test_cleaning_refuses_to_leave_sorted_images_under_an_outdated_label(spark,
     assert contents(output).keys() == {"cleaned/img/1/b.png"}
 
 
+def test_kept_labels_survive_a_change_in_frequency(spark, tmp_path):
+    earlier = {"cleaned/label_mapping/part-00000.csv": b"dx_name,dx_label\ngone,0\ncyst,1\n"}
+    output = PackedBucket(spark, lay_out(tmp_path, earlier))
+    cleaning.clean(bucket_of(spark, RAW), output, keep_labels=True)
+    assert_same_rows(cleaning.read_label_mapping(output), [("gone", 0), ("cyst", 1), ("nevus", 2)])
+    assert contents(output) == {key.replace("/0/", "/2/"): content for key, content in SORTED.items()}
+
+
 def test_merging_the_same_exports_again_makes_no_new_version(spark, raw, tmp_path):
     table = cleaning.metadata_table(spark, str(tmp_path / "table"))
     for action in ("inserted", "unchanged"):
