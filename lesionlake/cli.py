@@ -58,7 +58,7 @@ def _upload(spark: SparkSession, given: Namespace) -> bool:
 
 
 def _clean(spark: SparkSession, given: Namespace) -> bool:
-    """Clean a landing area into a table, a label mapping and one image folder per label."""
+    """Clean a landing area into a table, a label mapping and label folders. Fails if no record is left."""
     options = {name: getattr(given, name) for name in ("columns", "single_file", "keep_labels", "verify", "purge")}
     done = cleaning.clean_bucket(spark, given.bucket, given.output, given.packed, **options)
     output = open_bucket(spark, given.output)
@@ -68,7 +68,7 @@ def _clean(spark: SparkSession, given: Namespace) -> bool:
         expirable = output.report_folder("safe_to_expire")
         write_csv(done.verified.select("object_key"), expirable)
         log.info("The raw images that are safe to expire are listed in %s", expirable)
-    return True
+    return done.n_records_after > 0
 
 
 def _merge(spark: SparkSession, given: Namespace) -> bool:
@@ -126,7 +126,8 @@ def _chain(spark: SparkSession, given: Namespace) -> bool:
     """Upload, clean, train and publish in one go, and print the served statistics."""
     source, data = upload.open_ends(spark, given.source, given.bucket, given.packed)
     store = ModelStore(open_bucket(spark, given.store))
-    served = chain.upload_and_serve(source, data, store, _extractor(spark, given), **_training_options(given))
+    extractor = _extractor(spark, given)
+    served = chain.upload_and_serve(source, data, store, extractor, given.columns, **_training_options(given))
     _print(served)
     return not served.isEmpty()
 
@@ -165,32 +166,43 @@ def _folder_prefix(text: str) -> str:
     return f"{text.strip('/')}/".lstrip("/")
 
 
-def _shared_options() -> tuple[ArgumentParser, ...]:
-    packed, prefix, every, network, fitting = (ArgumentParser(add_help=False) for _ in range(5))
-    packed.add_argument("--packed", action="store_true", help="keep a new bucket's files in Parquet")
-    prefix.add_argument("--prefix", type=_folder_prefix, default="", help="where in a bucket the class folders lie")
-    every.add_argument("--every", help='keep running at this interval, such as "1 minute", and not just catch up')
+def _option(*names: str, **details) -> ArgumentParser:
+    """One option that several commands share."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(*names, **details)
+    return holder
+
 
-    kinds = network.add_mutually_exclusive_group(required=True)
+def _network_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    kinds = options.add_mutually_exclusive_group(required=True)
     kinds.add_argument("--onnx", help="a pretrained convolutional network without its top")
     kinds.add_argument("--weights", help="a Parquet table of layers")
-    network.add_argument("--image-size", type=int, nargs=2, default=INPUT_SIZE, metavar=("HEIGHT", "WIDTH"))
-    network.add_argument("--pixel-scale", type=float, default=PIXEL_SCALE, help="factor on each byte, for --onnx")
-    network.add_argument("--pixel-offset", type=float, default=0.0, help="added after scaling, for --onnx")
+    options.add_argument("--image-size", type=int, nargs=2, default=INPUT_SIZE, metavar=("HEIGHT", "WIDTH"))
+    options.add_argument("--pixel-scale", type=float, default=PIXEL_SCALE, help="factor on each byte, for --onnx")
+    options.add_argument("--pixel-offset", type=float, default=0.0, help="added after scaling, for --onnx")
+    return options
+
 
-    fitting.add_argument("--epochs", type=int, default=splits.EPOCHS)
-    fitting.add_argument("--batch-size", type=int, default=splits.BATCH_SIZE)
-    fitting.add_argument("--validation-share", type=float, default=splits.VALIDATION_SHARE)
-    fitting.add_argument("--seed", type=int, default=splits.SEED)
-    fitting.add_argument("--views", type=int, help="reuse so many augmented views per image, to run the network less")
-    fitting.add_argument("--run-id", help="the id of a stopped run continues it")
-    return packed, prefix, every, network, fitting
+def _fitting_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--epochs", type=int, default=splits.EPOCHS, help="at most; default %(default)s")
+    options.add_argument("--batch-size", type=int, default=splits.BATCH_SIZE, help="default %(default)s")
+    options.add_argument("--validation-share", type=float, default=splits.VALIDATION_SHARE, help="default %(default)s")
+    options.add_argument("--seed", type=int, default=splits.SEED, help="for first weights, shuffles and augmentation")
+    options.add_argument("--views", type=int, help="reuse so many augmented views per image, to run the network less")
+    options.add_argument("--run-id", help="the id of a stopped run continues it")
+    return options
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lesionlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    packed, prefix, every, network, fitting = _shared_options()
+    network, fitting = _network_options(), _fitting_options()
+    packed = _option("--packed", action="store_true", help="keep a new bucket's files in Parquet")
+    header = _option("--columns", type=_comma_separated, default=EXPORT_COLUMNS, help="the header of the exports")
+    prefix = _option("--prefix", type=_folder_prefix, default="", help="where in a bucket the class folders lie")
+    every = _option("--every", help='keep running at this interval, such as "1 minute", and not just catch up')
 
     def add(command: Command, locations: str, *shared: ArgumentParser, **choices: Sequence[str]) -> ArgumentParser:
         about = {"help": command.__doc__, "description": command.__doc__}
@@ -200,13 +212,12 @@ def build_parser() -> ArgumentParser:
             options.add_argument(name, choices=choices.get(name))
         return options
 
-    add(_upload, "source bucket", packed).add_argument("--uploader", default=upload.UPLOADER)
-    clean = add(_clean, "bucket output", packed)
-    clean.add_argument("--columns", type=_comma_separated, default=EXPORT_COLUMNS, help="the header of the exports")
+    add(_upload, "source bucket", packed).add_argument("--uploader", default=upload.UPLOADER, help="tags each copy")
+    clean = add(_clean, "bucket output", packed, header)
     clean.add_argument("--no-single-file", dest="single_file", action="store_false", help="skip the one-file table")
     clean.add_argument("--keep-labels", action="store_true", help="keep the numbers in the output's label mapping")
-    clean.add_argument("--verify", action="store_true", help="record the raw images whose copy matches them")
-    clean.add_argument("--purge", action="store_true", help="also delete those from a packed bucket")
+    clean.add_argument("--verify", action="store_true", help="list the raw images whose copy matches them")
+    clean.add_argument("--purge", action="store_true", help="delete those from a packed bucket")
     add(_merge, "bucket table")
     add(_features, "images output", prefix, network)
     train = add(_train, "images store", prefix, network, fitting)
@@ -216,7 +227,7 @@ def build_parser() -> ArgumentParser:
     publish = add(_publish, "predictions truth store")
     publish.add_argument("--classes", type=_comma_separated, default=inputs.CLASS_NAMES, help="names in score order")
     add(_report, "store", about=("health", "statistics", "info"))
-    add(_chain, "source bucket store", packed, network, fitting)
+    add(_chain, "source bucket store", packed, header, network, fitting)
     add(_watch, "source bucket", packed, every)
     add(_stream, "folder output", every, job=list(STREAM_JOBS))
     add(_query, "folder", name=list(all_queries())).add_argument("--output", help="a new Parquet folder")

@@ -1,5 +1,7 @@
 """All jobs in a row: upload a folder, clean it, train on it, publish the run and serve its statistics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from lesionlake.functions.expressions import named
@@ -11,6 +13,7 @@ from lesionlake.jobs.sorting import count_sorted_files
 from lesionlake.jobs.training import Tree, train_on_images
 from lesionlake.jobs.upload import upload
 from lesionlake.sources.buckets import Bucket, WritableBucket
+from lesionlake.sources.csv_exports import EXPORT_COLUMNS
 from lesionlake.sources.folder_bucket import FolderBucket
 from lesionlake.sources.model_store import ModelStore
 from lesionlake.sources.tables import no_rows
@@ -22,7 +25,12 @@ SERVED_DIAGNOSES = (
 
 
 def upload_and_serve(
-    source: Bucket, data: WritableBucket, store: ModelStore, extractor: Extractor, **training
+    source: Bucket,
+    data: WritableBucket,
+    store: ModelStore,
+    extractor: Extractor,
+    columns: Sequence[str] = EXPORT_COLUMNS,
+    **training,
 ) -> DataFrame:
     """The served statistics under diagnosis names. Each job reads only what the one before it wrote.
 
@@ -31,7 +39,7 @@ def upload_and_serve(
     """
     spark = source.spark
     upload(source, data)
-    clean(data, data)
+    clean(data, data, columns)
     # The summary reads one copy of the table; all of cleaned/ would count every record twice.
     table = Tree(FolderBucket(spark, data.location), TABLE)
     run = train_on_images(Tree(data, SORTED_IMAGES), table, extractor, store, **training)

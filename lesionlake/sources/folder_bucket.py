@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from lesionlake.functions.paths import is_folder
+from lesionlake.functions.paths import RAW, is_folder
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint
 from lesionlake.plans.tasks import Batches, map_batches, with_computed
 from lesionlake.sources.buckets import (
@@ -220,6 +220,8 @@ def open_bucket(spark: SparkSession, location: str, must_exist: bool = False, pa
         raise FileNotFoundError(f"There is no folder at {location}")
     if kind not in (arrow_fs.FileType.NotFound, arrow_fs.FileType.Directory):
         raise NotADirectoryError(f"{location} is not a folder")
+    if packed and file_type(f"{location}/{RAW}") != arrow_fs.FileType.NotFound:
+        raise FileExistsError(f"{location} holds a loose landing area, which a packed bucket there would hide")
     if packed or file_type(f"{location}/{BOOKKEEPING}/{PackedBucket.TABLE}") == arrow_fs.FileType.Directory:
         return PackedBucket(spark, location)
     return FolderBucket(spark, location)

@@ -114,6 +114,11 @@ def test_removing_from_a_packed_copy_touches_no_file(spark, tmp_path):
     assert before < set(tmp_path.rglob("*"))
 
 
+def test_a_packed_bucket_cannot_be_laid_over_a_loose_landing_area(spark, tmp_path):
+    with pytest.raises(FileExistsError, match="loose landing area"):
+        open_bucket(spark, lay_out(tmp_path, {"raw/sheet.csv": b""}), packed=True)
+
+
 def test_locations_are_compared_by_their_real_paths(spark, tmp_path):
     folder = filesystem.qualify(spark, str(tmp_path / "out"))
     assert filesystem.is_inside(f"file://{tmp_path}/other/../out/x", folder)
