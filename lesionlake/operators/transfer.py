@@ -25,8 +25,8 @@ def verified_moves(moves: DataFrame, source: Bucket, destination: Bucket) -> Dat
 def _with_actions(plan: DataFrame, chosen: str, source: Bucket, destination: Bucket) -> tuple[DataFrame, int]:
     """The stored plan with its ``action``, and the size of the list of files that have to be written."""
     plan, due = measured_checkpoint(plan.selectExpr("*", f"IF({chosen}, 'added', NULL) AS action"), size=_DUE_BYTES)
-    copies = destination.digests(plan.where(IS_WRITTEN).select(*_MOVE), "dest_key", "copy")
-    copies, existing = measured_checkpoint(copies, size=total_bytes())
+    moves = broadcast_within_limit(plan.where(IS_WRITTEN).select(*_MOVE), due["size"])
+    copies, existing = measured_checkpoint(destination.digests(moves, "dest_key", "copy"), size=total_bytes())
     # The source is hashed only if there is anything to compare it with.
     if existing["size"]:
         both = source.digests(broadcast_within_limit(copies, existing["size"]), "object_key", "original")

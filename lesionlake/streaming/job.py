@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lesionlake.functions.expressions import named
+from lesionlake.plans.joins import broadcast_if_small
 from lesionlake.sources.keyed_table import KeyedTable
 
 # PySpark sets up its callbacks on first use, which is not safe for jobs that start at the same time.
@@ -49,8 +50,13 @@ def is_applied(table: KeyedTable, batch_id: int) -> bool:
     return batch_id <= table.last_commit().batch_id
 
 
+def touched_by(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The stored rows whose keys, unique among them, occur in a batch. A small batch costs a scan but no shuffle."""
+    return stored.join(broadcast_if_small(batch.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def merged_with_stored(partials: DataFrame, table: KeyedTable, **aggregates: str) -> DataFrame:
     """Aggregate a batch's rows together with the table's rows for the same keys."""
-    keys = list(table.keys)
-    stored = table.read().join(partials.select(*keys).distinct(), keys, "left_semi")
-    return partials.union(stored.select(*partials.columns)).groupBy(*keys).agg(*named(**aggregates))
+    if table.last_commit().changes:
+        partials = partials.union(touched_by(table.read(), partials, *table.keys).select(*partials.columns))
+    return partials.groupBy(*table.keys).agg(*named(**aggregates))

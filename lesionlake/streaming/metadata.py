@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from lesionlake.functions.expressions import named, utc_date
-from lesionlake.operators.cleaning import HAS_ID, IS_COMPLETE, drop_incomplete, fill_unknown, first_per_image
+from lesionlake.operators.cleaning import HAS_ID, IS_COMPLETE, fill_unknown, first_per_image
 from lesionlake.operators.manifest import raw_images
 from lesionlake.plans.joins import lookup
+from lesionlake.plans.scratch import checkpoint
 from lesionlake.sources.keyed_table import KeyedTable
-from lesionlake.streaming.job import StreamJob, mirror_aggregate
+from lesionlake.streaming.job import StreamJob, mirror_aggregate, touched_by
 
 _MATCHES = "object_key string, image_id string, status string, row_id bigint, dx string"
 
@@ -54,8 +55,10 @@ def match_images(objects: DataFrame, feed: DataFrame, location: str) -> StreamJo
     def match(batch: DataFrame, _: int) -> None:
         new_files, touched = files_and_records(seen.upsert(batch))
         files, records = files_and_records(seen.read())
-        due = lookup(files, touched, "image_id", "left_semi").union(lookup(new_files, touched, "image_id", "left_anti"))
-        labelled = lookup(due, drop_incomplete(records), "image_id")
-        matches.upsert(labelled.selectExpr("*", "nvl2(dx, 'labelled', 'waiting') AS status"))
+        relabelled = lookup(files, touched, "image_id", "inner")
+        other_new = checkpoint(lookup(new_files, touched, "image_id", "left_anti"))
+        matched = relabelled.union(lookup(other_new, touched_by(records, other_new, "image_id"), "image_id"))
+        verdict = named(status="nvl2(dx, 'labelled', 'waiting')", row_id="nvl2(dx, row_id, NULL)")
+        matches.upsert(matched.select("object_key", "image_id", "dx", *verdict))
 
     return StreamJob(arrivals, matches, match)
