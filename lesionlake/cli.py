@@ -1,7 +1,7 @@
 """Upload, clean, train on and report about labelled skin photographs. Locations are paths or URIs."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -230,7 +230,12 @@ def build_parser() -> ArgumentParser:
     add(_chain, "source bucket store", packed, header, network, fitting)
     add(_watch, "source bucket", packed, every)
     add(_stream, "folder output", every, job=list(STREAM_JOBS))
-    add(_query, "folder", name=list(all_queries())).add_argument("--output", help="a new Parquet folder")
+    query = add(_query, "")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    query.add_argument("folder")
+    query.add_argument("--output", help="a new Parquet folder")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {each.__doc__.splitlines()[0]}" for name, each in all_queries().items())
     return parser
 
 
