@@ -8,7 +8,7 @@ same places wherever it stands, and the second rule also cuts exactly at its edg
 from pyspark.sql import DataFrame
 
 from lesionlake.functions.expressions import literal, named
-from lesionlake.llm.frames import DOCUMENT_KEY, WORD, attach, let
+from lesionlake.llm.frames import DOCUMENT_KEY, attach, let
 from lesionlake.llm.workspace import Store, workspace
 from lesionlake.plans.joins import lookup
 
@@ -67,9 +67,13 @@ def _later_copies(docs: DataFrame, chunks: DataFrame, lines: str, min_bytes: int
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, min_bytes: int = 40, paragraph_words: int = 50, line_pattern: str = LINES
+    docs: DataFrame,
+    min_bytes: int = 40,
+    paragraph_words: int = 50,
+    line_pattern: str = LINES,
+    count_column: str = "n_removed_lines",
 ) -> DataFrame:
-    """Cut every repeated chunk but its first occurrence out of ``text``, and add ``n_removed_lines``.
+    """Cut every repeated chunk but its first occurrence out of ``text``, and count the removed lines.
 
     First means the smallest ``doc_id``, nulls last, and then the earliest line, so repeats within a document go
     too. A chunk counts if it has ``min_bytes`` and two lines with words. A line of more than ``paragraph_words``
@@ -90,7 +94,7 @@ def remove_repeated_chunks(
         )
         return {
             "text": f"IF({found} IS NULL, text, {shorter})",
-            "n_removed_lines": f"bigint(coalesce(array_size({found}.removed), 0))",
+            count_column: f"bigint(coalesce(array_size({found}.removed), 0))",
         }
 
     with workspace(docs.sparkSession, "lines") as store:
@@ -99,8 +103,3 @@ def remove_repeated_chunks(
         copies = _later_copies(keyed, chunks, lines, min_bytes, store)
         removed = named(removed="array_distinct(flatten(collect_list(sequence(first, last))))")
         return attach(docs, DOCUMENT_KEY, copies.groupBy("key").agg(*removed), rewritten)
-
-
-def drop_emptied(deduplicated: DataFrame) -> DataFrame:
-    """Drop the documents of which ``remove_repeated_chunks`` left no word."""
-    return deduplicated.where(f"n_removed_lines = 0 OR text RLIKE {WORD}")

@@ -47,12 +47,15 @@ def _class_counts(n_spaces: str) -> str:
     return let(f"concat(counted, array({symbols}, n_spaces, {letters}))", counted=counted, n_spaces=n_spaces)
 
 
-def _common_word_counts(common_words: str, n_common: int) -> str:
+def _common_word_counts(common_words: str) -> str:
     """How often each common word is among ``words``, after the number of all others."""
+    # Unpacked once per row, the common words are not copied out of it for every comparison.
     return let(
-        f"transform(sequence(0, {n_common}), i -> length(ranks) - length(replace(ranks, char(i), '')))",
-        common=common_words,
-        ranks="array_join(transform(words, word -> char(array_position(common, word))), '')",
+        "array_prepend(counts, size(words) - size(found))",
+        common=f"transform({common_words}, word -> word)",
+        found="array_remove(transform(words, word -> array_position(common, word)), 0L)",
+        ranks="array_join(transform(found, rank -> char(rank)), '')",
+        counts="transform(common, (word, i) -> size(found) - octet_length(replace(ranks, char(i + 1), '')))",
     )
 
 
@@ -68,21 +71,35 @@ def jensen_shannon_distance(first: str, second: str) -> str:
     return f"sqrt(abs(aggregate({terms}, 0D, (total, term) -> total + term)) / 2)"
 
 
-def _words_in_repeats(width: int) -> str:
-    """How many of ``words`` lie in a window that occurs twice. Only texts that have one pay for a sort."""
-    twin = "get(sorted, i - 1).windows <=> entry.windows OR get(sorted, i + 1).windows <=> entry.windows"
+def _with_twins(ordered: str, part: str) -> str:
+    """The elements of a sorted array that agree with a neighbour in ``part``, a template for an expression."""
+    before, own, after = (part.format(each) for each in ("get(ordered, i - 1)", "each", "get(ordered, i + 1)"))
+    return let(f"filter(ordered, (each, i) -> {before} <=> {own} OR {after} <=> {own})", ordered=ordered)
+
+
+def _words_in_repeats() -> str:
+    """How many of ``words`` lie in a five-word window that occurs twice.
+
+    Hashes rule out most texts and then most windows. Only the remaining suspects are compared word for word.
+    """
+    extended = "zip_with({0}, slice({1}, {2} + 1, size(words)), (head, tail) -> head ^ shiftleft(tail, {2}))".format
+    placed = "sort_array(transform(windows, (hash, start) -> shiftleft(shiftright(hash, 31), 31) | start))"
+    spelled = f"concat_ws(' ', {', '.join(f'words[start + {shift}]' for shift in range(5))})"
+    compared = f"sort_array(transform(suspects, start -> named_struct('spelled', {spelled}, 'start', start)))"
     covered = let(
         "aggregate(gains, 0, (total, gain) -> total + gain)",
-        sorted="sort_array(zip_with(windows, starts, (one, start) -> struct(one AS windows, start AS start)))",
-        repeated=f"sort_array(filter(sorted, (entry, i) -> {twin}).start)",
-        gains=f"transform(repeated, (start, i) -> least({width}, start - get(repeated, i - 1)))",
+        suspects=f"transform({_with_twins(placed, 'shiftright({}, 31)')}, each -> int(each & {2**31 - 1}))",
+        repeated=f"sort_array({_with_twins(compared, '{}.spelled')}.start)",
+        gains="transform(repeated, (start, i) -> least(5, start - get(repeated, i - 1)))",
     )
     counted = let(
         f"IF(size(array_distinct(windows)) = size(windows), 0, {covered})",
-        starts=f"sequence(1, size(words) - {width - 1})",
-        windows=f"transform(starts, start -> concat_ws(' ', slice(words, start, {width})))",
+        ones="transform(words, word -> xxhash64(word))",
+        twos=extended("ones", "ones", 1),
+        fours=extended("twos", "twos", 2),
+        windows=f"slice({extended('fours', 'ones', 4)}, 1, size(words) - 4)",
     )
-    return f"IF(size(words) > {width}, {counted}, 0)"
+    return f"IF(size(words) > 5, {counted}, 0)"
 
 
 def fit_references(docs: DataFrame, n_common_words: int = 20, min_documents: int = 10) -> DataFrame:
@@ -93,7 +110,8 @@ def fit_references(docs: DataFrame, n_common_words: int = 20, min_documents: int
     """
     if not 0 < n_common_words < 128:
         raise ValueError("There must be 1 to 127 common words.")
-    histogram = let(_class_counts(rf"regexp_count({_TEXT}, '\\s')"), marks=_MARKS)
+    n_spaces = r"octet_length(text) - octet_length(regexp_replace(replace(text, ' '), '\\s', ''))"
+    histogram = let(_class_counts(n_spaces), marks=_MARKS)
     shares = docs.where("text != ''").select(*named(lang=_LANGUAGE, shares=f"explode(array({_shares(histogram)}))"))
     medians = array(f"median(round(shares[{number}], 3))" for number in range(len(_MARK_CLASSES) + 3))
     characters = shares.groupBy("lang").agg(*named(n_documents="count(*)", class_shares=medians))
@@ -141,17 +159,16 @@ def judge_quality(
     }
 
     def measure(reference: str) -> dict[str, str]:
-        common = f"{reference}.common_words"
         verdict = let(
             struct(**fields),
             words=_WORDS,
             marks=_MARKS,
             lines=rf"filter(split({_TEXT}, '\n'), line -> line RLIKE {WORD})",
             word_chars="length(concat_ws('', words))",
-            n_repeat_words=_words_in_repeats(5),
+            n_repeat_words=_words_in_repeats(),
             base_failed=f"size(words) < {min_words} OR 100L * n_repeat_words > {max_repeat_percent}L * size(words)",
             class_counts=_class_counts(f"length({_TEXT}) - word_chars"),
-            word_counts=_common_word_counts(common, f"array_size({common})"),
+            word_counts=_common_word_counts(f"{reference}.common_words"),
             char_distance=jensen_shannon_distance("class_counts", f"{reference}.class_shares"),
             word_distance=jensen_shannon_distance("word_counts", f"{reference}.word_counts"),
         )

@@ -1,14 +1,19 @@
 """Each corpus operator as a function ``query(spark, folder)`` over a whole table of a dataset folder.
 
 The tables are ``documents (doc_id, text, lang, ...)``, ``labels (doc_id, toxic)``, ``benchmark (item_id, text)``
-and ``pages (page_id, url, html)``.
+and ``pages (page_id, url, html)``. The ``*_SQL`` constants state results by brute force, in DuckDB's dialect.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.functions.expressions import named
-from lesionlake.llm import jaccard_join, line_dedup, quality, sharding, url_filter
+from lesionlake.llm import decontamination, jaccard_join, line_dedup, pii, quality, sharding, toxicity, url_filter, warc
+from lesionlake.llm.bpe import BytePairCodec
+from lesionlake.llm.identifiers import DETECTORS
+from lesionlake.llm.toxicity_model import ToxicityModel
+from lesionlake.plans.scratch import scratch_folder
 
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 N_SHARDS = 16
 URL_RULES = (
     ("block", "net", "/"),
@@ -27,6 +32,27 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, text, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i : i + 4], ' ')
+                                    FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+    FROM split WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+links AS (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id WHERE 100 * n >= 80 * (x.n_shingles + y.n_shingles - n)),
+reached(doc_id, other) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+SELECT doc_id, n_shingles, component_id, if(n_shingles = 0, doc_id, min(doc_id) OVER (PARTITION BY text)) AS class_id
+FROM (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY ALL)
+JOIN sizes USING (doc_id) JOIN split USING (doc_id)"""
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document's text without the runs of lines that occurred before."""
     return line_dedup.remove_repeated_chunks(read_table(spark, folder, "documents").select("doc_id", "text"))
@@ -52,3 +78,59 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return placed.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The network fitted without the labels of a fifth of the documents, which are left to measure it."""
+    return toxicity.fit(toxicity.draw_examples(docs, labels.where(f"NOT {HELD_OUT}")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the network never saw."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.with_toxicity(docs, toxicity_model(docs, read_table(spark, folder, "labels")))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document, and give its number of tokens and digests of both results."""
+    encoded = BytePairCodec(spark).encode(read_table(spark, folder, "documents"), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        *named(
+            n_tokens="bigint(size(ids))",
+            ids_sha256="sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256)",
+            decoded_sha256="sha2(decoded, 256)",
+        ),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page in a scratch folder, read the archives back and resolve their revisits."""
+    collection = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), collection)
+    resolved = warc.resolve_revisits(warc.read_records(warc.list_archives(spark, collection)))
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(payload_bytes >= 100 AND page_id > first_id, 'revisit', 'response') AS record_type,
+       if(record_type = 'revisit', first_id, NULL) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY payload) AS first_id FROM pages)"""
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, verbatim or with other numbers and names."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.flag_contaminated(docs, read_table(spark, folder, "benchmark")).drop("text")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """List the personal data in every document, and the terms that would disclose it."""
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
+    direct = f"filter(spans, span -> span.kind != '{pii.TERM}')"
+    counts = {f"n_{each.kind}": f"bigint(size(filter(spans, span -> span.kind = '{each.kind}')))" for each in DETECTORS}
+    sanitised = pii.sanitise(read_table(spark, folder, "documents").select("doc_id", "text"))
+    digests = named(base_sha256=f"sha2({listed(direct)}, 256)", spans=listed("spans"))
+    return sanitised.select("doc_id", *named(**counts), *digests)

@@ -4,13 +4,14 @@ import contextlib
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.plans.scratch import scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 STORING_SETTINGS = {
     # A stored result never needs the shuffles that led to it, so their files can go at once.
@@ -43,19 +44,18 @@ def storing(spark: SparkSession) -> Iterator[None]:
                     spark.conf.set(key, value)
 
 
+def _write(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 @contextlib.contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function that stores a table as Parquet in a fresh folder. The folder goes when the block ends."""
     folder = scratch_folder(spark, purpose)
-
-    def store(rows: DataFrame) -> DataFrame:
-        location = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(location, compression="zstd")
-        return spark.read.schema(rows.schema).parquet(location)
-
     try:
         with storing(spark):
-            yield store
+            yield lambda rows: _write(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
         own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
         own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
@@ -74,3 +74,16 @@ def store_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
     # The DataFrame keeps the files' layout, so the catalog need not keep their name.
     spark.sql(f"DROP TABLE {name}")
     return stored
+
+
+def run_stages(docs: DataFrame, stages: Sequence[tuple[str, Stage]], folder: str) -> DataFrame:
+    """Store each stage's result as the next one's input, which is released once that stage is stored too."""
+    spark = docs.sparkSession
+    *earlier, (last_name, last) = stages
+    with contextlib.ExitStack() as held:
+        for name, stage in earlier:
+            with contextlib.ExitStack() as fresh:
+                docs = fresh.enter_context(workspace(spark, name))(stage(spark, docs, folder))
+                held.close()
+                held.push(fresh.pop_all())
+        return _write(last(spark, docs, folder), scratch_folder(spark, last_name))
