@@ -60,7 +60,8 @@ def _piece_table(definition: dict) -> pa.BinaryArray:
     """The bytes of each id, in its row. A last, empty row stands for all unknown ids."""
     printable = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     stand_ins = dict(enumerate((byte for byte in range(256) if byte not in printable), 256))
-    pieces = {number: text.translate(stand_ins).encode("latin-1") for text, number in definition["model"]["vocab"].items()}
+    vocabulary = definition["model"]["vocab"]
+    pieces = {number: text.translate(stand_ins).encode("latin-1") for text, number in vocabulary.items()}
     pieces |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
     return pa.array([pieces.get(number, b"") for number in range(max(pieces) + 2)], pa.binary())
 
@@ -168,7 +169,8 @@ def _lay_out(batches: Batches, n_owners: int) -> Batches:
         offsets = blocks.offsets_of(lengths)
         for start, end in blocks.stretches(lengths, _WORDS_PER_BATCH):
             placed = table.take(positions[offsets[start] : offsets[end]])
-            ids = pa.ListArray.from_arrays(placed.offsets.take(offsets[start : end + 1] - offsets[start]), placed.values)
+            first_tokens = placed.offsets.take(offsets[start : end + 1] - offsets[start])
+            ids = pa.ListArray.from_arrays(first_tokens, placed.values)
             yield pa.record_batch({"doc_id": block["doc_ids"].values[start:end], "ids": ids})
 
 
@@ -177,7 +179,8 @@ def _join_pieces(ids: pa.ListArray, pieces: pa.BinaryArray) -> pa.StringArray:
     found = pieces.take(np.minimum(ids.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown))
     offsets = blocks.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
     joined = pc.binary_join(pa.ListArray.from_arrays(offsets, found, mask=ids.is_null()), b"")
-    return pa.array([each if each is None else each.decode(errors="replace") for each in joined.to_pylist()], pa.string())
+    texts = [each if each is None else each.decode(errors="replace") for each in joined.to_pylist()]
+    return pa.array(texts, pa.string())
 
 
 class BytePairCodec:
@@ -218,7 +221,9 @@ class BytePairCodec:
 
         def finish(batches: Batches) -> Batches:
             for batch in _lay_out(batches, n_owners):
-                yield batch.append_column("decoded", _join_pieces(batch["ids"], pieces.value)) if with_decoded else batch
+                if with_decoded:
+                    batch = batch.append_column("decoded", _join_pieces(batch["ids"], pieces.value))
+                yield batch
 
         ask = functools.partial(_ask_owners, n_owners=n_owners)
         requests = map_batches(stored.select("block", "words"), ask, "block bigint, owner bigint, words binary")

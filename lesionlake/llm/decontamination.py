@@ -35,7 +35,7 @@ class LeakSettings:
     window: int = 8
     min_item_words: int = 4
     min_coverage: float = 0.5
-    passage_words: int = 25
+    passage_words: int = 13
     min_consistency: float = 0.75
     bitmap_power: int = 20
 
@@ -104,16 +104,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     widths = items.selectExpr("collect_set(size(item.slots))").first()[0]
     matches = _windows(docs, DOCUMENT_KEY, widths, _bitmap_filter(items, settings.bitmap_power)).join(items, "hash")
 
-    judged = with_expressions(_alignments(matches), consistent=f"{_consistency()} >= {double(settings.min_consistency)}")
+    consistent = f"{_consistency()} >= {double(settings.min_consistency)}"
+    judged = with_expressions(_alignments(matches), consistent=consistent)
     counted = judged.select(
         "key",
         "item_key",
         "item_words",
-        *named(changed="consistent AND size(places) > size(verbatim)", place="explode(IF(consistent, places, verbatim))"),
+        *named(changed="consistent AND size(places) > size(verbatim)"),
+        *named(place="explode(IF(consistent, places, verbatim))"),
     )
     totals = named(n_matched="size(collect_set(place))", reparameterised="bool_or(changed)")
     found = counted.groupBy("key", "item_key", "item_words").agg(*totals)
-    leaks = found.selectExpr("key", "item_key.item_id", "n_matched", "n_matched / item_words AS coverage", "reparameterised")
+    coverage = "n_matched / item_words AS coverage"
+    leaks = found.selectExpr("key", "item_key.item_id", "n_matched", coverage, "reparameterised")
     return leaks.where(f"coverage >= {double(settings.min_coverage)} OR n_matched >= {settings.passage_words}")
 
 

@@ -7,8 +7,8 @@ same places wherever it stands, and the second rule also cuts exactly at its edg
 
 from pyspark.sql import DataFrame
 
-from lesionlake.functions.expressions import literal, named
-from lesionlake.llm.frames import DOCUMENT_KEY, attach, let
+from lesionlake.functions.expressions import literal, named, struct
+from lesionlake.llm.frames import DOCUMENT_KEY, WORD, attach, let
 from lesionlake.llm.workspace import Store, workspace
 from lesionlake.plans.joins import lookup
 
@@ -24,10 +24,10 @@ def _without_break(text: str) -> str:
 def _hashed_windows(docs: DataFrame, lines: str, paragraph_words: int) -> DataFrame:
     """``(key, first, last, hash)`` for each line with its successor, and for each paragraph by itself."""
     is_paragraph = literal(rf"^\s*+(?:\S++\s++){{{paragraph_words}}}\S")
+    seam = struct(first="i", last="i + 1", hash="IF(i + 1 < size(lines), xxhash64(hashes[i], hashes[i + 1]), NULL)")
+    paragraph = struct(first="i", last="i", hash=f"IF(line RLIKE {is_paragraph}, hashes[i], NULL)")
     windows = let(
-        f"""flatten(transform(lines, (line, i) -> array(
-            struct(i AS first, i + 1 AS last, IF(i + 1 < size(lines), xxhash64(hashes[i], hashes[i + 1]), NULL) AS hash),
-            struct(i AS first, i AS last, IF(line RLIKE {is_paragraph}, hashes[i], NULL) AS hash))))""",
+        f"flatten(transform(lines, (line, i) -> array({seam}, {paragraph})))",
         lines=lines,
         hashes=f"transform(lines, line -> xxhash64({_without_break('line')}))",
     )
@@ -53,13 +53,19 @@ def _later_copies(docs: DataFrame, chunks: DataFrame, lines: str, min_bytes: int
     """The chunks whose very bytes an earlier chunk has."""
     by_document = chunks.groupBy("key").agg(*named(chunks="collect_list(struct(first, last))"))
     marked = attach(docs, "key", by_document, lambda found: {"chunks": f"{found}.chunks"})
-    content = _without_break("array_join(slice(lines, chunk.first + 1, chunk.last - chunk.first + 1), '')")
-    spelled = let(f"transform(chunks, chunk -> struct(chunk.first, chunk.last, {content} AS content))", lines=lines)
-    two_lines_with_words = literal(r"\S[^\S\n]*+\n\s*+\S")
+    spelled = let(
+        struct(
+            first="chunk.first",
+            last="chunk.last",
+            content=_without_break("array_join(own, '')"),
+            n_filled=f"size(filter(own, line -> line RLIKE {WORD}))",
+        ),
+        own="transform(sequence(chunk.first, chunk.last), i -> lines[i])",
+    )
     contents = store(
         marked.where("chunks IS NOT NULL")
-        .selectExpr("key", f"inline({spelled}) AS (first, last, content)")
-        .where(f"octet_length(content) >= {min_bytes} AND (first = last OR content RLIKE {two_lines_with_words})")
+        .selectExpr("key", f"inline({let(f'transform(chunks, chunk -> {spelled})', lines=lines)})")
+        .where(f"octet_length(content) >= {min_bytes} AND (first = last OR n_filled > 1)")
     )
     place = "struct(isnull(key.doc_id), key, first)"
     earliest = contents.groupBy("content").agg(*named(earliest=f"min({place})", n_copies="count(*)"))

@@ -64,7 +64,8 @@ class _Terms:
         spans = word_spans(self.texts)
         for own, (start, end) in zip(mentions, pairwise(self.words.offsets)):
             reached = np.maximum.accumulate([0, *(mention.end for mention in own)])
-            free = reached[np.searchsorted([mention.start for mention in own], spans[start:end, 1])] <= spans[start:end, 0]
+            n_begun = np.searchsorted([mention.start for mention in own], spans[start:end, 1])
+            free = reached[n_begun] <= spans[start:end, 0]
             yield self.words.codes[start:end][free], spans[start:end][free]
 
 
@@ -109,7 +110,7 @@ def _telling_terms(docs: DataFrame, contexts: DataFrame, policy: Policy) -> Data
     """Per document, the terms that disclose too much of an entity in it."""
     mentioned = contexts.groupBy("entity").agg(*named(n_entity="count(*)"))
     recurring = lookup(contexts, mentioned.where(f"n_entity >= {policy.min_documents}"), "entity", "inner")
-    met = recurring.selectExpr("*", "explode(terms) AS term").selectExpr("key", "struct(entity, n_entity, term) AS pair")
+    met = recurring.selectExpr("key", "explode(transform(terms, term -> struct(entity, n_entity, term))) AS pair")
     together = met.groupBy("pair").count().where(f"count >= {policy.min_documents}").select("*", "pair.*")
     n_documents = double(docs.count())
     disclosure = f"try_divide(ln({n_documents} * count / n_entity / n_term), ln({n_documents} / n_entity))"

@@ -45,9 +45,11 @@ shingles AS (
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+          FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
     JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id WHERE 100 * n >= 80 * (x.n_shingles + y.n_shingles - n)),
-reached(doc_id, other) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
 SELECT doc_id, n_shingles, component_id, if(n_shingles = 0, doc_id, min(doc_id) OVER (PARTITION BY text)) AS class_id
 FROM (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY ALL)
 JOIN sizes USING (doc_id) JOIN split USING (doc_id)"""

@@ -35,7 +35,8 @@ def test_any_ids_decode_as_the_tokenizer_decodes_them(spark, tokenizer):
     lists = [[], [50256, 60000, 64], list(range(50257)), *(chance.choices(range(300), k=5) for _ in range(500))]
     expected = [(ids, tokenizer.decode(ids, skip_special_tokens=False)) for ids in lists]
     expected += [(None, None), ([None, -1, 64], "a")]
-    assert_same_rows(BytePairCodec(spark).decode(frame(spark, [row[:1] for row in expected], "ids array<int>")), expected)
+    encoded = frame(spark, [row[:1] for row in expected], "ids array<int>")
+    assert_same_rows(BytePairCodec(spark).decode(encoded), expected)
 
 
 def test_a_tokenizer_that_splits_elsewhere_is_refused(spark):

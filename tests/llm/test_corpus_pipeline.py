@@ -13,7 +13,7 @@ DOCUMENTS = "doc_id bigint, text string, n_chars bigint, score string, n_removed
 
 def write_tables(spark, folder, texts, labels=(), items=()) -> str:
     tables = {
-        "documents": frame(spark, [(key, text, text and len(text) or 0, "a", "b", None) for key, text in texts], DOCUMENTS),
+        "documents": frame(spark, [(key, text, len(text or ""), "a", "b", None) for key, text in texts], DOCUMENTS),
         "labels": frame(spark, labels, "doc_id bigint, toxic int"),
         "benchmark": frame(spark, items, "item_id bigint, text string"),
     }

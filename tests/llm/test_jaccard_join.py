@@ -71,7 +71,8 @@ def test_similar_sets_share_a_signature_within_reach(threshold):
     for _ in range(400):
         n_either = int(chance.integers(1, 200))
         n_common = scheme.least_overlap(n_either)
-        tokens, levels = chance.integers(0, 2**63, n_either), np.sort(chance.integers(chance.integers(1, 4), 4, n_either))
+        tokens = chance.integers(0, 2**63, n_either)
+        levels = np.sort(chance.integers(chance.integers(1, 4), 4, n_either))
         # Half of the time, the worst case: all differences come first.
         places = chance.permutation(n_either) if chance.random() < 0.5 else np.arange(n_either)[::-1]
         cut = chance.integers(n_common, n_either + 1)

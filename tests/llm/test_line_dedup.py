@@ -24,7 +24,7 @@ def test_a_shifted_passage_is_removed_exactly_and_its_surroundings_stay(spark):
 
     twice = lines(200, 3)
     short_line, fifty_words = prose(300, 9), prose(301, 50)
-    untouched = [f"{prose(400 + n, 5)}\n{short_line}\n\n\n{prose(410 + n, 5)}\n{fifty_words}\n{n}\na\nb" for n in range(3)]
+    untouched = [f"{prose(400 + n, 5)}\n{short_line}\n\n\n{n}\n{fifty_words}\n{n}\na\nb" for n in range(3)]
     texts += ["\n".join([*twice, "between", *twice, ""]), *untouched]
     expected += [(40, "\n".join([*twice, "between", ""]), 3), *((41 + n, text, 0) for n, text in enumerate(untouched))]
     result = remove_repeated_chunks(documents(spark, texts))
@@ -42,7 +42,8 @@ def test_an_edit_spares_only_nearby_lines_and_no_line_is_lost(spark):
 
 def test_equal_hashes_are_not_enough(spark, monkeypatch):
     hashed = line_dedup._hashed_windows
-    monkeypatch.setattr(line_dedup, "_hashed_windows", lambda *given: hashed(*given).selectExpr("* EXCEPT (hash)", "0 hash"))
+    clashing = ("* EXCEPT (hash)", "0 AS hash")
+    monkeypatch.setattr(line_dedup, "_hashed_windows", lambda *given: hashed(*given).selectExpr(*clashing))
     texts = ["\n".join(lines(seed, 3)) for seed in (0, 10, 0)]
     assert [row.text for row in in_order(remove_repeated_chunks(documents(spark, texts)))] == [*texts[:2], ""]
 

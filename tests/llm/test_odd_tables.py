@@ -12,7 +12,7 @@ from tests.llm.texts import ODD_TEXTS, prose
 from tests.samples import frame
 
 CLASHING = ["key", "_key", "_found", "_range", "_0", "words", "lines", "marks", "count", "digest", "terms", "`a.b`"]
-SCHEMA = ", ".join(["doc_id bigint, page_id bigint", *(f"{name} string" for name in ["text", "url", "lang", *CLASHING])])
+SCHEMA = "doc_id bigint, page_id bigint, " + ", ".join(f"{name} string" for name in ["text", "url", "lang", *CLASHING])
 # The address is made up.
 TWO_LINES = f"{prose(1, 30)}\nWrite to someone@example.org. {prose(2, 30)}"
 IDS_AND_TEXTS = [*enumerate(ODD_TEXTS), (None, None), (None, "no id"), (20, TWO_LINES), (20, TWO_LINES), (20, "other")]

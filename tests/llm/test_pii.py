@@ -49,7 +49,7 @@ def test_very_long_runs_take_no_time():
 
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     about_them = "Café \U0001f600: the Zanzibar oboist of Lothwick, ada@example.org, {} or ask in LOTHWICK"
-    others = [f"Café: ask the musician of a lot in town, or {prose(seed, 20)}" for seed in range(200)]
+    others = [f"Café \U0001f600: ask the musician of a lot in town, or {prose(seed, 20)}" for seed in range(200)]
     texts = [about_them.format("the " * (11 + n)) for n in range(3)]
     texts += ["the Quux of +4111111111111111 and 10.0.0.1", "Zanzibar", "a flautist", "a flautist"] * 2
     texts += ["a flautist"] * 20

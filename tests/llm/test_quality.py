@@ -40,7 +40,8 @@ def test_the_counts_equal_direct_ones(spark):
 def test_junk_is_far_from_its_language_unless_too_short_to_tell(spark):
     clean = [prose(seed, 10 + 5 * seed) for seed in range(100)]
     rare_only = [word for word in split(prose(3, 400)) if word.lower().strip(".") not in COMMON_WORDS]
-    junk = [prose(1, 200).upper(), prose(2, 200).replace(" ", "$$$ "), " ".join(rare_only), " ".join(map(str, range(99)))]
+    numbers = " ".join(map(str, range(99)))
+    junk = [prose(1, 200).upper(), prose(2, 200).replace(" ", "$$$ "), " ".join(rare_only), numbers]
     docs = documents(spark, [*clean, *junk, "A B C D E F G H I J K"]).selectExpr("*", "'xx' AS lang")
     references = checkpoint(fit_references(docs))
     judged = in_order(judge_quality(docs, references))
@@ -49,7 +50,8 @@ def test_junk_is_far_from_its_language_unless_too_short_to_tell(spark):
     reference, found = references.first(), Counter(split(clean[50]))
     assert set(reference.common_words[:10]) == set(COMMON_WORDS)
     common = [found[word] for word in reference.common_words]
-    assert judged[50].word_distance == pytest.approx(distance([found.total() - sum(common), *common], reference.word_counts))
+    histogram = [found.total() - sum(common), *common]
+    assert judged[50].word_distance == pytest.approx(distance(histogram, reference.word_counts))
 
 
 def test_the_distance_runs_from_zero_to_one(spark):

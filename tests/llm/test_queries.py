@@ -2,14 +2,13 @@
 
 import hashlib
 
-import duckdb
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from lesionlake.llm import queries
 from lesionlake.llm.bpe import default_tokenizer
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.test_pii import plain_spans
 from tests.samples import stored_rows
 
@@ -27,10 +26,7 @@ def sha256(text: str) -> str:
     ids=["near_duplicate_groups", "archived_pages"],
 )
 def test_query_matches_its_sql(spark, tiny, query, sql):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{tiny}/{name}.parquet'")
-        assert_same_rows(query(spark, tiny), connection.execute(sql).fetchall())
+    assert_matches_sql(query(spark, tiny), tiny, sql)
 
 
 def test_token_digests(spark, tiny):

@@ -24,7 +24,8 @@ def read_back(spark, location, **options):
 
 def test_pages_come_back_and_copies_point_to_the_first(spark, tmp_path):
     pages = [(5, TRICKY, 2), (2, TRICKY, None), (None, TRICKY, 2), (3, None, None), (4, "", None)]
-    pages += [(6, "x" * 99, None), (7, "x" * 99, None), (8, "y" * 100, None), (9, "y" * 100, 8), (10, "z" * 9_000_000, None)]
+    pages += [(6, "x" * 99, None), (7, "x" * 99, None), (8, "y" * 100, None), (9, "y" * 100, 8)]
+    pages += [(10, "z" * 9_000_000, None)]
     rows = frame(spark, [(key, f"http://a.test/{key}\r\nb c", html) for key, html, _ in pages], PAGES)
     warc.write_archives(rows.repartition(2), str(tmp_path), archive_bytes=1000)
 
@@ -63,7 +64,7 @@ def test_a_foreign_archive_may_have_other_records_and_orphans(spark, tmp_path):
 
 
 # Made-up damage.
-@pytest.mark.parametrize("archive", [b"HTTP/1.1\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort", b"WARC/1.1\r\nWARC-"])
+@pytest.mark.parametrize("archive", [b"HTTP/1.1", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort", b"WARC/1.1\r\nWARC-"])
 def test_damage_is_not_passed_over(archive):
     with pytest.raises(ValueError, match="WARC record"):
         list(parse_records(io.BytesIO(archive)))
