@@ -39,9 +39,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ``ids``, their number, and the ``text`` that they decode to."""
-    encoded = BytePairCodec(spark).encode(docs, with_decoded=True)
-    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "decoded AS text")
+    """Give each document's ``token_ids``, their number, and the ``text`` that they decode to."""
+    codec = BytePairCodec(spark)
+    encoded = codec.encode(docs).selectExpr("*", "bigint(size(ids)) AS n_tokens", "ids AS token_ids")
+    return codec.decode(encoded).withColumnRenamed("decoded", "text")
 
 
 STAGES = [

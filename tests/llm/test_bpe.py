@@ -23,7 +23,8 @@ def test_ids_equal_those_of_whole_texts_and_the_blocks_are_not_shuffled(spark, t
     chance = random.Random(4)
     scrambled = ["".join(chance.choices([*PIECES, "<|endoftext|>"], k=chance.randint(1, 14))) for _ in range(6000)]
     texts = [*ODD_TEXTS, prose(1, 300_000), *scrambled]
-    encoded = BytePairCodec(spark, words_per_block=1000).encode(documents(spark, texts), with_decoded=True)
+    codec = BytePairCodec(spark, words_per_block=1000)
+    encoded = codec.decode(codec.encode(documents(spark, texts)).selectExpr("*", "ids AS kept"))
     whole = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert_same_rows(encoded, [(key, ids, text or "") for key, (ids, text) in enumerate(zip(whole, texts))])
     assert "Bucketed: true" in encoded._jdf.queryExecution().executedPlan().toString()
@@ -34,9 +35,10 @@ def test_any_ids_decode_as_the_tokenizer_decodes_them(spark, tokenizer):
     chance = random.Random(5)
     lists = [[], [50256, 60000, 64], list(range(50257)), *(chance.choices(range(300), k=5) for _ in range(500))]
     expected = [(ids, tokenizer.decode(ids, skip_special_tokens=False)) for ids in lists]
-    expected += [(None, None), ([None, -1, 64], "a")]
-    encoded = frame(spark, [row[:1] for row in expected], "ids array<int>")
-    assert_same_rows(BytePairCodec(spark).decode(encoded), expected)
+    expected += [(None, ""), ([None, -1, 64], "a")]
+    codec, encoded = BytePairCodec(spark), frame(spark, [row[:1] for row in expected], "ids array<int>")
+    assert_same_rows(codec.decode(encoded.selectExpr("ids", "ids AS row", "1 AS decoded")), expected)
+    assert_same_rows(codec.decode(encoded), [row[1:] for row in expected])
 
 
 def test_a_tokenizer_that_splits_elsewhere_is_refused(spark):

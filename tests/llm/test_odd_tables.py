@@ -30,6 +30,11 @@ def flag(spark, rows):
     return decontamination.flag_contaminated(rows, frame(spark, items, "item_id bigint, text string"))
 
 
+def round_trip(spark, rows):
+    codec = BytePairCodec(spark)
+    return codec.decode(codec.encode(rows))
+
+
 def archive(spark, rows):
     warc.write_archives(rows, collection := scratch_folder(spark, "test"), payload="text")
     return warc.resolve_revisits(warc.read_records(warc.list_archives(spark, collection)))
@@ -46,7 +51,7 @@ ADDING_COLUMNS = {
 }
 WITH_OWN_COLUMNS = {
     "jaccard": lambda _, rows: jaccard_join.near_duplicate_groups(rows),
-    "bpe": lambda spark, rows: BytePairCodec(spark).encode(rows, with_decoded=True),
+    "bpe": round_trip,
     "warc": archive,
 }
 
