@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.imaging.extractors import Extractor, OnnxExtractor, TileExtractor
 from lesionlake.imaging.pixels import INPUT_SIZE, PIXEL_SCALE
+from lesionlake.imaging.saved_model import ImageModel
 from lesionlake.jobs import chain, cleaning, publishing, scoring, serving, training, upload
 from lesionlake.learning.classifier import Classifier
 from lesionlake.learning.training import TrainingSettings
@@ -17,6 +18,7 @@ from lesionlake.queries import inputs
 from lesionlake.queries.catalog import all_queries
 from lesionlake.queries.stream_jobs import STREAM_JOBS
 from lesionlake.session import build_session
+from lesionlake.sources.class_folders import Tree
 from lesionlake.sources.csv_exports import EXPORT_COLUMNS
 from lesionlake.sources.csv_folder import write_csv
 from lesionlake.sources.filesystem import timestamped_name
@@ -37,15 +39,17 @@ def _print(rows: DataFrame) -> None:
         print(row[0])
 
 
-def _extractor(spark: SparkSession, given: Namespace) -> Extractor:
-    size = tuple(given.image_size)
+def _extractor(spark: SparkSession, given: Namespace, size: Sequence[int] = INPUT_SIZE) -> Extractor | None:
+    scale = PIXEL_SCALE if given.pixel_scale is None else given.pixel_scale
+    settings = tuple(given.image_size or size), scale, given.pixel_offset or 0.0
     if given.onnx:
-        return OnnxExtractor.load(spark, given.onnx, size, given.pixel_scale, given.pixel_offset)
-    return TileExtractor.load(spark.read.parquet(given.weights), size)
+        return OnnxExtractor.from_file(spark, given.onnx, *settings)
+    return TileExtractor.load(spark.read.parquet(given.weights), *settings) if given.weights else None
 
 
 def _training_options(given: Namespace) -> dict:
-    settings = TrainingSettings(epochs=given.epochs, batch_size=given.batch_size, seed=given.seed, n_views=given.views)
+    chosen = {name: getattr(given, name) for name in ("epochs", "batch_size", "seed", "shard_rows")}
+    settings = TrainingSettings(**chosen, n_views=given.views)
     return {"run_id": given.run_id, "settings": settings, "validation_share": given.validation_share}
 
 
@@ -60,6 +64,7 @@ def _upload(spark: SparkSession, given: Namespace) -> bool:
 def _clean(spark: SparkSession, given: Namespace) -> bool:
     """Clean a landing area into a table, a label mapping and label folders. Fails if no record is left."""
     options = {name: getattr(given, name) for name in ("columns", "single_file", "keep_labels", "verify", "purge")}
+    options["winners"] = cleaning.feed_winners(spark.read.parquet(given.feed)) if given.feed else None
     done = cleaning.clean_bucket(spark, given.bucket, given.output, given.packed, **options)
     output = open_bucket(spark, given.output)
     left_out = done.sort.files.where("status != 'copied'")
@@ -68,7 +73,7 @@ def _clean(spark: SparkSession, given: Namespace) -> bool:
         expirable = output.report_folder("safe_to_expire")
         write_csv(done.verified.select("object_key"), expirable)
         log.info("The raw images that are safe to expire are listed in %s", expirable)
-    return done.n_records_after > 0
+    return done.table.n_records_after > 0
 
 
 def _merge(spark: SparkSession, given: Namespace) -> bool:
@@ -82,7 +87,7 @@ def _merge(spark: SparkSession, given: Namespace) -> bool:
 
 def _features(spark: SparkSession, given: Namespace) -> bool:
     """Store the pooled features of all images in class folders."""
-    images = training.Tree(open_bucket(spark, given.images, must_exist=True), given.prefix)
+    images = Tree(open_bucket(spark, given.images, must_exist=True), given.prefix)
     scoring.store_class_features(images, _extractor(spark, given), given.output)
     return True
 
@@ -99,13 +104,21 @@ def _train(spark: SparkSession, given: Namespace) -> bool:
 def _score(spark: SparkSession, given: Namespace) -> bool:
     """Classify every image in a landing area with a trained model, or with the head in --weights."""
     if given.model:
-        head = Classifier.load(spark, given.model)
+        model = ImageModel.load(spark, given.model)
+        size, network = given.image_size and tuple(given.image_size), _extractor(spark, given, model.extractor.size)
+        model.require(network, size=size, scale=given.pixel_scale, offset=given.pixel_offset)
     elif given.weights:
-        head = Classifier.from_weights(spark.read.parquet(given.weights))
+        model = ImageModel(_extractor(spark, given), Classifier.from_weights(spark.read.parquet(given.weights)))
     else:
-        raise ValueError("--onnx needs a --model that was trained on its features")
-    bucket = open_bucket(spark, given.bucket, must_exist=True)
-    scoring.score_raw_images(bucket, _extractor(spark, given), head, given.output)
+        raise ValueError("Scoring needs a --model, or --weights that include a head")
+    scoring.score_raw_images(open_bucket(spark, given.bucket, must_exist=True), *model, given.output)
+    return True
+
+
+def _classify(spark: SparkSession, given: Namespace) -> bool:
+    """Classify the images of class folders with a saved model alone."""
+    images = Tree(open_bucket(spark, given.images, must_exist=True), given.prefix)
+    scoring.score_class_folders(spark, given.model, images, given.output)
     return True
 
 
@@ -140,7 +153,10 @@ def _run_stream(job: StreamJob, every: str | None) -> bool:
 def _watch(spark: SparkSession, given: Namespace) -> bool:
     """Land the files that appear in a folder. The newest file of each name wins."""
     source, bucket = upload.open_ends(spark, given.source, given.bucket, given.packed)
-    return _run_stream(files.land_files(files.stream_folder(spark, source.location), bucket), given.every)
+    if given.every:
+        return _run_stream(files.watch_folder(source, bucket), given.every)
+    files.land_new_files(source, bucket)
+    return True
 
 
 def _stream(spark: SparkSession, given: Namespace) -> bool:
@@ -173,14 +189,14 @@ def _option(*names: str, **details) -> ArgumentParser:
     return holder
 
 
-def _network_options() -> ArgumentParser:
+def _network_options(required: bool = True) -> ArgumentParser:
     options = ArgumentParser(add_help=False)
-    kinds = options.add_mutually_exclusive_group(required=True)
+    kinds = options.add_mutually_exclusive_group(required=required)
     kinds.add_argument("--onnx", help="a pretrained convolutional network without its top")
     kinds.add_argument("--weights", help="a Parquet table of layers")
-    options.add_argument("--image-size", type=int, nargs=2, default=INPUT_SIZE, metavar=("HEIGHT", "WIDTH"))
-    options.add_argument("--pixel-scale", type=float, default=PIXEL_SCALE, help="factor on each byte, for --onnx")
-    options.add_argument("--pixel-offset", type=float, default=0.0, help="added after scaling, for --onnx")
+    options.add_argument("--image-size", type=int, nargs=2, metavar=("HEIGHT", "WIDTH"), help="default 224 224")
+    options.add_argument("--pixel-scale", type=float, help="factor on each byte; default 1/255")
+    options.add_argument("--pixel-offset", type=float, help="added after scaling; default 0")
     return options
 
 
@@ -190,6 +206,7 @@ def _fitting_options() -> ArgumentParser:
     options.add_argument("--batch-size", type=int, default=splits.BATCH_SIZE, help="default %(default)s")
     options.add_argument("--validation-share", type=float, default=splits.VALIDATION_SHARE, help="default %(default)s")
     options.add_argument("--seed", type=int, default=splits.SEED, help="for first weights, shuffles and augmentation")
+    options.add_argument("--shard-rows", type=int, default=TrainingSettings.shard_rows, help="examples per task")
     options.add_argument("--views", type=int, help="reuse so many augmented views per image, to run the network less")
     options.add_argument("--run-id", help="the id of a stopped run continues it")
     return options
@@ -201,6 +218,8 @@ def build_parser() -> ArgumentParser:
     network, fitting = _network_options(), _fitting_options()
     packed = _option("--packed", action="store_true", help="keep a new bucket's files in Parquet")
     header = _option("--columns", type=_comma_separated, default=EXPORT_COLUMNS, help="the header of the exports")
+    any_header = "take every sheet that has the needed columns, and infer the other columns' types"
+    header.add_argument("--any-header", dest="columns", action="store_const", const=None, help=any_header)
     prefix = _option("--prefix", type=_folder_prefix, default="", help="where in a bucket the class folders lie")
     every = _option("--every", help='keep running at this interval, such as "1 minute", and not just catch up')
 
@@ -214,16 +233,19 @@ def build_parser() -> ArgumentParser:
 
     add(_upload, "source bucket", packed).add_argument("--uploader", default=upload.UPLOADER, help="tags each copy")
     clean = add(_clean, "bucket output", packed, header)
+    clean.add_argument("--feed", help="a Parquet table of records to use in place of the exports; the latest wins")
     clean.add_argument("--no-single-file", dest="single_file", action="store_false", help="skip the one-file table")
     clean.add_argument("--keep-labels", action="store_true", help="keep the numbers in the output's label mapping")
     clean.add_argument("--verify", action="store_true", help="list the raw images whose copy matches them")
-    clean.add_argument("--purge", action="store_true", help="delete those from a packed bucket")
+    clean.add_argument("--purge", action="store_true", help="take those out of a packed bucket")
     add(_merge, "bucket table")
     add(_features, "images output", prefix, network)
     train = add(_train, "images store", prefix, network, fitting)
     train.add_argument("--csv", help="a folder tree of CSV metadata to summarise")
     train.add_argument("--publish", action="store_true", help="make the run the current one")
-    add(_score, "bucket output", network).add_argument("--model", help="a run's model/best.npz")
+    score = add(_score, "bucket output", _network_options(required=False))
+    score.add_argument("--model", help="a run's model folder; other options must not contradict it")
+    add(_classify, "model images output", prefix)
     publish = add(_publish, "predictions truth store")
     publish.add_argument("--classes", type=_comma_separated, default=inputs.CLASS_NAMES, help="names in score order")
     add(_report, "store", about=("health", "statistics", "info"))

@@ -71,3 +71,20 @@ def number(text: str, keep_nan: bool) -> str:
     """A decimal number as a double. Anything else is null, apart from ``NaN`` if it is to be kept."""
     accepted = is_decimal(text) + (f" OR {text} = 'NaN'" if keep_nan else "")
     return f"CAST(IF({accepted}, {text}, NULL) AS DOUBLE)"
+
+
+def value_kind(text: str) -> str:
+    """0 for an int, 1 for a bigint, 2 for a double, 3 for a boolean and 4 for other text; null if it is empty."""
+    return rf"""CASE
+        WHEN {is_integer(text)} THEN
+            CASE try_cast({text} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1}
+                WHEN true THEN 0 WHEN false THEN 1 ELSE 2 END
+        WHEN {is_decimal(text)} OR {text} = 'NaN' THEN 2
+        WHEN {text} RLIKE r'^(?i:true|false)\z' THEN 3
+        WHEN {text} != '' THEN 4 END"""
+
+
+def fitting_type(narrowest: str, widest: str) -> str:
+    """The name of the type that holds a range of ``value_kind``. A boolean beside a number makes it text."""
+    return f"""CASE {widest} WHEN 0 THEN 'int' WHEN 1 THEN 'bigint' WHEN 2 THEN 'double'
+        WHEN 3 THEN IF({narrowest} = 3, 'boolean', 'string') ELSE 'string' END"""

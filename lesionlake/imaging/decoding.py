@@ -1,123 +1,75 @@
 """Decode a column of JPEG, PNG and BMP files to RGB pictures, inside the executors' JVMs.
 
-Spark's ``image`` source uses the JDK's codecs, but only on loose files that it lists first.
+Spark's ``image`` source uses Java's codecs, but only on loose files that it lists first.
 ``DecodeImage.java`` makes the same codecs a column function, so that bytes are decoded where they are read.
-It is compiled once per application. Without a compiler, the files take a detour through the ``image`` source.
+Spark compiles it as it does its own generated code, so no JDK is needed.
 """
 
-import logging
-import os
-import subprocess
 import threading
 import zipfile
 from importlib import resources
-from pathlib import Path
 
-import numpy as np
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lesionlake.functions.expressions import literal, once
-from lesionlake.functions.paths import file_name
-from lesionlake.plans.joins import lookup
-from lesionlake.plans.scratch import scratch_folder
-from lesionlake.plans.tasks import artifact_folder, with_computed
-from lesionlake.sources.buckets import require_no_failure
-from lesionlake.sources.folder_bucket import FolderBucket
+from lesionlake.plans.tasks import artifact_folder
 
-log = logging.getLogger(__name__)
-
-JAR_SETTING = "spark.lesionlake.decoderJar"
+# A larger picture is decoded in strips of this size, which bounds the memory but costs a pass for each.
+STRIP_PIXELS = 1 << 25
 
 _CLASS = "lesionlake.DecodeImage"
 _FUNCTION = "lesionlake_decode_image"
-_COMPILED_AGAINST = ("org.apache.spark.sql.RowFactory", "scala.Option")
 _ANY_SIZE = (2**31 - 1, 2**31 - 1)
+_TOO_LARGE = "raise_error('A picture is larger than the 2 GB that a Spark value holds; decode it for a smaller size')"
 
 # The first two bytes of each format.
 _FORMAT = "CASE substring(content, 1, 2) WHEN X'FFD8' THEN 'jpeg' WHEN X'8950' THEN 'png' WHEN X'424D' THEN 'bmp' END"
 
-_jars: dict[str, str | None] = {}
+_compiled: dict[str, tuple[JavaObject, str]] = {}
 _registered: set[str] = set()
 _registering = threading.Lock()
 
 
-def build_decoder_jar(spark: SparkSession) -> Path:
-    """Compile the column function with the JDK that Spark runs on. The jar lasts as long as the application."""
-    java = spark._jvm.java.lang
-    compiler = Path(java.System.getProperty("java.home"), "bin", "javac")
-    origins = (java.Class.forName(name).getProtectionDomain().getCodeSource() for name in _COMPILED_AGAINST)
-    class_path = os.pathsep.join(origin.getLocation().toURI().getPath() for origin in origins)
-
-    build = artifact_folder()
-    source = build / "DecodeImage.java"
-    source.write_bytes(resources.files(__package__).joinpath(source.name).read_bytes())
-    command = [compiler, "-J-XX:TieredStopAtLevel=1", "-proc:none", "-nowarn", "-cp", class_path, "-d", build, source]
-    subprocess.run(command, check=True)
-
-    jar = build / "lesionlake-decoder.jar"
+def _compile(spark: SparkSession) -> tuple[JavaObject, str]:
+    """The function, and the URI of a jar with its class for the executors."""
+    compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
+    compiler.cook(resources.files(__package__).joinpath("DecodeImage.java").read_text())
+    jar = artifact_folder() / "lesionlake-decoder.jar"
     with zipfile.ZipFile(jar, "w") as archive:
-        for compiled in build.rglob("*.class"):
-            archive.write(compiled, compiled.relative_to(build))
-    return jar
-
-
-def _decoder_jar(spark: SparkSession) -> str | None:
-    """The jar that the session names, or one built now; ``None`` if there is no way to build it."""
-    application = spark.sparkContext.applicationId
-    if given := spark.conf.get(JAR_SETTING, None):
-        return given
-    if application not in _jars:
-        try:
-            _jars[application] = build_decoder_jar(spark).as_uri()
-        except (OSError, subprocess.CalledProcessError) as error:
-            log.warning("Decoding through scratch files, which is slow. Use a JDK or set %s: %s", JAR_SETTING, error)
-            _jars[application] = None
-    return _jars[application]
+        archive.writestr(f"{_CLASS.replace('.', '/')}.class", compiler.getBytecodes()[_CLASS])
+    return compiler.getClassLoader().loadClass(_CLASS).newInstance(), jar.as_uri()
 
 
-def _register_function(spark: SparkSession) -> bool:
-    session = spark._jsparkSession.sessionUUID()
+def _register_function(spark: SparkSession) -> None:
+    application, session = spark.sparkContext.applicationId, spark._jsparkSession
     with _registering:
-        jar = _decoder_jar(spark)
-        if jar and session not in _registered:
+        if application not in _compiled:
+            _compiled[application] = _compile(spark)
+        if session.sessionUUID() not in _registered:
+            function, jar = _compiled[application]
             spark.sql(f"ADD JAR {literal(jar)}")
-            spark.udf.registerJavaFunction(_FUNCTION, _CLASS, "height int, width int, pixels binary")
-            _registered.add(session)
-    return jar is not None
-
-
-def _as_rgb(n_channels: int, data: bytes) -> tuple[bytes]:
-    """The ``image`` source gives grey, BGR or BGRA."""
-    samples = np.frombuffer(data, np.uint8).reshape(-1, n_channels)
-    return (samples[:, [0, 0, 0] if n_channels == 1 else [2, 1, 0]].tobytes(),)
-
-
-def _through_image_source(files: DataFrame) -> DataFrame:
-    """Write each file under the digest of its bytes, read those as images and join them back as ``_picture``."""
-    scratch = FolderBucket(files.sparkSession, scratch_folder(files.sparkSession, "images"))
-    scratch.write("files/", b"")
-    keyed = files.where("_format IS NOT NULL").selectExpr("'files/' || sha2(content, 256) AS object_key", "content")
-    require_no_failure(scratch.put(keyed.dropDuplicates(["object_key"])))
-
-    images = files.sparkSession.read.format("image").option("dropInvalid", True).load(f"{scratch.location}/files")
-    rgb = with_computed(images.select("image.*"), _as_rgb, ["nChannels", "data"], "pixels binary", drop=["data"])
-    pictures = rgb.selectExpr(f"{file_name('origin')} AS _digest", "struct(height, width, pixels) AS _picture")
-    # The files' size says little about the pictures', so the join must not be left to broadcast them.
-    digests = files.selectExpr("* EXCEPT (content)", "sha2(content, 256) AS _digest")
-    return lookup(digests, pictures.hint("merge"), "_digest").drop("_digest")
+            picture = StructType.fromDDL("height int, width int, pixels binary")
+            session.udf().register(_FUNCTION, function, session.parseDataType(picture.json()))
+            _registered.add(session.sessionUUID())
 
 
 def decode_images(files: DataFrame, for_size: tuple[int, int] = _ANY_SIZE) -> DataFrame:
     """Replace ``content`` by ``format``, ``height``, ``width`` and RGB ``pixels``, row by row from the top.
 
-    The bytes decide the format, not the file's name. All four are null for a file that cannot be decoded.
-    If the pictures are to be resized, give ``for_size``: longer axes may then come resized already, which
-    leads to the same pixels and keeps most of a large photograph from ever reaching Python.
+    The bytes decide the format, not the file's name. All four are null for a file that cannot be decoded, and
+    never because it is large. If the pictures are to be resized, give ``for_size``: longer axes then come resized
+    already, which leads to the same pixels and keeps most of a large photograph from ever reaching Python.
     """
+    _register_function(files.sparkSession)
+    call = f"{_FUNCTION}(_format, content, {for_size[0]}, {for_size[1]}, {STRIP_PIXELS})"
     files = files.selectExpr("*", f"{_FORMAT} AS _format")
-    if _register_function(files.sparkSession):
-        call = f"{_FUNCTION}(_format, content, {for_size[0]}, {for_size[1]})"
-        decoded = files.selectExpr("* EXCEPT (content)", f"{once(call)} AS _picture")
-    else:
-        decoded = _through_image_source(files)
-    return decoded.selectExpr("* EXCEPT (_format, _picture)", "nvl2(_picture, _format, NULL) AS format", "_picture.*")
+    decoded = files.selectExpr("* EXCEPT (content)", f"{once(call)} AS _picture")
+    return decoded.selectExpr(
+        "* EXCEPT (_format, _picture)",
+        "nvl2(_picture, _format, NULL) AS format",
+        "_picture.height",
+        "_picture.width",
+        f"IF(_picture IS NULL, NULL, coalesce(_picture.pixels, {_TOO_LARGE})) AS pixels",
+    )

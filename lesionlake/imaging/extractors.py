@@ -1,9 +1,12 @@
 """Frozen networks that turn a picture into one feature vector, pooled over all positions."""
 
 import functools
+import io
+import itertools
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +20,29 @@ TILE_LAYER = "patch"
 TILE = 8
 ACTIVATION_CEILING = 6.0
 
+PICTURES_PER_CALL = 16
+
 
 class Extractor(ABC):
+    """Pictures are resized to ``size``, and their bytes become ``value * scale + offset``."""
+
+    FILE_NAME: ClassVar[str]
     size: tuple[int, int]
+    scale: float
+    offset: float
     n_features: int
 
     @abstractmethod
-    def pool(self, view: np.ndarray) -> np.ndarray:
-        """The features of a picture that has the input ``size`` and values from 0 to 255."""
+    def to_bytes(self) -> bytes:
+        """The network as a file that the class's ``from_file`` reads."""
 
-    def features(self, picture: np.ndarray) -> np.ndarray:
-        """The features of a picture of any size."""
-        return self.pool(pixels.resize(picture, self.size))
+    @abstractmethod
+    def pool(self, views: Iterable[np.ndarray]) -> list[np.ndarray]:
+        """The features of pictures that have the input ``size`` and values from 0 to 255."""
+
+    def features(self, pictures: Iterable[np.ndarray]) -> list[np.ndarray]:
+        """The features of pictures of any size."""
+        return self.pool(pixels.resize(picture, self.size) for picture in pictures)
 
 
 @functools.lru_cache(maxsize=4096)
@@ -43,12 +57,26 @@ def _distinct_strips(source_length: int, target_length: int) -> tuple[np.ndarray
 class TileExtractor(Extractor):
     """One dense layer applied to every 8 x 8 tile, clipped and averaged."""
 
+    FILE_NAME = "tiles.npy"
+
     layer: Layer
     size: tuple[int, int] = pixels.INPUT_SIZE
+    scale: float = pixels.PIXEL_SCALE
+    offset: float = 0.0
 
     @classmethod
-    def load(cls, weights: DataFrame, size: tuple[int, int] = pixels.INPUT_SIZE) -> "TileExtractor":
-        return cls(*load_layers(weights, [TILE_LAYER]), size)
+    def load(cls, weights: DataFrame, *settings: Any) -> "TileExtractor":
+        return cls(*load_layers(weights, [TILE_LAYER]), *settings)
+
+    @classmethod
+    def from_file(cls, spark: SparkSession, location: str, *settings: Any) -> "TileExtractor":
+        rows = np.load(io.BytesIO(read_file(*resolve(qualify(spark, location)))))
+        return cls(Layer(rows[:-1], rows[-1]), *settings)
+
+    def to_bytes(self) -> bytes:
+        content = io.BytesIO()
+        np.save(content, np.vstack(self.layer))
+        return content.getvalue()
 
     def __post_init__(self) -> None:
         if self.layer.kernel.shape[0] != TILE * TILE * 3:
@@ -63,7 +91,11 @@ class TileExtractor(Extractor):
     @functools.cached_property
     def _kernel(self) -> np.ndarray:
         """The kernel for inputs from 0 to 255."""
-        return self.layer.kernel * pixels.PIXEL_SCALE
+        return self.layer.kernel * self.scale
+
+    @functools.cached_property
+    def _bias(self) -> np.ndarray:
+        return self.layer.bias + self.offset * self.layer.kernel.sum(axis=0)
 
     def _activations(self, planes: np.ndarray, run: int, kernel: np.ndarray) -> np.ndarray:
         """A row per channel and a column per tile. One line of a tile is ``run`` adjacent values of a plane."""
@@ -71,15 +103,19 @@ class TileExtractor(Extractor):
         lines = np.ascontiguousarray(planes).view(f"V{run * planes.itemsize}")
         tiles = lines.reshape(len(planes), -1, TILE, lines.shape[2]).transpose(1, 3, 0, 2).copy().view(planes.dtype)
         outputs = kernel.T @ tiles.reshape(-1, len(kernel)).astype(kernel.dtype, copy=False).T
-        outputs += self.layer.bias[:, None].astype(kernel.dtype)
+        outputs += self._bias[:, None].astype(kernel.dtype)
         return outputs.clip(0, ACTIVATION_CEILING, out=outputs)
 
-    def pool(self, view: np.ndarray) -> np.ndarray:
+    def pool(self, views: Iterable[np.ndarray]) -> list[np.ndarray]:
         by_colour = self._kernel.reshape(-1, 3, self.n_features).swapaxes(0, 1).reshape(self._kernel.shape)
-        activations = self._activations(view.transpose(2, 0, 1), TILE, by_colour.astype(np.result_type(view, 1.0)))
-        return activations.mean(axis=1).astype(np.float64)
+        planes = (view.transpose(2, 0, 1) for view in views)
+        activations = (self._activations(each, TILE, by_colour.astype(np.result_type(each, 1.0))) for each in planes)
+        return [each.mean(axis=1).astype(np.float64) for each in activations]
 
-    def features(self, picture: np.ndarray) -> np.ndarray:
+    def features(self, pictures: Iterable[np.ndarray]) -> list[np.ndarray]:
+        return list(map(self._features_of, pictures))
+
+    def _features_of(self, picture: np.ndarray) -> np.ndarray:
         """Enlarging a small picture repeats whole tiles, so each distinct one is computed once and weighted."""
         (rows, row_shares), (columns, column_shares) = map(_distinct_strips, picture.shape, self.size)
         distinct = pixels.gather(picture, rows, columns).reshape(1, len(rows), -1)
@@ -101,18 +137,21 @@ class OnnxExtractor(Extractor):
     """Any pretrained convolutional network without its top, as an ONNX file that all executors can read.
 
     Its input has colours first or last. Its first output is a feature map of the same layout, or is pooled
-    already. Bytes become ``value * scale + offset``, to suit the range that the network was trained on.
+    already. Pictures go through it in batches, unless its input is fixed to one.
     """
 
+    FILE_NAME = "network.onnx"
+
     location: str
     version: int | None
     colours_first: bool
+    batch_size: int
     size: tuple[int, int]
     scale: float
     offset: float
 
     @classmethod
-    def load(
+    def from_file(
         cls,
         spark: SparkSession,
         location: str,
@@ -130,16 +169,22 @@ class OnnxExtractor(Extractor):
         expected = (1, 3, *size) if colours_first else (1, *size, 3)
         if any(isinstance(fixed, int) and fixed != wanted for fixed, wanted in zip(shapes[0], expected)):
             raise ValueError(f"{location} takes the shape {shapes[0]}, which does not fit pictures of {size}")
-        return cls(location, version, colours_first, size, scale, offset)
+        return cls(location, version, colours_first, 1 if shapes[0][0] == 1 else PICTURES_PER_CALL, size, scale, offset)
+
+    def to_bytes(self) -> bytes:
+        return read_file(*resolve(self.location))
 
     @functools.cached_property
     def n_features(self) -> int:
-        return self.pool(np.zeros((*self.size, 3))).size
-
-    def pool(self, view: np.ndarray) -> np.ndarray:
-        session = _onnx_session(self.location, self.version)
-        arranged = view.transpose(2, 0, 1) if self.colours_first else view
-        batch = np.ascontiguousarray(arranged[None], np.float32) * self.scale + self.offset
-        feature_map = session.run(None, {session.get_inputs()[0].name: batch})[0][0]
-        by_channel = feature_map if self.colours_first else feature_map.T
-        return by_channel.reshape(len(by_channel), -1).mean(axis=1, dtype=np.float64)
+        return self.pool([np.zeros((*self.size, 3))])[0].size
+
+    def pool(self, views: Iterable[np.ndarray]) -> list[np.ndarray]:
+        session, pooled = _onnx_session(self.location, self.version), []
+        for some in itertools.batched(views, self.batch_size):
+            batch = np.array([view.transpose(2, 0, 1) if self.colours_first else view for view in some], np.float32)
+            batch *= self.scale
+            batch += self.offset
+            for feature_map in session.run(None, {session.get_inputs()[0].name: batch})[0]:
+                by_channel = feature_map if self.colours_first else feature_map.T
+                pooled.append(by_channel.reshape(len(by_channel), -1).mean(axis=1, dtype=np.float64))
+        return pooled

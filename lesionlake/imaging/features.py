@@ -1,6 +1,6 @@
 """From pictures to feature vectors and predictions, in the pass that reads them. No pixel is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,15 +9,29 @@ from lesionlake.functions.expressions import array
 from lesionlake.imaging import pixels
 from lesionlake.imaging.augmentation import draws
 from lesionlake.imaging.decoding import decode_images
-from lesionlake.imaging.extractors import Extractor
+from lesionlake.imaging.extractors import PICTURES_PER_CALL, Extractor
 from lesionlake.imaging.pictures import Output, Pictures
 from lesionlake.learning.classifier import Classifier
 from lesionlake.operators.splits import SEED
+from lesionlake.plans.tasks import with_computed
+
+
+def _from_features(
+    pictures: DataFrame, extractor: Extractor, derive: Callable[[np.ndarray], tuple], outputs: str
+) -> DataFrame:
+    """Replace ``pixels`` by what is derived from a picture's features. The network gets several at a time."""
+
+    def compute(rows: Sequence[tuple[int, int, bytes | None]]) -> list[tuple | None]:
+        decoded = [np.frombuffer(content, np.uint8).reshape(*size, 3) for *size, content in rows if content]
+        results = map(derive, extractor.features(decoded))
+        return [next(results) if content else None for *_, content in rows]
+
+    return with_computed(pictures, compute, ["height", "width", "pixels"], outputs, ["pixels"], PICTURES_PER_CALL)
 
 
 def with_features(pictures: DataFrame, extractor: Extractor) -> DataFrame:
     """Replace ``pixels`` by the pooled ``features`` of the picture as it is."""
-    return Pictures(pictures).select(Output("features array<double>", lambda picture: (extractor.features(picture),)))
+    return _from_features(pictures, extractor, lambda features: (features,), "features array<double>")
 
 
 def with_augmented_features(
@@ -31,7 +45,7 @@ def with_augmented_features(
 
     def pool_views(picture: np.ndarray, row: dict) -> np.ndarray:
         resampler = pixels.Resampler(picture)
-        return np.stack([extractor.pool(resampler.warp(**drawn, dtype=np.float32)) for drawn in row["_draws"]])
+        return np.stack(extractor.pool(resampler.warp(**drawn, dtype=np.float32) for drawn in row["_draws"]))
 
     numbers = array(epochs)
     drawn = pictures.selectExpr("*", f"transform({numbers}, epoch -> {draws(key, 'epoch', seed)}) AS _draws")
@@ -41,16 +55,20 @@ def with_augmented_features(
 
 
 def classify_files(files: DataFrame, extractor: Extractor, classifier: Classifier) -> DataFrame:
-    """Replace ``content`` by a ``status`` (``scored`` or ``invalid``) and the classifier's verdict."""
+    """Replace ``content`` by a ``status`` (``scored`` or ``invalid``) and the classifier's verdict.
+
+    The ``feature_mean`` shows when a collection drifts away from the pictures that the model was trained on.
+    """
     classifier.require_inputs(extractor.n_features)
 
-    def classify(picture: np.ndarray) -> tuple[np.ndarray]:
+    def classify(features: np.ndarray) -> tuple[np.ndarray, float]:
         # One at a time: in a matrix product over a batch, the last digits would depend on the neighbours.
-        return (classifier.probabilities(extractor.features(picture)),)
+        return classifier.probabilities(features), features.mean()
 
-    scored = Pictures(decode_images(files, extractor.size)).select(Output("probabilities array<double>", classify))
-    return scored.selectExpr(
-        "* EXCEPT (format, height, width, probabilities)",
+    outputs = "probabilities array<double>, feature_mean double"
+    return _from_features(decode_images(files, extractor.size), extractor, classify, outputs).selectExpr(
+        "* EXCEPT (format, height, width, probabilities, feature_mean)",
         "nvl2(probabilities, 'scored', 'invalid') AS status",
         *classifier.verdict("probabilities"),
+        "feature_mean",
     )

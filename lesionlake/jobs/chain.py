@@ -10,9 +10,10 @@ from lesionlake.imaging.extractors import Extractor
 from lesionlake.jobs.cleaning import TABLE, clean, read_label_mapping
 from lesionlake.jobs.serving import ServedRun
 from lesionlake.jobs.sorting import count_sorted_files
-from lesionlake.jobs.training import Tree, train_on_images
+from lesionlake.jobs.training import train_on_images
 from lesionlake.jobs.upload import upload
 from lesionlake.sources.buckets import Bucket, WritableBucket
+from lesionlake.sources.class_folders import Tree
 from lesionlake.sources.csv_exports import EXPORT_COLUMNS
 from lesionlake.sources.folder_bucket import FolderBucket
 from lesionlake.sources.model_store import ModelStore
@@ -29,7 +30,7 @@ def upload_and_serve(
     data: WritableBucket,
     store: ModelStore,
     extractor: Extractor,
-    columns: Sequence[str] = EXPORT_COLUMNS,
+    columns: Sequence[str] | None = EXPORT_COLUMNS,
     **training,
 ) -> DataFrame:
     """The served statistics under diagnosis names. Each job reads only what the one before it wrote.

@@ -1,23 +1,34 @@
 """Clean a landing area: CSV exports and images in; a table, a label mapping and label folders out."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lesionlake.jobs.sorting import count_sorted_files, purge_originals, require_deletable, sort_images
+from lesionlake.functions.expressions import quoted
+from lesionlake.jobs.relabelling import earlier_images, relabel
+from lesionlake.jobs.sorting import purge_originals, require_deletable, sort_images
 from lesionlake.jobs.upload import Transfer
-from lesionlake.operators.cleaning import IS_COMPLETE, drop_incomplete, least_per_image, record_changes
+from lesionlake.operators.cleaning import (
+    IS_COMPLETE,
+    drop_incomplete,
+    first_per_image,
+    fullest_per_image,
+    least_per_image,
+    record_changes,
+)
 from lesionlake.operators.encoding import CODE_COLUMNS, MetadataEncoder, label_mapping
 from lesionlake.plans.concurrency import concurrently
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint
 from lesionlake.sources.buckets import Bucket, WritableBucket
 from lesionlake.sources.csv_exports import EXPORT_COLUMNS, read_exports
-from lesionlake.sources.csv_folder import read_csv, require_separate, write_csv
+from lesionlake.sources.csv_folder import read_csv, require_separate, with_headings, write_csv
 from lesionlake.sources.filesystem import child_names
 from lesionlake.sources.folder_bucket import open_bucket
 from lesionlake.sources.keyed_table import KeyedTable
+from lesionlake.sources.mixed_sheets import NEEDED_COLUMNS, stack_sheets, unusable_sheets
 from lesionlake.sources.tables import report_problems
 
 log = logging.getLogger(__name__)
@@ -28,15 +39,34 @@ SINGLE_FILE = "cleaned/single/"
 LABEL_MAPPING = "cleaned/label_mapping/"
 
 
+@dataclass(frozen=True)
+class Winners:
+    """One record per image id, with the ``_n_records`` that it was chosen from.
+
+    ``columns`` go into the cleaned table, under their ``headings`` if they have any.
+    """
+
+    records: DataFrame
+    columns: Sequence[str]
+    headings: Mapping[str, str] = field(default_factory=dict)
+
+
+class CleanedTable(NamedTuple):
+    """The filled and encoded ``rows``, the ``header`` that names their columns, and the label ``mapping``."""
+
+    rows: DataFrame
+    header: Sequence[str]
+    mapping: DataFrame
+    n_records_before: int
+    n_records_after: int
+
+
 class Cleaning(NamedTuple):
     """What a cleaning made. ``verified`` lists the originals whose copy it checked, if it was asked to."""
 
-    table: DataFrame
-    mapping: DataFrame
+    table: CleanedTable
     sort: Transfer
     verified: DataFrame | None
-    n_records_before: int
-    n_records_after: int
 
 
 def load_records(source: Bucket, report_folder: str, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
@@ -64,60 +94,90 @@ def read_label_mapping(cleaned: WritableBucket) -> DataFrame:
     return read_csv(cleaned.spark, f"{cleaned.location}/{LABEL_MAPPING}", "dx_name string, dx_label bigint")
 
 
-def _require_same_labels(table: DataFrame, destination: WritableBucket) -> None:
-    """Earlier copies stay where they are, so a label that changed would leave them in a wrong class."""
-    labels = table.selectExpr("image_id", "dx_label AS new_label")
-    moved = count_sorted_files(destination).join(labels, "image_id").where("dx_label != new_label").first()
-    if moved:
-        raise ValueError(
-            f"{destination.location} holds {moved.image_id!r} under another label. "
-            "Keep the labels if they were only renumbered, or else clean into a new location."
-        )
+def export_winners(source: Bucket, report_folder: str, columns: Sequence[str] | None = EXPORT_COLUMNS) -> Winners:
+    """The least record per image of the exports headed ``columns``.
+
+    With ``None``, every sheet that has the needed columns is taken, and an image's fullest record wins.
+    """
+    if columns is None:
+        exports = read_exports(source)
+        report_problems(unusable_sheets(exports), report_folder, "Rejected CSV files")
+        sheets = stack_sheets(exports)
+        further = {column: name for column, name in sheets.headings.items() if name not in CODE_COLUMNS.values()}
+        return Winners(fullest_per_image(sheets.records, _n_records="count(*)"), [*NEEDED_COLUMNS, *further], further)
+    if missing := set(NEEDED_COLUMNS).difference(columns):
+        raise ValueError(f"Cleaning also needs the columns {sorted(missing)}")
+    records = load_records(source, report_folder, columns).drop("object_key")
+    return Winners(least_per_image(records, _n_records="count(*)"), columns)
+
+
+def feed_winners(feed: DataFrame, latest: bool = True) -> Winners:
+    """Each image's latest record in a feed, so that one can correct or withdraw a diagnosis, or else its first."""
+    records = feed.select("row_id", *EXPORT_COLUMNS)
+    return Winners(first_per_image(records, "~row_id" if latest else "row_id", _n_records="count(*)"), EXPORT_COLUMNS)
+
+
+def build_table(winners: Winners, destination: WritableBucket, keep_labels: bool = False) -> CleanedTable:
+    """Drop incomplete records, fill and encode. Raises if there is no record at all to replace earlier output."""
+    records, counted = measured_checkpoint(
+        winners.records, before="coalesce(sum(_n_records), 0)", after=f"count_if({IS_COMPLETE})"
+    )
+    was_cleaned = bool(child_names(f"{destination.location}/{LABEL_MAPPING}"))
+    if was_cleaned and not counted["before"] and not read_label_mapping(destination).isEmpty():
+        raise ValueError(f"No record could be read, so the output in {destination.location} is left as it is")
+    kept = drop_incomplete(records).selectExpr(*map(quoted, winners.columns))
+    encoder = MetadataEncoder.fit(kept)
+    if was_cleaned and keep_labels:
+        encoder = encoder.keeping_labels(read_label_mapping(destination))
+    rows = checkpoint(encoder.transform(kept))
+    for moment, table in (("before", kept), ("after", rows)):
+        schema = ", ".join(f"{winners.headings.get(name, name)} {kind}" for name, kind in table.dtypes)
+        log.info("Records %s cleaning: %d of %s", moment, counted[moment], schema)
+    header = [winners.headings.get(name, name) for name in rows.columns]
+    return CleanedTable(rows, header, label_mapping(encoder.codes), counted["before"], counted["after"])
+
+
+def store_table(table: CleanedTable, destination: WritableBucket, single_file: bool = True) -> None:
+    """Write the table and its label mapping under ``cleaned/``."""
+    root, rows = destination.location, with_headings(table.rows, table.header)
+    concurrently(
+        destination.spark,
+        lambda: export_table(rows, f"{root}/{TABLE}", f"{root}/{SINGLE_FILE}" if single_file else None),
+        lambda: export_label_mapping(table.mapping, f"{root}/{LABEL_MAPPING}"),
+    )
 
 
 def clean(
     source: Bucket,
     destination: WritableBucket,
-    columns: Sequence[str] = EXPORT_COLUMNS,
+    columns: Sequence[str] | None = EXPORT_COLUMNS,
+    winners: Winners | None = None,
     single_file: bool = True,
     keep_labels: bool = False,
     verify: bool = False,
     purge: bool = False,
 ) -> Cleaning:
-    """Clean the exports under ``raw/``, write them under ``cleaned/`` and sort the images by their labels.
+    """Clean the metadata, write it under ``cleaned/`` and sort the images under ``raw/`` by their labels.
 
-    ``columns`` is the header that exports must have; columns beyond the usual ones pass through. With
-    ``keep_labels``, diagnoses in the destination's label mapping keep their numbers, and so their folders.
+    The metadata are the given ``winners``, or else the ``export_winners`` for ``columns``. If the destination
+    holds an earlier cleaning, its images follow their current labels, and those without one leave training. With
+    ``keep_labels``, diagnoses in its label mapping keep their numbers, and so their folders.
     Last of all, ``verify`` records the copies that match their original, and ``purge`` also deletes those
     originals. The exports stay, so a run that stopped at any point can be repeated with the same outputs.
     """
-    if missing := {"image_id", "age", *CODE_COLUMNS}.difference(columns):
-        raise ValueError(f"Cleaning also needs the columns {sorted(missing)}")
     if purge:
         require_deletable(source)
-    records = load_records(source, destination.report_folder("rejected_exports"), columns).drop("object_key")
-    winners, counted = measured_checkpoint(
-        least_per_image(records, _n_records="count(*)"),
-        before="coalesce(sum(_n_records), 0)",
-        after=f"count_if({IS_COMPLETE})",
-    )
-    kept = drop_incomplete(winners).select(*records.columns)
-    encoder, root = MetadataEncoder.fit(kept), destination.location
-    if keep_labels and child_names(f"{root}/{LABEL_MAPPING}"):
-        encoder = encoder.keeping_labels(read_label_mapping(destination))
-    table, mapping = checkpoint(encoder.transform(kept)), label_mapping(encoder.codes)
-    log.info("Before cleaning: %d records of %s", counted["before"], records.schema.simpleString())
-    log.info("After cleaning: %d records of %s", counted["after"], table.schema.simpleString())
-
-    _require_same_labels(table, destination)
-    sort, *_ = concurrently(
+    winners = winners or export_winners(source, destination.report_folder("rejected_exports"), columns)
+    table, earlier = build_table(winners, destination, keep_labels), earlier_images(destination)
+    sort, _ = concurrently(
         source.spark,
-        lambda: sort_images(source, destination, table, mapping),
-        lambda: export_table(table, f"{root}/{TABLE}", f"{root}/{SINGLE_FILE}" if single_file else None),
-        lambda: export_label_mapping(mapping, f"{root}/{LABEL_MAPPING}"),
+        lambda: sort_images(source, destination, table.rows, table.mapping),
+        lambda: store_table(table, destination, single_file),
     )
+    if earlier is not None:
+        relabel(earlier, sort.files.where("status = 'copied'"), table.rows, table.mapping, destination)
     verified = purge_originals(source, destination, sort, delete=purge) if verify or purge else None
-    return Cleaning(table, mapping, sort, verified, counted["before"], counted["after"])
+    return Cleaning(table, sort, verified)
 
 
 def clean_bucket(spark: SparkSession, source: str, destination: str, packed: bool = False, **options) -> Cleaning:

@@ -1,16 +1,19 @@
 """Run frozen networks and saved classifiers over whole collections of images."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.functions import paths
 from lesionlake.imaging.decoding import decode_images
 from lesionlake.imaging.extractors import Extractor
 from lesionlake.imaging.features import classify_files, with_features
-from lesionlake.jobs.training import Tree, split_class_files
+from lesionlake.imaging.saved_model import ImageModel
+from lesionlake.jobs.training import split_class_files
 from lesionlake.learning.classifier import Classifier
 from lesionlake.operators.manifest import IS_RAW_IMAGE, raw_images
 from lesionlake.plans.tasks import spread
 from lesionlake.sources.buckets import Bucket
+from lesionlake.sources.class_folders import Tree
+from lesionlake.sources.folder_bucket import open_bucket
 from lesionlake.sources.tables import write_table
 
 
@@ -20,6 +23,14 @@ def score_raw_images(bucket: Bucket, extractor: Extractor, classifier: Classifie
     return write_table(classify_files(spread(files, "object_key"), extractor, classifier), output)
 
 
+def score_class_folders(spark: SparkSession, model: str, images: Tree | str, output: str) -> DataFrame:
+    """Classify the images of class folders into a new table, with nothing but the model saved at a location."""
+    images = Tree(open_bucket(spark, images, must_exist=True)) if isinstance(images, str) else images
+    files = spread(images.read_images().select("path", "class_name", "content"), "path")
+    scored = classify_files(files, *ImageModel.load(spark, model))
+    return write_table(scored.withColumnRenamed("prediction", "predicted_class"), output)
+
+
 def store_class_features(images: Tree, extractor: Extractor, output: str) -> DataFrame:
     """Store each class-folder image's pooled features in a new table, as examples for ``fit_classifier``.
 

@@ -10,10 +10,10 @@ from lesionlake.functions import paths
 from lesionlake.functions.expressions import named
 from lesionlake.jobs.upload import Transfer
 from lesionlake.operators.manifest import honour_claims, plan_sort, tally
-from lesionlake.operators.transfer import copy_files, verified_moves
+from lesionlake.operators.transfer import Area, copy_files, verified_moves
 from lesionlake.plans.concurrency import concurrently
 from lesionlake.sources.buckets import Bucket, PackedBucket, WritableBucket
-from lesionlake.sources.class_folders import class_images
+from lesionlake.sources.class_folders import Tree, class_images
 from lesionlake.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -25,12 +25,16 @@ def verified_copies(destination: WritableBucket) -> KeyedTable:
 
 
 def count_sorted_files(destination: Bucket) -> DataFrame:
-    """``n_files`` that the label folders really hold for each ``image_id`` and ``dx_label``."""
-    images = class_images(destination.keys(paths.SORTED_IMAGES), paths.SORTED_IMAGES)
+    """``n_files`` that training finds in the label folders for each ``image_id`` and ``dx_label``."""
+    images = class_images(Tree(destination, paths.SORTED_IMAGES).current_keys(), paths.SORTED_IMAGES)
     owner = named(image_id=paths.image_id("path"), dx_label="try_cast(class_name AS BIGINT)")
     return images.groupBy(*owner).agg(*named(n_files="count(*)"))
 
 
+def _ends(source: Bucket, destination: Bucket) -> tuple[Area, Area]:
+    return Area(source, paths.RAW_IMAGES), Area(destination, paths.SORTED_IMAGES)
+
+
 def sort_images(
     source: Bucket, destination: WritableBucket, labels: DataFrame, mapping: DataFrame, only: str = "true"
 ) -> Transfer:
@@ -41,7 +45,7 @@ def sort_images(
     """
     # Once an original is purged, its copy is the only one. A namesake that lost to it must not move up.
     plan = honour_claims(plan_sort(source.listing(paths.RAW_IMAGES), labels), verified_copies(destination).read())
-    copied = copy_files(plan.where(only), "status = 'copied'", source, destination)
+    copied = copy_files(plan.where(only), "status = 'copied'", *_ends(source, destination))
     files = copied.selectExpr("* EXCEPT (status)", "IF(action <=> 'failed', 'failed', status) AS status")
     folders = mapping.selectExpr(f"{paths.label_folder('dx_label')} AS object_key")
     counts, _ = concurrently(source.spark, tally(files).first, lambda: destination.make_folders(folders))
@@ -59,10 +63,13 @@ def purge_originals(source: Bucket, destination: WritableBucket, sort: Transfer,
 
     Returns the verified files and whether they were ``deleted``. A deletion that fails is logged and leaves
     the originals for the next purge. Nothing without a verified copy is ever deleted.
+
+    Deleting takes keys out of a packed bucket and frees no storage by itself, as the library removes no stored
+    file. ``PackedBucket.compact`` then leaves the older Parquet folders unused, for the store to expire.
     """
     if delete:
         require_deletable(source)
-    matching = verified_moves(sort.files.where("status = 'copied'"), source, destination)
+    matching = verified_moves(sort.files.where("status = 'copied'"), *_ends(source, destination))
     verified = verified_copies(destination).upsert(matching)
     deleted = False
     if delete:
@@ -72,7 +79,8 @@ def purge_originals(source: Bucket, destination: WritableBucket, sort: Transfer,
         except (OSError, PySparkException, Py4JJavaError):
             log.exception("The originals could not be deleted and stay in place")
     n_verified = verified.count()
-    log.info("Purge: %d copies verified, %d originals deleted", n_verified, n_verified if deleted else 0)
+    report = "Purge: %d copies verified, %d originals taken out of the bucket, whose bytes stay until they expire"
+    log.info(report, n_verified, n_verified if deleted else 0)
     return verified.selectExpr("*", f"{deleted} AS deleted")
 
 

@@ -11,6 +11,7 @@ from lesionlake.functions.expressions import array, literal
 from lesionlake.imaging.decoding import decode_images
 from lesionlake.imaging.extractors import Extractor
 from lesionlake.imaging.features import with_augmented_features, with_features
+from lesionlake.imaging.saved_model import ImageModel
 from lesionlake.jobs.publishing import evaluation_documents
 from lesionlake.learning.preparation import pool_maps
 from lesionlake.learning.training import TrainingRun, TrainingSettings, class_list, fit_classifier, history_table
@@ -21,8 +22,7 @@ from lesionlake.plans.concurrency import concurrently
 from lesionlake.plans.joins import broadcast_if_small, lookup
 from lesionlake.plans.scratch import checkpoint
 from lesionlake.plans.tasks import spread
-from lesionlake.sources.buckets import Bucket
-from lesionlake.sources.class_folders import class_images, number_classes, read_class_images
+from lesionlake.sources.class_folders import Tree, class_images, number_classes
 from lesionlake.sources.csv_tree import CsvTree, read_csv_tree
 from lesionlake.sources.filesystem import timestamped_name
 from lesionlake.sources.folder_bucket import open_bucket
@@ -32,17 +32,11 @@ from lesionlake.sources.tables import report_problems
 log = logging.getLogger(__name__)
 
 
-class Tree(NamedTuple):
-    """The files of a bucket below a prefix, which is empty or ends in ``/``."""
-
-    bucket: Bucket
-    prefix: str = ""
-
-
 class ImageRun(NamedTuple):
     """A finished run. ``validation`` has each held-out ``path`` with its true and its predicted class."""
 
     run_id: str
+    model_folder: str
     training: TrainingRun
     validation: DataFrame
 
@@ -59,30 +53,32 @@ def summary_report(leaves: DataFrame, run_id: str) -> DataFrame:
     return summary_document(leaves).selectExpr(f"{literal(run_id)} AS run_id", f"'{SUMMARY}' AS document", "body")
 
 
-def split_class_files(images: Tree, validation_share: float = splits.VALIDATION_SHARE) -> tuple[DataFrame, list[str]]:
+def split_class_files(images: Tree, validation_share: float = splits.VALIDATION_SHARE) -> tuple[DataFrame, DataFrame]:
     """Each image's ``path``, ``class_name``, ``class_index``, ``split`` and ``content``, and all class names.
 
     Only names are sorted. The files meet one small row per class, so their bytes stay where they are read.
     """
-    listing = images.bucket.keys(images.prefix)
+    listing = images.current_keys()
     classes, boundaries = concurrently(
         images.bucket.spark,
         lambda: number_classes(listing, images.prefix),
         lambda: splits.split_boundaries(class_images(listing, images.prefix), validation_share),
     )
     per_class = broadcast_if_small(classes.join(boundaries, "class_name", "left"))
-    files = lookup(spread(read_class_images(*images), "path"), per_class, "class_name")
+    files = lookup(spread(images.read_images(), "path"), per_class, "class_name")
     placed = files.selectExpr("path", "class_name", "class_index", f"{splits.split_at_boundary()} AS split", "content")
-    return placed, class_list(classes.select("class_name"))
+    return placed, classes.select("class_name")
 
 
 def _fit_to_images(
     images: Tree, extractor: Extractor, store: ModelStore, run_id: str, settings: TrainingSettings, share: float
 ) -> ImageRun | None:
     model_folder = f"{store.run_folder(run_id)}/model"
-    files, class_names = split_class_files(images, share)
+    files, classes = split_class_files(images, share)
+    class_names = class_list(classes, settings)
     files = files.selectExpr("path AS example_id", "class_index AS target", "split", "content")
-    pictures = decode_images(files, extractor.size).drop("format")
+    # Files are read and decoded once. The stored pictures are no larger than the network's input.
+    pictures = checkpoint(decode_images(files, extractor.size).drop("format"))
     examples = checkpoint(with_features(pictures, extractor).drop("height", "width"))
     undecodable = examples.where("features IS NULL").selectExpr("example_id AS path", "split")
     report_problems(undecodable, store.bucket.report_folder("undecodable_images"), "Undecodable images")
@@ -96,6 +92,7 @@ def _fit_to_images(
     run = fit_classifier(examples, class_names, model_folder, settings, views)
     if run is None:
         return None
+    ImageModel(extractor, run.classifier).save(images.bucket.spark, model_folder)
     names = array(map(literal, class_names))
     prediction = scores.likeliest("probabilities")
     validation = run.classifier.transform(examples.where("split = 'validation'")).selectExpr(
@@ -106,7 +103,7 @@ def _fit_to_images(
         "target AS label",
         f"{prediction} AS prediction",
     )
-    return ImageRun(run_id, run, checkpoint(validation))
+    return ImageRun(run_id, model_folder, run, checkpoint(validation))
 
 
 def train_on_images(
@@ -170,7 +167,7 @@ def train_on_features(
 ) -> TrainingRun | None:
     """Fit a classifier to ``split_feature_maps``, or continue the run in ``folder``. Each label is a class."""
     labelled = features.where("label IS NOT NULL")
-    labels = class_list(labelled.select("label").distinct())
+    labels = class_list(labelled.select("label").distinct(), settings)
     target = f"int(array_position(CAST({array(labels)} AS ARRAY<INT>), label) - 1)"
     examples = labelled.selectExpr("image_id AS example_id", f"{target} AS target", "split", "features")
     return fit_classifier(examples, labels, folder, settings)

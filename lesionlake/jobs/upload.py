@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from lesionlake.functions import paths
 from lesionlake.functions.expressions import literal
 from lesionlake.operators.manifest import plan_upload, tally
-from lesionlake.operators.transfer import copy_files
+from lesionlake.operators.transfer import Area, copy_files
 from lesionlake.plans.concurrency import concurrently
 from lesionlake.sources.buckets import Bucket, WritableBucket
 from lesionlake.sources.filesystem import is_inside
@@ -51,7 +51,8 @@ def upload(source: Bucket, destination: WritableBucket, uploader: str = UPLOADER
     A file that cannot be read or written gets the status ``error`` and makes ``counts.succeeded`` false,
     but the others are still uploaded. Running the upload again changes nothing.
     """
-    copied = copy_files(plan_upload(source.listing()), "status = 'uploaded'", source, destination)
+    plan = plan_upload(source.listing())
+    copied = copy_files(plan, "status = 'uploaded'", Area(source), Area(destination, paths.RAW))
     files = copied.selectExpr("* EXCEPT (status)", "IF(action <=> 'failed', 'error', status) AS status")
     counts, _ = concurrently(
         source.spark, tally(files).first, lambda: tag_copies(files.where("status = 'uploaded'"), destination, uploader)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from lesionlake.functions.expressions import literal
 
-# Every task gets a copy of a layer, so one with more weights than this is refused before it is fetched.
 MAX_LAYER_WEIGHTS = 1 << 24
 
 
@@ -20,10 +19,13 @@ class Layer(NamedTuple):
     bias: np.ndarray
 
 
-def load_layers(weights: DataFrame, names: Sequence[str]) -> list[Layer]:
-    """The named layers, each of which feeds the next. Raises ``ValueError`` for a missing or misshapen one."""
+def load_layers(weights: DataFrame, names: Sequence[str], max_weights: int = MAX_LAYER_WEIGHTS) -> list[Layer]:
+    """The named layers, each of which feeds the next. Raises ``ValueError`` for a missing or misshapen one.
+
+    Every task gets a copy of a layer, so one with more than ``max_weights`` is refused before it is fetched.
+    """
     fits = f"""n_in > 0 AND n_out > 0 AND size(bias) = n_out
-        AND size(kernel) = bigint(n_in) * n_out AND size(kernel) <= {MAX_LAYER_WEIGHTS}"""
+        AND size(kernel) = bigint(n_in) * n_out AND size(kernel) <= {max_weights}"""
     wanted = weights.where(f"layer IN ({', '.join(map(literal, names))})")
     stored = wanted.selectExpr("layer", *(f"IF({fits}, {part}, NULL) AS {part}" for part in Layer._fields)).toArrow()
     found = stored["layer"].to_pylist()

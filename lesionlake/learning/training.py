@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.functions.scores import LOSS_CLIP, ROC_THRESHOLDS
@@ -24,15 +25,12 @@ from lesionlake.learning.classifier import Classifier, feature_matrix
 from lesionlake.learning.preparation import Normaliser
 from lesionlake.learning.schedule import PATIENCE, Plateau, best_epoch
 from lesionlake.operators.splits import BATCH_SIZE, EPOCHS, SEED
-from lesionlake.plans.scratch import checkpoint, measured_checkpoint
+from lesionlake.plans.scratch import checkpoint, measured_checkpoint, scratch_folder
 from lesionlake.plans.tasks import sum_over_partitions
 from lesionlake.sources.filesystem import child_names, qualify
 
 log = logging.getLogger(__name__)
 
-MAX_CLASSES = 10_000
-MIN_SHARD_ROWS = 256
-MAX_SHARD_ROWS = 16_384
 BEST_MODEL = "best.npz"
 HISTORY = (
     "epoch int, attempt int, learning_rate double, start_val_loss double, "
@@ -45,7 +43,10 @@ Views = Callable[[Sequence[int]], DataFrame]
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """``n_views`` makes epochs take turns with so many views per image, in place of a fresh one each."""
+    """There is one shard for every ``shard_rows`` examples. Larger shards descend further in an epoch, and smaller
+    ones keep more cores busy. ``n_views`` makes epochs take turns with so many views per image, in place of a
+    fresh one each. Training refuses more than ``max_classes``, as each is an output that every task holds.
+    """
 
     epochs: int = EPOCHS
     batch_size: int = BATCH_SIZE
@@ -55,10 +56,16 @@ class TrainingSettings:
     plateau: Plateau = Plateau()
     seed: int = SEED
     n_views: int | None = None
+    shard_rows: int = 2048
+    max_classes: int = 10_000
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.batch_size, self.patience, self.n_views or 1) < 1 or not 0 <= self.dropout < 1:
-            raise ValueError("Epochs, batch size, patience and views must be positive, and dropout from 0 to below 1")
+        counts = self.epochs, self.batch_size, self.patience, self.shard_rows, self.n_views or 1
+        if min(counts) < 1 or not 0 <= self.dropout < 1:
+            raise ValueError("Counts and sizes must be positive, and dropout from 0 to below 1")
+
+    def count_shards(self, n_examples: int) -> int:
+        return math.ceil(n_examples / self.shard_rows)
 
 
 class Quality(NamedTuple):
@@ -88,23 +95,18 @@ def history_table(spark: SparkSession, run: TrainingRun | None) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records), schema)
 
 
-def class_list(classes: DataFrame) -> list:
+def class_list(classes: DataFrame, settings: TrainingSettings) -> list:
     """The sorted values of a one-column table of distinct classes. Each becomes an output of the network."""
-    names = sorted(row[0] for row in classes.take(MAX_CLASSES + 1))
-    if len(names) > MAX_CLASSES:
-        raise ValueError(f"A classifier cannot have more than {MAX_CLASSES} classes")
+    names = sorted(row[0] for row in classes.take(settings.max_classes + 1))
+    if len(names) > settings.max_classes:
+        raise ValueError(f"There are more than {settings.max_classes} classes; raise max_classes if that is right")
     return names
 
 
-def count_shards(n_examples: int) -> int:
-    """Shards grow in number and in size together, for parallel work and more steps, until they are full."""
-    return max(1, math.isqrt(n_examples // MIN_SHARD_ROWS), math.ceil(n_examples / MAX_SHARD_ROWS))
-
-
-def _deal(examples: DataFrame, n_shards: int) -> DataFrame:
-    """One partition per shard, stored so that no epoch has to shuffle the examples again."""
-    shards = examples.repartition(n_shards, "example_id").sortWithinPartitions("example_id")
-    return checkpoint(shards.drop("example_id"))
+def _deal(examples: DataFrame, n_shards: int, *order: str) -> DataFrame:
+    """One partition per ``shard``, in a fixed order."""
+    shards = examples.repartition(n_shards, "example_id").sortWithinPartitions(*order, "example_id")
+    return shards.selectExpr("*", "spark_partition_id() AS shard")
 
 
 def _tally(probabilities: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -123,15 +125,15 @@ def _quality(tally: np.ndarray) -> Quality:
     return Quality(*(float(total / positives.sum()) for total in (tally[0], tally[1], wins / negatives.sum())))
 
 
-def measure(classifier: Classifier, shards: DataFrame, n_shards: int) -> list[Quality]:
-    """The classifier's quality on the training and on the validation examples."""
+def measure(classifier: Classifier, shards: DataFrame, n_shards: int, *sides: bool) -> list[Quality]:
+    """The classifier's quality on the examples of each given value of ``held_out``."""
 
     def tally_shard(shard: pa.Table) -> np.ndarray:
         probabilities = classifier.probabilities(feature_matrix(shard["features"], classifier.n_inputs))
-        targets, held_out = shard["target"].to_numpy(), shard["held_out"].to_numpy()
-        return np.concatenate([_tally(probabilities[chosen], targets[chosen]) for chosen in (~held_out, held_out)])
+        targets, masks = shard["target"].to_numpy(), [shard["held_out"].to_numpy() == side for side in sides]
+        return np.concatenate([_tally(probabilities[chosen], targets[chosen]) for chosen in masks])
 
-    return [_quality(tally) for tally in sum_over_partitions(shards, n_shards, tally_shard).reshape(2, -1)]
+    return [_quality(tally) for tally in sum_over_partitions(shards, n_shards, tally_shard).reshape(len(sides), -1)]
 
 
 def train_epoch(
@@ -147,7 +149,10 @@ def train_epoch(
         )
         return len(shard) * np.append(weights, 1.0)
 
-    total = sum_over_partitions(shards, n_shards, train_shard)
+    def train_partition(held: pa.Table) -> np.ndarray:
+        return sum(train_shard(held.filter(pc.field("shard") == number)) for number in held["shard"].unique())
+
+    total = sum_over_partitions(shards.select("shard", "target", "features"), n_shards, train_partition)
     return replace(classifier, layers=descent.as_layers(total[:-1] / total[-1], classifier.layers))
 
 
@@ -160,6 +165,7 @@ class _ViewShards:
     """The shards of augmented examples for each epoch.
 
     Images are costly to read, so views are made for several epochs at once, but never for one in doubt.
+    They are stored in a folder per epoch, as one Parquet row group per shard, which no scan splits.
     """
 
     def __init__(self, views: Views, n_shards: int, n_views: int):
@@ -170,8 +176,11 @@ class _ViewShards:
         numbers = [(epoch - 1) % self._n_views + 1 for epoch in sure_epochs]
         if numbers[0] not in self._made:
             missing = sorted(set(numbers).difference(self._made))
-            shards = _deal(self._views(missing), self._n_shards)
-            self._made |= {number: shards.where(f"epoch = {number}") for number in missing}
+            shards = _deal(self._views(missing), self._n_shards, "epoch")
+            folder = scratch_folder(shards.sparkSession, "views")
+            shards.write.partitionBy("epoch").option("parquet.block.size", 1 << 30).parquet(folder)
+            reader = shards.sparkSession.read.schema(shards.drop("epoch").schema)
+            self._made |= {number: reader.parquet(f"{folder}/epoch={number}") for number in missing}
         return self._made[numbers[0]]
 
 
@@ -219,8 +228,8 @@ def fit_classifier(
         log.warning("Not training: it takes validation examples and at least two classes among the others")
         return None
 
-    n_shards = count_shards(found["n_training"] + found["n_validation"])
-    shards = _deal(examples, n_shards)
+    n_shards = settings.count_shards(found["n_training"] + found["n_validation"])
+    shards = checkpoint(_deal(examples, n_shards).drop("example_id"))
     training = shards.where("NOT held_out")
     augmented = _ViewShards(views, n_shards, settings.n_views or settings.epochs) if views else None
     classifier = _starting_point(training, found["width"], classes, folder, settings)
@@ -228,13 +237,13 @@ def fit_classifier(
     records = list(classifier.notes["history"])
     losses = [record["val_loss"] for record in records]
     attempt = records[-1]["attempt"] + 1 if records else 1
-    _, validated = measure(classifier, shards, n_shards)
+    (validated,) = measure(classifier, shards.where("held_out"), n_shards, True)
     while upcoming := _epochs_sure_to_run(losses, settings):
         epoch, rate = upcoming[0], settings.plateau.rate_after(losses)
         record = {"epoch": epoch, "attempt": attempt, "learning_rate": rate, "start_val_loss": validated.loss}
         current = augmented.for_first_of(upcoming) if augmented else training
         classifier = train_epoch(classifier, current, n_shards, epoch, rate, settings)
-        trained, validated = measure(classifier, shards, n_shards)
+        trained, validated = measure(classifier, shards, n_shards, False, True)
 
         record |= trained._asdict() | {f"val_{name}": value for name, value in validated._asdict().items()}
         records.append(record)

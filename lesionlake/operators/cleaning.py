@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lesionlake.functions.expressions import array, listed, literal, named, quoted, struct
+from lesionlake.functions.expressions import array, double, listed, literal, named, quoted, struct
+from lesionlake.operators.profiling import lower_median
 from lesionlake.plans.joins import lookup
+from lesionlake.plans.scratch import checkpoint
 
 # The columns that may be missing from a record, and the value that takes their place.
 OPTIONAL_CATEGORIES = ("sex", "localization", "dx_type")
@@ -24,16 +26,22 @@ HAS_ID = "(image_id IS NOT NULL AND image_id != '')"
 IS_COMPLETE = f"({HAS_ID} AND dx IS NOT NULL)"
 
 
-def first_per_image(feed: DataFrame, **aggregates: str) -> DataFrame:
-    """Each id's whole record with the lowest ``row_id``, beside any aggregates over its records.
+def first_per_image(feed: DataFrame, order: str = "row_id", **aggregates: str) -> DataFrame:
+    """Each id's whole record with the lowest ``order``, beside any aggregates over its records.
 
     Null ids form one group. Works on streams too.
     """
     record = f"struct({listed(name for name in feed.columns if name != 'image_id')})"
-    winners = feed.groupBy("image_id").agg(*named(_first=f"min_by({record}, row_id)", **aggregates))
+    winners = feed.groupBy("image_id").agg(*named(_first=f"min_by({record}, {order})", **aggregates))
     return winners.selectExpr("image_id", "_first.*", *aggregates)
 
 
+def fullest_per_image(records: DataFrame, **aggregates: str) -> DataFrame:
+    """Each id's record with the fewest nulls, and of those the one with the lowest ``origin``."""
+    gaps = array(f"{quoted(name)} IS NULL" for name in records.columns)
+    return first_per_image(records, f"struct(size(array_remove({gaps}, false)), origin)", **aggregates)
+
+
 def least_per_image(records: DataFrame, **aggregates: str) -> DataFrame:
     """Each id's least record by ``TIE_BREAK`` and then by any other columns, with nulls last."""
     others = [name for name in records.columns if name != "image_id"]
@@ -54,6 +62,11 @@ def fill_unknown(records: DataFrame) -> DataFrame:
     return records.withColumns({name: F.expr(f"coalesce({name}, {literal(UNKNOWN)})") for name in present})
 
 
+def fill_gaps(records: DataFrame, median_age: float | None) -> DataFrame:
+    """``fill_unknown``, and the median in place of null ages. NaN ages stay."""
+    return fill_unknown(records).withColumn("age", F.expr(f"coalesce(age, {double(median_age)})"))
+
+
 def kept_records(feed: DataFrame, columns: Sequence[str] = ("image_id", "dx")) -> DataFrame:
     """The given columns of the feed's records that cleaning keeps. No other column is read."""
     needed = dict.fromkeys(["row_id", "image_id", "dx", *columns])
@@ -73,30 +86,26 @@ def rejected_records(feed: DataFrame) -> DataFrame:
         .where("image_lost OR n_rows > 1")
         .drop("n_rows")
     )
-    reason = f"""CASE WHEN NOT {HAS_ID} THEN 'missing_id' WHEN row_id > first_row_id THEN 'duplicate'
-                      WHEN image_lost THEN 'missing_dx' END"""
-    return lookup(feed, troubled_ids, "image_id").selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
+    reason = "CASE WHEN row_id > first_row_id THEN 'duplicate' WHEN image_lost THEN 'missing_dx' END AS reason"
+    dropped = lookup(feed.where(HAS_ID), troubled_ids, "image_id", "inner").selectExpr("*", reason)
+    nameless = feed.where(f"NOT {HAS_ID}").selectExpr("*", "'missing_id' AS reason")
+    return dropped.where("reason IS NOT NULL").unionByName(nameless, allowMissingColumns=True)
 
 
 def audit_stages(feed: DataFrame) -> DataFrame:
     """Rows, ids and nulls that remain after each stage of cleaning, from a single pass over the feed."""
     watched = ("dx", "age", *OPTIONAL_CATEGORIES)
-    per_image = feed.groupBy("image_id").agg(
-        *named(n_rows="count(*)", has_age="min_by(age IS NOT NULL AND NOT isnan(age), row_id)"),
-        *named(**{f"null_{name}": f"count_if({name} IS NULL)" for name in watched}),
-        *named(**{f"lacks_{name}": f"min_by({name} IS NULL, row_id)" for name in watched}),
-    )
+    gaps = {f"null_{name}": f"count_if({name} IS NULL)" for name in watched}
+    winners = checkpoint(first_per_image(feed.select("row_id", "image_id", *watched), n_rows="count(*)", **gaps))
+    remembered = winners.selectExpr("*", f"struct({listed(watched)}) AS unfilled")
+    per_image = fill_gaps(remembered, lower_median(drop_incomplete(winners), "age"))
 
-    def count_winners(kept: str) -> dict[str, str]:
-        nulls = {f"null_{name}": f"count_if({kept} AND lacks_{name})" for name in watched}
+    def count_winners(kept: str, values: str = "unfilled.") -> dict[str, str]:
+        nulls = {f"null_{name}": f"count_if({kept} AND {values}{name} IS NULL)" for name in watched}
         return {"n_rows": f"count_if({kept})", "n_image_ids": f"count_if({kept} AND image_id IS NOT NULL)", **nulls}
 
-    complete = f"{HAS_ID} AND NOT lacks_dx"
-    deduplicated, filtered = count_winners("true"), count_winners(complete)
+    deduplicated, filtered, cleaned = count_winners("true"), count_winners(IS_COMPLETE), count_winners(IS_COMPLETE, "")
     raw = deduplicated | {name: f"coalesce(sum({name}), 0)" for name in deduplicated if name != "n_image_ids"}
-    cleaned = filtered | {f"null_{name}": "0L" for name in OPTIONAL_CATEGORIES}
-    cleaned["null_age"] = f"IF(count_if({complete} AND has_age) > 0, 0L, {filtered['null_age']})"
-
     stages = {"raw": raw, "deduplicated": deduplicated, "filtered": filtered, "cleaned": cleaned}
     rows = array(struct(stage=literal(stage), **counts) for stage, counts in stages.items())
     return per_image.selectExpr(f"{rows} AS stages").selectExpr("inline(stages)")

@@ -3,11 +3,10 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lesionlake.functions.expressions import double, named
-from lesionlake.operators.cleaning import HAS_ID, fill_unknown
+from lesionlake.operators.cleaning import HAS_ID, fill_gaps, fill_unknown
 from lesionlake.operators.profiling import lower_median, rank_values
 from lesionlake.plans.concurrency import concurrently
 from lesionlake.plans.joins import broadcast_if_small, lookup
@@ -80,8 +79,7 @@ class MetadataEncoder:
 
     def transform(self, records: DataFrame) -> DataFrame:
         """Fill null ages and categories and add the codes. NaN ages stay; an unseen value's code is null."""
-        encoded = fill_unknown(records.drop(*CODE_COLUMNS.values()))
-        encoded = encoded.withColumn("age", F.expr(f"coalesce(age, {double(self.median_age)})"))
+        encoded = fill_gaps(records.drop(*CODE_COLUMNS.values()), self.median_age)
         for category, target in CODE_COLUMNS.items():
             codes = self.codes.where(f"column_name = '{category}'")
             encoded = lookup(encoded, codes.selectExpr(f"value AS {category}", f"double(code) AS {target}"), category)

@@ -72,11 +72,13 @@ def plan_sort(listing: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def honour_claims(plan: DataFrame, claims: DataFrame) -> DataFrame:
-    """Reserve each claimed ``dest_key`` of a sort plan for the ``object_key`` that the claim names."""
-    claimed = lookup(plan, claims.selectExpr("dest_key", "object_key AS _owner"), "dest_key")
+    """Reserve the file name of each claiming ``object_key`` for that file, whatever its label is by now."""
+    name = named(_name=paths.file_name("object_key"))
+    owners = claims.groupBy(*name).agg(*named(_owner="min(object_key)"))
+    claimed = lookup(plan.select("*", *name), owners, "_name")
     status = """CASE WHEN _owner IS NULL OR status NOT IN ('copied', 'collision') THEN status
                      WHEN _owner = object_key THEN 'copied' ELSE 'collision' END"""
-    return claimed.selectExpr("* EXCEPT (_owner, status)", f"{status} AS status")
+    return claimed.selectExpr("* EXCEPT (_name, _owner, status)", f"{status} AS status")
 
 
 def plan_rebase(listing: DataFrame, source_prefix: str, target_prefix: str) -> DataFrame:

@@ -73,7 +73,7 @@ def class_statistics(documents: DataFrame) -> DataFrame:
         "get(metrics.per_class_metrics.recall, class_index) AS class_recall",
         "get(metrics.per_class_metrics.f1_score, class_index) AS class_f1",
         "try_cast(get(metrics.per_class_metrics.support, class_index) AS BIGINT) AS support",
-        "array_join(get(metrics.confusion_matrix, class_index), ',') AS confusion_row",
+        "array_join(get(metrics.confusion_matrix, class_index), ',', 'null') AS confusion_row",
         "summary AS metadata_summary",
     )
 

@@ -4,11 +4,13 @@ A move is a row with the ``object_key`` of a file and the unique ``dest_key`` of
 compared by digest, so a copy that was cut short or altered never passes for a good one.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from lesionlake.plans.joins import broadcast_within_limit, total_bytes
 from lesionlake.plans.scratch import measured_checkpoint
-from lesionlake.sources.buckets import Bucket, WritableBucket
+from lesionlake.sources.buckets import Bucket
 
 IS_WRITTEN = "action IN ('added', 'replaced')"
 
@@ -16,13 +18,23 @@ _MOVE = ("object_key", "dest_key")
 _DUE_BYTES = total_bytes("struct(object_key, dest_key, action)", where=IS_WRITTEN)
 
 
-def verified_moves(moves: DataFrame, source: Bucket, destination: Bucket) -> DataFrame:
+class Area(NamedTuple):
+    """One end of the moves: a bucket and the prefix of all their keys there, to which scans are confined."""
+
+    bucket: Bucket
+    prefix: str = ""
+
+    def digests(self, wanted: DataFrame, key: str, name: str, reread: bool = False) -> DataFrame:
+        return self.bucket.digests(wanted, key, name, self.prefix, reread)
+
+
+def verified_moves(moves: DataFrame, source: Area, destination: Area) -> DataFrame:
     """The moves whose copy, read back from storage, equals an original that still exists."""
     copies = destination.digests(moves.select(*_MOVE), "dest_key", "copy", reread=True)
     return source.digests(copies, "object_key", "original").where("copy = original").select(*_MOVE)
 
 
-def _with_actions(plan: DataFrame, chosen: str, source: Bucket, destination: Bucket) -> tuple[DataFrame, int]:
+def _with_actions(plan: DataFrame, chosen: str, source: Area, destination: Area) -> tuple[DataFrame, int]:
     """The stored plan with its ``action``, and the size of the list of files that have to be written."""
     plan, due = measured_checkpoint(plan.selectExpr("*", f"IF({chosen}, 'added', NULL) AS action"), size=_DUE_BYTES)
     moves = broadcast_within_limit(plan.where(IS_WRITTEN).select(*_MOVE), due["size"])
@@ -37,7 +49,7 @@ def _with_actions(plan: DataFrame, chosen: str, source: Bucket, destination: Buc
     return plan, due["size"]
 
 
-def copy_files(plan: DataFrame, chosen: str, source: Bucket, destination: WritableBucket) -> DataFrame:
+def copy_files(plan: DataFrame, chosen: str, source: Area, destination: Area) -> DataFrame:
     """Make the moves of a plan that meet the condition ``chosen``.
 
     Returns the plan with an ``action`` for those moves: ``added``, ``replaced``, ``unchanged`` (the copy was
@@ -47,10 +59,7 @@ def copy_files(plan: DataFrame, chosen: str, source: Bucket, destination: Writab
     if not due_bytes:
         return plan.selectExpr("*", "string(NULL) AS error")
 
-    # A short list of due files is sent to the source's rows, so that a small job never shuffles a large bucket.
-    due = plan.where(IS_WRITTEN).select(*_MOVE, "action")
-    files = source.fetch(broadcast_within_limit(due, due_bytes))
-    renamed = files.selectExpr("dest_key AS object_key", "content", "action")
-    failures = destination.put(renamed, new_where="action = 'added'").withColumnRenamed("object_key", "dest_key")
+    due = plan.where(IS_WRITTEN).selectExpr(*_MOVE, "action = 'added' AS is_new")
+    failures = destination.bucket.copy_from(source.bucket, due, source.prefix, due_bytes).toDF("dest_key", "error")
     outcomes = plan.join(due.join(failures, "dest_key").select("object_key", "error"), "object_key", "left")
     return outcomes.selectExpr("* EXCEPT (action, error)", "nvl2(error, 'failed', action) AS action", "error")

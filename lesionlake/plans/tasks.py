@@ -1,5 +1,6 @@
 """Python work inside tasks, on Arrow batches: file access, pixels and matrix products."""
 
+import itertools
 import threading
 import uuid
 import zipfile
@@ -75,15 +76,17 @@ def _payload_bytes(values: tuple) -> int:
 
 def with_computed(
     rows: DataFrame,
-    compute: Callable[..., tuple[Any, ...] | None],
+    compute: Callable[..., Any],
     inputs: Sequence[str],
     outputs: str,
     drop: Sequence[str] = (),
+    together: int | None = None,
 ) -> DataFrame:
     """Add the columns of the DDL ``outputs``, which ``compute`` makes from each row's ``inputs``, or nulls.
 
     A result can be far larger than its input (a file from its key, a picture from its thumbnail), so the
-    outgoing batches are cut by size. The other columns pass through as Arrow slices.
+    outgoing batches are cut by size. The other columns pass through as Arrow slices. With ``together``,
+    ``compute`` takes the inputs of up to so many rows and returns a result for each.
     """
     added = StructType.fromDDL(outputs)
     kept = StructType([field for field in rows.schema if field.name not in {*drop, *added.names}])
@@ -94,12 +97,18 @@ def with_computed(
         made = [pa.array(values, kind) for values, kind in zip(zip(*results), added_types)]
         return pa.record_batch(passed + made, names=kept.names + added.names)
 
+    def computed(batch: pa.RecordBatch) -> Iterator[tuple | None]:
+        arguments = zip(*(batch[name].to_pylist() for name in inputs))
+        if together:
+            return itertools.chain.from_iterable(map(compute, itertools.batched(arguments, together)))
+        return itertools.starmap(compute, arguments)
+
     def extend(batches: Batches) -> Batches:
         _keep_freed_memory()
         for batch in batches:
             results, size = [], 0
-            for end, values in enumerate(zip(*(batch[name].to_pylist() for name in inputs)), 1):
-                results.append(compute(*values) or (None,) * len(added))
+            for end, result in enumerate(computed(batch), 1):
+                results.append(result or (None,) * len(added))
                 size += _payload_bytes(results[-1])
                 if size >= OUTPUT_BATCH_BYTES or end == batch.num_rows:
                     yield assemble(batch, end, results)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lesionlake.functions import paths
+from lesionlake.functions.expressions import array, literal, named, struct
 from lesionlake.jobs import cleaning
 from lesionlake.jobs.sorting import count_sorted_files
 from lesionlake.operators.cleaning import kept_records
@@ -9,10 +11,13 @@ from lesionlake.operators.encoding import CODE_COLUMNS
 from lesionlake.plans.scratch import scratch_folder
 from lesionlake.queries.inputs import empty_bucket, feed, raw_bucket, scratch_copy
 from lesionlake.queries.landing import IMAGE_FILES_SQL
-from lesionlake.queries.metadata import CLEANED_SQL, KEPT_SQL, RECORD
+from lesionlake.queries.metadata import CLEANED_SQL, IS_OLD, KEPT_SQL, RECORD
+from lesionlake.sources.class_folders import Tree, class_images
 from lesionlake.sources.csv_exports import read_exports
 from lesionlake.sources.csv_folder import read_csv
 
+IS_OLD_FILE = "modified_at < TIMESTAMP '2025-10-01 00:00:00Z'"
+
 DECIMAL_SQL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 TEXT_SQL = r"regexp_replace(try(decode(content)), '^\x{FEFF}', '')"
 FIELDS_SQL = """
@@ -23,7 +28,14 @@ SELECT object_key, [l FOR l IN regexp_split_to_array({TEXT_SQL}, '\r?\n') IF l <
 FROM raw_objects WHERE regexp_full_match(object_key, 'raw/[^/]*\.csv')"""
 _LINES_SQL = f"""
 SELECT *, {FIELDS_SQL} AS fields
-FROM (SELECT object_key, lines[1] AS header, unnest(lines[2:]) AS line FROM ({_FILES_SQL}))"""
+FROM (SELECT object_key, lines[1] AS header, unnest(lines[2:]) AS line, generate_subscripts(lines[2:], 1) AS line_no
+      FROM ({_FILES_SQL}))"""
+_TYPE_SQL = f"""
+CASE WHEN count(v) = 0 THEN 'string'
+     WHEN bool_and(regexp_full_match(v, '[+-]?[0-9]+')) AND count(try_cast(v AS INT)) = count(v) THEN 'int'
+     WHEN bool_and(regexp_full_match(v, '[+-]?[0-9]+')) AND count(try_cast(v AS BIGINT)) = count(v) THEN 'bigint'
+     WHEN bool_and(v = 'NaN' OR regexp_full_match(v, {DECIMAL_SQL})) THEN 'double'
+     WHEN bool_and(lower(v) IN ('true', 'false')) THEN 'boolean' ELSE 'string' END"""
 
 
 def scan_raw_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,15 +68,9 @@ names AS (
            n_files, n_records
     FROM (SELECT *, {FIELDS_SQL} AS fields FROM headers)),
 cells AS (
-    SELECT header, generate_subscripts(fields, 1) - 1 AS position, nullif(unnest(fields), '') AS v FROM ({_LINES_SQL})),
-typed AS (SELECT *, regexp_full_match(v, '[+-]?[0-9]+') AS whole FROM cells)
-SELECT names.*, n_records - count(v) AS n_null,
-       CASE WHEN count(v) = 0 THEN 'string'
-            WHEN bool_and(whole) AND count(try_cast(v AS INT)) = count(v) THEN 'int'
-            WHEN bool_and(whole) AND count(try_cast(v AS BIGINT)) = count(v) THEN 'bigint'
-            WHEN bool_and(v = 'NaN' OR regexp_full_match(v, {DECIMAL_SQL})) THEN 'double'
-            WHEN bool_and(lower(v) IN ('true', 'false')) THEN 'boolean' ELSE 'string' END AS inferred_type
-FROM names LEFT JOIN typed ON names.header = typed.header AND column_index = position
+    SELECT header, generate_subscripts(fields, 1) - 1 AS position, nullif(unnest(fields), '') AS v FROM ({_LINES_SQL}))
+SELECT names.*, n_records - count(v) AS n_null, {_TYPE_SQL} AS inferred_type
+FROM names LEFT JOIN cells ON names.header = cells.header AND column_index = position
 GROUP BY names.header, column_index, column_name, n_files, n_records"""
 
 
@@ -91,7 +97,7 @@ def clean_raw_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Run the cleaning job, purge included, on a copy of the bucket. Returns the table and files as written."""
     destination = empty_bucket(spark)
     cleaned = cleaning.clean(scratch_copy(spark, folder), destination, purge=True)
-    table = read_csv(spark, f"{destination.location}/{cleaning.TABLE}", cleaned.table.schema)
+    table = read_csv(spark, f"{destination.location}/{cleaning.TABLE}", cleaned.table.rows.schema)
     with_files = table.join(count_sorted_files(destination).drop("dx_label"), "image_id", "left")
     return with_files.selectExpr(*RECORD, *CODE_COLUMNS.values(), "coalesce(n_files, 0) AS n_files")
 
@@ -101,3 +107,110 @@ SELECT c.*, coalesce(n, 0) AS n_files
 FROM ({CLEANED_SQL.format(kept=_INCOMING_SQL)}) c
 LEFT JOIN (SELECT image_id, count(DISTINCT file_name) AS n FROM ({IMAGE_FILES_SQL})
            WHERE content IS NOT NULL GROUP BY ALL) USING (image_id)"""
+
+
+def clean_mixed_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the sheets whatever their headers, write the table, and return each of its cells with its type."""
+    destination = empty_bucket(spark)
+    winners = cleaning.export_winners(raw_bucket(spark, folder), destination.report_folder("rejected_exports"), None)
+    table = cleaning.build_table(winners, destination)
+    cleaning.store_table(table, destination, single_file=False)
+    cells = array(
+        struct(
+            column_name=literal(heading),
+            column_type=literal(kind),
+            number_value=name if kind == "double" else "double(NULL)",
+            text_value="string(NULL)" if kind == "double" else f"string({name})",
+        )
+        for heading, (name, kind) in zip(table.header, table.rows.dtypes)
+        if name != "image_id"
+    )
+    return table.rows.selectExpr("image_id", f"inline({cells})")
+
+
+_OWN_TEXTS, _OWN_NUMBERS = ("dx", "dx_type", "sex", "localization"), ("age", *CODE_COLUMNS.values())
+MIXED_SHEETS_SQL = f"""
+WITH sheets AS (
+    SELECT object_key, {FIELDS_SQL} AS names FROM (SELECT object_key, lines[1] AS line FROM ({_FILES_SQL}))
+    WHERE list_has_all(names, ['image_id', 'dx', 'dx_type', 'age', 'sex', 'localization'])),
+cells AS (
+    SELECT object_key, line_no, name, nullif(fields[list_position(names, name)], '') AS v
+    FROM (SELECT *, unnest(list_distinct(names)) AS name FROM sheets) JOIN ({_LINES_SQL}) USING (object_key)
+    WHERE name <> ''),
+further AS (
+    SELECT name, {_TYPE_SQL} AS kind
+    FROM (SELECT DISTINCT unnest(names) AS name FROM sheets) LEFT JOIN cells USING (name)
+    WHERE name NOT IN {("", "image_id", *_OWN_TEXTS, *_OWN_NUMBERS)} GROUP BY name),
+fullest AS (
+    FROM (SELECT object_key, line_no, map(list(name), list(v)) AS r,
+                 count(v) FILTER (name <> 'age' OR v = 'NaN' OR regexp_full_match(v, {DECIMAL_SQL})) AS n
+          FROM cells GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY r['image_id'] ORDER BY n DESC, object_key, line_no) = 1),
+kept AS (
+    SELECT r, {", ".join(f"r['{name}'] AS {name}" for name in RECORD if name != "age")},
+           CASE WHEN r['age'] = 'NaN' OR regexp_full_match(r['age'], {DECIMAL_SQL}) THEN r['age']::DOUBLE END AS age
+    FROM fullest WHERE image_id IS NOT NULL AND dx IS NOT NULL),
+cleaned AS ({CLEANED_SQL.format(kept="FROM kept")})
+SELECT image_id, name AS column_name, kind AS column_type, if(kind = 'double', r[name]::DOUBLE, NULL) AS number_value,
+       CASE WHEN kind = 'string' THEN r[name] WHEN kind = 'boolean' THEN lower(r[name])
+            WHEN kind <> 'double' THEN r[name]::BIGINT::VARCHAR END AS text_value
+FROM kept, further
+UNION ALL SELECT image_id, unnest({list(_OWN_TEXTS)}), 'string', NULL, unnest([{", ".join(_OWN_TEXTS)}]) FROM cleaned
+UNION ALL SELECT image_id, unnest({list(_OWN_NUMBERS)}), 'double', unnest([{", ".join(_OWN_NUMBERS)}]), NULL
+FROM cleaned"""
+
+
+def reclean_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and purge the bucket as of October, let it grow, clean again, and tell what became of each image."""
+    bucket, destination, records = empty_bucket(spark), empty_bucket(spark), feed(spark, folder)
+    bucket.absorb(raw_bucket(spark, folder, IS_OLD_FILE))
+    first_records = cleaning.feed_winners(records.where(IS_OLD), latest=False)
+    first = cleaning.clean(bucket, destination, winners=first_records, single_file=False, purge=True)
+    bucket.absorb(raw_bucket(spark, folder, f"NOT {IS_OLD_FILE}"))
+    second = cleaning.clean(bucket, destination, winners=cleaning.feed_winners(records), single_file=False)
+
+    def copies(done: cleaning.Cleaning, **columns: str) -> DataFrame:
+        copied = done.sort.files.where("status = 'copied'").join(done.table.mapping, "dx_label")
+        return copied.select(*named(file_name=paths.file_name("object_key"), **columns))
+
+    in_training = class_images(Tree(destination, paths.SORTED_IMAGES).current_keys(), paths.SORTED_IMAGES)
+    hashed = destination.digests(in_training, "path", "content_sha256", paths.SORTED_IMAGES, reread=True)
+    final = hashed.selectExpr("*", "bigint(class_name) AS dx_label").join(second.table.mapping, "dx_label")
+    action = """CASE WHEN old_label IS NULL THEN 'added' WHEN path IS NULL THEN 'withdrawn'
+                     WHEN old_dx != dx_name THEN 'corrected' WHEN old_label != dx_label THEN 'renumbered'
+                     ELSE 'kept' END AS action"""
+    return (
+        copies(first, old_key="object_key", old_label="dx_label", old_dx="dx_name")
+        .join(copies(second, new_key="object_key"), "file_name", "full")
+        .join(final, "file_name", "left")
+        .selectExpr(
+            "file_name",
+            "coalesce(old_key, new_key) AS object_key",
+            "old_label",
+            "path AS dest_key",
+            "content_sha256",
+            action,
+        )
+    )
+
+
+_LABELS_SQL = """
+WITH kept AS (
+    FROM (FROM raw_metadata WHERE {seen} QUALIFY row_id = {winner}(row_id) OVER (PARTITION BY image_id))
+    WHERE image_id <> '' AND dx IS NOT NULL)
+SELECT image_id, dx, label
+FROM kept
+JOIN (SELECT dx, row_number() OVER (ORDER BY count(*) DESC, dx) - 1 AS label FROM kept GROUP BY dx) USING (dx)"""
+_OCTOBER_SQL = "epoch_us(TIMESTAMP '2025-10-01')"
+RECLEANED_BUCKET_SQL = f"""
+WITH earlier AS ({_LABELS_SQL.format(seen=f"epoch_us(recorded_at) < {_OCTOBER_SQL}", winner="min")}),
+later AS ({_LABELS_SQL.format(seen="true", winner="max")})
+SELECT file_name, object_key, if(epoch_us(modified_at) < {_OCTOBER_SQL}, earlier.label, NULL) AS old_label,
+       'cleaned/img/' || later.label || '/' || file_name AS dest_key,
+       if(dest_key IS NULL, NULL, sha256(content)) AS content_sha256,
+       CASE WHEN old_label IS NULL THEN 'added' WHEN dest_key IS NULL THEN 'withdrawn'
+            WHEN earlier.dx <> later.dx THEN 'corrected' WHEN old_label <> later.label THEN 'renumbered'
+            ELSE 'kept' END AS action
+FROM ({IMAGE_FILES_SQL}) LEFT JOIN earlier USING (image_id) LEFT JOIN later USING (image_id)
+WHERE content IS NOT NULL AND (old_label IS NOT NULL OR dest_key IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY old_label IS NULL, object_key) = 1"""

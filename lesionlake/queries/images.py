@@ -13,7 +13,7 @@ from lesionlake.imaging.pictures import Pictures
 from lesionlake.learning.preparation import by_channel
 from lesionlake.plans.tasks import spread
 from lesionlake.queries.inputs import CLASS_FOLDERS, saved_extractor, training_bucket
-from lesionlake.sources.class_folders import read_class_images
+from lesionlake.sources.class_folders import Tree
 from lesionlake.sources.tables import read_table
 
 PREVIEW_EPOCHS = range(1, 4)
@@ -33,7 +33,7 @@ def _warp_to_corners(bitmaps: DataFrame, *arguments: str) -> DataFrame:
 
 def image_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the class folders' files to RGB. JPEG gets no digest, since decoders differ in its last bits."""
-    files = read_class_images(training_bucket(spark, folder), CLASS_FOLDERS).select("path", "content")
+    files = Tree(training_bucket(spark, folder), CLASS_FOLDERS).read_images().select("path", "content")
     decoded = Pictures(decode_images(spread(files, "path"))).select(pictures.COLOURS)
     return decoded.selectExpr(
         "path",

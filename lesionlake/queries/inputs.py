@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lesionlake.imaging.extractors import TileExtractor
+from lesionlake.imaging.extractors import OnnxExtractor, TileExtractor
+from lesionlake.imaging.pixels import INPUT_SIZE
 from lesionlake.learning.classifier import Classifier
 from lesionlake.operators.evaluation import counted_pairs
 from lesionlake.plans.scratch import scratch_folder
 from lesionlake.sources.buckets import PackedBucket, TableBucket
+from lesionlake.sources.filesystem import resolve, write_file
 from lesionlake.sources.folder_bucket import FolderBucket
 from lesionlake.sources.model_store import ModelStore
+from lesionlake.sources.stored_rows import with_place_in_file
 from lesionlake.sources.tables import read_table
 
 # Where training_files keeps its images and its CSV tree.
@@ -20,27 +23,48 @@ CLASS_NAMES = ("0", "1", "2", "3", "4", "5", "6")
 N_CLASSES = len(CLASS_NAMES)
 CHANNELS = 16
 
+# The session setting that names an ONNX file, and the row of pretrained_networks that is used without it.
+NETWORK_SETTING = "spark.lesionlake.network"
+BASE_NETWORK = "base"
+
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_metadata")
 
 
+def file_table(spark: SparkSession, folder: str, name: str, where: str = "true") -> TableBucket:
+    files = read_table(spark, folder, name)
+    return TableBucket(with_place_in_file(files).where(where), files.columns[0])
+
+
 def upload_source(spark: SparkSession, folder: str) -> TableBucket:
-    return TableBucket(read_table(spark, folder, "upload_files"), "path")
+    return file_table(spark, folder, "upload_files")
 
 
-def raw_bucket(spark: SparkSession, folder: str) -> TableBucket:
-    return TableBucket(read_table(spark, folder, "raw_objects"))
+def raw_bucket(spark: SparkSession, folder: str, where: str = "true") -> TableBucket:
+    return file_table(spark, folder, "raw_objects", where)
 
 
 def training_bucket(spark: SparkSession, folder: str) -> TableBucket:
-    return TableBucket(read_table(spark, folder, "training_files"), "path")
+    return file_table(spark, folder, "training_files")
 
 
 def saved_extractor(spark: SparkSession, folder: str) -> TileExtractor:
     return TileExtractor.load(read_table(spark, folder, "network_weights"))
 
 
+def pretrained_extractor(spark: SparkSession, folder: str, size: tuple[int, int] = INPUT_SIZE) -> OnnxExtractor:
+    """The user's network: the file that the session names, or else the one that comes with the tables."""
+    location = spark.conf.get(NETWORK_SETTING, None)
+    if not location:
+        supplied = read_table(spark, folder, "pretrained_networks").where(f"network = '{BASE_NETWORK}'").first()
+        if supplied is None:
+            raise ValueError(f"Supply a network, as {BASE_NETWORK!r} in pretrained_networks or by {NETWORK_SETTING}")
+        location = f"{scratch_folder(spark, 'network')}/{OnnxExtractor.FILE_NAME}"
+        write_file(*resolve(location), supplied.onnx)
+    return OnnxExtractor.from_file(spark, location, size)
+
+
 def saved_head(spark: SparkSession, folder: str) -> Classifier:
     return Classifier.from_weights(read_table(spark, folder, "network_weights"))
 

@@ -115,7 +115,7 @@ def resume_image_sort(spark: SparkSession, folder: str) -> DataFrame:
         sort.files.where(IS_WRITTEN).selectExpr("dest_key", "object_key", f"{number} AS attempt")
         for number, sort in enumerate([stopped, resumed], 1)
     )
-    return destination.digests(first.union(second), "dest_key", "content_sha256", reread=True)
+    return destination.digests(first.union(second), "dest_key", "content_sha256", paths.SORTED_IMAGES, reread=True)
 
 
 RESUME_IMAGE_SORT_SQL = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lesionlake.functions.scores import likeliest
+from lesionlake.imaging.extractors import Extractor
 from lesionlake.jobs import scoring, training
 from lesionlake.jobs.chain import upload_and_serve
 from lesionlake.learning.classifier import Classifier
@@ -11,11 +12,16 @@ from lesionlake.learning.training import BEST_MODEL, TrainingSettings, history_t
 from lesionlake.plans.scratch import scratch_folder
 from lesionlake.queries import inputs
 from lesionlake.queries.inputs import CHANNELS
+from lesionlake.sources.class_folders import Tree
 from lesionlake.sources.tables import no_rows, read_table
 
 EPOCHS_BEFORE_STOP = 3
+SMALL_INPUT = (96, 128)
 
 _VALIDATED = "path string, class_name string, predicted_class string, confidence double"
+_SCORED = (
+    "path string, class_name string, status string, predicted_class string, confidence double, feature_mean double"
+)
 _RELABELLED = (
     "image_id string, label int, split string, prediction int, confidence double, "
     "reloaded_prediction int, reloaded_confidence double"
@@ -79,7 +85,8 @@ def predict_batch(spark: SparkSession, folder: str) -> DataFrame:
 def score_image_files(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every image of the landing area with the saved network, and store the predictions."""
     network = inputs.saved_extractor(spark, folder), inputs.saved_head(spark, folder)
-    return scoring.score_raw_images(inputs.raw_bucket(spark, folder), *network, scratch_folder(spark, "predictions"))
+    scored = scoring.score_raw_images(inputs.raw_bucket(spark, folder), *network, scratch_folder(spark, "predictions"))
+    return scored.drop("feature_mean")
 
 
 def train_head(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,14 +113,35 @@ def save_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     return reloaded.predict(run.classifier.predict(features), prefix="reloaded_").drop("features")
 
 
+def extract_pretrained_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the user's network's pooled features of every class-folder image; null for an undecodable one."""
+    images = Tree(inputs.training_bucket(spark, folder), inputs.CLASS_FOLDERS)
+    network = inputs.pretrained_extractor(spark, folder)
+    stored = scoring.store_class_features(images, network, scratch_folder(spark, "features"))
+    return stored.selectExpr("example_id AS path", "class_name", "target AS class_index", "split", "features")
+
+
+def _train(spark: SparkSession, folder: str, extractor: Extractor) -> training.ImageRun | None:
+    bucket = inputs.training_bucket(spark, folder)
+    images, metadata = Tree(bucket, inputs.CLASS_FOLDERS), Tree(bucket, inputs.CSV_TREE)
+    return training.train_on_images(images, metadata, extractor, inputs.empty_store(spark))
+
+
 def train_image_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Run the training job on the class folders, and return its verdict on each validation image."""
-    bucket = inputs.training_bucket(spark, folder)
-    images, metadata = training.Tree(bucket, inputs.CLASS_FOLDERS), training.Tree(bucket, inputs.CSV_TREE)
-    run = training.train_on_images(images, metadata, inputs.saved_extractor(spark, folder), inputs.empty_store(spark))
+    run = _train(spark, folder, inputs.saved_extractor(spark, folder))
     return run.validation.drop("label", "prediction") if run else no_rows(spark, _VALIDATED)
 
 
+def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the user's network at 96 x 128, and classify the camera's collection from the saved files alone."""
+    run = _train(spark, folder, inputs.pretrained_extractor(spark, folder, SMALL_INPUT))
+    if run is None:
+        return no_rows(spark, _SCORED)
+    collection = Tree(inputs.file_table(spark, folder, "camera_files"), inputs.CLASS_FOLDERS)
+    return scoring.score_class_folders(spark, run.model_folder, collection, scratch_folder(spark, "predictions"))
+
+
 def upload_to_served_model(spark: SparkSession, folder: str) -> DataFrame:
     """Upload, clean, train and publish, and return the served statistics under diagnosis names."""
     source, data = inputs.upload_source(spark, folder), inputs.empty_bucket(spark)

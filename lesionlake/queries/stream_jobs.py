@@ -4,13 +4,15 @@ from pyspark.sql import SparkSession
 
 from lesionlake.queries.inputs import N_CLASSES, saved_extractor, saved_head
 from lesionlake.sources.buckets import PackedBucket
+from lesionlake.sources.stored_rows import with_place_in_file
 from lesionlake.sources.tables import read_table, stream_table
 from lesionlake.streaming import files, metadata, runs
 from lesionlake.streaming.job import StreamJob
 
 
 def land(spark: SparkSession, folder: str, output: str) -> StreamJob:
-    return files.land_files(stream_table(spark, folder, "upload_files"), PackedBucket(spark, output))
+    arrivals = with_place_in_file(stream_table(spark, folder, "upload_files"))
+    return files.land_files(arrivals, PackedBucket(spark, output))
 
 
 def score(spark: SparkSession, folder: str, output: str) -> StreamJob:

@@ -3,19 +3,23 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Rows hold whole photographs, so a batch of the usual 4096 would take gigabytes.
+FILE_ROW_DEFAULTS = {"spark.sql.parquet.columnarReaderBatchSize": "512"}
+# Streams keep a record per image for good, which is more than an executor's heap holds.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # Each applies only where the cluster or the caller has not chosen a value.
 DEFAULTS = {
+    **FILE_ROW_DEFAULTS,
+    **STREAM_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows hold whole photographs, so a batch of the usual 4096 would take gigabytes.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # Streams keep a record per image for good, which is more than an executor's heap holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,3 +36,10 @@ def build_session(name: str = "lesionlake", master: str | None = None, **setting
     chosen = SparkConf()
     defaults = {key: value for key, value in DEFAULTS.items() if not chosen.contains(key)}
     return builder.config(map={**defaults, **settings}).getOrCreate()
+
+
+def adopt_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
+    """Give a session that was built elsewhere those of the settings for which it has no value of its own."""
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -9,15 +9,20 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from lesionlake.functions.csv_text import utf8_text, without_byte_order_mark
-from lesionlake.functions.expressions import literal, named
+from lesionlake.functions.expressions import literal, named, once
 from lesionlake.functions.paths import below, is_folder, is_under
+from lesionlake.plans import joins
+from lesionlake.plans.scratch import checkpoint, measured_checkpoint
+from lesionlake.session import FILE_ROW_DEFAULTS, adopt_defaults
 from lesionlake.sources.filesystem import qualify, timestamped_name
 from lesionlake.sources.keyed_table import KeyedTable
+from lesionlake.sources.stored_rows import PLACE, read_in_place
 from lesionlake.sources.tables import no_rows
 
 BOOKKEEPING = "_lesionlake"
 FAILURES = "object_key string, error string"
 NO_CONTENT = "the source cannot be read"
+CELL_BLOCK_BYTES = 4 << 20
 
 _DESCRIBED_CONTENT = ("bigint(octet_length(content)) AS size_bytes", "content", "sha2(content, 256) AS sha256")
 
@@ -33,8 +38,6 @@ class Bucket(ABC):
     """Files that can be listed and read. Size and content are null for a file that cannot be read."""
 
     spark: SparkSession
-    # Whether a large file may come as several ``line_blocks``.
-    splits_files = False
 
     @abstractmethod
     def listing(self, prefix: str = "") -> DataFrame:
@@ -53,12 +56,15 @@ class Bucket(ABC):
         """The content of one small file; ``None`` if it is missing or cannot be read."""
 
     @abstractmethod
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add ``content`` to rows that name a listed ``object_key``."""
+    def fetch(self, wanted: DataFrame, prefix: str = "", wanted_bytes: int | None = None) -> DataFrame:
+        """Add ``content`` to rows that name an ``object_key`` listed below the prefix. No content is shuffled.
+
+        A caller that has measured the rows' ``joins.total_bytes`` saves a pass by giving them.
+        """
 
     @abstractmethod
-    def digests(self, wanted: DataFrame, key: str, name: str, reread: bool = False) -> DataFrame:
-        """Keep the rows whose column ``key`` names a file, and add the SHA-256 of its bytes as ``name``.
+    def digests(self, wanted: DataFrame, key: str, name: str, prefix: str = "", reread: bool = False) -> DataFrame:
+        """Keep the rows whose column ``key`` names a file below the prefix, and add its SHA-256 as ``name``.
 
         A bucket may answer from the digests that it recorded while writing, unless it is to ``reread``.
         """
@@ -85,6 +91,11 @@ class WritableBucket(Bucket):
         ``new_where`` picks the rows whose key the caller knows to be free.
         """
 
+    def copy_from(self, source: Bucket, moves: DataFrame, prefix: str, moves_bytes: int) -> DataFrame:
+        """Copy each ``object_key`` below a source's prefix to a ``dest_key``, which ``is_new`` or not, as ``put``."""
+        files = source.fetch(moves, prefix, moves_bytes)
+        return self.put(files.selectExpr("dest_key AS object_key", "content", "is_new"), new_where="is_new")
+
     @abstractmethod
     def write(self, key: str, content: bytes) -> None:
         """Store one small file whole, or raise."""
@@ -105,39 +116,69 @@ class WritableBucket(Bucket):
 class _RowBucket(Bucket):
     """A bucket whose files are rows, so that listing and reading are plain scans."""
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        adopt_defaults(spark, FILE_ROW_DEFAULTS)
+
     @abstractmethod
     def _rows(self) -> DataFrame:
-        """``object_key``, ``modified_at``, ``size_bytes``, ``content`` and ``sha256`` of all files."""
+        """``object_key``, ``modified_at``, ``size_bytes``, ``content``, ``sha256`` and any ``PLACE`` of all files."""
+
+    def _below(self, prefix: str) -> DataFrame:
+        return self._rows().where(is_under("object_key", prefix))
 
     def listing(self, prefix: str = "") -> DataFrame:
         return self.objects(prefix).drop("content")
 
     def objects(self, prefix: str = "", where: str = "true") -> DataFrame:
-        return self._rows().where(f"{is_under('object_key', prefix)} AND ({where})").drop("sha256")
+        return self._below(prefix).where(where).drop("sha256", PLACE)
 
     def read(self, key: str) -> bytes | None:
         found = self._rows().where(f"object_key = {literal(key)}").select("content").collect()
         return found[0].content if found else None
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        return self._rows().select("object_key", "content").join(wanted, "object_key")
-
-    def digests(self, wanted: DataFrame, key: str, name: str, reread: bool = False) -> DataFrame:
+    def fetch(self, wanted: DataFrame, prefix: str = "", wanted_bytes: int | None = None) -> DataFrame:
+        """A short list is broadcast to the scan. A long one is shuffled to the tasks that read its rows' files."""
+        if wanted_bytes is None:
+            wanted, measured = measured_checkpoint(wanted, size=joins.total_bytes())
+            wanted_bytes = measured["size"]
+        rows = self._below(prefix)
+        if wanted_bytes > joins.BROADCAST_BYTES and PLACE in rows.columns:
+            return read_in_place(checkpoint(wanted.join(rows.select("object_key", PLACE), "object_key")))
+        sent = joins.broadcast_within_limit(wanted, wanted_bytes)
+        return rows.select("object_key", "content").join(sent, "object_key")
+
+    def digests(self, wanted: DataFrame, key: str, name: str, prefix: str = "", reread: bool = False) -> DataFrame:
         # Hashing before the join keeps the bytes out of the shuffle.
         digest = "sha2(content, 256)" if reread else "sha256"
-        return wanted.join(self._rows().selectExpr(f"object_key AS {key}", f"{digest} AS {name}"), key)
+        return wanted.join(self._below(prefix).selectExpr(f"object_key AS {key}", f"{digest} AS {name}"), key)
 
     def line_blocks(self, prefix: str, where: str, recursive: bool) -> DataFrame:
         within_reach = f"({recursive} OR NOT contains({below('object_key', prefix)}, '/'))"
-        return self.objects(prefix, f"{within_reach} AND {where}").selectExpr("object_key", "0L AS block", "content")
+        # Read as Latin-1, a byte is a character. A block ends after the first line break in each later stretch.
+        stretch = f"decode(substring(content, start + 1, {CELL_BLOCK_BYTES}), 'ISO-8859-1')"
+        starts = f"sequence(0, coalesce(length(content), 0), {CELL_BLOCK_BYTES})"
+        edge = rf"IF(start = 0, 0, start + nullif(instr({stretch}, '\n'), 0))"
+        edges = f"array_compact(transform({starts}, start -> {edge}))"
+        block = "substring(content, edge + 1, coalesce(get(edges, k + 1), length(content)) - edge)"
+        return (
+            self.objects(prefix, f"{within_reach} AND {where}")
+            .selectExpr("object_key", "content", f"{once(edges)} AS edges")
+            .selectExpr("object_key", f"posexplode(transform(edges, (edge, k) -> {block})) AS (block, content)")
+            .hint("rebalance")
+        )
 
 
 class TableBucket(_RowBucket):
-    """A read-only view of a DataFrame with a unique key column, ``modified_at`` and ``content``."""
+    """A read-only view of a DataFrame with a unique key column, ``modified_at`` and ``content``.
+
+    Give a large table ``with_place_in_file``. Without that, fetching many of its files is a shuffle join.
+    """
 
     def __init__(self, files: DataFrame, key: str = "object_key"):
-        self.spark = files.sparkSession
-        self._files = files.selectExpr(f"{key} AS object_key", "modified_at", *_DESCRIBED_CONTENT)
+        super().__init__(files.sparkSession)
+        places = {PLACE}.intersection(files.columns)
+        self._files = files.selectExpr(f"{key} AS object_key", "modified_at", *_DESCRIBED_CONTENT, *places)
 
     def _rows(self) -> DataFrame:
         return self._files
@@ -149,20 +190,23 @@ class PackedBucket(_RowBucket, WritableBucket):
     TABLE = "objects"
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
+        super().__init__(spark)
         self.location = qualify(spark, location)
         schema = "object_key string, modified_at timestamp, size_bytes bigint, content binary, sha256 string"
         self._table = self.ledger(self.TABLE, schema, "object_key")
 
     @classmethod
     def copy_of(cls, source: Bucket, location: str) -> "PackedBucket":
-        """Pack all of another bucket, with its times, markers and unreadable files."""
         packed = cls(source.spark, location)
-        packed._table.upsert(source.objects().selectExpr("object_key", "modified_at", *_DESCRIBED_CONTENT))
+        packed.absorb(source)
         return packed
 
+    def absorb(self, source: Bucket) -> None:
+        """Pack all of another bucket into this one, with its times, markers and unreadable files."""
+        self._table.upsert(source.objects().selectExpr("object_key", "modified_at", *_DESCRIBED_CONTENT))
+
     def _rows(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read(with_places=True)
 
     def put(self, files: DataFrame, new_where: str = "false") -> DataFrame:
         unread, counted = "size_bytes IS NULL", Observation()

@@ -1,11 +1,15 @@
 """An image tree with one folder per class. Images lie at any depth inside their class's folder."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from lesionlake.functions import paths
+from lesionlake.functions.expressions import literal
 from lesionlake.plans.joins import broadcast_if_small
 from lesionlake.plans.ordering import with_place
-from lesionlake.sources.buckets import Bucket
+from lesionlake.sources.buckets import BOOKKEEPING, Bucket, WritableBucket
+from lesionlake.sources.keyed_table import KeyedTable
 
 
 def _is_class_image(prefix: str) -> str:
@@ -22,9 +26,34 @@ def class_images(files: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def read_class_images(bucket: Bucket, prefix: str) -> DataFrame:
-    """``class_images`` with their ``content``."""
-    return class_images(bucket.objects(prefix, _is_class_image(prefix)), prefix)
+def outdated_keys(bucket: WritableBucket, prefix: str) -> KeyedTable:
+    """Each ``entry`` below a tree's root that no longer counts. Kept at the root, so any route to it finds them."""
+    return KeyedTable(bucket.spark, f"{bucket.location}/{prefix}{BOOKKEEPING}/outdated", "entry string", ["entry"])
+
+
+class Tree(NamedTuple):
+    """The files of a bucket below a prefix, which is empty or ends in ``/``."""
+
+    bucket: Bucket
+    prefix: str = ""
+
+    def current_keys(self) -> DataFrame:
+        """The ``object_key`` of all files and folders but the ``outdated_keys``."""
+        keys = self.bucket.keys(self.prefix)
+        if not self._was_relabelled():
+            return keys
+        outdated = outdated_keys(*self).read().selectExpr(f"{literal(self.prefix)} || entry AS object_key")
+        return keys.join(outdated, "object_key", "left_anti")
+
+    def read_images(self) -> DataFrame:
+        """The current ``class_images`` with their ``content``."""
+        is_image = _is_class_image(self.prefix)
+        if self._was_relabelled():
+            return class_images(self.bucket.fetch(self.current_keys().where(is_image), self.prefix), self.prefix)
+        return class_images(self.bucket.objects(self.prefix, is_image).select("object_key", "content"), self.prefix)
+
+    def _was_relabelled(self) -> bool:
+        return isinstance(self.bucket, WritableBucket) and bool(outdated_keys(*self).last_commit().changes)
 
 
 def folder_of_label(label: str) -> str:

@@ -26,19 +26,22 @@ class Exports:
     blocks: DataFrame
     n_tasks: int
 
-    def _lines(self, files: DataFrame) -> DataFrame:
-        """The lines after the header, shared evenly among tasks however unequal the files are."""
+    def lines(self, files: DataFrame, *columns: str) -> DataFrame:
+        """The lines after the header, shared evenly among tasks however unequal the files are.
+
+        ``columns`` may name those of the ``files``, a line's ``block`` and its ``line_no`` in that.
+        """
         blocks = lookup(self.blocks, files.where("problem IS NULL"), "object_key", "inner")
         lines = blocks.selectExpr("* EXCEPT (text)", f"posexplode({csv_text.lines('text')}) AS (line_no, line)")
         below_header = lines.where("block > header_block OR line_no > 0")
-        return below_header.select("object_key", "header", "line").repartition(self.n_tasks)
+        return below_header.select("object_key", "line", *columns).repartition(self.n_tasks)
 
     def records(self, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
         """Typed records, with their ``object_key``, from the files whose header is exactly ``columns``.
 
         Empty and missing fields are null, surplus fields are ignored and text is never trimmed.
         """
-        lines = self._lines(self.files.where(f"header = {literal(','.join(columns))}"))
+        lines = self.lines(self.files.where(f"header = {literal(','.join(columns))}"))
         values = {name: csv_text.field("fields", position) for position, name in enumerate(columns)}
         if "age" in values:
             values["age"] = csv_text.number(values["age"], keep_nan=True)
@@ -58,19 +61,10 @@ class Exports:
             .agg(*named(n_files="count(*)"))
             .selectExpr("*", f"posexplode({csv_text.fields('header')}) AS (column_index, column_name)")
         )
-        # Numbers widen from kind 0 to kind 2. A boolean beside a number makes the column text.
-        kind = f"""CASE
-            WHEN value = '' THEN NULL
-            WHEN {csv_text.is_integer("value")} THEN
-                CASE try_cast(value AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1}
-                    WHEN true THEN 0 WHEN false THEN 1 ELSE 2 END
-            WHEN {csv_text.is_decimal("value")} OR value = 'NaN' THEN 2
-            WHEN value RLIKE r'^(?i:true|false)\\z' THEN 3
-            ELSE 4 END"""
         seen = (
-            self._lines(self.files)
+            self.lines(self.files, "header")
             .selectExpr("header", f"posexplode({csv_text.fields('line')}) AS (column_index, value)")
-            .selectExpr("header", "column_index", f"{kind} AS kind")
+            .selectExpr("header", "column_index", f"{csv_text.value_kind('value')} AS kind")
             .groupBy("header", "column_index")
             .agg(*named(n_fields="count(*)", n_values="count(kind)", narrowest="min(kind)", widest="max(kind)"))
         )
@@ -83,8 +77,7 @@ class Exports:
             "n_files",
             f"{n_records} AS n_records",
             f"{n_records} - coalesce(n_values, 0) AS n_null",
-            """CASE WHEN widest = 0 THEN 'int' WHEN widest = 1 THEN 'bigint' WHEN widest = 2 THEN 'double'
-                    WHEN widest = 3 AND narrowest = 3 THEN 'boolean' ELSE 'string' END AS inferred_type""",
+            f"{csv_text.fitting_type('narrowest', 'widest')} AS inferred_type",
         )
 
 

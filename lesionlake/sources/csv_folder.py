@@ -3,6 +3,8 @@
 The one exception is empty text, which CSV cannot tell from null.
 """
 
+import csv
+import io
 import itertools
 import re
 import uuid
@@ -27,7 +29,6 @@ _DIALECT = {
 }
 _PART_NAME = re.compile(r"part-\d{5,}\.csv")
 _PARALLEL_RENAMES = 16
-_HEADER_BYTES = 1 << 20
 
 
 def require_separate(spark: SparkSession, *folders: str) -> None:
@@ -37,17 +38,33 @@ def require_separate(spark: SparkSession, *folders: str) -> None:
             raise ValueError(f"The output folder {inner} lies inside {outer}")
 
 
+def with_headings(table: DataFrame, headings: Sequence[str]) -> DataFrame:
+    """The table under the names of its header, for ``write_csv``.
+
+    Spark refuses to write names that differ only in case, so such a table moves to a session that tells them apart.
+    """
+    if len({heading.lower() for heading in headings}) == len(headings):
+        return table.toDF(*headings)
+    exact, view = table.sparkSession.newSession(), f"export_{uuid.uuid4().hex}"
+    exact.conf.set("spark.sql.caseSensitive", True)
+    table.createGlobalTempView(view)
+    moved = exact.table(f"{exact.conf.get('spark.sql.globalTempDatabase')}.{view}").toDF(*headings)
+    exact.catalog.dropGlobalTempView(view)
+    return moved
+
+
 def write_csv(table: DataFrame, folder: str, single_file: bool = False, order: Sequence[str] = ()) -> None:
     """Overwrite the export in a folder with files ``part-00000.csv`` and so on, each with a header.
 
     Spark's own overwrite mode would wipe the folder with whatever else is in it. Here the new parts take
     the place of the old ones instead, and old parts beyond their number keep only a header. A folder with
-    any other CSV file is refused. For ``single_file``, one task writes what the others computed.
+    any other CSV file is refused. For ``single_file``, one task writes what the others computed, and all
+    records are in the first part.
     """
     folder = qualify(table.sparkSession, folder)
     earlier = [name for name in child_names(folder) if name.endswith(".csv")]
-    if not all(map(_PART_NAME.fullmatch, earlier)) or (single_file and len(earlier) > 1):
-        raise FileExistsError(f"{folder} holds CSV files that are not from an export of this kind")
+    if not all(map(_PART_NAME.fullmatch, earlier)):
+        raise FileExistsError(f"{folder} holds CSV files that are not from an export")
 
     drafts = f"_drafts-{uuid.uuid4().hex}"
     rows = table.repartition(1) if single_file else table
@@ -61,10 +78,10 @@ def write_csv(table: DataFrame, folder: str, single_file: bool = False, order: S
         list(pool.map(put_in_place, itertools.repeat(filesystem), written, parts))
     filesystem.delete_dir(f"{path}/{drafts}")
 
-    with filesystem.open_input_stream(parts[0]) as first_part:
-        header = first_part.read(_HEADER_BYTES).partition(b"\n")[0] + b"\n"
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(table.columns)
     for outdated in {f"{path}/{name}" for name in earlier}.difference(parts):
-        write_file(filesystem, outdated, header)
+        write_file(filesystem, outdated, header.getvalue().encode())
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -77,9 +77,8 @@ def _headed_pieces(blocks: DataFrame) -> DataFrame:
 
 def read_csv_tree(bucket: Bucket, prefix: str = "") -> CsvTree:
     """Read the files that end in ``.csv`` at any depth below a prefix."""
-    blocks = bucket.csv_blocks(prefix, recursive=True)
     files = (
-        (_headed_pieces(blocks) if bucket.splits_files else blocks)
+        _headed_pieces(bucket.csv_blocks(prefix, recursive=True))
         .selectExpr("object_key AS path", "unreadable", f"{csv_text.records('text')} AS records")
         .selectExpr(
             "path",

@@ -3,9 +3,12 @@
 Local and mounted disks, HDFS and the object stores that Arrow supports all work the same way.
 """
 
+import os
 import posixpath
 import re
+import stat
 import uuid
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -48,6 +51,24 @@ def child_names(uri: str) -> list[str]:
     return sorted(child.base_name for child in children)
 
 
+def list_folder(filesystem: arrow_fs.FileSystem, path: str) -> Iterator[tuple[str, datetime | None, int]]:
+    """The name, time and size of each file and folder directly inside a folder. A folder's name ends in ``/``.
+
+    Local and mounted disks are listed as a stream; Arrow hands over the listing of other stores whole. A name that
+    is not UTF-8 is escaped, and so shows up as an unreadable file.
+    """
+    if filesystem.type_name != "local":
+        for entry in filesystem.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True)):
+            yield entry.base_name + ("" if entry.is_file else "/"), entry.mtime, entry.size or 0
+    elif os.path.isdir(path):
+        with os.scandir(os.fsencode(path)) as entries:
+            for entry in entries:
+                if entry.is_file() or entry.is_dir():
+                    name, facts = entry.name.decode(errors="backslashreplace"), entry.stat()
+                    time = datetime.fromtimestamp(facts.st_mtime, UTC)
+                    yield (f"{name}/", time, 0) if stat.S_ISDIR(facts.st_mode) else (name, time, facts.st_size)
+
+
 def is_inside(uri: str, folder: str) -> bool:
     """Whether a location is the folder or lies below it."""
     (filesystem, path), (outer_filesystem, outer_path) = resolve(uri), resolve(folder)
@@ -67,10 +88,10 @@ def put_in_place(filesystem: arrow_fs.FileSystem, draft: str, path: str) -> None
         filesystem.move(draft, path)
 
 
-def write_file(filesystem: arrow_fs.FileSystem, path: str, content: bytes, staging: str | None = None) -> None:
-    """Write a file so that readers see its old content or all of the new one, never a part.
+def make_file(filesystem: arrow_fs.FileSystem, path: str, fill: Callable[[str], None], staging: str | None) -> None:
+    """Have ``fill`` make a file so that readers see its old content or all of the new one, never a part.
 
-    The bytes go to a draft in the ``staging`` folder, by default beside the file, which is then renamed.
+    The bytes go to a draft in the ``staging`` folder, or else beside the file, which is then renamed.
     """
     target = path
     if filesystem.type_name not in _STORES_WITH_ATOMIC_UPLOADS:
@@ -78,7 +99,14 @@ def write_file(filesystem: arrow_fs.FileSystem, path: str, content: bytes, stagi
         for needed in {folder, staging or folder}:
             filesystem.create_dir(needed)
         target = f"{staging or folder}/.draft-{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(target, compression=None) as stream:
-        stream.write(content)
+    fill(target)
     if target != path:
         put_in_place(filesystem, target, path)
+
+
+def write_file(filesystem: arrow_fs.FileSystem, path: str, content: bytes, staging: str | None = None) -> None:
+    def fill(target: str) -> None:
+        with filesystem.open_output_stream(target, compression=None) as stream:
+            stream.write(content)
+
+    make_file(filesystem, path, fill, staging)

@@ -20,11 +20,12 @@ from lesionlake.sources.buckets import (
     BOOKKEEPING,
     FAILURES,
     NO_CONTENT,
+    Bucket,
     PackedBucket,
     WritableBucket,
     require_no_failure,
 )
-from lesionlake.sources.filesystem import file_type, qualify, read_file, resolve, write_file
+from lesionlake.sources.filesystem import file_type, list_folder, make_file, qualify, read_file, resolve, write_file
 from lesionlake.sources.tables import no_rows
 
 FILES_PER_TASK = 2_000
@@ -32,7 +33,6 @@ LINE_BLOCK_BYTES = 16 << 20
 
 _LISTING = "object_key string, modified_at timestamp, size_bytes bigint"
 _LISTING_BATCH = 10_000
-_LISTED_TYPES = (arrow_fs.FileType.File, arrow_fs.FileType.Directory)
 _OWN_FOLDER = f"{BOOKKEEPING}/"
 _SEEK_BYTES = 1 << 16
 _FILE_ERRORS = (OSError, ValueError)
@@ -43,31 +43,23 @@ _open_root = functools.cache(resolve)
 def _locate(root: str, key: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file of a key. A key that would leave the bucket, or share a file with another, is refused."""
     segments = key.removesuffix("/").split("/")
-    if segments[0] == BOOKKEEPING or {"", ".", ".."}.intersection(segments):
+    if {"", ".", "..", BOOKKEEPING}.intersection(segments):
         raise ValueError(f"{key!r} cannot be a path in a folder")
     filesystem, base = _open_root(root)
     return filesystem, "/".join([base, *segments])
 
 
-def _name(entry: arrow_fs.FileInfo) -> str:
-    """An entry's part of its key. A name that is not UTF-8 is escaped, and so shows up as an unreadable file."""
-    try:
-        return entry.base_name if entry.is_file else f"{entry.base_name}/"
-    except UnicodeDecodeError as error:
-        return error.object.decode(errors="backslashreplace")
-
-
 def _list_folders(root: str, batches: Batches) -> Batches:
     filesystem, base = _open_root(root)
     for folder in (key for batch in batches for key in batch["object_key"].to_pylist()):
-        found = filesystem.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True))
-        listed = (entry for entry in found if entry.type in _LISTED_TYPES and folder + _name(entry) != _OWN_FOLDER)
-        for entries in itertools.batched(listed, _LISTING_BATCH):
+        found = list_folder(filesystem, f"{base}/{folder}".rstrip("/"))
+        for page in itertools.batched((entry for entry in found if entry[0] != _OWN_FOLDER), _LISTING_BATCH):
+            names, times, sizes = zip(*page)
             yield pa.record_batch(
                 {
-                    "object_key": [folder + _name(entry) for entry in entries],
-                    "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
-                    "size_bytes": [entry.size or 0 for entry in entries],
+                    "object_key": [folder + name for name in names],
+                    "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
+                    "size_bytes": sizes,
                 }
             )
 
@@ -118,12 +110,16 @@ def _read_lines(root: str, block_bytes: int, key: str, block: int) -> tuple[byte
         return (None,)
 
 
+def _drafts(root: str) -> str:
+    return f"{_open_root(root)[1]}/{BOOKKEEPING}/drafts"
+
+
 def _store(root: str, key: str, content: bytes) -> None:
     filesystem, path = _locate(root, key)
     if key.endswith("/"):
         filesystem.create_dir(path)
     else:
-        write_file(filesystem, path, content, staging=f"{_open_root(root)[1]}/{BOOKKEEPING}/drafts")
+        write_file(filesystem, path, content, staging=_drafts(root))
 
 
 def _error_of_storing(root: str, key: str, content: bytes | None) -> tuple[str | None]:
@@ -136,11 +132,22 @@ def _error_of_storing(root: str, key: str, content: bytes | None) -> tuple[str |
     return (None,)
 
 
+def _error_of_copying(source_root: str, root: str, key: str, dest_key: str) -> tuple[str | None]:
+    """Within one filesystem the store makes the copy, and the bytes never reach the task."""
+    try:
+        (source_filesystem, source), (filesystem, path) = _locate(source_root, key), _locate(root, dest_key)
+        if filesystem.equals(source_filesystem):
+            make_file(filesystem, path, functools.partial(filesystem.copy_file, source), _drafts(root))
+        else:
+            _store(root, dest_key, read_file(source_filesystem, source))
+    except _FILE_ERRORS as error:
+        return (str(error),)
+    return (None,)
+
+
 class FolderBucket(WritableBucket):
     """Loose files below ``location``. Each is written atomically, so a retried task does no harm."""
 
-    splits_files = True
-
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = qualify(spark, location)
@@ -160,11 +167,11 @@ class FolderBucket(WritableBucket):
     def read(self, key: str) -> bytes | None:
         return _read(self.location, key)[0]
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
+    def fetch(self, wanted: DataFrame, prefix: str = "", wanted_bytes: int | None = None) -> DataFrame:
         read = functools.partial(_read, self.location)
         return with_computed(self._deal(wanted), read, ["object_key"], "content binary")
 
-    def digests(self, wanted: DataFrame, key: str, name: str, reread: bool = False) -> DataFrame:
+    def digests(self, wanted: DataFrame, key: str, name: str, prefix: str = "", reread: bool = False) -> DataFrame:
         digest = functools.partial(_digest, self.location)
         hashed = with_computed(self._deal(wanted), digest, [key], f"_exists boolean, {name} string")
         return hashed.where("_exists").drop("_exists")
@@ -178,7 +185,16 @@ class FolderBucket(WritableBucket):
     def put(self, files: DataFrame, new_where: str = "false") -> DataFrame:
         columns = ["object_key", "content"]
         write = functools.partial(_error_of_storing, self.location)
-        outcomes = with_computed(files.select(*columns), write, columns, "error string", drop=["content"])
+        return self._failures(with_computed(files.select(*columns), write, columns, "error string", drop=["content"]))
+
+    def copy_from(self, source: Bucket, moves: DataFrame, prefix: str, moves_bytes: int) -> DataFrame:
+        if not isinstance(source, FolderBucket):
+            return super().copy_from(source, moves, prefix, moves_bytes)
+        copy = functools.partial(_error_of_copying, source.location, self.location)
+        outcomes = with_computed(self._deal(moves), copy, ["object_key", "dest_key"], "error string")
+        return self._failures(outcomes.selectExpr("dest_key AS object_key", "error"))
+
+    def _failures(self, outcomes: DataFrame) -> DataFrame:
         failures, measured = measured_checkpoint(outcomes.where("error IS NOT NULL"), n_failures="count(*)")
         return failures if measured["n_failures"] else no_rows(self.spark, FAILURES)
 

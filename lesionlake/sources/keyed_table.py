@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from lesionlake.functions.expressions import listed, named, quoted
 from lesionlake.plans.joins import broadcast_within_limit, lookup, total_bytes
 from lesionlake.sources.filesystem import child_names, qualify, read_file, resolve, write_file
+from lesionlake.sources.stored_rows import PLACE, with_place_in_file
 from lesionlake.sources.tables import no_rows
 
 CHANGES_BEFORE_COMPACTION = 16
@@ -36,6 +37,11 @@ class Commit(NamedTuple):
     changes: Sequence[Change] = ()
 
 
+def _marked(rows: DataFrame, version: int, delete_where: str, new_where: str) -> DataFrame:
+    marks = named(_version=str(version), _supersedes=f"({new_where}) IS NOT TRUE", _deleted=f"({delete_where}) IS TRUE")
+    return rows.select("*", *marks)
+
+
 class KeyedTable:
     """A table at ``location`` with one row per value of ``keys``."""
 
@@ -53,11 +59,16 @@ class KeyedTable:
         commit = Commit(**json.loads(read_file(*resolve(f"{self.location}/commits/{names[-1]}"))))
         return commit._replace(changes=[Change(*change) for change in commit.changes])
 
-    def read(self) -> DataFrame:
+    def read(self, with_places: bool = False) -> DataFrame:
         """The table as it is now. Later commits do not change what this DataFrame returns."""
         changes = self.last_commit().changes
         if not changes:
             return no_rows(self.spark, self.schema)
+        rows = self._newest(changes).where("NOT _deleted").drop(*_MARKS)
+        return rows if with_places else rows.drop(PLACE)
+
+    def _newest(self, changes: Sequence[Change]) -> DataFrame:
+        """The marked rows of some changes that no later one among them supersedes."""
         rows = self._scan(changes)
         if superseding := [change for change in changes[1:] if change.key_bytes]:
             keys = self._scan(superseding).where("_supersedes")
@@ -65,7 +76,7 @@ class KeyedTable:
             newest = broadcast_within_limit(newest, sum(change.key_bytes for change in superseding))
             rows = lookup(rows.selectExpr("*", f"{self._key} AS _key"), newest, "_key")
             rows = rows.where("_version >= coalesce(_newest, 0)")
-        return rows.where("NOT _deleted").drop("_key", "_newest", *_MARKS)
+        return rows.drop("_key", "_newest")
 
     def upsert(
         self, rows: DataFrame, delete_where: str = "false", new_where: str = "false", batch_id: int | None = None
@@ -77,35 +88,36 @@ class KeyedTable:
         Returns the rows as written. Without any, the table keeps its version.
         """
         last = self.last_commit()
-        change = self._write(rows, last.version + 1, delete_where, new_where if last.changes else "true")
+        version = last.version + 1
+        change = self._write(_marked(rows, version, delete_where, new_where if last.changes else "true"), version)
         if change.n_rows:
-            first, *later = changes = [*last.changes, change]
-            self._commit(Commit(last.version + 1, last.batch_id if batch_id is None else batch_id, changes))
-            # Waiting until the changes outweigh the rest keeps the rewriting per changed row constant.
-            if len(later) >= CHANGES_BEFORE_COMPACTION and sum(each.n_rows for each in later) >= first.n_rows:
-                self.compact()
-        return self._scan([change]).drop(*_MARKS)
-
-    def compact(self) -> None:
-        """Write the current rows as one folder. Folders that the last commit omits may be expired."""
+            changes = [*last.changes, change]
+            self._commit(Commit(version, last.batch_id if batch_id is None else batch_id, changes))
+            # A folder is rewritten only once the later ones outweigh it, so no row is rewritten often.
+            sizes = [each.n_rows for each in changes]
+            outweighed = [start for start, size in enumerate(sizes) if size <= sum(sizes[start + 1 :])]
+            if len(changes) > CHANGES_BEFORE_COMPACTION and outweighed:
+                self.compact(outweighed[0])
+        return self._scan([change]).drop(PLACE, *_MARKS)
+
+    def compact(self, start: int = 0) -> None:
+        """Merge the changes from ``start`` on into one folder. Folders that the last commit omits may be expired."""
         last = self.last_commit()
-        whole = self._write(self.read(), last.version + 1, delete_where="false", new_where="true")
-        self._commit(Commit(last.version + 1, last.batch_id, [whole]))
+        if last.changes:
+            rows = self._newest(last.changes[start:])
+            merged = self._write(rows if start else rows.where("NOT _deleted"), last.version + 1)
+            self._commit(Commit(last.version + 1, last.batch_id, [*last.changes[:start], merged]))
 
     def _scan(self, changes: Sequence[Change]) -> DataFrame:
         stored = StructType(list(self.schema.fields))
         for name, kind in _MARKS.items():
             stored.add(name, kind)
-        return self.spark.read.schema(stored).parquet(*(f"{self.location}/{change.folder}" for change in changes))
+        folders = (f"{self.location}/{change.folder}" for change in changes)
+        return with_place_in_file(self.spark.read.schema(stored).parquet(*folders))
 
-    def _write(self, rows: DataFrame, version: int, delete_where: str, new_where: str) -> Change:
+    def _write(self, rows: DataFrame, version: int) -> Change:
         folder = f"changes/{version:010d}-{uuid.uuid4().hex}"
-        marked = rows.selectExpr(
-            *map(quoted, self.schema.names),
-            f"{version} AS _version",
-            f"({new_where}) IS NOT TRUE AS _supersedes",
-            f"({delete_where}) IS TRUE AS _deleted",
-        )
+        marked = rows.selectExpr(*map(quoted, self.schema.names), *_MARKS)
         sizes = named(n_rows="count(*)", key_bytes=total_bytes(self._key, where="_supersedes"))
         measured = Observation()
         marked.observe(measured, *sizes).write.parquet(f"{self.location}/{folder}")

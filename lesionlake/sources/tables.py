@@ -14,16 +14,19 @@ SCHEMAS = {
     "upload_files": "path string, modified_at timestamp, content binary",
     "raw_objects": "object_key string, modified_at timestamp, content binary",
     "training_files": "path string, modified_at timestamp, content binary",
+    "camera_files": "path string, modified_at timestamp, content binary",
     "model_objects": "object_key string, modified_at timestamp, body string",
+    "imported_model_objects": "object_key string, modified_at timestamp, body string",
     # The record feed, in which row_id is the order of arrival.
     "raw_metadata": (
         "row_id bigint, lesion_id string, image_id string, dx string, dx_type string, age double, "
         "sex string, localization string, notes string, recorded_at timestamp"
     ),
-    # Decoded RGB pictures, a frozen network's output, and the layers of a saved network.
+    # Decoded RGB pictures, a frozen network's output, the layers of a saved network, and whole ONNX files.
     "bitmaps": "image_id string, height int, width int, pixels binary",
     "feature_maps": "image_id string, label int, height int, width int, activations array<float>",
     "network_weights": "layer string, n_in int, n_out int, kernel array<float>, bias array<float>",
+    "pretrained_networks": "network string, onnx binary",
     # Scores of training runs, the true classes, the runs' logs and every version of the run pointer.
     "predictions": "run_id string, image_id string, probabilities array<float>, scored_at timestamp",
     "reviewed_images": "image_id string, label int",

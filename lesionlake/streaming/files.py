@@ -2,21 +2,20 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lesionlake.functions import paths
+from lesionlake.functions.expressions import named
 from lesionlake.imaging.extractors import Extractor
 from lesionlake.imaging.features import classify_files
 from lesionlake.jobs.upload import UPLOADER, tag_copies
 from lesionlake.learning.classifier import Classifier
-from lesionlake.operators.transfer import copy_files
+from lesionlake.operators.transfer import Area, copy_files
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint
 from lesionlake.plans.tasks import spread
-from lesionlake.sources.buckets import TableBucket, WritableBucket, require_no_failure
-from lesionlake.sources.folder_bucket import open_bucket
+from lesionlake.sources.buckets import Bucket, TableBucket, WritableBucket, require_no_failure
 from lesionlake.sources.keyed_table import KeyedTable
-from lesionlake.sources.tables import STREAM_OPTIONS
-from lesionlake.streaming.job import StreamJob, is_applied, merged_with_stored
+from lesionlake.streaming.job import StreamJob, is_applied, merged_with_stored, touched_by
 
 log = logging.getLogger(__name__)
 
@@ -28,53 +27,81 @@ _NEWEST_WINS = {
 }
 
 
-def stream_folder(spark: SparkSession, location: str) -> DataFrame:
-    """The loose files that appear below a folder. Spark's file source passes over empty and hidden ones."""
-    root = open_bucket(spark, location, must_exist=True).location
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema).options(**STREAM_OPTIONS, recursiveFileLookup=True)
-    return reader.load(root).selectExpr(
-        f"{paths.below('path', f'{root}/')} AS path", "modificationTime AS modified_at", "content"
-    )
-
-
 def unreadable_arrivals(destination: WritableBucket) -> KeyedTable:
     """The files that arrived without content and so landed nowhere."""
     return destination.ledger("unreadable", "path string, modified_at timestamp", "path")
 
 
+def _landed(destination: WritableBucket) -> KeyedTable:
+    return destination.ledger("landed", _LANDED, "dest_key")
+
+
+def _candidates(arrivals: DataFrame, destination: WritableBucket) -> DataFrame:
+    """The readable files of a listing as rows of ``_LANDED``. The others are reported."""
+    arrivals, found = measured_checkpoint(arrivals, n_unreadable="count_if(size_bytes IS NULL)")
+    if found["n_unreadable"]:
+        report = unreadable_arrivals(destination)
+        report.upsert(arrivals.where("size_bytes IS NULL").withColumnRenamed("object_key", "path"))
+        log.warning("Unreadable files: %d, listed in %s", found["n_unreadable"], report.location)
+    return arrivals.where("size_bytes IS NOT NULL").selectExpr(
+        f"{paths.landing_key('object_key')} AS dest_key", "object_key", "modified_at", "1L AS n_sources"
+    )
+
+
+def _land_winners(
+    touched: DataFrame, candidates: DataFrame, source: Bucket, destination: WritableBucket, uploader: str
+) -> None:
+    new_winners = touched.join(candidates, ["object_key", "modified_at"], "left_semi")
+    copies = copy_files(new_winners, "true", Area(source), Area(destination, paths.RAW))
+    require_no_failure(copies.where("error IS NOT NULL"))
+    tag_copies(copies, destination, uploader)
+
+
 def land_files(files: DataFrame, destination: WritableBucket, uploader: str = UPLOADER) -> StreamJob:
     """Keep the newest file of each name in the landing area, whatever the order of arrival.
 
     The job's table tells each ``dest_key``'s winning ``object_key`` and its number of readable sources. File
     bytes go straight to the bucket and are never held as streaming state.
     """
-    winners = destination.ledger("landed", _LANDED, "dest_key")
+    winners = _landed(destination)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         if is_applied(winners, batch_id):
             return
         source = TableBucket(batch, "path")
-        arrivals, found = measured_checkpoint(source.listing(), n_unreadable="count_if(size_bytes IS NULL)")
-        if found["n_unreadable"]:
-            report = unreadable_arrivals(destination)
-            report.upsert(arrivals.where("size_bytes IS NULL").withColumnRenamed("object_key", "path"))
-            log.warning("Unreadable files: %d, listed in %s", found["n_unreadable"], report.location)
-
-        candidates = arrivals.where("size_bytes IS NOT NULL").selectExpr(
-            f"{paths.landing_key('object_key')} AS dest_key", "object_key", "modified_at", "1L AS n_sources"
-        )
+        candidates = _candidates(source.listing(), destination)
         touched = checkpoint(merged_with_stored(candidates, winners, **_NEWEST_WINS))
-        new_winners = touched.join(arrivals, ["object_key", "modified_at"], "left_semi")
-        copies = copy_files(new_winners, "true", source, destination)
-        require_no_failure(copies.where("error IS NOT NULL"))
-        tag_copies(copies, destination, uploader)
+        _land_winners(touched, candidates, source, destination, uploader)
         # The batch counts as applied only now. Until then, a replay makes the same copies again.
         winners.upsert(touched, batch_id=batch_id)
 
     return StreamJob(files.where(f"NOT {paths.is_folder('path')}"), winners, land)
 
 
+def land_new_files(source: Bucket, destination: WritableBucket, uploader: str = UPLOADER) -> None:
+    """Land, by the rules of ``land_files``, what is new or changed in a folder since the last call.
+
+    Spark's file source passes over empty and hidden files, so arrivals are found by holding the listing against a
+    ledger. That is written last: a stopped call is simply repeated, and so is the attempt at an unreadable file.
+    """
+    seen = destination.ledger("seen", _LANDED, "object_key")
+    files = source.listing().where(f"NOT {paths.is_folder('object_key')}")
+    candidates = _candidates(files.join(seen.read(), ["object_key", "modified_at"], "left_anti"), destination)
+    if candidates.isEmpty():
+        return
+    rivals = touched_by(seen.read(), candidates, "dest_key").join(candidates, "object_key", "left_anti")
+    touched = checkpoint(candidates.unionByName(rivals).groupBy("dest_key").agg(*named(**_NEWEST_WINS)))
+    _land_winners(touched, candidates, source, destination, uploader)
+    _landed(destination).upsert(touched)
+    seen.upsert(candidates)
+
+
+def watch_folder(source: Bucket, destination: WritableBucket, uploader: str = UPLOADER) -> StreamJob:
+    """Call ``land_new_files`` at every trigger. The stream only serves as the clock."""
+    clock = source.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return StreamJob(clock, _landed(destination), lambda *_: land_new_files(source, destination, uploader))
+
+
 def score_files(files: DataFrame, extractor: Extractor, classifier: Classifier, location: str) -> StreamJob:
     """Add a prediction to a table for every image that appears under ``img/``. Bad files are ``invalid``."""
     classifier.require_inputs(extractor.n_features)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lesionlake.functions.expressions import named
 from lesionlake.plans.joins import broadcast_if_small
+from lesionlake.session import FILE_ROW_DEFAULTS, STREAM_DEFAULTS, adopt_defaults
 from lesionlake.sources.keyed_table import KeyedTable
 
 # PySpark sets up its callbacks on first use, which is not safe for jobs that start at the same time.
@@ -29,6 +30,7 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for instance with ``processingTime="1 minute"``."""
+        adopt_defaults(self.updates.sparkSession, FILE_ROW_DEFAULTS | STREAM_DEFAULTS)
         with _registering_callback:
             writer = self.updates.writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.table.location}/progress")

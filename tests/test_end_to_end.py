@@ -7,9 +7,11 @@ from collections import Counter
 import pytest
 
 from lesionlake.cli import main
+from lesionlake.imaging.saved_model import ImageModel
 from lesionlake.queries import exports, inputs, landing, models, training_set
 from lesionlake.sources.folder_bucket import FolderBucket
 from lesionlake.sources.model_store import ModelStore
+from lesionlake.streaming.files import watch_folder
 from tests.compare import assert_same_rows, duckdb_result
 from tests.samples import contents, lay_out, stored_rows, write_dataset
 
@@ -37,6 +39,25 @@ def test_the_training_job_learns_and_its_reports_agree_with_its_verdicts(spark,
     assert (run / "model/best.npz").exists()
 
 
+def test_a_saved_model_alone_classifies_another_collection(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "empty_store", lambda _: ModelStore(FolderBucket(spark, str(tmp_path))))
+    verdicts = models.score_with_saved_model(spark, small).collect()
+    scored = [row for row in verdicts if row.status == "scored"]
+    largest_class = max(Counter(row.class_name for row in scored).values())
+    assert sum(row.predicted_class == row.class_name for row in scored) >= largest_class + 0.15 * len(scored)
+    assert all(row[3:] == (None, None, None) for row in verdicts if row not in scored)
+
+    (saved,) = tmp_path.glob("models/*/model")
+    model = ImageModel.load(spark, str(saved))
+    assert (model.extractor.size, model.extractor.location) == ((96, 128), f"file:{saved}/network.onnx")
+    with pytest.raises(ValueError, match="another network"):
+        model.require(inputs.saved_extractor(spark, small))
+    with pytest.raises(ValueError, match="incomplete"):
+        ImageModel.load(spark, lay_out(tmp_path / "part", {"model.json": (saved / "model.json").read_bytes()}))
+    with pytest.raises(ValueError, match="belong together"):
+        ImageModel.load(spark, lay_out(saved, {"network.onnx": b"another network"}))
+
+
 def test_the_chain_serves_a_model_that_beats_the_largest_class(spark, small):
     served = models.upload_to_served_model(spark, small).collect()
     landed = f"SELECT landing_key AS object_key, content FROM ({landing.UPLOADS_SQL}) WHERE status = 'uploaded'"
@@ -84,7 +105,10 @@ def test_the_commands_take_a_real_folder_to_a_served_model(spark, tiny, tmp_path
     assert info["num_classes"] == len(list((tmp_path / "data/cleaned/img").iterdir()))
     assert info["total_samples_evaluated"] == sum(row["support"] for row in output("report", "statistics", store))
 
-    output("score", data, f"{tmp_path}/scores", *network, "--model", f"{store}/models/first/model/best.npz")
+    model = f"{store}/models/first/model"
+    with pytest.raises(ValueError, match=r"trained with the size \(32, 48\)"):
+        main(["score", data, f"{tmp_path}/scores", "--model", model, "--image-size", "224", "224"])
+    output("score", data, f"{tmp_path}/scores", "--model", model)
     predicted = [row.prediction for row in spark.read.parquet(f"{tmp_path}/scores").collect()]
     assert len(predicted) >= len(sorted_images)
     assert set(predicted) - {None} <= set(info["class_labels"].split(","))
@@ -103,6 +127,17 @@ def test_a_watched_folder_lands_its_newest_files(spark, tmp_path):
     assert landed == {"raw/img/x y%+.png": b"img/a/x y%+.png", "raw/sheet.csv": b"other/sheet.csv"}
 
 
+def test_a_running_watch_lands_hidden_and_empty_files(spark, tmp_path):
+    files = {"img/_b.png": b"b", "img/.c.png": b"c", "img/empty.png": b"", "_batch/sheet.csv": b"s"}
+    bucket = FolderBucket(spark, f"{tmp_path}/bucket")
+    source = FolderBucket(spark, lay_out(tmp_path / "source", files))
+    watching = watch_folder(source, bucket).start(processingTime="1 hour")
+    while not watching.lastProgress:
+        watching.awaitTermination(0.2)
+    watching.stop()
+    assert contents(bucket) == {f"raw/{path.removeprefix('_batch/')}": content for path, content in files.items()}
+
+
 def test_the_commands_on_tables(spark, tiny, tmp_path):
     assert main(["publish", f"{tiny}/predictions.parquet", f"{tiny}/reviewed_images.parquet", f"{tmp_path}/store"]) == 0
     assert main(["report", "health", f"{tmp_path}/store"]) == 0

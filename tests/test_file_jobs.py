@@ -2,13 +2,17 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
-from lesionlake.jobs import cleaning, sorting
+from lesionlake.jobs import cleaning, relabelling, sorting
 from lesionlake.jobs.upload import upload, upload_folder, upload_tags
-from lesionlake.sources.buckets import PackedBucket
+from lesionlake.plans import joins
+from lesionlake.sources.buckets import PackedBucket, TableBucket
+from lesionlake.sources.class_folders import Tree
 from lesionlake.sources.csv_folder import read_csv
 from lesionlake.sources.folder_bucket import FolderBucket
+from lesionlake.sources.stored_rows import with_place_in_file
 from tests.compare import assert_same_rows
 from tests.samples import HEADER, bucket_of, contents, frame, lay_out, local_path
 
@@ -127,20 +131,82 @@ def test_cleaning_again_after_the_purge_loses_nothing_and_ends_the_same(spark, r
     records = [("a", 30.0, "unknown", 0.0), ("b", 30.0, "unknown", 0.0), ("c", 50.0, "unknown", 1.0)]
     for _ in range(2):
         done = cleaning.clean(raw, bucket, purge=True)
-        assert (done.n_records_before, done.n_records_after) == (6, 3)
+        assert (done.table.n_records_before, done.table.n_records_after) == (6, 3)
         assert contents(bucket, "cleaned/img/") == SORTED
         assert contents(raw).keys() == RAW.keys() - ORIGINALS
         assert (root / "cleaned/label_mapping/part-00000.csv").read_text() == "dx_name,dx_label\nnevus,0\ncyst,1\n"
         for folder in (cleaning.TABLE, cleaning.SINGLE_FILE):
-            table = read_csv(spark, f"{root}/{folder}", done.table.schema).select("image_id", "age", "sex", "dx_label")
-            assert_same_rows(table, records)
-
-
-def test_cleaning_refuses_to_leave_sorted_images_under_an_outdated_label(spark, raw, tmp_path):
-    output = FolderBucket(spark, lay_out(tmp_path / "output", {"cleaned/img/1/b.png": b"picture of b"}))
-    with pytest.raises(ValueError, match="another label"):
-        cleaning.clean(raw, output)
-    assert contents(output).keys() == {"cleaned/img/1/b.png"}
+            table = read_csv(spark, f"{root}/{folder}", done.table.rows.schema)
+            assert_same_rows(table.select("image_id", "age", "sex", "dx_label"), records)
+
+
+def in_training(tree: Tree) -> dict:
+    return {row.path.removeprefix(tree.prefix): row.content for row in tree.read_images().collect()}
+
+
+def test_a_second_cleaning_follows_corrected_and_withdrawn_diagnoses_after_a_purge(spark, raw, bucket, monkeypatch):
+    cleaning.clean(raw, bucket, single_file=False, purge=True)
+    folders, root = Tree(bucket, "cleaned/img/"), local_path(bucket.location)
+    before = {path: path.read_bytes() for path in root.glob("cleaned/**/*.csv")}
+    raw.write("raw/sheet.csv", b"a sheet,with another header\n")
+    with pytest.raises(ValueError, match="No record"):
+        cleaning.clean(raw, bucket)
+    assert {path: path.read_bytes() for path in root.glob("cleaned/**/*.csv")} == before
+
+    raw.write("raw/sheet.csv", HEADER + b"\n,a,\n,b,wart\n,c,cyst\n")
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(relabelling, "require_no_failure", lambda _: 1 / 0)
+        cleaning.clean(raw, bucket, single_file=False)
+    cleaning.clean(raw, bucket, single_file=False)
+    assert in_training(folders) == {"1/b.png": b"picture of b"}
+    assert contents(bucket, "cleaned/img/").items() >= SORTED.items()
+
+    raw.write("raw/sheet.csv", HEADER + b"\n,a,nevus\n")
+    cleaning.clean(raw, bucket, single_file=False)
+    if isinstance(bucket, FolderBucket):
+        folders = Tree(FolderBucket(spark, f"{root}/cleaned/img"))
+    assert in_training(folders) == {"0/a.png": b"", "0/a.v2.JPG": b"second view"}
+    assert folders.current_keys().where("endswith(object_key, '1/')").count() == 0
+
+
+def test_sheets_with_any_header_are_stacked_typed_and_written(spark, tmp_path):
+    sheets = {
+        "raw/a.csv": b"sex,age,dx,image_id,dx_type,localization,Size,size,,size,dx_label\n"
+        b"f,30,cyst,x,t,l,+07,1.5,?,?,9\n",
+        "raw/b.csv": b"image_id,dx,dx_type,age,sex,localization,ok,size\n"
+        b"x,wart\ny,wart,t,n/a,f,l,TRUE,2\ny,mole,t,,f,l,TRUE,3",
+        "raw/c.csv": b"image_id,dx\nz,wart\n",
+    }
+    table = cleaning.clean(bucket_of(spark, sheets), FolderBucket(spark, str(tmp_path)), columns=None).table
+    assert [kind for _, kind in table.rows.dtypes[6:9]] == ["int", "boolean", "double"]
+    header, *lines = (tmp_path / "cleaned/single/part-00000.csv").read_text().splitlines()
+    assert header.startswith("image_id,dx,dx_type,age,sex,localization,Size,ok,size,dx_label,sex_encoded,")
+    assert sorted(lines) == ["x,cyst,t,30.0,f,l,7,,1.5,0.0,0.0,0.0,0.0", "y,wart,t,30.0,f,l,,true,2.0,1.0,0.0,0.0,0.0"]
+    rejected = spark.read.json(f"{tmp_path}/_lesionlake/reports/rejected_exports/*")
+    assert_same_rows(rejected.select("object_key", "reason"), [("raw/c.csv", "missing_columns")])
+
+
+def test_long_lists_of_copies_shuffle_no_content(spark, tmp_path, labels, monkeypatch, settings):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    files = {f"img/{'ab?'[n % 3]}.{n}.png": bytes([n]) * n for n in range(50)}
+    pq.write_table(bucket_of(spark, files).objects().toArrow(), tmp_path / "a b%+.parquet", row_group_size=7)
+    source = TableBucket(with_place_in_file(spark.read.parquet(f"{tmp_path}/a b%+.parquet")))
+    data, plans = PackedBucket(spark, f"{tmp_path}/data"), []
+    data.write("raw/img/a.0.png", b"to be replaced")
+
+    def put(rows, new_where="false"):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return PackedBucket.put(data, rows, new_where)
+
+    monkeypatch.setattr(data, "put", put)
+    upload(source, data)
+    sorting.sort_images(data, data, *labels)
+    assert contents(data, "raw/") == {f"raw/{path}": content for path, content in files.items()}
+    assert contents(data, "cleaned/") == {f"cleaned/img/0/{path[4:]}": files[path] for path in files if "?" not in path}
+    assert all("Exchange" in plan and "content" not in plan.partition("Exchange")[2] for plan in plans[:2])
+    digests = data.digests(data.keys().toDF("key"), "key", "digest", "cleaned/", reread=True)
+    assert "StringStartsWith(object_key,cleaned/)" in digests._jdf.queryExecution().executedPlan().toString()
 
 
 def test_kept_labels_survive_a_change_in_frequency(spark, tmp_path):

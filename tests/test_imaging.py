@@ -4,12 +4,13 @@ import hashlib
 import itertools
 
 import numpy as np
+import onnxruntime
 import pytest
 
 from lesionlake.imaging import augmentation, decoding, pictures
 from lesionlake.imaging.decoding import decode_images
 from lesionlake.imaging.extractors import OnnxExtractor, TileExtractor
-from lesionlake.imaging.features import with_augmented_features, with_features
+from lesionlake.imaging.features import classify_files, with_augmented_features, with_features
 from lesionlake.imaging.pictures import Pictures
 from lesionlake.queries import images, inputs, models, streams
 from lesionlake.sources.tables import read_table
@@ -35,14 +36,10 @@ def bitmaps(spark, awkward):
     return pictures.usable_pictures(read_table(spark, awkward, "bitmaps"))
 
 
-@pytest.fixture(params=["compiled", "without a compiler"])
+@pytest.fixture(params=["whole", "in strips"])
 def either_decoder(request, monkeypatch):
-    def no_compiler(spark):
-        raise FileNotFoundError("javac")
-
-    if request.param != "compiled":
-        monkeypatch.setattr(decoding, "_jars", {})
-        monkeypatch.setattr(decoding, "build_decoder_jar", no_compiler)
+    if request.param != "whole":
+        monkeypatch.setattr(decoding, "STRIP_PIXELS", 10)
 
 
 def digest(picture: np.ndarray) -> str:
@@ -82,11 +79,11 @@ def test_jpeg_colours_follow_the_standard_conversion(spark, either_decoder):
 
 
 def test_bad_files_decode_to_nulls_without_stopping_the_job(spark, either_decoder):
-    # Made-up damage: cut-off files, text, another format, and a header that claims a billion pixels.
+    # Made-up damage: cut-off files, text, another format, and headers that claim a billion pixels.
     picture = np.zeros((4, 4, 3), np.uint8)
     giant = bmp(picture)[:18] + (2**15).to_bytes(4, "little") * 2 + bmp(picture)[26:]
     bad = [None, b"", b"B", b"BM is not a bitmap", b"\xff\xd8\xff", b"GIF89a", giant]
-    bad += [png(picture, 2)[:40], bmp(picture)[:60]]
+    bad += [png(picture, 2)[:40], bmp(picture)[:60], flat_jpeg([77], 2**15, 2**15)]
     decoded = decode_images(frame(spark, [(content,) for content in bad], "content binary"))
     assert_same_rows(decoded, [(None,) * 4] * len(bad))
 
@@ -101,6 +98,14 @@ def test_pictures_shrunk_while_decoding_resize_to_the_same_pixels(spark):
     assert_same_rows(resized, enumerate(digest(plain.resized(picture)) for picture in originals))
 
 
+def test_a_picture_of_135_million_pixels_is_scored(spark, awkward, network):
+    bands = np.broadcast_to((np.arange(11_600) // 50).astype(np.uint8)[:, None], (11_600, 11_600))
+    rows = bands[(2 * np.arange(224) + 1) * 11_600 // 448, :224]
+    model = inputs.saved_extractor(spark, awkward), inputs.saved_head(spark, awkward)
+    scored = classify_files(frame(spark, [(png(bands, 0),)], "content binary"), *model)
+    assert_same_rows(scored.drop("feature_mean"), [network.verdict(np.dstack([rows] * 3))])
+
+
 def test_files_become_features_in_one_stage_with_one_decoding(spark, tiny):
     files = inputs.training_bucket(spark, tiny).objects().select("content")
     features = with_features(decode_images(files).where("pixels IS NOT NULL"), inputs.saved_extractor(spark, tiny))
@@ -203,7 +208,7 @@ def test_features(spark, awkward, stored, network):
 @pytest.mark.parametrize("shape", [(1, 3, 2, 4), (1, 2, 4, 3)], ids=["colours first", "colours last"])
 def test_an_onnx_network_is_fed_scaled_pictures_and_pooled_per_channel(spark, tmp_path, shape):
     (tmp_path / "relu.onnx").write_bytes(relu_network(*shape))
-    extractor = OnnxExtractor.load(spark, f"{tmp_path}/relu.onnx", (2, 4), scale=0.5, offset=-10)
+    extractor = OnnxExtractor.from_file(spark, f"{tmp_path}/relu.onnx", (2, 4), scale=0.5, offset=-10)
     two_pixels = frame(spark, [("pair", 1, 2, bytes([0, 40, 200, 60, 40, 100]))], "bitmaps")
     assert with_features(two_pixels, extractor).first().features == [10, 10, 65]
     assert extractor.n_features == 3
@@ -213,7 +218,26 @@ def test_an_onnx_network_is_fed_scaled_pictures_and_pooled_per_channel(spark, tm
 def test_a_misshapen_onnx_network_is_rejected(spark, tmp_path, shape):
     (tmp_path / "relu.onnx").write_bytes(relu_network(*shape))
     with pytest.raises(ValueError, match="shape"):
-        OnnxExtractor.load(spark, f"{tmp_path}/relu.onnx", (2, 4))
+        OnnxExtractor.from_file(spark, f"{tmp_path}/relu.onnx", (2, 4))
+
+
+def test_the_supplied_network_gives_in_batches_what_it_gives_for_single_pictures(spark, awkward, tmp_path):
+    session = onnxruntime.InferenceSession(stored_rows(awkward, "pretrained_networks")[0]["onnx"])
+    files = {row["path"]: row["content"] for row in stored_rows(awkward, "training_files")}
+    decoded = plain.decoded_by_spark(spark, files, tmp_path)
+    extracted = models.extract_pretrained_features(spark, awkward).collect()
+    assert len(extracted) == images.image_decode(spark, awkward).count()
+    for row in extracted:
+        assert (row.features is None) == (row.path not in decoded)
+        if row.features:
+            (maps,) = session.run(None, {"images": plain.resized(decoded[row.path])[None].astype(np.float32) / 255})
+            assert row.features == pytest.approx(maps.mean(axis=(0, 1, 2)), abs=1e-4)
+
+
+def test_a_setting_names_another_network(spark, tiny, tmp_path, settings):
+    (tmp_path / "relu.onnx").write_bytes(relu_network(1, 2, 4, 3))
+    settings({inputs.NETWORK_SETTING: f"{tmp_path}/relu.onnx"})
+    assert inputs.pretrained_extractor(spark, tiny, (2, 4)).n_features == 3
 
 
 def test_files_are_scored_from_bytes_to_class(spark, awkward, network, tmp_path):

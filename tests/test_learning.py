@@ -11,7 +11,7 @@ from lesionlake.learning import descent
 from lesionlake.learning.classifier import Classifier
 from lesionlake.learning.network import load_layers
 from lesionlake.learning.preparation import Normaliser
-from lesionlake.learning.training import BEST_MODEL, MAX_SHARD_ROWS, TrainingSettings, count_shards, fit_classifier
+from lesionlake.learning.training import BEST_MODEL, TrainingSettings, fit_classifier
 from lesionlake.operators import curves, evaluation
 from lesionlake.queries import models
 from tests.compare import assert_same_rows, duckdb_result
@@ -20,7 +20,7 @@ from tests.samples import frame
 
 EXAMPLES = "example_id string, target int, split string, features array<double>"
 CLASSES = ["a", "b", "c"]
-QUICK = TrainingSettings(epochs=4, hidden_units=(16, 8))
+QUICK = TrainingSettings(epochs=4, hidden_units=(16, 8), shard_rows=500)
 
 
 def clusters(n_rows: int, validation_shift: int = 0) -> list[tuple]:
@@ -52,13 +52,14 @@ def test_the_gradient_equals_finite_differences():
 
 
 @pytest.mark.parametrize("n_examples", [1, 5_000, 10**6, 10**10])
-def test_shards_stay_bounded(n_examples):
-    assert n_examples / count_shards(n_examples) <= MAX_SHARD_ROWS
+def test_there_are_always_just_enough_shards_of_the_chosen_size(n_examples):
+    n_shards = TrainingSettings(shard_rows=700).count_shards(n_examples)
+    assert 700 * (n_shards - 1) < n_examples <= 700 * n_shards
 
 
 def test_a_resumed_run_on_reordered_rows_equals_an_unbroken_one(spark, tmp_path):
     rows = clusters(1200)
-    assert count_shards(len(rows)) > 1
+    assert QUICK.count_shards(len(rows)) > 1
     unbroken = fit_classifier(frame(spark, rows, EXAMPLES), CLASSES, f"{tmp_path}/unbroken", QUICK)
     reordered = frame(spark, rows[::-1], EXAMPLES).repartition(5)
     fit_classifier(reordered, CLASSES, f"{tmp_path}/resumed", replace(QUICK, epochs=2))
@@ -104,6 +105,17 @@ def test_views_are_made_once_and_only_for_epochs_that_run(spark, tmp_path, n_vie
     assert (len(run.records), requests) == (6, expected)
 
 
+def test_stored_views_train_alike_however_a_scan_packs_their_shards(spark, tmp_path, settings):
+    examples, brief = frame(spark, clusters(1200), EXAMPLES), replace(QUICK, epochs=2)
+
+    def unchanged(epochs):
+        return examples.where("split = 'training'").selectExpr("*", f"explode({array(epochs)}) AS epoch")
+
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    runs = [fit_classifier(examples, CLASSES, f"{tmp_path}/{bool(views)}", brief, views) for views in (None, unchanged)]
+    assert runs[1].records[-1] == pytest.approx(runs[0].records[-1])
+
+
 @pytest.mark.parametrize("kept", ["split = 'training'", "split = 'validation' OR target = 0", "false"])
 def test_nothing_is_trained_without_validation_rows_and_two_classes(spark, tmp_path, kept):
     assert fit_classifier(frame(spark, clusters(90), EXAMPLES).where(kept), CLASSES, str(tmp_path)) is None

@@ -31,6 +31,8 @@ EXPECTED = {
     exports.infer_csv_schema: exports.CSV_SCHEMAS_SQL,
     exports.upsert_metadata: exports.UPSERT_METADATA_SQL,
     exports.clean_raw_bucket: exports.CLEAN_RAW_BUCKET_SQL,
+    exports.clean_mixed_sheets: exports.MIXED_SHEETS_SQL,
+    exports.reclean_bucket: exports.RECLEANED_BUCKET_SQL,
     training_set.scan_class_folders: training_set.CLASS_FOLDERS_SQL,
     training_set.stratified_split: training_set.STRATIFIED_SPLIT_SQL,
     training_set.one_hot_targets: training_set.ONE_HOT_TARGETS_SQL,

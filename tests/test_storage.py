@@ -68,6 +68,18 @@ def test_many_changes_are_folded_into_one(spark, table, monkeypatch):
     assert_same_rows(table.read(), [("b", 1, 2)])
 
 
+def test_small_changes_to_a_large_table_are_merged_without_rewriting_it(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "CHANGES_BEFORE_COMPACTION", 2)
+    expected = dict.fromkeys(range(100), 0)
+    table.upsert(frame(spark, [("k", *row) for row in expected.items()], SCHEMA))
+    (base,) = table.last_commit().changes
+    for part, value in [(1, 1), (2, None), (1, 3), (200, 4), (200, None), (3, None), (3, 7)]:
+        table.upsert(frame(spark, [("k", part, value)], SCHEMA), delete_where="v IS NULL")
+        expected[part] = value
+        assert table.last_commit().changes[0] == base and len(table.last_commit().changes) <= 4
+    assert_same_rows(table.read(), [("k", part, value) for part, value in expected.items() if value is not None])
+
+
 def test_files_come_back_byte_for_byte_under_their_keys(spark, bucket):
     assert bucket.listing().collect() == []
     assert bucket.put(bucket_of(spark, FILES).objects()).collect() == []

@@ -111,3 +111,11 @@ def test_a_corrected_line_withdraws_a_stop_or_a_whole_run(spark, tmp_path):
     stalled = [("stalls", epoch, 1.0) for epoch in range(1, 7)]
     assert_same_rows(signals_after(*stalled, ("vanishes", 1, 1.0)), [("stalls", 6, 1), ("vanishes", None, 1)])
     assert_same_rows(signals_after(("stalls", 4, 0.5), ("vanishes", 1, None)), [("stalls", None, 4)])
+
+
+def test_a_session_without_a_choice_keeps_state_off_the_heap(spark, tiny, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    running = STREAM_JOBS["intake"](plain, tiny, str(tmp_path)).start(availableNow=True)
+    running.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in running.lastProgress.stateOperators[0].customMetrics)

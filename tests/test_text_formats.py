@@ -11,7 +11,7 @@ import pytest
 from lesionlake.functions import json_text
 from lesionlake.jobs.cleaning import export_table, load_records
 from lesionlake.operators.summary import summary_document, summary_leaves
-from lesionlake.sources import folder_bucket
+from lesionlake.sources import buckets, folder_bucket
 from lesionlake.sources.csv_exports import read_exports
 from lesionlake.sources.csv_folder import read_csv, write_csv
 from lesionlake.sources.csv_tree import read_csv_tree
@@ -38,6 +38,7 @@ def scrambles(pieces: list[str], count: int, longest: int) -> list[str]:
 
 def test_exports_split_into_blocks_read_like_whole_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folder_bucket, "LINE_BLOCK_BYTES", 50)
+    monkeypatch.setattr(buckets, "CELL_BLOCK_BYTES", 50)
     expected = [("raw/good.csv", None, f"é{n}", "a,b", None, float(n), None, None, "x" * n or None) for n in range(90)]
     reasons = [("raw/late damage.csv", "not_utf8"), ("raw/other.csv", "unexpected_header"), ("raw/empty.csv", "empty")]
     for number, bucket in enumerate([bucket_of(spark, EXPORTS), FolderBucket(spark, lay_out(tmp_path, EXPORTS))]):
@@ -45,6 +46,15 @@ def test_exports_split_into_blocks_read_like_whole_ones(spark, tmp_path, monkeyp
         assert_same_rows(spark.read.json(f"{tmp_path}/report{number}").select("object_key", "reason"), reasons)
 
 
+def test_a_large_file_in_one_cell_is_shared_among_tasks(spark, monkeypatch, settings):
+    monkeypatch.setattr(buckets, "CELL_BLOCK_BYTES", 500)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    blocks = bucket_of(spark, EXPORTS).line_blocks("raw/good", "true", recursive=True)
+    rows = sorted(blocks.selectExpr("block", "content", "spark_partition_id() AS task").collect())
+    assert b"".join(row.content for row in rows) == EXPORTS["raw/good.csv"]
+    assert all(row.content.endswith(b"\n") for row in rows[:-1]) and len({row.task for row in rows}) > 3
+
+
 def test_exports_may_have_further_columns(spark):
     records = read_exports(bucket_of(spark, EXPORTS)).records(["image_id", "dx", "age", "clinic"])
     assert_same_rows(records, [("raw/other.csv", "a", "b", 1.0, "north")])
@@ -53,6 +63,7 @@ def test_exports_may_have_further_columns(spark):
 @pytest.mark.parametrize("loose", [False, True], ids=["rows", "loose"])
 def test_a_csv_tree_reads_like_the_standard_library(spark, tmp_path, monkeypatch, loose):
     monkeypatch.setattr(folder_bucket, "LINE_BLOCK_BYTES", 12)
+    monkeypatch.setattr(buckets, "CELL_BLOCK_BYTES", 12)
     pieces = ["a", "é ", ",", '"', '""', "\n", "\r\n", "\\", '"x,\ny"']
     bodies = scrambles(pieces, 120 if loose else 600, 12)
     texts = {f"{number}.csv": "b,a,b\n" + body for number, body in enumerate(bodies)}
@@ -106,7 +117,7 @@ def test_an_export_reads_back_without_loss(spark, tmp_path):
 def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path):
     folder = lay_out(tmp_path, {"img/0/precious.png": b"x"})
     write_csv(spark.range(0, 9, numPartitions=3), folder)
-    write_csv(spark.range(20, 22, numPartitions=1), folder)
+    write_csv(spark.range(20, 22, numPartitions=2), folder, single_file=True)
     assert_same_rows(read_csv(spark, folder, "id bigint"), [(20,), (21,)])
     write_csv(spark.range(0), folder)
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["id\n"] * 3
