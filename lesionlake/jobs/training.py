@@ -58,16 +58,16 @@ def split_class_files(images: Tree, validation_share: float = splits.VALIDATION_
 
     Only names are sorted. The files meet one small row per class, so their bytes stay where they are read.
     """
-    listing = images.current_keys()
+    listing, keys = images.current_keys(), ("class_name", splits.IMAGE_ORDER)
     classes, boundaries = concurrently(
         images.bucket.spark,
         lambda: number_classes(listing, images.prefix),
-        lambda: splits.split_boundaries(class_images(listing, images.prefix), validation_share),
+        lambda: splits.split_boundaries(class_images(listing, images.prefix), *keys, validation_share),
     )
     per_class = broadcast_if_small(classes.join(boundaries, "class_name", "left"))
     files = lookup(spread(images.read_images(), "path"), per_class, "class_name")
-    placed = files.selectExpr("path", "class_name", "class_index", f"{splits.split_at_boundary()} AS split", "content")
-    return placed, classes.select("class_name")
+    split = f"{splits.split_at_boundary(*keys)} AS split"
+    return files.selectExpr("path", "class_name", "class_index", split, "content"), classes.select("class_name")
 
 
 def _fit_to_images(
@@ -159,7 +159,9 @@ def train_on_folders(
 
 def split_feature_maps(maps: DataFrame, channels: int, validation_share: float = splits.VALIDATION_SHARE) -> DataFrame:
     """The pooled ``features`` of the usable maps, split within each ``label`` by ``image_id``."""
-    return splits.with_split(pool_maps(maps, channels), "label", ["image_id"], validation_share).drop("place")
+    features, keys = checkpoint(pool_maps(maps, channels)), ("label", ["image_id"])
+    bounded = lookup(features, broadcast_if_small(splits.split_boundaries(features, *keys, validation_share)), "label")
+    return bounded.selectExpr(*features.columns, f"{splits.split_at_boundary(*keys)} AS split")
 
 
 def train_on_features(

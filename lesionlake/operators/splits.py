@@ -26,14 +26,17 @@ def validation_size(n_rows: str, share: float = VALIDATION_SHARE) -> str:
     return f"floor({double(share)} * {n_rows})"
 
 
+def _split_name(label: str, is_held_out: str) -> str:
+    return f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN {is_held_out} THEN 'validation' ELSE 'training' END"
+
+
 def with_split(rows: DataFrame, label: str, order: Sequence[str], share: float = VALIDATION_SHARE) -> DataFrame:
     """Add each row's ``place`` in its class and its ``split``.
 
     The first rows of a class are ``validation`` and the rest ``training``. Those with a null label are
     ``unlabelled``.
     """
-    split = f"""CASE WHEN {label} IS NULL THEN 'unlabelled'
-                     WHEN place <= {validation_size("group_size", share)} THEN 'validation' ELSE 'training' END"""
+    split = _split_name(label, f"place <= {validation_size('group_size', share)}")
     return with_place(rows, order, [label]).selectExpr("* EXCEPT (group_size)", f"{split} AS split")
 
 
@@ -42,17 +45,17 @@ def split_images(images: DataFrame, share: float = VALIDATION_SHARE) -> DataFram
     return with_split(images.select("path", "class_name", "file_name"), "class_name", IMAGE_ORDER, share)
 
 
-def split_boundaries(images: DataFrame, share: float = VALIDATION_SHARE) -> DataFrame:
-    """Each class's ``last_held_out`` image, if it has any.
+def split_boundaries(rows: DataFrame, label: str, order: Sequence[str], share: float = VALIDATION_SHARE) -> DataFrame:
+    """Each class's ``last_held_out`` row, if it has any. Only the keys are sorted.
 
-    With this small table ``split_at_boundary`` places an image where it is read, without a shuffle of pixels.
+    With this small table ``split_at_boundary`` places a row where it is read, without a shuffle of its content.
     """
-    held_out = split_images(images, share).where("split = 'validation'")
-    return held_out.groupBy("class_name").agg(*named(last_held_out=f"max(struct({listed(IMAGE_ORDER)}))"))
+    held_out = with_split(rows.select(label, *order), label, order, share).where("split = 'validation'")
+    return held_out.groupBy(label).agg(*named(last_held_out=f"max(struct({listed(order)}))"))
 
 
-def split_at_boundary() -> str:
-    return f"IF(struct({listed(IMAGE_ORDER)}) <= last_held_out, 'validation', 'training')"
+def split_at_boundary(label: str, order: Sequence[str]) -> str:
+    return _split_name(label, f"struct({listed(order)}) <= last_held_out")
 
 
 def split_sizes(n_rows: str, share: float = VALIDATION_SHARE) -> dict[str, str]:
