@@ -1,7 +1,8 @@
 """The toxicity network's inputs, its windows, and its training from labels of whole documents.
 
 A word's vector joins its own embedding, the mean embedding of its character trigrams, and the evidence that the
-training labels give against it. A document is as toxic as its worst window, and so it teaches through that one.
+training labels give against it and its stem. A document is as toxic as its worst window, and so it teaches
+through that one.
 """
 
 from collections.abc import Callable
@@ -12,18 +13,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lesionlake.llm import blocks, gru
-from lesionlake.llm.words import Words, hash_strings, lower_case_words, window_hashes
+from lesionlake.llm.word_evidence import N_FOLDS, Evidence, distinct_uses
+from lesionlake.llm.words import Words, lower_case_words
 
 _TRIGRAM_BITS = 13
 _WINDOWS_PER_PASS = 1024
-_CONFIDENCE = 3.0
-_FOLDS = 12
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
     window: int = 32
     stride: int = 24
+    stem_length: int = 5
     n_embedding: int = 4
     n_hidden: int = 8
     n_rounds: int = 2
@@ -34,13 +35,6 @@ class NetworkSettings:
     seed: int = 0
 
 
-def _evidence(n_toxic: np.ndarray, n_all: np.ndarray, prior: float) -> np.ndarray:
-    """By how much the toxic share of a word's uses surely exceeds the prior, from Wilson's lower bound."""
-    spread = _CONFIDENCE * np.sqrt(np.abs(n_toxic * (n_all - n_toxic)) / np.maximum(n_all, 1) + _CONFIDENCE**2 / 4)
-    lower = (n_toxic + _CONFIDENCE**2 / 2 - spread) / (n_all + _CONFIDENCE**2)
-    return (4 * np.maximum(lower - prior, 0) / (1 - prior)).astype(np.float32)
-
-
 class _Windows:
     """Overlapping windows that cover every text. A text's last window is filled with a blank word."""
 
@@ -77,11 +71,10 @@ def _trigrams(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """Words outside the ``vocabulary`` share the last entry of each table."""
+    """``evidence`` is that for whole words, whose columns are also the rows of ``word_table``, and for stems."""
 
     settings: NetworkSettings
-    vocabulary: pa.Array
-    evidence: np.ndarray
+    evidence: list[Evidence]
     word_table: np.ndarray
     trigram_table: np.ndarray
     weights: gru.Weights
@@ -92,17 +85,19 @@ class ToxicityModel:
         return gru.sigmoid(np.maximum.reduceat(self.logits(windows), windows.offsets[:-1]).astype(float))
 
     def entries(self, spellings: pa.Array) -> np.ndarray:
-        return pc.index_in(spellings, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
+        return np.stack([each.columns(spellings) for each in self.evidence])
 
-    def vectors(self, spellings: pa.Array, entries: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    def evidence_for(self, entries: np.ndarray, folds: np.ndarray | int = N_FOLDS) -> np.ndarray:
+        return np.stack([each.table[folds, own] for each, own in zip(self.evidence, entries)], axis=1)
+
+    def vectors(self, spellings: pa.Array, entries: np.ndarray, folds: np.ndarray | int = N_FOLDS) -> np.ndarray:
         trigrams, offsets = _trigrams(spellings)
         spelled = [np.add.reduceat(column[trigrams], offsets[:-1]) for column in self.trigram_table.T]
-        parts = [self.word_table[entries], (spelled / np.diff(offsets)).T, evidence[:, None]]
+        parts = [self.word_table[entries[0]], (spelled / np.diff(offsets)).T, self.evidence_for(entries, folds)]
         return np.concatenate(parts, axis=1, dtype=np.float32)
 
     def logits(self, windows: _Windows) -> np.ndarray:
-        entries = self.entries(windows.spellings)
-        vectors = self.vectors(windows.spellings, entries, self.evidence[entries])
+        vectors = self.vectors(windows.spellings, self.entries(windows.spellings))
         return windows.rate(gru.Pass(self.weights, vectors).logits)
 
 
@@ -111,18 +106,14 @@ class _Trainer:
 
     def __init__(self, parts: list[Words], toxic: np.ndarray, settings: NetworkSettings):
         self.random = np.random.default_rng(settings.seed)
-        vocabulary, uses = _count_uses(parts, toxic)
-        n_toxic, n_all = uses[:, 1].sum(axis=0), uses.sum(axis=(0, 1))
-        prior = (n_toxic.sum() + 1) / (n_all.sum() + 2)
-        # A training document sees only the evidence of the other folds, and so learns how far to trust it.
-        self.evidence_by_fold = np.stack([_evidence(n_toxic - own[1], n_all - own.sum(axis=0), prior) for own in uses])
+        uses = distinct_uses(parts)
+        evidence = [Evidence.gather(uses, toxic, length) for length in (None, settings.stem_length)]
         self.model = ToxicityModel(
             settings,
-            vocabulary,
-            _evidence(n_toxic, n_all, prior),
-            np.zeros((len(n_all), settings.n_embedding), np.float32),
+            evidence,
+            np.zeros((len(evidence[0].forms) + 1, settings.n_embedding), np.float32),
             np.zeros((1 << _TRIGRAM_BITS, settings.n_embedding), np.float32),
-            gru.initial_weights(2 * settings.n_embedding + 1, settings.n_hidden, self.random),
+            gru.initial_weights(2 * settings.n_embedding + len(evidence), settings.n_hidden, self.random),
         )
         self.moments = {name: np.zeros((2, *values.shape)) for name, values in self.model.weights.items()}
         self.n_steps = 0
@@ -131,20 +122,20 @@ class _Trainer:
         """One round on a window per document, in which those with the rarer label come up more often."""
         settings, coded = self.model.settings, spelled_windows.dictionary_encode()
         entries = self.model.entries(coded.dictionary)
-        with_fold = coded.indices.to_numpy().reshape(len(toxic), -1) * _FOLDS + np.arange(len(toxic))[:, None] % _FOLDS
+        text_folds = np.arange(len(toxic))[:, None] % N_FOLDS
+        with_fold = coded.indices.to_numpy().reshape(len(toxic), -1) * N_FOLDS + text_folds
         chances = np.bincount(toxic)[toxic] ** -0.5
         shape = (settings.steps_per_round, settings.batch_size)
         for batch in self.random.choice(len(toxic), shape, p=chances / chances.sum()):
             present, words = np.unique(with_fold[batch].T, return_inverse=True)
-            codes, folds = np.divmod(present, _FOLDS)
-            evidence = self.evidence_by_fold[folds, entries[codes]]
-            self._step(coded.dictionary.take(codes), entries[codes], evidence, words, toxic[batch])
+            codes, folds = np.divmod(present, N_FOLDS)
+            self._step(coded.dictionary.take(codes), entries[:, codes], folds, words, toxic[batch])
 
     def _step(
-        self, spellings: pa.Array, entries: np.ndarray, evidence: np.ndarray, words: np.ndarray, toxic: np.ndarray
+        self, spellings: pa.Array, entries: np.ndarray, folds: np.ndarray, words: np.ndarray, toxic: np.ndarray
     ) -> None:
         model, settings = self.model, self.model.settings
-        run = gru.Pass(model.weights, model.vectors(spellings, entries, evidence), traced=True)
+        run = gru.Pass(model.weights, model.vectors(spellings, entries, folds), traced=True)
         errors = (gru.sigmoid(run.logits(words)) - toxic) / len(toxic)
         gradients, by_vector = run.gradients(errors.astype(np.float32))
         pace = min(1, 2 - 2 * self.n_steps / (settings.n_rounds * settings.steps_per_round))
@@ -155,36 +146,14 @@ class _Trainer:
             square += max(0.01, 1 / self.n_steps) * (gradient**2 - square)
             model.weights[name] -= pace * settings.learning_rate * mean / (np.sqrt(square) + 1e-6)
 
-        by_word, by_spelling = np.split(pace * settings.embedding_rate * by_vector[:, :-1], 2, axis=1)
+        by_word, by_spelling = np.split(pace * settings.embedding_rate * by_vector[:, : -len(entries)], 2, axis=1)
         trigrams, offsets = _trigrams(spellings)
         lengths = np.diff(offsets)
         by_trigram = np.repeat(by_spelling / lengths[:, None], lengths, axis=0)
-        np.subtract.at(model.word_table, entries, by_word)
+        np.subtract.at(model.word_table, entries[0], by_word)
         model.trigram_table -= gru.sum_by_row(trigrams, by_trigram, len(model.trigram_table))
 
 
-def _count_uses(parts: list[Words], toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words that are used more than once, and their counts by fold and label, followed by zeros.
-
-    A word counts once between the same two neighbours, so copies of a toxic text do not incriminate all of it.
-    """
-    known = pa.concat_arrays([words.distinct for words in parts]).dictionary_encode()
-    numbers = np.split(known.indices.to_numpy(), np.cumsum([len(words.distinct) for words in parts]))
-    codes = np.concatenate([own[words.codes] for own, words in zip(numbers, parts)])
-    offsets = blocks.offsets_of(np.concatenate([np.diff(words.offsets) for words in parts]))
-    contexts = window_hashes(np.pad(hash_strings(known.dictionary)[codes], 1), 3)
-    order = np.argsort(contexts)
-    contexts.sort()
-    places = np.sort(order[np.append(True, contexts[1:] != contexts[:-1])[: len(order)]])
-
-    recurs = np.bincount(codes[places], minlength=len(known.dictionary)) > 1
-    places = places[recurs[codes[places]]]
-    texts = np.searchsorted(offsets, places, "right") - 1
-    uses = np.zeros((_FOLDS, 2, recurs.sum() + 1), np.float32)
-    np.add.at(uses, (texts % _FOLDS, toxic[texts], np.cumsum(recurs)[codes[places]] - 1), 1)
-    return known.dictionary.filter(recurs), uses
-
-
 def train(texts: pa.Array, toxic: np.ndarray, settings: NetworkSettings) -> ToxicityModel:
     """Fit the network. The first round picks each text's window by word evidence, later ones by the network."""
     # The empty text is always an example, and a harmless one.
@@ -198,7 +167,8 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: NetworkSettings) -> Toxi
             if round_number:
                 ratings = model.logits(windows)
             else:
-                ratings = model.evidence[model.entries(windows.spellings)][windows.words(slice(None))].max(axis=0)
+                against = model.evidence_for(model.entries(windows.spellings)).sum(axis=1)
+                ratings = against[windows.words(slice(None))].max(axis=0)
             chosen.append(windows.spellings.take(windows.words(windows.worst(ratings)).T.ravel()))
         trainer.learn(pa.concat_arrays(chosen), toxic)
     return model
