@@ -36,7 +36,7 @@ def test_leaks_are_told_from_look_alikes(spark):
     assert_same_rows(flagged.select("doc_id", "contaminated", "item_id", "reparameterised"), expected)
 
 
-def test_whole_texts_are_searched_whatever_the_bitmap_lets_through(spark):
+def test_whole_texts_are_searched_whatever_the_bitmap_lets_through(spark, without_broadcasts):
     first_half, second_half = "one small step for a", "test and nothing more"
     items = [(key, prose(key, 20)) for key in range(30)] + [(30, f"{first_half} {second_half}")]
     texts = [f"{prose(4, 20)} {prose(99, 60_000)} {prose(5, 20)}", first_half, second_half]

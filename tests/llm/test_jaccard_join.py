@@ -14,6 +14,7 @@ from lesionlake.llm.prefixes import PrefixScheme
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents, split, words
 from tests.samples import frame
+from tests.test_lost_tasks import dying_once
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -50,13 +51,13 @@ def corpus() -> list:
     return texts
 
 
-def test_groups_equal_the_components_of_all_links(spark, corpus):
+def test_groups_equal_the_components_of_all_links_although_tasks_are_lost(spark, corpus, without_broadcasts):
     names = smallest_reachable(len(corpus), all_links(corpus, 80, 5))
     expected = [
         (key, len(shingles(text, 5)), names[key], corpus.index(text) if split(text) else key)
         for key, text in enumerate(corpus)
     ]
-    assert_same_rows(near_duplicate_groups(documents(spark, corpus)), expected)
+    assert_same_rows(near_duplicate_groups(dying_once(documents(spark, corpus))), expected)
 
 
 def test_every_link_between_different_texts_is_found(spark, corpus):

@@ -32,7 +32,7 @@ def test_a_shifted_passage_is_removed_exactly_and_its_surroundings_stay(spark):
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
-def test_an_edit_spares_only_nearby_lines_and_no_line_is_lost(spark):
+def test_an_edit_spares_only_nearby_lines_and_no_line_is_lost(spark, without_broadcasts):
     original = lines(0, 200)
     texts = ["\n".join([*original[:cut], f"edit {cut}", *original[cut + 1 :]]) for cut in (200, 50, 120)]
     left = [row.text.split("\n") for row in in_order(remove_repeated_chunks(documents(spark, texts)))]

@@ -47,7 +47,7 @@ def test_very_long_runs_take_no_time():
     assert [each.entity for each in find_mentions(pa.array([text]), DETECTORS)[0]] == ["a@b.c", "1.2.3.4"]
 
 
-def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
+def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, without_broadcasts):
     about_them = "Café \U0001f600: the Zanzibar oboist of Lothwick, ada@example.org, {} or ask in LOTHWICK"
     others = [f"Café \U0001f600: ask the musician of a lot in town, or {prose(seed, 20)}" for seed in range(200)]
     texts = [about_them.format("the " * (11 + n)) for n in range(3)]

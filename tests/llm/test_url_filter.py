@@ -54,7 +54,7 @@ def log_likelihood(url: str, training: list[str]) -> float:
     return total / len(grams(url))
 
 
-def test_the_models_carry_the_rules_over_to_other_hosts(spark):
+def test_the_models_carry_the_rules_over_to_other_hosts(spark, without_broadcasts):
     # Made-up sites.
     allowed = [f"https://library{n}.good.test/articles/history/{n * 7}" for n in range(60)]
     blocked = [f"http://casino{n}.bad.test/win-bonus?spin={n * 3}" for n in range(60)]

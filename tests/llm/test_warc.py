@@ -22,7 +22,7 @@ def read_back(spark, location, **options):
     return warc.resolve_revisits(warc.read_records(warc.list_archives(spark, str(location))), **options)
 
 
-def test_pages_come_back_and_copies_point_to_the_first(spark, tmp_path):
+def test_pages_come_back_and_copies_point_to_the_first(spark, tmp_path, without_broadcasts):
     pages = [(5, TRICKY, 2), (2, TRICKY, None), (None, TRICKY, 2), (3, None, None), (4, "", None)]
     pages += [(6, "x" * 99, None), (7, "x" * 99, None), (8, "y" * 100, None), (9, "y" * 100, 8)]
     pages += [(10, "z" * 9_000_000, None)]
