@@ -87,7 +87,7 @@ def export_table(table: DataFrame, folder: str, single_file_folder: str | None =
 
 def export_label_mapping(mapping: DataFrame, folder: str) -> None:
     """Overwrite a folder with one CSV file of ``dx_name`` and ``dx_label``, in label order."""
-    write_csv(mapping, folder, single_file=True, order=["dx_label"])
+    write_csv(mapping.coalesce(1).sortWithinPartitions("dx_label"), folder, single_file=True)
 
 
 def read_label_mapping(cleaned: WritableBucket) -> DataFrame:

@@ -7,6 +7,7 @@ import csv
 import io
 import itertools
 import re
+import shutil
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lesionlake.plans.tasks import with_computed
 from lesionlake.sources.filesystem import child_names, is_inside, put_in_place, qualify, resolve, write_file
 
 RECORDS_PER_FILE = 250_000
@@ -53,35 +55,57 @@ def with_headings(table: DataFrame, headings: Sequence[str]) -> DataFrame:
     return moved
 
 
-def write_csv(table: DataFrame, folder: str, single_file: bool = False, order: Sequence[str] = ()) -> None:
+def _header(table: DataFrame) -> bytes:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(table.columns)
+    return line.getvalue().encode()
+
+
+def _parts(drafts: str) -> list[str]:
+    return [f"{resolve(drafts)[1]}/{name}" for name in child_names(drafts) if name.startswith("part-")]
+
+
+def _append_parts(spark: SparkSession, drafts: str, header: bytes) -> str:
+    """Have one task string the header and the finished parts together, and return the path of that draft."""
+
+    def append(_: int) -> tuple[str]:
+        filesystem, path = resolve(drafts)
+        whole = f"{path}/whole-{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(whole, compression=None) as target:
+            target.write(header)
+            for part in _parts(drafts):
+                with filesystem.open_input_stream(part, compression=None) as source:
+                    shutil.copyfileobj(source, target)
+        return (whole,)
+
+    return with_computed(spark.range(1, numPartitions=1), append, ["id"], "whole string").collect()[0].whole
+
+
+def write_csv(table: DataFrame, folder: str, single_file: bool = False) -> None:
     """Overwrite the export in a folder with files ``part-00000.csv`` and so on, each with a header.
 
     Spark's own overwrite mode would wipe the folder with whatever else is in it. Here the new parts take
     the place of the old ones instead, and old parts beyond their number keep only a header. A folder with
-    any other CSV file is refused. For ``single_file``, one task writes what the others computed, and all
-    records are in the first part.
+    any other CSV file is refused. For ``single_file``, all tasks format records and one appends their bytes, so
+    that the first part holds them all.
     """
     folder = qualify(table.sparkSession, folder)
     earlier = [name for name in child_names(folder) if name.endswith(".csv")]
     if not all(map(_PART_NAME.fullmatch, earlier)):
         raise FileExistsError(f"{folder} holds CSV files that are not from an export")
 
-    drafts = f"_drafts-{uuid.uuid4().hex}"
-    rows = table.repartition(1) if single_file else table
-    writer = (rows.sortWithinPartitions(*order) if order else rows).write.options(**_DIALECT, extension="tmp")
-    writer.option("maxRecordsPerFile", 0 if single_file else RECORDS_PER_FILE).csv(f"{folder}/{drafts}")
+    drafts, header = f"{folder}/_drafts-{uuid.uuid4().hex}", _header(table)
+    writer = table.write.options(**_DIALECT, extension="tmp")
+    writer.options(header=not single_file, maxRecordsPerFile=0 if single_file else RECORDS_PER_FILE).csv(drafts)
 
     filesystem, path = resolve(folder)
-    written = [f"{path}/{drafts}/{name}" for name in child_names(f"{folder}/{drafts}") if name.startswith("part-")]
+    written = [_append_parts(table.sparkSession, drafts, header)] if single_file else _parts(drafts)
     parts = [f"{path}/part-{number:05d}.csv" for number in range(len(written))]
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
         list(pool.map(put_in_place, itertools.repeat(filesystem), written, parts))
-    filesystem.delete_dir(f"{path}/{drafts}")
-
-    header = io.StringIO()
-    csv.writer(header, lineterminator="\n").writerow(table.columns)
+    filesystem.delete_dir(resolve(drafts)[1])
     for outdated in {f"{path}/{name}" for name in earlier}.difference(parts):
-        write_file(filesystem, outdated, header.getvalue().encode())
+        write_file(filesystem, outdated, header)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
