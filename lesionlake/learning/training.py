@@ -12,6 +12,7 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from lesionlake.learning.classifier import Classifier, feature_matrix
 from lesionlake.learning.preparation import Normaliser
 from lesionlake.learning.schedule import PATIENCE, Plateau, best_epoch
 from lesionlake.operators.splits import BATCH_SIZE, EPOCHS, SEED
+from lesionlake.plans.concurrency import concurrently
 from lesionlake.plans.scratch import checkpoint, measured_checkpoint, scratch_folder
 from lesionlake.plans.tasks import sum_over_partitions
 from lesionlake.sources.filesystem import child_names, qualify
@@ -234,16 +236,23 @@ def fit_classifier(
     augmented = _ViewShards(views, n_shards, settings.n_views or settings.epochs) if views else None
     classifier = _starting_point(training, found["width"], classes, folder, settings)
 
-    records = list(classifier.notes["history"])
+    def descend(start: Classifier, sure_epochs: range, rate: float) -> Classifier:
+        current = augmented.for_first_of(sure_epochs) if augmented else training
+        return train_epoch(start, current, n_shards, sure_epochs[0], rate, settings)
+
+    records, ahead = list(classifier.notes["history"]), []
     losses = [record["val_loss"] for record in records]
     attempt = records[-1]["attempt"] + 1 if records else 1
     (validated,) = measure(classifier, shards.where("held_out"), n_shards, True)
     while upcoming := _epochs_sure_to_run(losses, settings):
         epoch, rate = upcoming[0], settings.plateau.rate_after(losses)
         record = {"epoch": epoch, "attempt": attempt, "learning_rate": rate, "start_val_loss": validated.loss}
-        current = augmented.for_first_of(upcoming) if augmented else training
-        classifier = train_epoch(classifier, current, n_shards, epoch, rate, settings)
-        trained, validated = measure(classifier, shards, n_shards, False, True)
+        classifier = ahead[0] if ahead else descend(classifier, upcoming, rate)
+        actions = [partial(measure, classifier, shards, n_shards, False, True)]
+        # The next epoch need not wait for a validation that can neither stop it nor change its rate.
+        if len(upcoming) > 1 and settings.plateau.rate_after([*losses, math.inf]) == rate:
+            actions.append(partial(descend, classifier, upcoming[1:], rate))
+        (trained, validated), *ahead = concurrently(spark, *actions)
 
         record |= trained._asdict() | {f"val_{name}": value for name, value in validated._asdict().items()}
         records.append(record)
