@@ -15,8 +15,9 @@ from lesionlake.llm.workspace import storing
 _TEXT = "coalesce(text, '')"
 _LANGUAGE = "coalesce(lang, '')"
 _WORDS = f"regexp_extract_all({_TEXT}, {WORD}, 0)"
-# What is left of a text without white space and lower-case or caseless letters, usually a twentieth of it.
-_MARKS = f"regexp_replace({_TEXT}, {literal(r'[a-z\s\p{Ll}\p{Lo}\p{M}]+')}, '')"
+# What is left of a text without spaces and lower-case or caseless letters, usually a twentieth of it.
+_MARKS = f"regexp_replace({_TEXT}, {literal(r'[a-z \p{Ll}\p{Lo}\p{M}]+')}, '')"
+_N_WHITE = rf"octet_length({_TEXT}) - octet_length(replace({_TEXT}, ' ')) + regexp_count(marks, '\\s')"
 # Capitals, digits, sentence punctuation and exclamations. Other symbols, white space and letters are the rest.
 _MARK_CLASSES = (r"\p{Lu}", r"\p{N}", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}]""", r"[!?]")
 
@@ -39,23 +40,24 @@ CHARACTER_LIMIT = DivergenceLimit(distance=0.18, min_count=100, chance=15)
 WORD_LIMIT = DivergenceLimit(distance=0.3, min_count=50, chance=6)
 
 
-def _class_counts(n_spaces: str) -> str:
-    """The number of characters in each class, given ``marks``."""
-    counted = array(f"regexp_count(marks, {literal(pattern)})" for pattern in _MARK_CLASSES)
-    symbols = "length(marks) - aggregate(counted, 0, (total, n) -> total + n)"
-    letters = f"length({_TEXT}) - length(marks) - n_spaces"
-    return let(f"concat(counted, array({symbols}, n_spaces, {letters}))", counted=counted, n_spaces=n_spaces)
+def _class_counts() -> str:
+    """The number of characters in each class, given ``marks`` and ``n_white``."""
+    symbols = "n_marks - aggregate(counted, 0, (total, n) -> total + n)"
+    return let(
+        f"concat(counted, array({symbols}, n_white, length({_TEXT}) - n_marks - n_white))",
+        counted=array(f"regexp_count(marks, {literal(pattern)})" for pattern in _MARK_CLASSES),
+        n_marks=r"length(regexp_replace(marks, '\\s', ''))",
+    )
 
 
 def _common_word_counts(common_words: str) -> str:
     """How often each common word is among ``words``, after the number of all others."""
-    # Unpacked once per row, the common words are not copied out of it for every comparison.
     return let(
         "array_prepend(counts, size(words) - size(found))",
-        common=f"transform({common_words}, word -> word)",
-        found="array_remove(transform(words, word -> array_position(common, word)), 0L)",
+        listed=f"array_join({common_words}, ',')",
+        found="filter(transform(words, word -> find_in_set(word, listed)), rank -> rank > 0)",
         ranks="array_join(transform(found, rank -> char(rank)), '')",
-        counts="transform(common, (word, i) -> size(found) - octet_length(replace(ranks, char(i + 1), '')))",
+        counts=f"transform({common_words}, (word, i) -> size(found) - octet_length(replace(ranks, char(i + 1))))",
     )
 
 
@@ -74,30 +76,31 @@ def jensen_shannon_distance(first: str, second: str) -> str:
 def _with_twins(ordered: str, part: str) -> str:
     """The elements of a sorted array that agree with a neighbour in ``part``, a template for an expression."""
     before, own, after = (part.format(each) for each in ("get(ordered, i - 1)", "each", "get(ordered, i + 1)"))
-    return let(f"filter(ordered, (each, i) -> {before} <=> {own} OR {after} <=> {own})", ordered=ordered)
+    return let(f"filter(ordered, (each, i) -> {before} = {own} OR {after} = {own})", ordered=ordered)
 
 
 def _words_in_repeats() -> str:
     """How many of ``words`` lie in a five-word window that occurs twice.
 
     Hashes rule out most texts and then most windows. Only the remaining suspects are compared word for word.
+    A window's hash stands at its last word, and is null if the window overhangs the text.
     """
-    extended = "zip_with({0}, slice({1}, {2} + 1, size(words)), (head, tail) -> head ^ shiftleft(tail, {2}))".format
-    placed = "sort_array(transform(windows, (hash, start) -> shiftleft(shiftright(hash, 31), 31) | start))"
-    spelled = f"concat_ws(' ', {', '.join(f'words[start + {shift}]' for shift in range(5))})"
-    compared = f"sort_array(transform(suspects, start -> named_struct('spelled', {spelled}, 'start', start)))"
+    extended = "zip_with({0}, array_repeat(bigint(NULL), {2}) || {1}, (own, before) -> own ^ (before << {2}))".format
+    placed = "sort_array(transform(windows, (hash, last) -> shiftleft(shiftright(hash, 31), 31) | last))"
+    spelled = f"concat_ws(' ', {', '.join(f'words[last - {back}]' for back in range(5))})"
+    compared = f"sort_array(transform(suspects, last -> named_struct('spelled', {spelled}, 'last', last)))"
     covered = let(
         "aggregate(gains, 0, (total, gain) -> total + gain)",
         suspects=f"transform({_with_twins(placed, 'shiftright({}, 31)')}, each -> int(each & {2**31 - 1}))",
-        repeated=f"sort_array({_with_twins(compared, '{}.spelled')}.start)",
-        gains="transform(repeated, (start, i) -> least(5, start - get(repeated, i - 1)))",
+        repeated=f"sort_array({_with_twins(compared, '{}.spelled')}.last)",
+        gains="transform(repeated, (last, i) -> least(5, last - get(repeated, i - 1)))",
     )
     counted = let(
-        f"IF(size(array_distinct(windows)) = size(windows), 0, {covered})",
+        f"IF(size(array_distinct(windows)) - 1 = size(words) - 4, 0, {covered})",
         ones="transform(words, word -> xxhash64(word))",
         twos=extended("ones", "ones", 1),
         fours=extended("twos", "twos", 2),
-        windows=f"slice({extended('fours', 'ones', 4)}, 1, size(words) - 4)",
+        windows=extended("fours", "ones", 4),
     )
     return f"IF(size(words) > 5, {counted}, 0)"
 
@@ -110,20 +113,21 @@ def fit_references(docs: DataFrame, n_common_words: int = 20, min_documents: int
     """
     if not 0 < n_common_words < 128:
         raise ValueError("There must be 1 to 127 common words.")
-    n_spaces = r"octet_length(text) - octet_length(regexp_replace(replace(text, ' '), '\\s', ''))"
-    histogram = let(_class_counts(n_spaces), marks=_MARKS)
+    histogram = let(_class_counts(), marks=_MARKS, n_white=_N_WHITE)
     shares = docs.where("text != ''").select(*named(lang=_LANGUAGE, shares=f"explode(array({_shares(histogram)}))"))
     medians = array(f"median(round(shares[{number}], 3))" for number in range(len(_MARK_CLASSES) + 3))
     characters = shares.groupBy("lang").agg(*named(n_documents="count(*)", class_shares=medians))
 
-    counts = docs.select(*named(lang=_LANGUAGE, word=f"explode({_WORDS})")).groupBy("lang", "word").count()
-    ranked = counts.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS rank")
-    top = ranked.where(f"rank <= {n_common_words}").groupBy("lang")
+    # Common words are looked up in a comma-separated list, so those with a comma are only counted, as null.
+    words = docs.select(*named(lang=_LANGUAGE, word=f"explode({_WORDS})"))
+    counts = words.groupBy("lang", *named(word="IF(contains(word, ','), NULL, word)")).count()
+    rank = "row_number() OVER (PARTITION BY lang ORDER BY isnull(word), count DESC, word) AS rank"
+    top = counts.selectExpr("*", rank).where(f"rank <= {n_common_words} AND word IS NOT NULL").groupBy("lang")
     common = top.agg(*named(top="array_sort(collect_list(struct(rank, word, count)))", n_common="sum(count)"))
     totals = counts.groupBy("lang").agg(*named(n_words="sum(count)"))
     joined = characters.where(f"n_documents >= {min_documents}").join(common, "lang").join(totals, "lang")
-    words = named(common_words="top.word", word_counts="array_prepend(top.count, n_words - n_common)")
-    return joined.select("lang", "class_shares", *words)
+    word_counts = "array_prepend(top.count, n_words - n_common)"
+    return joined.select("lang", "class_shares", *named(common_words="top.word", word_counts=word_counts))
 
 
 def judge_quality(
@@ -147,7 +151,7 @@ def judge_quality(
     measured = unused_name(docs, "_quality")
     fields = {
         "n_words": "bigint(size(words))",
-        "word_chars": "bigint(word_chars)",
+        "word_chars": f"bigint(length({_TEXT}) - n_white)",
         "n_symbols": "bigint(regexp_count(marks, '[#*$%&|<>]'))",
         "n_dup_lines": "bigint(size(lines) - size(array_distinct(lines)))",
         "n_repeat_words": "bigint(n_repeat_words)",
@@ -164,10 +168,10 @@ def judge_quality(
             words=_WORDS,
             marks=_MARKS,
             lines=rf"filter(split({_TEXT}, '\n'), line -> line RLIKE {WORD})",
-            word_chars="length(concat_ws('', words))",
+            n_white=_N_WHITE,
             n_repeat_words=_words_in_repeats(),
             base_failed=f"size(words) < {min_words} OR 100L * n_repeat_words > {max_repeat_percent}L * size(words)",
-            class_counts=_class_counts(f"length({_TEXT}) - word_chars"),
+            class_counts=_class_counts(),
             word_counts=_common_word_counts(f"{reference}.common_words"),
             char_distance=jensen_shannon_distance("class_counts", f"{reference}.class_shares"),
             word_distance=jensen_shannon_distance("word_counts", f"{reference}.word_counts"),
