@@ -126,7 +126,7 @@ def fit_references(docs: DataFrame, n_common_words: int = 20, min_documents: int
     common = top.agg(*named(top="array_sort(collect_list(struct(rank, word, count)))", n_common="sum(count)"))
     totals = counts.groupBy("lang").agg(*named(n_words="sum(count)"))
     joined = characters.where(f"n_documents >= {min_documents}").join(common, "lang").join(totals, "lang")
-    word_counts = "array_prepend(top.count, n_words - n_common)"
+    word_counts = "IF(lang = '', NULL, array_prepend(top.count, n_words - n_common))"
     return joined.select("lang", "class_shares", *named(common_words="top.word", word_counts=word_counts))
 
 
@@ -144,9 +144,9 @@ def judge_quality(
     five-word windows that the text repeats. Too few words or too many repeated ones make it ``base_failed``. It
     is kept if it passes that and both limits. The references are by default fitted on the documents themselves.
 
-    A null text is empty: its counts are 0, its distances null and it fails. A null ``lang`` is a language of its
-    own. In a language without a reference the distances are null and the counts alone decide. Repeated rows
-    get equal results, and an empty table gives an empty one.
+    A null text is empty: its counts are 0, its distances null and it fails. Texts with a null ``lang`` may be
+    in any, and so are compared by characters only. In a language without a reference the distances are null and
+    the counts alone decide. Repeated rows get equal results, and an empty table gives an empty one.
     """
     measured = unused_name(docs, "_quality")
     fields = {

@@ -54,6 +54,12 @@ def test_junk_is_far_from_its_language_unless_too_short_to_tell(spark):
     assert judged[50].word_distance == pytest.approx(distance(histogram, reference.word_counts))
 
 
+def test_texts_of_an_unknown_language_are_compared_by_characters_only(spark):
+    texts = [*(prose(seed, 200) for seed in range(12)), prose(1, 200)[::-1], prose(2, 200).upper()]
+    judged = in_order(judge_quality(documents(spark, texts).selectExpr("*", "string(NULL) AS lang")))
+    assert [(row.kept, row.word_distance) for row in judged] == [(True, None)] * 13 + [(False, None)]
+
+
 def test_the_distance_runs_from_zero_to_one(spark):
     pairs = [("array(1, 3)", "array(2, 6)"), ("array(0, 3)", "array(2, 0)"), ("array(0, 0)", "array(1, 1)")]
     assert spark.range(1).selectExpr(*(jensen_shannon_distance(*pair) for pair in pairs)).first() == (0, 1, None)
