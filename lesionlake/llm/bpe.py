@@ -5,8 +5,8 @@
 3. The blocks' words meet at their owners, by hash. An owner encodes each distinct one and answers every block.
 4. The answers join the stored blocks, which are bucketed and so stay in place, and are laid out by position.
 
-Decoding joins every id to the table of pieces and strings each document's pieces together again.
-Neither texts nor token ids are shuffled, and a word that fills the corpus travels once per block.
+Decoding joins every id to the broadcast table of pieces inside the task, as a row per token costs several times
+more than all the rest. Neither texts nor token ids are shuffled, and a word travels at most once per block.
 """
 
 import functools
@@ -23,8 +23,6 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from lesionlake.functions.expressions import literal, named
@@ -37,7 +35,6 @@ WORDS_PER_BLOCK = 3_000_000
 WORDS_PER_OWNER = 400_000
 _WORDS_PER_CALL = 10_000
 _WORDS_PER_BATCH = 250_000
-_TOKENS_PER_BATCH = 250_000
 
 # Leading white space, then either letters that end at a stop or everything up to the next white space.
 _WORD = literal(r"(?U)\s*+(?:\p{L}++(?=[ .,;:!?])|\S*+)")
@@ -60,14 +57,14 @@ def _check_word_by_word(definition: dict) -> None:
         raise ValueError("Only a byte-level tokenizer without a normaliser or prefix space encodes word by word.")
 
 
-def _piece_table(definition: dict) -> pa.Table:
-    """The bytes of each id. The vocabulary spells unprintable bytes with the characters from U+0100 on."""
+def _piece_table(definition: dict) -> pa.BinaryArray:
+    """The bytes of each id, in its row. A last, empty row stands for all unknown ids."""
     printable = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
     stand_ins = dict(enumerate((byte for byte in range(256) if byte not in printable), 256))
     vocabulary = definition["model"]["vocab"]
     pieces = {number: text.translate(stand_ins).encode("latin-1") for text, number in vocabulary.items()}
     pieces |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-    return pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
+    return pa.array([pieces.get(number, b"") for number in range(max(pieces) + 2)], pa.binary())
 
 
 @functools.lru_cache(maxsize=1)
@@ -178,31 +175,19 @@ def _lay_out(batches: Batches, n_owners: int) -> Batches:
             yield pa.record_batch({"doc_id": block["doc_ids"].values[start:end], "ids": ids})
 
 
-def _texts_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-    tokens = pa.concat_batches(held)
-    starts = pc.indices_nonzero(tokens["row"].is_valid()).to_numpy().astype(int)
-    pieces = pa.ListArray.from_arrays(np.append(starts, len(tokens)), tokens["piece"].fill_null(b""))
-    texts = [each.decode(errors="replace") for each in pc.binary_join(pieces, b"").to_pylist()]
-    return pa.record_batch({"row": tokens["row"].take(starts), "decoded": texts})
-
-
-def _string_together(batches: Batches) -> Batches:
-    """Turn consecutive tokens into texts. A document begins with the token that carries its ``row``."""
-    held, n_held = [], 0
-    for batch in batches:
-        if n_held >= _TOKENS_PER_BATCH and (start := pc.index(batch["row"].is_valid(), True).as_py()) >= 0:
-            yield _texts_of([*held, batch[:start]])
-            held, n_held, batch = [], 0, batch[start:]
-        held.append(batch)
-        n_held += len(batch)
-    if n_held:
-        yield _texts_of(held)
+def _join_pieces(ids: pa.ListArray, pieces: pa.BinaryArray) -> pa.StringArray:
+    unknown = len(pieces) - 1
+    found = pieces.take(np.minimum(ids.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown))
+    offsets = blocks.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, found, mask=ids.is_null()), b"")
+    texts = [each if each is None else each.decode(errors="replace") for each in joined.to_pylist()]
+    return pa.array(texts, pa.string())
 
 
 class BytePairCodec:
     """Encodes and decodes as the ``tokenizers`` library does with a file, without truncation or padding.
 
-    The application reads the file and broadcasts it and its ``pieces``, whose size is that of the vocabulary.
+    The application reads the file and broadcasts it; its size is that of the vocabulary.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, words_per_block: int = WORDS_PER_BLOCK):
@@ -211,16 +196,16 @@ class BytePairCodec:
         definition = json.loads(source)
         _check_word_by_word(definition)
         self.source: Broadcast[str] = spark.sparkContext.broadcast(source)
-        self.pieces = spark.createDataFrame(_piece_table(definition))
+        self.pieces: Broadcast[pa.BinaryArray] = spark.sparkContext.broadcast(_piece_table(definition))
         self.words_per_block = words_per_block
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Give each row's ``doc_id`` and token ``ids``.
+    def encode(self, docs: DataFrame, with_decoded: bool = False) -> DataFrame:
+        """Give each row's ``doc_id`` and token ``ids``, and on request the text ``decoded`` from those.
 
         A special token's string in a text becomes that token, and none is added. A null or empty text has no
         ids. Null and repeated ids pass through, other columns are left out, and no rows give no rows.
         """
-        source = self.source
+        source, pieces = self.source, self.pieces
         words = docs.select("doc_id", *named(words=f"regexp_extract_all({blocks.TEXT}, {_WORD}, 0)"))
         id_type = words.dtypes[0][1]
         packed = map_batches(
@@ -235,6 +220,12 @@ class BytePairCodec:
         def answer(requests: pa.Table) -> pa.Table:
             return _answer_blocks(requests, source.value)
 
+        def finish(batches: Batches) -> Batches:
+            for batch in _lay_out(batches, n_owners):
+                if with_decoded:
+                    batch = batch.append_column("decoded", _join_pieces(batch["ids"], pieces.value))
+                yield batch
+
         ask = functools.partial(_ask_owners, n_owners=n_owners)
         requests = map_batches(stored.select("block", "words"), ask, "block bigint, owner bigint, words binary")
         answers = (
@@ -243,20 +234,16 @@ class BytePairCodec:
             .applyInArrow(answer, "block bigint, owner bigint, lengths binary, ids binary")
         )
         inboxes = answers.groupBy("block").agg(*named(answers="collect_list(struct(owner, lengths, ids))"))
-        answered = stored.join(inboxes.hint("merge"), "block")
-        lay_out = functools.partial(_lay_out, n_owners=n_owners)
-        return map_batches(answered, lay_out, f"doc_id {id_type}, ids array<int>")
+        schema = f"doc_id {id_type}, ids array<int>" + (", decoded string" if with_decoded else "")
+        return map_batches(stored.join(inboxes.hint("merge"), "block"), finish, schema)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
-        """Replace ``ids`` by the text ``decoded`` from them. Other columns pass through.
+        """Add the text ``decoded`` from ``ids``, by a map-side join of each id to the broadcast table of pieces.
 
         Special tokens are spelled out, null and unknown ids are skipped, and bytes that are no UTF-8 become
-        U+FFFD. A null array gives an empty text.
+        U+FFFD. A null array gives a null text.
         """
-        rows = encoded.drop("decoded").selectExpr("struct(* EXCEPT (ids)) AS row", "ids")
-        tokens = rows.selectExpr("row", "posexplode_outer(ids) AS (place, id)")
-        # A broadcast join leaves the tokens in their task and in their order.
-        joined = tokens.join(F.broadcast(self.pieces), "id", "left")
-        marked = joined.selectExpr("IF(place > 0, NULL, row) AS row", "piece")
-        schema = StructType([marked.schema["row"]]).add("decoded", "string")
-        return map_batches(marked, _string_together, schema).select("row.*", "decoded")
+        pieces = self.pieces
+        return blocks.with_block_columns(
+            encoded, lambda ids: [_join_pieces(ids, pieces.value)], "decoded string", ids="CAST(ids AS ARRAY<INT>)"
+        )

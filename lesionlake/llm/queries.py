@@ -96,10 +96,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of both results."""
-    codec = BytePairCodec(spark)
-    described = named(n_tokens="bigint(size(ids))", ids_sha256="sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256)")
-    encoded = codec.encode(read_table(spark, folder, "documents")).select("*", *described)
-    return codec.decode(encoded).selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
+    encoded = BytePairCodec(spark).encode(read_table(spark, folder, "documents"), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        *named(
+            n_tokens="bigint(size(ids))",
+            ids_sha256="sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256)",
+            decoded_sha256="sha2(decoded, 256)",
+        ),
+    )
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
