@@ -1,5 +1,7 @@
 """Score documents for toxicity with a recurrent network that is fitted on a bounded sample of labelled ones."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from lesionlake.llm.blocks import TEXT, with_block_columns
 from lesionlake.llm.frames import DOCUMENT_KEY, unused_name
 from lesionlake.llm.toxicity_model import NetworkSettings, ToxicityModel, train
 from lesionlake.plans.scratch import checkpoint
+from lesionlake.plans.tasks import Batches, map_batches
 
 EXAMPLES_PER_LABEL = 4000
 BYTES_PER_LABEL = 10 << 20
@@ -17,7 +20,7 @@ BYTES_PER_LABEL = 10 << 20
 
 def draw_examples(
     docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL, bytes_per_label: int = BYTES_PER_LABEL
-) -> pa.Table:
+) -> DataFrame:
     """Whole texts with their ``toxic`` label: of each label, up to ``per_label`` texts and ``bytes_per_label``.
 
     They are drawn by a hash of id and text, so the sample does not depend on how the tables are stored. Labels
@@ -30,13 +33,24 @@ def draw_examples(
     drawn = [labelled.where(f"toxic = {label}").orderBy("draw", "key").limit(per_label) for label in (0, 1)]
     so_far = "sum(n_bytes) OVER (PARTITION BY toxic ORDER BY draw, key) AS so_far"
     chosen = drawn[0].union(drawn[1]).selectExpr("key", "draw", "toxic", so_far).where(f"so_far <= {bytes_per_label}")
-    examples = keyed.join(F.broadcast(chosen), "key").select("draw", "text", "toxic").distinct()
-    return examples.toArrow().sort_by("draw").drop_columns("draw")
+    return keyed.join(F.broadcast(chosen), "key").select("draw", "text", "toxic").distinct()
+
+
+def fit(examples: DataFrame, settings: NetworkSettings = NetworkSettings()) -> ToxicityModel:
+    """Train on the bounded result of ``draw_examples``, in one task, so that only the model reaches the application.
+
+    Without toxic examples, the model finds nothing toxic.
+    """
 
+    def learn(batches: Batches) -> Batches:
+        if held := list(batches):
+            sample = pa.concat_batches(held).sort_by("draw")
+            model = train(sample["text"], sample["toxic"].to_numpy(), settings)
+            pa.default_memory_pool().release_unused()
+            yield pa.record_batch({"model": [pickle.dumps(model)]})
 
-def fit(examples: pa.Table, settings: NetworkSettings = NetworkSettings()) -> ToxicityModel:
-    """Train on the result of ``draw_examples``. Without toxic examples, the model finds nothing toxic."""
-    return train(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), settings)
+    fitted = map_batches(examples.repartition(1), learn, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else train(pa.array([], pa.string()), np.empty(0), settings)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:

@@ -52,5 +52,5 @@ def test_the_sample_keeps_its_bounds_however_the_rows_are_stored(spark):
     docs = documents(spark, [f"{key:0{100 if key % 2 else 10}d}" for key in range(200)])
     labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
     first, second = (toxicity.draw_examples(rows, labels, 20, 550) for rows in (docs, docs.repartition(2, "text")))
-    assert first == second
-    assert np.bincount(first["toxic"]).tolist() == [20, 5]
+    assert in_order(first) == in_order(second)
+    assert np.bincount(first.toArrow()["toxic"]).tolist() == [20, 5]
