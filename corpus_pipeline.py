@@ -13,6 +13,9 @@ from lesionlake.llm.frames import WORD, unused_name, with_expressions
 from lesionlake.llm.queries import read_table, toxicity_model
 from lesionlake.llm.workspace import run_stages
 
+# A copy that is cut down to less than one shingle would no longer be recognised as a near duplicate.
+MIN_WORDS_LEFT = 5
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a network fitted on the labelled ones finds toxic."""
@@ -20,12 +23,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that occurred before, correct ``n_chars``, and drop documents that lose every word."""
-    n_removed = unused_name(docs, "_n_removed")
-    shorter = line_dedup.remove_repeated_chunks(docs, count_column=n_removed)
+    """Cut out lines and passages that occurred before, correct ``n_chars``, and drop what the cuts leave as scraps."""
+    counts = {column: unused_name(docs, f"_{column}") for column in ("count_column", "passage_column")}
+    is_whole = f"{' + '.join(counts.values())} = 0"
+    shorter = line_dedup.remove_repeated_chunks(docs, **counts)
     if "n_chars" in docs.columns:
-        shorter = with_expressions(shorter, n_chars=f"IF({n_removed} = 0, n_chars, length(text))")
-    return shorter.where(f"{n_removed} = 0 OR text RLIKE {WORD}").drop(n_removed)
+        shorter = with_expressions(shorter, n_chars=f"IF({is_whole}, n_chars, length(text))")
+    return shorter.where(f"{is_whole} OR regexp_count(text, {WORD}) >= {MIN_WORDS_LEFT}").drop(*counts.values())
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,13 +3,17 @@
 A rolling hash covers each line and the next. A chunk ends between the two if that hash is lower than those on
 either side, or occurs nowhere else in the corpus. Neither rule looks at positions, so a passage is cut in the
 same places wherever it stands, and the second rule also cuts exactly at its edges.
+
+Whole lines cannot show a passage that was pasted into the middle of one. What the chunks leave is therefore
+searched once more, with its lines wrapped (``wrapped_lines``).
 """
 
 from pyspark.sql import DataFrame
 
-from lesionlake.functions.expressions import literal, named, struct
-from lesionlake.llm.frames import DOCUMENT_KEY, WORD, attach, let
+from lesionlake.functions.expressions import literal, named, once, struct
+from lesionlake.llm.frames import DOCUMENT_KEY, WORD, attach, let, unused_name, with_expressions
 from lesionlake.llm.workspace import Store, workspace
+from lesionlake.llm.wrapped_lines import repeated_spans, without_passages
 from lesionlake.plans.joins import lookup
 
 # What a line is. A pattern's matches must tile the text.
@@ -72,40 +76,53 @@ def _later_copies(docs: DataFrame, chunks: DataFrame, lines: str, min_bytes: int
     return lookup(contents, earliest.where("n_copies > 1"), "content", "inner").where(f"{place} > earliest")
 
 
+def _without_lines(lines: str, removed: str) -> str:
+    shorter = let(
+        r"IF(endswith(text, '\n'), rest, regexp_replace(rest, '\n\\z', ''))",
+        lines=lines,
+        kept=f"array_except(sequence(0, size(lines) - 1), {removed})",
+        rest="array_join(transform(kept, i -> lines[i]), '')",
+    )
+    return f"IF({removed} IS NULL, text, {shorter})"
+
+
 def remove_repeated_chunks(
     docs: DataFrame,
     min_bytes: int = 40,
     paragraph_words: int = 50,
     line_pattern: str = LINES,
     count_column: str = "n_removed_lines",
+    passage_column: str = "n_removed_passages",
 ) -> DataFrame:
-    """Cut every repeated chunk but its first occurrence out of ``text``, and count the removed lines.
+    """Cut every repeated chunk but its first occurrence out of ``text``, and count the removed lines and passages.
 
     First means the smallest ``doc_id``, nulls last, and then the earliest line, so repeats within a document go
     too. A chunk counts if it has ``min_bytes`` and two lines with words. A line of more than ``paragraph_words``
-    words is an unwrapped paragraph and also a chunk by itself. With ``line_pattern=SENTENCES``, passages in the
-    middle of a line are found as well.
+    words is an unwrapped paragraph and also a chunk by itself. A passage of as many words that an earlier document
+    holds goes even if it starts or ends inside a line, provided that punctuation marks off a few words in it.
 
     Null and empty texts stay as they are, and a text that loses every line becomes empty. Rows with the same id
     and text are one document and get the same result. An empty table gives an empty one.
     """
     lines = f"regexp_extract_all(text, {literal(line_pattern)}, 0)"
+    result = unused_name(docs, "_result")
+
+    def without_chunks(found: str) -> str:
+        return _without_lines(lines, f"{found}.removed")
 
     def rewritten(found: str) -> dict[str, str]:
-        shorter = let(
-            r"IF(endswith(text, '\n'), rest, regexp_replace(rest, '\n\\z', ''))",
-            lines=lines,
-            kept=f"array_except(sequence(0, size(lines) - 1), {found}.removed)",
-            rest="array_join(transform(kept, i -> lines[i]), '')",
-        )
         return {
-            "text": f"IF({found} IS NULL, text, {shorter})",
+            result: once(without_passages(without_chunks(found), f"{found}.spans", paragraph_words)),
             count_column: f"bigint(coalesce(array_size({found}.removed), 0))",
         }
 
     with workspace(docs.sparkSession, "lines") as store:
         keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
-        chunks = _chunks(_hashed_windows(keyed, lines, paragraph_words), store)
-        copies = _later_copies(keyed, chunks, lines, min_bytes, store)
-        removed = named(removed="array_distinct(flatten(collect_list(sequence(first, last))))")
-        return attach(docs, DOCUMENT_KEY, copies.groupBy("key").agg(*removed), rewritten)
+        with workspace(docs.sparkSession, "chunks") as store_briefly:
+            chunks = _chunks(_hashed_windows(keyed, lines, paragraph_words), store_briefly)
+            copies = _later_copies(keyed, chunks, lines, min_bytes, store_briefly).groupBy("key")
+            removed = store(copies.agg(*named(removed="array_distinct(flatten(collect_list(sequence(first, last))))")))
+        left = store(attach(keyed, "key", removed, lambda found: {"text": without_chunks(found)}))
+        findings = removed.join(repeated_spans(left, paragraph_words, store), "key", "full")
+        marked = attach(docs, DOCUMENT_KEY, findings, rewritten)
+    return with_expressions(marked, text=f"{result}.text", **{passage_column: f"bigint({result}.n_cut)"}).drop(result)

@@ -56,7 +56,7 @@ JOIN sizes USING (doc_id) JOIN split USING (doc_id)"""
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every document's text without the runs of lines that occurred before."""
+    """Give every document's text without the runs of lines and the long passages that occurred before."""
     return line_dedup.remove_repeated_chunks(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 

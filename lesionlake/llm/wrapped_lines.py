@@ -1,0 +1,110 @@
+"""The part of line dedup that finds passages which start or end inside a line. Built-in functions only.
+
+Lines are wrapped after punctuation, so a passage breaks in the same places wherever it stands. A wrapped line
+whose hash recurs is an anchor. The text around it is compared, word for word, with the text around its first
+occurrence, as far as the neighbouring anchors. Overlapping matches make a passage.
+
+Places are counted in bytes, because a part of a binary value is found without walking through all of it.
+"""
+
+from pyspark.sql import DataFrame
+
+from lesionlake.functions.expressions import literal, named, struct
+from lesionlake.llm.frames import WORD, attach, let
+from lesionlake.llm.workspace import Store
+from lesionlake.plans.joins import lookup
+
+# Shorter wrapped lines recur by chance. They are still compared, as the surroundings of an anchor.
+ANCHOR_BYTES = 24
+# How many characters on either side of one anchor are compared.
+REACH = 500
+
+_WRAPPED = f"regexp_extract_all(text, {literal(r'(?:[^\n.,;:!?]++|[.,;:!?](?!\s))*+[.,;:!?]?\s*+')}, 0)"
+
+
+def _anchors(docs: DataFrame, store: Store) -> DataFrame:
+    """Per document, the sorted numbers of its wrapped lines whose hashes recur."""
+    wrapped = docs.selectExpr("key", f"posexplode({_WRAPPED}) AS (number, line)")
+    long_enough = wrapped.where(f"octet_length(line) >= {ANCHOR_BYTES}")
+    hashed = store(long_enough.selectExpr("key", "number", "xxhash64(line) AS hash"))
+    repeats = hashed.groupBy("hash").count().where("count > 1").select("hash")
+    repeated = lookup(hashed, store(repeats), "hash", "left_semi")
+    return repeated.groupBy("key").agg(*named(anchors="sort_array(collect_set(number))"))
+
+
+def _surroundings(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Per anchor, the text ``onward`` and ``backward`` from its start, and the ``step`` from the last one's."""
+    between = "IF({0} > {1}, '', array_join(transform(sequence({0}, {1}), j -> lines[j]), ''))".format
+
+    def within_reach(text: str) -> str:
+        return f"regexp_extract({text}, {literal(rf'(?s)^.{{0,{REACH}}}(?!\S)')}, 0)"
+
+    described = let(
+        struct(
+            number="number",
+            hash="xxhash64(lines[number])",
+            step="octet_length(behind)",
+            backward=within_reach(f"reverse(right(behind, {REACH + 1}))"),
+            onward=f"lines[number] || {within_reach(f'left(ahead, {REACH + 1})')}",
+        ),
+        behind=between("coalesce(get(anchors, i - 1), 0)", "number - 1"),
+        ahead=between("number + 1", "coalesce(get(anchors, i + 1), size(lines) - 1)"),
+    )
+    marked = attach(docs, "key", anchors, lambda found: {"anchors": f"{found}.anchors"}).where("anchors IS NOT NULL")
+    return marked.selectExpr("key", f"inline({let(f'transform(anchors, (number, i) -> {described})', lines=_WRAPPED)})")
+
+
+def _common_bytes(own: str, other: str) -> str:
+    """The size of the whole words with which two texts both start, and of the white space before each."""
+    spaced_word = literal(r"\G\s*+\S++")
+    return let(
+        "octet_length(array_join(slice(own, 1, int(array_position(agree, false)) - 1), ''))",
+        own=f"regexp_extract_all({own}, {spaced_word}, 0)",
+        agree=f"zip_with(own, regexp_extract_all({other}, {spaced_word}, 0), (a, b) -> a <=> b) || array(false)",
+    )
+
+
+def _matches(surroundings: DataFrame) -> DataFrame:
+    """The bytes from ``start`` to ``stop`` around each anchor that an earlier document has too."""
+    first = named(earliest="min(struct(struct(isnull(key.doc_id), key) AS document, backward, onward))")
+    compared = lookup(surroundings, surroundings.groupBy("hash").agg(*first), "hash", "inner")
+    is_later = "struct(isnull(key.doc_id), key) > earliest.document"
+    sizes = {way: f"IF({is_later}, {_common_bytes(way, f'earliest.{way}')}, 0)" for way in ("backward", "onward")}
+    measured = compared.select("key", "number", "step", *named(**sizes))
+    placed = measured.selectExpr("*", "sum(step) OVER (PARTITION BY key ORDER BY number) AS place")
+    return placed.where("onward > 0").selectExpr("key", "place - backward AS start", "place + onward AS stop")
+
+
+def repeated_spans(docs: DataFrame, more_words_than: int, store: Store) -> DataFrame:
+    """For the documents ``(key, text)``, the sorted ``spans`` that earlier ones hold and that may be long enough."""
+    along = "PARTITION BY key ORDER BY start, stop"
+    reached = f"max(stop) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    matches = _matches(store(_surroundings(docs, _anchors(docs, store))))
+    opened = matches.selectExpr("*", f"coalesce(start > {reached}, true) AS opens")
+    runs = opened.selectExpr("*", f"count_if(opens) OVER ({along}) AS run").groupBy("key", "run")
+    spans = runs.agg(*named(start="int(min(start))", stop="int(max(stop))"))
+    roomy = spans.where(f"stop - start > {2 * more_words_than}")
+    return roomy.groupBy("key").agg(*named(spans="sort_array(collect_list(struct(start, stop)))"))
+
+
+def _excerpt(start: str, stop: str) -> str:
+    return f"string(substring(bytes, {start} + 1, {stop} - {start}))"
+
+
+def without_passages(text: str, spans: str, more_words_than: int) -> str:
+    """SQL for a struct of the ``text`` without those ``spans`` that have enough words, and their number ``n_cut``.
+
+    A cut takes along the spaces before it or, if there are none, the white space after it.
+    """
+    tidied = let(
+        "IF(i < size(cuts), rtrim(rest), rest)",
+        rest=r"IF(i = 0 OR endswith(get(parts, i - 1), ' '), part, regexp_replace(part, '^\\s+', ''))",
+    )
+    kept = _excerpt("coalesce(get(cuts, i - 1).stop, 0)", "coalesce(get(cuts, i).start, length(bytes))")
+    shortened = let(
+        struct(text=f"array_join(transform(parts, (part, i) -> {tidied}), '')", n_cut="size(cuts)"),
+        bytes=f"binary({text})",
+        cuts=f"filter({spans}, cut -> regexp_count({_excerpt('cut.start', 'cut.stop')}, {WORD}) > {more_words_than})",
+        parts=f"transform(sequence(0, size(cuts)), i -> {kept})",
+    )
+    return f"IF({spans} IS NULL, {struct(text=text, n_cut='0')}, {shortened})"

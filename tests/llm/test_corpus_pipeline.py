@@ -33,6 +33,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path, monkeypatc
         (302, clean[2][1] + " Thanks."),
         odd[-1],
         (303, f"{prose(303, 50)} {prose(600, 20).upper()}"),
+        (304, " ".join("edited" if place in (40, 80) else word for place, word in enumerate(clean[3][1].split()))),
+        (305, f"{prose(305, 20)} {prose(4, 60)} {prose(306, 20)}"),
     ]
     labels = [(key, 0) for key, _ in clean[:120]] + [(key, 1) for key, _ in toxic[:40]]
     folder = write_tables(spark, tmp_path, clean + odd + toxic + flawed, labels, [(1, prose(600, 20))])
@@ -43,9 +45,10 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path, monkeypatc
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     result = corpus_pipeline.run(spark, folder)
-    expected = [(key, text or "") for key, text in [*clean, *odd, (300, prose(300, 40))]]
+    shortened = [(300, prose(300, 40)), (305, f"{prose(305, 20)} {prose(306, 20)}")]
+    expected = [(key, text or "") for key, text in [*clean, *odd, *shortened]]
     assert_same_rows(result.select("doc_id", "text"), expected)
-    assert list(map(len, inputs)) == [211, 161, 160, 158, 157]
+    assert list(map(len, inputs)) == [213, 163, 161, 159, 158]
     assert all(row[2:] == (len(row.text or ""), "a", "b", None) for rows in inputs for row in rows)
 
 

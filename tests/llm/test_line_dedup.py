@@ -28,7 +28,7 @@ def test_a_shifted_passage_is_removed_exactly_and_its_surroundings_stay(spark):
     texts += ["\n".join([*twice, "between", *twice, ""]), *untouched]
     expected += [(40, "\n".join([*twice, "between", ""]), 3), *((41 + n, text, 0) for n, text in enumerate(untouched))]
     result = remove_repeated_chunks(documents(spark, texts))
-    assert_same_rows(result, expected)
+    assert_same_rows(result, [(*row, 0) for row in expected])
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
@@ -52,3 +52,27 @@ def test_sentences_find_a_passage_in_the_middle_of_a_line(spark):
     texts = [f"{prose(n, 10)} {prose(7, 60)} {prose(10 + n, 10)}" for n in range(2)]
     result = in_order(remove_repeated_chunks(documents(spark, texts), line_pattern=SENTENCES))
     assert [row.text for row in result] == [texts[0], f"{prose(1, 10)} {prose(11, 10)}"]
+
+
+def test_a_passage_inside_lines_goes_to_the_word_if_it_has_over_fifty(spark, without_broadcasts):
+    chance, texts, expected, seen = random.Random(2), [], [], set()
+    across_lines = f"{prose(4, 30)}\n{prose(5, 30)}"
+    passages = [prose(1, 50), prose(2, 51).rstrip("."), prose(3, 3000), across_lines]
+    for key in range(60):
+        before, after = f"{prose(100 + key, chance.randint(1, 40))} \U0001f600{key}", f"é{key} {prose(200 + key, 7)}"
+        passage = chance.choice(passages)
+        text, shorter = chance.choice(
+            [
+                (f"{before} {passage} {after}", f"{before} {after}"),
+                (f"{before} {passage}\n{after}", f"{before}\n{after}"),
+                (f"{before}\n{passage} {after}", f"{before}\n{after}"),
+                (f"{passage} {after}", after),
+                (f"{before} {passage}", before),
+                (f"{before} {passage} {key} {passage} {after}", f"{before} {key} {after}"),
+            ]
+        )
+        goes = passage in seen and len(passage.split()) > 50
+        texts.append(text)
+        expected.append((key, shorter, 0, text.count(passage)) if goes else (key, text, 0, 0))
+        seen.add(passage)
+    assert_same_rows(remove_repeated_chunks(documents(spark, texts)), expected)
