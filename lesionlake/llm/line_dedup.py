@@ -16,20 +16,27 @@ from lesionlake.llm.workspace import Store, workspace
 from lesionlake.llm.wrapped_lines import repeated_spans, without_passages
 from lesionlake.plans.joins import lookup
 
-# What a line is. A pattern's matches must tile the text.
-LINES = r"[^\n]*+\n|[^\n]++"
+# A pattern for other lines than those that line breaks end. Its matches must tile the text.
 SENTENCES = r"(?s)(?=.).*?(?:\n|[.!?] +|\z)"
 
 
+def _lines(pattern: str | None) -> str:
+    """The lines of ``text``, each with its break. Splitting at one character is much faster than any pattern."""
+    if pattern:
+        return f"regexp_extract_all(text, {literal(pattern)}, 0)"
+    ended = r"transform(bare, (line, i) -> IF(i + 1 < size(bare), line || '\n', line))"
+    return let(f"array_remove({ended}, '')", bare=r"split(text, '\n')")
+
+
 def _without_break(text: str) -> str:
     return rf"trim(TRAILING '\n' FROM {text})"
 
 
 def _hashed_windows(docs: DataFrame, lines: str, paragraph_words: int) -> DataFrame:
-    """``(key, first, last, hash)`` for each line with its successor, and for each paragraph by itself."""
-    is_paragraph = literal(rf"^\s*+(?:\S++\s++){{{paragraph_words}}}\S")
+    """``(key, first, last, hash)`` for each line with its successor, and by itself if it may be a paragraph."""
+    is_long = rf"substring_index(line, ' ', {paragraph_words}) != line OR contains(line, '\t')"
     seam = struct(first="i", last="i + 1", hash="IF(i + 1 < size(lines), xxhash64(hashes[i], hashes[i + 1]), NULL)")
-    paragraph = struct(first="i", last="i", hash=f"IF(line RLIKE {is_paragraph}, hashes[i], NULL)")
+    paragraph = struct(first="i", last="i", hash=f"IF({is_long}, hashes[i], NULL)")
     windows = let(
         f"flatten(transform(lines, (line, i) -> array({seam}, {paragraph})))",
         lines=lines,
@@ -53,8 +60,11 @@ def _chunks(windows: DataFrame, store: Store) -> DataFrame:
     return runs.agg(*named(first="min(first)", last="max(last)")).drop("run").unionByName(paragraphs)
 
 
-def _later_copies(docs: DataFrame, chunks: DataFrame, lines: str, min_bytes: int, store: Store) -> DataFrame:
+def _later_copies(
+    docs: DataFrame, chunks: DataFrame, lines: str, min_bytes: int, paragraph_words: int, store: Store
+) -> DataFrame:
     """The chunks whose very bytes an earlier chunk has."""
+    is_paragraph = literal(rf"^\s*+(?:\S++\s++){{{paragraph_words}}}\S")
     by_document = chunks.groupBy("key").agg(*named(chunks="collect_list(struct(first, last))"))
     marked = attach(docs, "key", by_document, lambda found: {"chunks": f"{found}.chunks"})
     spelled = let(
@@ -62,14 +72,14 @@ def _later_copies(docs: DataFrame, chunks: DataFrame, lines: str, min_bytes: int
             first="chunk.first",
             last="chunk.last",
             content=_without_break("array_join(own, '')"),
-            n_filled=f"size(filter(own, line -> line RLIKE {WORD}))",
+            counts=f"IF(size(own) = 1, own[0] RLIKE {is_paragraph}, size(filter(own, line -> line RLIKE {WORD})) > 1)",
         ),
         own="transform(sequence(chunk.first, chunk.last), i -> lines[i])",
     )
     contents = store(
         marked.where("chunks IS NOT NULL")
         .selectExpr("key", f"inline({let(f'transform(chunks, chunk -> {spelled})', lines=lines)})")
-        .where(f"octet_length(content) >= {min_bytes} AND (first = last OR n_filled > 1)")
+        .where(f"octet_length(content) >= {min_bytes} AND counts")
     )
     place = "struct(isnull(key.doc_id), key, first)"
     earliest = contents.groupBy("content").agg(*named(earliest=f"min({place})", n_copies="count(*)"))
@@ -90,7 +100,7 @@ def remove_repeated_chunks(
     docs: DataFrame,
     min_bytes: int = 40,
     paragraph_words: int = 50,
-    line_pattern: str = LINES,
+    line_pattern: str | None = None,
     count_column: str = "n_removed_lines",
     passage_column: str = "n_removed_passages",
 ) -> DataFrame:
@@ -99,13 +109,13 @@ def remove_repeated_chunks(
     First means the smallest ``doc_id``, nulls last, and then the earliest line, so repeats within a document go
     too. A chunk counts if it has ``min_bytes`` and two lines with words. A line of more than ``paragraph_words``
     words is an unwrapped paragraph and also a chunk by itself. A passage of as many words that an earlier document
-    holds goes even if it starts or ends inside a line, provided that punctuation marks off a few words in it.
+    holds goes even if it starts or ends inside a line, provided that full stops, commas or line breaks mark off
+    a few words in it. There, a line break and a space count as equal.
 
     Null and empty texts stay as they are, and a text that loses every line becomes empty. Rows with the same id
     and text are one document and get the same result. An empty table gives an empty one.
     """
-    lines = f"regexp_extract_all(text, {literal(line_pattern)}, 0)"
-    result = unused_name(docs, "_result")
+    lines, result = _lines(line_pattern), unused_name(docs, "_result")
 
     def without_chunks(found: str) -> str:
         return _without_lines(lines, f"{found}.removed")
@@ -120,9 +130,9 @@ def remove_repeated_chunks(
         keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "text")
         with workspace(docs.sparkSession, "chunks") as store_briefly:
             chunks = _chunks(_hashed_windows(keyed, lines, paragraph_words), store_briefly)
-            copies = _later_copies(keyed, chunks, lines, min_bytes, store_briefly).groupBy("key")
+            copies = _later_copies(keyed, chunks, lines, min_bytes, paragraph_words, store_briefly).groupBy("key")
             removed = store(copies.agg(*named(removed="array_distinct(flatten(collect_list(sequence(first, last))))")))
-        left = store(attach(keyed, "key", removed, lambda found: {"text": without_chunks(found)}))
+        left = attach(keyed, "key", removed, lambda found: {"text": without_chunks(found)})
         findings = removed.join(repeated_spans(left, paragraph_words, store), "key", "full")
         marked = attach(docs, DOCUMENT_KEY, findings, rewritten)
     return with_expressions(marked, text=f"{result}.text", **{passage_column: f"bigint({result}.n_cut)"}).drop(result)

@@ -1,25 +1,26 @@
 """The part of line dedup that finds passages which start or end inside a line. Built-in functions only.
 
-Lines are wrapped after punctuation, so a passage breaks in the same places wherever it stands. A wrapped line
-whose hash recurs is an anchor. The text around it is compared, word for word, with the text around its first
-occurrence, as far as the neighbouring anchors. Overlapping matches make a passage.
+Lines are wrapped after full stops and commas, so a passage breaks in the same places wherever it stands. A
+wrapped line whose hash recurs is an anchor. The words around it are compared, byte for byte, with those around
+its first occurrence, as far as the neighbouring anchors. Overlapping matches make a passage.
 
 Places are counted in bytes, because a part of a binary value is found without walking through all of it.
 """
 
 from pyspark.sql import DataFrame
 
-from lesionlake.functions.expressions import literal, named, struct
+from lesionlake.functions.expressions import named, struct
 from lesionlake.llm.frames import WORD, attach, let
 from lesionlake.llm.workspace import Store
 from lesionlake.plans.joins import lookup
 
 # Shorter wrapped lines recur by chance. They are still compared, as the surroundings of an anchor.
 ANCHOR_BYTES = 24
-# How many characters on either side of one anchor are compared.
-REACH = 500
+# How many words on either side of one anchor are compared.
+REACH = 100
 
-_WRAPPED = f"regexp_extract_all(text, {literal(r'(?:[^\n.,;:!?]++|[.,;:!?](?!\s))*+[.,;:!?]?\s*+')}, 0)"
+# A line break only ever takes the place of a space, so every byte keeps its place.
+_WRAPPED = r"split(replace(replace(text, '. ', '.\n'), ', ', ',\n'), '\n')"
 
 
 def _anchors(docs: DataFrame, store: Store) -> DataFrame:
@@ -28,40 +29,37 @@ def _anchors(docs: DataFrame, store: Store) -> DataFrame:
     long_enough = wrapped.where(f"octet_length(line) >= {ANCHOR_BYTES}")
     hashed = store(long_enough.selectExpr("key", "number", "xxhash64(line) AS hash"))
     repeats = hashed.groupBy("hash").count().where("count > 1").select("hash")
-    repeated = lookup(hashed, store(repeats), "hash", "left_semi")
+    repeated = lookup(hashed, repeats, "hash", "left_semi")
     return repeated.groupBy("key").agg(*named(anchors="sort_array(collect_set(number))"))
 
 
 def _surroundings(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per anchor, the text ``onward`` and ``backward`` from its start, and the ``step`` from the last one's."""
-    between = "IF({0} > {1}, '', array_join(transform(sequence({0}, {1}), j -> lines[j]), ''))".format
-
-    def within_reach(text: str) -> str:
-        return f"regexp_extract({text}, {literal(rf'(?s)^.{{0,{REACH}}}(?!\S)')}, 0)"
-
+    between = "IF({0} > {1}, '', concat_ws(' ', transform(sequence({0}, {1}), j -> lines[j]), ''))".format
+    ahead = between("number + 1", "coalesce(get(anchors, i + 1), size(lines) - 1)")
     described = let(
         struct(
             number="number",
             hash="xxhash64(lines[number])",
             step="octet_length(behind)",
-            backward=within_reach(f"reverse(right(behind, {REACH + 1}))"),
-            onward=f"lines[number] || {within_reach(f'left(ahead, {REACH + 1})')}",
+            backward=f"substring_index(behind, ' ', -{REACH})",
+            onward=f"lines[number] || ' ' || substring_index({ahead}, ' ', {REACH})",
         ),
         behind=between("coalesce(get(anchors, i - 1), 0)", "number - 1"),
-        ahead=between("number + 1", "coalesce(get(anchors, i + 1), size(lines) - 1)"),
     )
     marked = attach(docs, "key", anchors, lambda found: {"anchors": f"{found}.anchors"}).where("anchors IS NOT NULL")
     return marked.selectExpr("key", f"inline({let(f'transform(anchors, (number, i) -> {described})', lines=_WRAPPED)})")
 
 
-def _common_bytes(own: str, other: str) -> str:
-    """The size of the whole words with which two texts both start, and of the white space before each."""
-    spaced_word = literal(r"\G\s*+\S++")
-    return let(
-        "octet_length(array_join(slice(own, 1, int(array_position(agree, false)) - 1), ''))",
-        own=f"regexp_extract_all({own}, {spaced_word}, 0)",
-        agree=f"zip_with(own, regexp_extract_all({other}, {spaced_word}, 0), (a, b) -> a <=> b) || array(false)",
+def _common_bytes(way: str) -> str:
+    """How far an anchor's surroundings agree with the earliest one's, ``onward`` or ``backward``, in whole words."""
+    words, trim = ("split({}, ' ')", "rtrim") if way == "onward" else ("reverse(split({}, ' '))", "ltrim")
+    in_part = let(
+        "rtrim(concat_ws(' ', slice(own, 1, int(array_position(agree, false)) - 1)))",
+        own=words.format(way),
+        agree=f"zip_with(own, {words.format(f'earliest.{way}')}, (a, b) -> a <=> b)",
     )
+    return f"octet_length(IF({way} = earliest.{way}, {trim}({way}), {in_part}))"
 
 
 def _matches(surroundings: DataFrame) -> DataFrame:
@@ -69,7 +67,7 @@ def _matches(surroundings: DataFrame) -> DataFrame:
     first = named(earliest="min(struct(struct(isnull(key.doc_id), key) AS document, backward, onward))")
     compared = lookup(surroundings, surroundings.groupBy("hash").agg(*first), "hash", "inner")
     is_later = "struct(isnull(key.doc_id), key) > earliest.document"
-    sizes = {way: f"IF({is_later}, {_common_bytes(way, f'earliest.{way}')}, 0)" for way in ("backward", "onward")}
+    sizes = {way: f"IF({is_later}, {_common_bytes(way)}, 0)" for way in ("backward", "onward")}
     measured = compared.select("key", "number", "step", *named(**sizes))
     placed = measured.selectExpr("*", "sum(step) OVER (PARTITION BY key ORDER BY number) AS place")
     return placed.where("onward > 0").selectExpr("key", "place - backward AS start", "place + onward AS stop")
