@@ -1,8 +1,9 @@
 """The part of line dedup that finds passages which start or end inside a line. Built-in functions only.
 
 Lines are wrapped after full stops and commas, so a passage breaks in the same places wherever it stands. A
-wrapped line whose hash recurs is an anchor. The words around it are compared, byte for byte, with those around
-its first occurrence, as far as the neighbouring anchors. Overlapping matches make a passage.
+wrapped line whose head recurs is an anchor. The words around it are compared, byte for byte, with those around
+its first occurrence, as far as the neighbouring anchors. Overlapping matches make a passage. The search is not
+exhaustive: it misses a passage without anchors, or whose anchors first occur in other surroundings.
 
 Places are counted in bytes, because a part of a binary value is found without walking through all of it.
 """
@@ -16,6 +17,8 @@ from lesionlake.plans.joins import lookup
 
 # Shorter wrapped lines recur by chance. They are still compared, as the surroundings of an anchor.
 ANCHOR_BYTES = 24
+# Only so many characters of a wrapped line are hashed, so it anchors a passage that ends inside it too.
+HEAD_LENGTH = 32
 # How many words on either side of one anchor are compared.
 REACH = 100
 
@@ -23,11 +26,15 @@ REACH = 100
 _WRAPPED = r"split(replace(replace(text, '. ', '.\n'), ', ', ',\n'), '\n')"
 
 
+def _head_hash(line: str) -> str:
+    return f"xxhash64(left({line}, {HEAD_LENGTH}))"
+
+
 def _anchors(docs: DataFrame, store: Store) -> DataFrame:
-    """Per document, the sorted numbers of its wrapped lines whose hashes recur."""
+    """Per document, the sorted numbers of its wrapped lines whose heads recur."""
     wrapped = docs.selectExpr("key", f"posexplode({_WRAPPED}) AS (number, line)")
     long_enough = wrapped.where(f"octet_length(line) >= {ANCHOR_BYTES}")
-    hashed = store(long_enough.selectExpr("key", "number", "xxhash64(line) AS hash"))
+    hashed = store(long_enough.selectExpr("key", "number", f"{_head_hash('line')} AS hash"))
     repeats = hashed.groupBy("hash").count().where("count > 1").select("hash")
     repeated = lookup(hashed, repeats, "hash", "left_semi")
     return repeated.groupBy("key").agg(*named(anchors="sort_array(collect_set(number))"))
@@ -40,7 +47,7 @@ def _surroundings(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     described = let(
         struct(
             number="number",
-            hash="xxhash64(lines[number])",
+            hash=_head_hash("lines[number]"),
             step="octet_length(behind)",
             backward=f"substring_index(behind, ' ', -{REACH})",
             onward=f"lines[number] || ' ' || substring_index({ahead}, ' ', {REACH})",
@@ -64,7 +71,7 @@ def _common_bytes(way: str) -> str:
 
 def _matches(surroundings: DataFrame) -> DataFrame:
     """The bytes from ``start`` to ``stop`` around each anchor that an earlier document has too."""
-    first = named(earliest="min(struct(struct(isnull(key.doc_id), key) AS document, backward, onward))")
+    first = named(earliest="min(struct(struct(isnull(key.doc_id), key) AS document, number, backward, onward))")
     compared = lookup(surroundings, surroundings.groupBy("hash").agg(*first), "hash", "inner")
     is_later = "struct(isnull(key.doc_id), key) > earliest.document"
     sizes = {way: f"IF({is_later}, {_common_bytes(way)}, 0)" for way in ("backward", "onward")}

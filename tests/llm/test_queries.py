@@ -10,6 +10,7 @@ from lesionlake.llm import queries
 from lesionlake.llm.bpe import default_tokenizer
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.test_pii import plain_spans
+from tests.llm.texts import split
 from tests.samples import stored_rows
 
 
@@ -29,6 +30,31 @@ def test_query_matches_its_sql(spark, tiny, query, sql):
     assert_matches_sql(query(spark, tiny), tiny, sql)
 
 
+def repeating_documents(texts: dict[int, str], n_words: int, n_distinct: int = 1) -> set[int]:
+    """Those that share a run of so many words, ``n_distinct`` or more of them different, with an earlier one."""
+    first_seen, found = {}, set()
+    for doc_id, text in sorted(texts.items()):
+        words = split(text)
+        windows = (tuple(words[start : start + n_words]) for start in range(len(words) - n_words + 1))
+        runs = [hash(window) for window in windows if len(set(window)) >= n_distinct]
+        if min([first_seen.setdefault(run, doc_id) for run in runs], default=doc_id) < doc_id:
+            found.add(doc_id)
+    return found
+
+
+def test_line_dedup_finds_nearly_all_long_passages_of_prose_and_loses_no_word(spark, small):
+    before = {row["doc_id"]: row["text"] for row in stored_rows(small, "documents")}
+    result = queries.deduplicated_lines(spark, small).collect()
+    after = {row.doc_id: row.text for row in result}
+    # A few words said over and over have no clauses to anchor on. They are left to the quality rules.
+    n_before, n_after = (len(repeating_documents(texts, 51, n_distinct=10)) for texts in (before, after))
+    assert n_after < 0.02 * n_before
+    # A passage may be pieced together from overlapping runs of two earlier documents.
+    assert {row.doc_id for row in result if row.n_removed_passages} <= repeating_documents(before, 26)
+    assert set(split(" ".join(after.values()))) == set(split(" ".join(before.values())))
+    assert all(row.text == before[row.doc_id] for row in result if not row.n_removed_lines + row.n_removed_passages)
+
+
 def test_token_digests(spark, tiny):
     tokenizer, expected = Tokenizer.from_file(default_tokenizer()), []
     for row in stored_rows(tiny, "documents"):
