@@ -122,7 +122,7 @@ def remove_repeated_chunks(
 
     def rewritten(found: str) -> dict[str, str]:
         return {
-            result: once(without_passages(without_chunks(found), f"{found}.spans", paragraph_words)),
+            result: once(without_passages(without_chunks(found), f"{found}.spans")),
             count_column: f"bigint(coalesce(array_size({found}.removed), 0))",
         }
 

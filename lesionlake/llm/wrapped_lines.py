@@ -1,11 +1,12 @@
 """The part of line dedup that finds passages which start or end inside a line. Built-in functions only.
 
-Lines are wrapped after full stops and commas, so a passage breaks in the same places wherever it stands. A
-wrapped line whose head recurs is an anchor. The words around it are compared, byte for byte, with those around
-its first occurrence, as far as the neighbouring anchors. Overlapping matches make a passage. The search is not
-exhaustive: it misses a passage without anchors, or whose anchors first occur in other surroundings.
+Lines are wrapped after full stops and commas. A wrapped line whose head recurs is an anchor, and documents without
+anchors are not searched. A window is a run of just enough words to be a passage.
 
-Places are counted in bytes, because a part of a binary value is found without walking through all of it.
+Every window that may recur is hashed and paired with the earliest one of that hash. Successive pairs are joined and
+their words compared byte for byte, so equal hashes alone cut nothing. Matches that overlap or touch make a passage.
+
+Places are counted in words, from ``start`` to just before ``stop``.
 """
 
 from pyspark.sql import DataFrame
@@ -19,85 +20,88 @@ from lesionlake.plans.joins import lookup
 ANCHOR_BYTES = 24
 # Only so many characters of a wrapped line are hashed, so it anchors a passage that ends inside it too.
 HEAD_LENGTH = 32
-# How many words on either side of one anchor are compared.
-REACH = 100
 
-# A line break only ever takes the place of a space, so every byte keeps its place.
 _WRAPPED = r"split(replace(replace(text, '. ', '.\n'), ', ', ',\n'), '\n')"
+_WORDS = f"regexp_extract_all(text, {WORD}, 0)"
+_EXCERPT = "array_join(slice(words, start + 1, stop - start), ' ')"
 
 
-def _head_hash(line: str) -> str:
-    return f"xxhash64(left({line}, {HEAD_LENGTH}))"
+def _each_window(values: str, width: int) -> str:
+    """A row for each window's ``start``. Unlike a lambda, rows keep the work on a window in generated code."""
+    return f"explode(IF(size({values}) >= {width}, sequence(0, size({values}) - {width}), NULL)) AS start"
 
 
-def _anchors(docs: DataFrame, store: Store) -> DataFrame:
-    """Per document, the sorted numbers of its wrapped lines whose heads recur."""
-    wrapped = docs.selectExpr("key", f"posexplode({_WRAPPED}) AS (number, line)")
-    long_enough = wrapped.where(f"octet_length(line) >= {ANCHOR_BYTES}")
-    hashed = store(long_enough.selectExpr("key", "number", f"{_head_hash('line')} AS hash"))
-    repeats = hashed.groupBy("hash").count().where("count > 1").select("hash")
-    repeated = lookup(hashed, repeats, "hash", "left_semi")
-    return repeated.groupBy("key").agg(*named(anchors="sort_array(collect_set(number))"))
+def _recurring(hashed: DataFrame, store: Store) -> DataFrame:
+    """The rows whose ``hash`` another row has too."""
+    hashed = store(hashed)
+    return lookup(hashed, hashed.groupBy("hash").count().where("count > 1").select("hash"), "hash", "left_semi")
 
 
-def _surroundings(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Per anchor, the text ``onward`` and ``backward`` from its start, and the ``step`` from the last one's."""
-    between = "IF({0} > {1}, '', concat_ws(' ', transform(sequence({0}, {1}), j -> lines[j]), ''))".format
-    ahead = between("number + 1", "coalesce(get(anchors, i + 1), size(lines) - 1)")
-    described = let(
-        struct(
-            number="number",
-            hash=_head_hash("lines[number]"),
-            step="octet_length(behind)",
-            backward=f"substring_index(behind, ' ', -{REACH})",
-            onward=f"lines[number] || ' ' || substring_index({ahead}, ' ', {REACH})",
-        ),
-        behind=between("coalesce(get(anchors, i - 1), 0)", "number - 1"),
-    )
-    marked = attach(docs, "key", anchors, lambda found: {"anchors": f"{found}.anchors"}).where("anchors IS NOT NULL")
-    return marked.selectExpr("key", f"inline({let(f'transform(anchors, (number, i) -> {described})', lines=_WRAPPED)})")
+def _merged(spans: DataFrame) -> DataFrame:
+    """Per document, the sorted ``spans`` that remain when those that overlap or touch are joined."""
+    along = "PARTITION BY key ORDER BY start, stop"
+    reached = f"max(stop) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opened = spans.selectExpr("*", f"coalesce(start > {reached}, true) AS opens")
+    runs = opened.selectExpr("*", f"count_if(opens) OVER ({along}) AS run").groupBy("key", "run")
+    joined = runs.agg(*named(start="int(min(start))", stop="int(max(stop))"))
+    return joined.groupBy("key").agg(*named(spans="sort_array(collect_list(struct(start, stop)))"))
 
 
-def _common_bytes(way: str) -> str:
-    """How far an anchor's surroundings agree with the earliest one's, ``onward`` or ``backward``, in whole words."""
-    words, trim = ("split({}, ' ')", "rtrim") if way == "onward" else ("reverse(split({}, ' '))", "ltrim")
-    in_part = let(
-        "rtrim(concat_ws(' ', slice(own, 1, int(array_position(agree, false)) - 1)))",
-        own=words.format(way),
-        agree=f"zip_with(own, {words.format(f'earliest.{way}')}, (a, b) -> a <=> b)",
-    )
-    return f"octet_length(IF({way} = earliest.{way}, {trim}({way}), {in_part}))"
+def _anchors(docs: DataFrame, width: int) -> DataFrame:
+    """The ``hash`` of each anchor, and the span of the windows that it stands for."""
+    wrapped = docs.selectExpr("key", "text", f"size({_WORDS}) AS stop").selectExpr("*", f"explode({_WRAPPED}) AS line")
+    long_enough = wrapped.where(f"octet_length(line) >= {ANCHOR_BYTES} AND stop >= {width}")
+    return long_enough.selectExpr("key", "0 AS start", "stop", f"xxhash64(left(line, {HEAD_LENGTH})) AS hash")
 
 
-def _matches(surroundings: DataFrame) -> DataFrame:
-    """The bytes from ``start`` to ``stop`` around each anchor that an earlier document has too."""
-    first = named(earliest="min(struct(struct(isnull(key.doc_id), key) AS document, number, backward, onward))")
-    compared = lookup(surroundings, surroundings.groupBy("hash").agg(*first), "hash", "inner")
-    is_later = "struct(isnull(key.doc_id), key) > earliest.document"
-    sizes = {way: f"IF({is_later}, {_common_bytes(way)}, 0)" for way in ("backward", "onward")}
-    measured = compared.select("key", "number", "step", *named(**sizes))
-    placed = measured.selectExpr("*", "sum(step) OVER (PARTITION BY key ORDER BY number) AS place")
-    return placed.where("onward > 0").selectExpr("key", "place - backward AS start", "place + onward AS stop")
+def _surroundings(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The ``text`` of each ``stretch`` that the anchors' windows cover. Stretches sort by document, nulls last."""
+    marked = attach(docs, "key", _merged(anchors), lambda found: {"spans": f"{found}.spans"})
+    worded = marked.where("spans IS NOT NULL").selectExpr("key", "spans", f"{_WORDS} AS words")
+    stretch = struct(document=struct(is_last="isnull(key.doc_id)", key="key"), origin="start")
+    return worded.selectExpr("key", "words", "inline(spans)").select(*named(stretch=stretch, text=_EXCERPT))
+
+
+def _hashed_windows(stretches: DataFrame, width: int) -> DataFrame:
+    """``(stretch, start, hash)`` for every window."""
+    hashed = stretches.selectExpr("stretch", "transform(split(text, ' '), word -> xxhash64(word)) AS hashes")
+    windows = hashed.selectExpr("*", _each_window("hashes", width))
+    return windows.selectExpr("stretch", "start", f"xxhash64(slice(hashes, start + 1, {width})) AS hash")
+
+
+def _likely_matches(windows: DataFrame, width: int) -> DataFrame:
+    """Per stretch, the ``spans`` whose window hashes an earlier document has, and those that they seem to repeat."""
+    earliest = windows.groupBy("hash").agg(*named(earliest="min(struct(stretch, start))"))
+    later = lookup(windows, earliest, "hash", "inner").where("stretch.document > earliest.stretch.document")
+    pairs = later.selectExpr("stretch", "start", "earliest.stretch AS source", "earliest.start - start AS shift")
+    run = "start - row_number() OVER (PARTITION BY stretch ORDER BY source, shift, start) AS run"
+    runs = pairs.selectExpr("*", run).groupBy("stretch", "source", "shift", "run")
+    joined = runs.agg(*named(start="min(start)", stop=f"max(start) + {width}"))
+    original = struct(stretch="source", start="start + shift", stop="stop + shift")
+    sides = joined.selectExpr(f"inline(array(struct(stretch, start, stop), {original}))")
+    return sides.groupBy("stretch").agg(*named(spans="collect_set(struct(start, stop))"))
+
+
+def _matches(stretches: DataFrame, likely: DataFrame, store: Store) -> DataFrame:
+    """``(key, start, stop)`` for the likely matches whose very words an earlier document has."""
+    worded = stretches.join(likely, "stretch").selectExpr("stretch", "spans", "split(text, ' ') AS words")
+    places = named(document="stretch.document", start="stretch.origin + start", stop="stretch.origin + stop")
+    contents = store(worded.selectExpr("stretch", "words", "inline(spans)").select(*named(content=_EXCERPT), *places))
+    earliest = contents.groupBy("content").agg(*named(earliest="min(document)"))
+    later = lookup(contents, earliest, "content", "inner").where("document > earliest")
+    return later.select("document.key", "start", "stop")
 
 
 def repeated_spans(docs: DataFrame, more_words_than: int, store: Store) -> DataFrame:
-    """For the documents ``(key, text)``, the sorted ``spans`` that earlier ones hold and that may be long enough."""
-    along = "PARTITION BY key ORDER BY start, stop"
-    reached = f"max(stop) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    matches = _matches(store(_surroundings(docs, _anchors(docs, store))))
-    opened = matches.selectExpr("*", f"coalesce(start > {reached}, true) AS opens")
-    runs = opened.selectExpr("*", f"count_if(opens) OVER ({along}) AS run").groupBy("key", "run")
-    spans = runs.agg(*named(start="int(min(start))", stop="int(max(stop))"))
-    roomy = spans.where(f"stop - start > {2 * more_words_than}")
-    return roomy.groupBy("key").agg(*named(spans="sort_array(collect_list(struct(start, stop)))"))
+    """For the documents ``(key, text)``, the sorted ``spans`` of the long runs of words that earlier ones hold."""
+    width = more_words_than + 1
+    stretches = store(_surroundings(docs, _recurring(_anchors(docs, width), store)))
+    windows = store(_recurring(_hashed_windows(stretches, width), store))
+    return _merged(_matches(stretches, _likely_matches(windows, width), store))
 
 
-def _excerpt(start: str, stop: str) -> str:
-    return f"string(substring(bytes, {start} + 1, {stop} - {start}))"
-
-
-def without_passages(text: str, spans: str, more_words_than: int) -> str:
-    """SQL for a struct of the ``text`` without those ``spans`` that have enough words, and their number ``n_cut``.
+def without_passages(text: str, spans: str) -> str:
+    """SQL for a struct of the ``text`` without the ``spans``, and their number ``n_cut``.
 
     A cut takes along the spaces before it or, if there are none, the white space after it.
     """
@@ -105,11 +109,17 @@ def without_passages(text: str, spans: str, more_words_than: int) -> str:
         "IF(i < size(cuts), rtrim(rest), rest)",
         rest=r"IF(i = 0 OR endswith(get(parts, i - 1), ' '), part, regexp_replace(part, '^\\s+', ''))",
     )
-    kept = _excerpt("coalesce(get(cuts, i - 1).stop, 0)", "coalesce(get(cuts, i).start, length(bytes))")
+    kept = let(
+        "array_join(transform(sequence(since, upto), j -> IF(j < upto, gaps[j] || words[j], gaps[j])), '')",
+        since="coalesce(get(cuts, i - 1).stop, 0)",
+        upto="coalesce(get(cuts, i).start, size(words))",
+    )
     shortened = let(
         struct(text=f"array_join(transform(parts, (part, i) -> {tidied}), '')", n_cut="size(cuts)"),
-        bytes=f"binary({text})",
-        cuts=f"filter({spans}, cut -> regexp_count({_excerpt('cut.start', 'cut.stop')}, {WORD}) > {more_words_than})",
+        whole=text,
+        cuts=spans,
+        words=f"regexp_extract_all(whole, {WORD}, 0)",
+        gaps=f"split(whole, {WORD})",
         parts=f"transform(sequence(0, size(cuts)), i -> {kept})",
     )
     return f"IF({spans} IS NULL, {struct(text=text, n_cut='0')}, {shortened})"

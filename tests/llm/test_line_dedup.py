@@ -76,3 +76,22 @@ def test_a_passage_inside_lines_goes_to_the_word_if_it_has_over_fifty(spark, wit
         expected.append((key, shorter, 0, text.count(passage)) if goes else (key, text, 0, 0))
         seen.add(passage)
     assert_same_rows(remove_repeated_chunks(documents(spark, texts)), expected)
+
+
+def pasted(passages: list[str], first_key: int) -> tuple[list[str], list[tuple]]:
+    """Texts with a passage each in the middle of a line, and the rows that are left if only first copies stay."""
+    texts, expected = [], []
+    for key, passage in enumerate(passages, first_key):
+        before, after = f"{prose(1000 + key, 1 + key % 40)} <{key}", f"{key}> {prose(2000 + key, 5)}"
+        texts.append(f"{before} {passage} {after}")
+        goes = passage in passages[: key - first_key]
+        expected.append((key, f"{before} {after}", 0, 1) if goes else (key, texts[-1], 0, 0))
+    return texts, expected
+
+
+def test_copies_go_although_a_variant_or_their_single_sentences_came_first(spark):
+    varied, sentences = prose(1, 90).split(), [prose(seed, 10) for seed in range(10, 40)]
+    earlier = [" ".join([*varied[:48], "changed", *varied[49:]]), *sentences]
+    texts, expected = pasted([" ".join(varied), " ".join(sentences)] * 20, len(earlier))
+    untouched = [(key, text, 0, 0) for key, text in enumerate(earlier)]
+    assert_same_rows(remove_repeated_chunks(documents(spark, earlier + texts)), untouched + expected)
