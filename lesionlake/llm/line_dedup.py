@@ -5,15 +5,15 @@ either side, or occurs nowhere else in the corpus. Neither rule looks at positio
 same places wherever it stands, and the second rule also cuts exactly at its edges.
 
 Whole lines cannot show a passage that was pasted into the middle of one. What the chunks leave is therefore
-searched once more, with its lines wrapped (``wrapped_lines``).
+searched once more, word by word (``passages``).
 """
 
 from pyspark.sql import DataFrame
 
 from lesionlake.functions.expressions import literal, named, once, struct
 from lesionlake.llm.frames import DOCUMENT_KEY, WORD, attach, let, unused_name, with_expressions
+from lesionlake.llm.passages import repeated_spans, without_passages
 from lesionlake.llm.workspace import Store, workspace
-from lesionlake.llm.wrapped_lines import repeated_spans, without_passages
 from lesionlake.plans.joins import lookup
 
 # A pattern for other lines than those that line breaks end. Its matches must tile the text.
@@ -109,8 +109,7 @@ def remove_repeated_chunks(
     First means the smallest ``doc_id``, nulls last, and then the earliest line, so repeats within a document go
     too. A chunk counts if it has ``min_bytes`` and two lines with words. A line of more than ``paragraph_words``
     words is an unwrapped paragraph and also a chunk by itself. A passage of as many words that an earlier document
-    holds goes even if it starts or ends inside a line, provided that full stops, commas or line breaks mark off
-    a few words in it. There, a line break and a space count as equal.
+    holds goes even if it starts or ends inside a line. There, all white space between words counts as equal.
 
     Null and empty texts stay as they are, and a text that loses every line becomes empty. Rows with the same id
     and text are one document and get the same result. An empty table gives an empty one.

@@ -1,10 +1,11 @@
 """The part of line dedup that finds passages which start or end inside a line. Built-in functions only.
 
-Lines are wrapped after full stops and commas. A wrapped line whose head recurs is an anchor, and documents without
-anchors are not searched. A window is a run of just enough words to be a passage.
+A window is a run of just enough words to be a passage. Its anchor is the third of it that starts with the lowest
+word hash, the leftmost if there are several (winnowing). That depends on the window's words alone, so equal windows
+have equal anchors, however they are punctuated. Neighbours mostly share theirs, so there are few to count.
 
-Every window that may recur is hashed and paired with the earliest one of that hash. Successive pairs are joined and
-their words compared byte for byte, so equal hashes alone cut nothing. Matches that overlap or touch make a passage.
+Every window whose anchor recurs is hashed and paired with the earliest one of that hash. Successive pairs are joined
+and their words compared byte for byte, so equal hashes alone cut nothing. Matches that overlap or touch make a passage.
 
 Places are counted in words, from ``start`` to just before ``stop``.
 """
@@ -16,12 +17,6 @@ from lesionlake.llm.frames import WORD, attach, let
 from lesionlake.llm.workspace import Store
 from lesionlake.plans.joins import lookup
 
-# Shorter wrapped lines recur by chance. They are still compared, as the surroundings of an anchor.
-ANCHOR_BYTES = 24
-# Only so many characters of a wrapped line are hashed, so it anchors a passage that ends inside it too.
-HEAD_LENGTH = 32
-
-_WRAPPED = r"split(replace(replace(text, '. ', '.\n'), ', ', ',\n'), '\n')"
 _WORDS = f"regexp_extract_all(text, {WORD}, 0)"
 _EXCERPT = "array_join(slice(words, start + 1, stop - start), ' ')"
 
@@ -48,10 +43,19 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def _anchors(docs: DataFrame, width: int) -> DataFrame:
-    """The ``hash`` of each anchor, and the span of the windows that it stands for."""
-    wrapped = docs.selectExpr("key", "text", f"size({_WORDS}) AS stop").selectExpr("*", f"explode({_WRAPPED}) AS line")
-    long_enough = wrapped.where(f"octet_length(line) >= {ANCHOR_BYTES} AND stop >= {width}")
-    return long_enough.selectExpr("key", "0 AS start", "stop", f"xxhash64(left(line, {HEAD_LENGTH})) AS hash")
+    """The ``hash`` of each anchor, and a span that covers the windows which choose it."""
+    length = max(width // 3, 1)
+    n_choices = width - length + 1
+    worded = docs.selectExpr("key", f"{_WORDS} AS words")
+    ranked = worded.selectExpr("*", "transform(words, word -> hash(word)) AS ranks")
+    # The choice changes when the chosen word drops out, which wins ties, or when a lower one comes in.
+    outer = f"least(get(ranks, start - 1) - 1L, ranks[start + {n_choices - 1}])"
+    is_new = f"start = 0 OR coalesce({outer} < array_min(slice(ranks, start + 1, {n_choices - 1})), true)"
+    firsts = ranked.selectExpr("*", _each_window("ranks", width)).where(is_new)
+    choices = f"slice(ranks, start + 1, {n_choices})"
+    placed = firsts.selectExpr("*", f"start + int(array_position({choices}, array_min({choices}))) - 1 AS place")
+    anchor = named(stop=f"least(place + {width}, size(words))", hash=f"xxhash64(slice(words, place + 1, {length}))")
+    return placed.select("key", "start", *anchor)
 
 
 def _surroundings(docs: DataFrame, anchors: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ import random
 
 from lesionlake.llm import line_dedup
 from lesionlake.llm.line_dedup import SENTENCES, remove_repeated_chunks
+from lesionlake.llm.passages import _hashed_windows
 from tests.compare import assert_same_rows
-from tests.llm.texts import documents, in_order, prose
+from tests.llm.texts import documents, in_order, prose, split, words
 
 
 def lines(first_seed: int, count: int) -> list[str]:
@@ -95,3 +96,32 @@ def test_copies_go_although_a_variant_or_their_single_sentences_came_first(spark
     texts, expected = pasted([" ".join(varied), " ".join(sentences)] * 20, len(earlier))
     untouched = [(key, text, 0, 0) for key, text in enumerate(earlier)]
     assert_same_rows(remove_repeated_chunks(documents(spark, earlier + texts)), untouched + expected)
+
+
+def test_a_passage_goes_however_it_is_punctuated(spark):
+    chance = random.Random(3)
+    passages = [gap.join(words(chance, n)) for gap in (" ", ", ", "? ", "! ", "; ", ": ", "\t") for n in (51, 300)]
+    texts, expected = pasted([*passages, " ".join(["la"] * 51)] * 4, 0)
+    assert_same_rows(remove_repeated_chunks(documents(spark, texts)), expected)
+
+
+def test_exactly_the_words_of_runs_that_earlier_documents_hold_go(spark):
+    chance, texts, expected, seen = random.Random(4), [], [], set()
+    sources = [words(chance, 400), chance.choices("ab", k=400), ["x", "y", "z"] * 130]
+    for key in range(150):
+        own = [f"<{key}>"]
+        for start in chance.choices(range(300), k=3):
+            own += chance.choice(sources)[start : start + chance.randint(20, 90)]
+        runs = [tuple(own[start : start + 51]) for start in range(len(own) - 50)]
+        cut = {start + step for start, run in enumerate(runs) if run in seen for step in range(51)}
+        texts.append(" ".join(own))
+        expected.append([word for place, word in enumerate(own) if place not in cut])
+        seen.update(runs)
+    assert [split(row.text) for row in in_order(remove_repeated_chunks(documents(spark, texts)))] == expected
+
+
+def test_equal_window_hashes_are_not_enough(spark, monkeypatch):
+    clashing, target = ("* EXCEPT (hash)", "0 AS hash"), "lesionlake.llm.passages._hashed_windows"
+    monkeypatch.setattr(target, lambda *given: _hashed_windows(*given).selectExpr(*clashing))
+    texts = [f"<{key} {prose(1, 50)} {key}>" for key in range(3)]
+    assert [row.text for row in in_order(remove_repeated_chunks(documents(spark, texts)))] == texts

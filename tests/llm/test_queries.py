@@ -42,13 +42,11 @@ def repeating_documents(texts: dict[int, str], n_words: int, n_distinct: int = 1
     return found
 
 
-def test_line_dedup_finds_nearly_all_long_passages_of_prose_and_loses_no_word(spark, small):
+def test_line_dedup_finds_all_long_passages_and_loses_no_word(spark, small):
     before = {row["doc_id"]: row["text"] for row in stored_rows(small, "documents")}
     result = queries.deduplicated_lines(spark, small).collect()
     after = {row.doc_id: row.text for row in result}
-    # A few words said over and over have no clauses to anchor on. They are left to the quality rules.
-    n_before, n_after = (len(repeating_documents(texts, 51, n_distinct=10)) for texts in (before, after))
-    assert n_after < 0.02 * n_before
+    assert repeating_documents(before, 51) and not repeating_documents(after, 51)
     # A passage may be pieced together from overlapping runs of two earlier documents.
     assert {row.doc_id for row in result if row.n_removed_passages} <= repeating_documents(before, 26)
     assert set(split(" ".join(after.values()))) == set(split(" ".join(before.values())))
