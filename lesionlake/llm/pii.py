@@ -22,7 +22,7 @@ from lesionlake.llm.blocks import TEXT, blocks_of, with_block_columns
 from lesionlake.llm.frames import DOCUMENT_KEY, attach, unused_name
 from lesionlake.llm.identifiers import DETECTORS, Detector, Mention, find_mentions
 from lesionlake.llm.words import hash_strings, lower_case_words, sorted_distinct, word_spans
-from lesionlake.llm.workspace import workspace
+from lesionlake.llm.workspace import Store, workspace
 from lesionlake.plans.joins import lookup
 from lesionlake.plans.tasks import Batches, map_batches
 
@@ -31,7 +31,7 @@ TERM = "term"
 
 @dataclass(frozen=True)
 class Policy:
-    """A term occurs with an entity if it stands within ``context_words`` of a mention.
+    """A term occurs with an entity if it stands anywhere in a document that mentions the entity.
 
     Fewer than ``min_documents`` such documents are no evidence, as any rare word would seem to tell everything.
     A term's generalisation is its entry in ``broader``, by lower-case word, or else its first letters and a star.
@@ -39,7 +39,6 @@ class Policy:
 
     max_disclosure: float = 0.9
     min_documents: int = 3
-    context_words: int = 10
     broader: Mapping[str, str] = field(default_factory=dict)
     stem_length: int = 3
     detectors: Sequence[Detector] = DETECTORS
@@ -84,38 +83,65 @@ def _document_frequencies(docs: DataFrame, policy: Policy) -> DataFrame:
     return counted.groupBy("term").agg(*named(n_term="sum(n_documents)")).where(f"n_term >= {policy.min_documents}")
 
 
-def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """For each document and entity in it, the ``terms`` near its mentions, and their generalisations."""
+def _mentioning(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The documents that mention any ``entities``, with the distinct hashes of those."""
 
     def gather(batches: Batches) -> Batches:
         for block in blocks_of(batches):
-            mentions = find_mentions(block["text"], policy.detectors)
-            if not mentions:
-                continue
-            terms, near = _Terms(block["text"].take(list(mentions)), policy), {}
-            for (row, own), (codes, spans) in zip(mentions.items(), terms.outside(list(mentions.values()))):
-                for mention, place in zip(own, np.searchsorted(spans[:, 0], [mention.start for mention in own])):
-                    around = codes[max(place - policy.context_words, 0) : place + policy.context_words]
-                    found = near.setdefault((row, f"{mention.kind}:{mention.entity}"), [])
-                    found += [terms.hashes[around], terms.general_hashes[terms.general_codes[around]]]
-            rows, entities = zip(*near)
-            contexts = pa.array([sorted_distinct(np.concatenate(each)) for each in near.values()], pa.list_(pa.int64()))
-            entity_hashes = hash_strings(pa.array(entities)).view(np.int64)
-            yield pa.record_batch({"key": block["key"].take(list(rows)), "entity": entity_hashes, "terms": contexts})
-
-    return map_batches(docs, gather, f"key {dict(docs.dtypes)['key']}, entity bigint, terms array<bigint>")
-
-
-def _telling_terms(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
+            if mentions := find_mentions(block["text"], policy.detectors):
+                names = pa.array([list({f"{each.kind}:{each.entity}" for each in own}) for own in mentions.values()])
+                entities = pa.ListArray.from_arrays(names.offsets, hash_strings(names.values).view(np.int64))
+                yield block.take(list(mentions)).append_column("entities", entities)
+
+    return map_batches(docs, gather, f"key {dict(docs.dtypes)['key']}, text string, entities array<bigint>")
+
+
+def _recurring_entities(mentioning: DataFrame, policy: Policy) -> DataFrame:
+    """``(key, entity, n_entity)`` for the entities in enough documents.
+
+    The same terms disclose all entities that occur in the very same documents, as in copies of an address list,
+    so one of them stands for the others.
+    """
+    mentions = mentioning.selectExpr("key", "explode(entities) AS entity")
+    spread = named(n_entity="count(*)", documents="sum(CAST(xxhash64(key) AS DECIMAL(28)))")
+    recurring = mentions.groupBy("entity").agg(*spread).where(f"n_entity >= {policy.min_documents}")
+    chosen = recurring.groupBy("n_entity", "documents").agg(*named(entity="min(entity)"))
+    return lookup(mentions, chosen.drop("documents"), "entity", "inner")
+
+
+def _distinct_terms(docs: DataFrame, policy: Policy) -> DataFrame:
+    """``(key, term)`` for every term of each document, and for their generalisations."""
+
+    def gather(batches: Batches) -> Batches:
+        for block in blocks_of(batches):
+            terms = _Terms(block["text"], policy)
+            both = np.column_stack([terms.hashes, terms.general_hashes[terms.general_codes]])[terms.words.codes]
+            own = [sorted_distinct(both[start:end].ravel()) for start, end in pairwise(terms.words.offsets)]
+            yield pa.record_batch({"key": block["key"], "terms": pa.array(own, pa.list_(pa.int64()))})
+
+    listed = map_batches(docs.select("key", "text"), gather, f"key {dict(docs.dtypes)['key']}, terms array<bigint>")
+    return listed.selectExpr("key", "explode(terms) AS term")
+
+
+def _telling_terms(docs: DataFrame, policy: Policy, store: Store) -> DataFrame:
     """Per document, the terms that disclose too much of an entity in it."""
-    mentioned = contexts.groupBy("entity").agg(*named(n_entity="count(*)"))
-    recurring = lookup(contexts, mentioned.where(f"n_entity >= {policy.min_documents}"), "entity", "inner")
-    met = recurring.selectExpr("key", "explode(transform(terms, term -> struct(entity, n_entity, term))) AS pair")
-    together = met.groupBy("pair").count().where(f"count >= {policy.min_documents}").select("*", "pair.*")
     n_documents = double(docs.count())
-    disclosure = f"try_divide(ln({n_documents} * count / n_entity / n_term), ln({n_documents} / n_entity))"
-    measured = lookup(together, _document_frequencies(docs, policy), "term", "inner")
-    telling = measured.where(f"{disclosure} > {double(policy.max_disclosure)}").select("pair")
+
+    def tells(n_both: str, n_term: str) -> str:
+        disclosure = f"try_divide(ln({n_documents} * {n_both} / n_entity / {n_term}), ln({n_documents} / n_entity))"
+        return f"{disclosure} > {double(policy.max_disclosure)}"
+
+    mentioning = store(_mentioning(docs, policy))
+    recurring = store(_recurring_entities(mentioning, policy))
+    terms = _distinct_terms(lookup(mentioning, recurring.select("key").distinct(), "key", "left_semi"), policy)
+    counted = lookup(terms, _document_frequencies(docs, policy), "term", "inner")
+    by_document = counted.groupBy("key").agg(*named(terms="collect_set(struct(term, n_term))"))
+    # A pair shares no more documents than its rarer part has. If even so many would not tell, it needs no count.
+    possible = f"filter(terms, own -> {tells('least(n_entity, own.n_term)', 'own.n_term')})"
+    paired = lookup(recurring, by_document, "key", "inner").selectExpr("* EXCEPT (terms)", f"inline({possible})")
+    met = store(paired.selectExpr("key", "struct(entity, n_entity, term, n_term) AS pair"))
+    together = met.groupBy("pair").count().where(f"count >= {policy.min_documents}").select("*", "pair.*")
+    telling = together.where(tells("count", "n_term")).select("pair")
     return lookup(met, telling, "pair", "left_semi").groupBy("key").agg(*named(terms="collect_set(pair.term)"))
 
 
@@ -156,7 +182,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     telling = unused_name(docs, "_telling")
     keyed = docs.select(*named(key=DOCUMENT_KEY, text=TEXT))
     with workspace(docs.sparkSession, "contexts") as store:
-        found_terms = _telling_terms(keyed, store(_contexts(keyed, policy)), policy)
+        found_terms = _telling_terms(keyed, policy, store)
         marked = attach(docs, DOCUMENT_KEY, found_terms, lambda found: {telling: f"{found}.terms"})
     outputs = "spans array<struct<kind: string, start: bigint, end: bigint>>, sanitised string"
     return with_block_columns(

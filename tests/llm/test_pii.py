@@ -63,3 +63,15 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, withou
     assert spans == [*terms, ("email", "ada@example.org"), ("term", "LOTHWICK")]
     assert result[3].sanitised == "the Quux of +[CARD] and [IP]"
     assert all(row.sanitised == row.text and row.spans == [] for row in result[8:])
+
+
+def test_a_term_tells_however_far_it_stands_from_the_entity(spark):
+    body = prose(1, 300)
+    letters = [f"Zanzibar {body} ada@example.org 10.0.0.1"] * 3 + [f"bo@example.org {body} Quux"] * 4
+    # As rare as the entity, but mostly found elsewhere.
+    unrelated = [f"Lothwick {body} cy@example.org", *[f"{body} cy@example.org", "Lothwick"] * 2]
+    result = in_order(sanitise(documents(spark, letters + unrelated + [body] * 100)))
+
+    cleaned = [f"[REMOVED] {body} [EMAIL] [IP]"] * 3 + [f"[EMAIL] {body} [REMOVED]"] * 4
+    masked = [text.replace("cy@example.org", "[EMAIL]") for text in unrelated]
+    assert [row.sanitised for row in result] == cleaned + masked + [body] * 100
