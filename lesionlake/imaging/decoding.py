@@ -5,55 +5,20 @@ Spark's ``image`` source uses Java's codecs, but only on loose files that it lis
 Spark compiles it as it does its own generated code, so no JDK is needed.
 """
 
-import threading
-import zipfile
-from importlib import resources
+from pyspark.sql import DataFrame
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from lesionlake.functions.expressions import literal, once
-from lesionlake.plans.tasks import artifact_folder
+from lesionlake.functions.expressions import once
+from lesionlake.imaging.java_functions import java_function
 
 # A larger picture is decoded in strips of this size, which bounds the memory but costs a pass for each.
 STRIP_PIXELS = 1 << 25
 
-_CLASS = "lesionlake.DecodeImage"
-_FUNCTION = "lesionlake_decode_image"
 _ANY_SIZE = (2**31 - 1, 2**31 - 1)
 _TOO_LARGE = "raise_error('A picture is larger than the 2 GB that a Spark value holds; decode it for a smaller size')"
 
 # The first two bytes of each format.
 _FORMAT = "CASE substring(content, 1, 2) WHEN X'FFD8' THEN 'jpeg' WHEN X'8950' THEN 'png' WHEN X'424D' THEN 'bmp' END"
 
-_compiled: dict[str, tuple[JavaObject, str]] = {}
-_registered: set[str] = set()
-_registering = threading.Lock()
-
-
-def _compile(spark: SparkSession) -> tuple[JavaObject, str]:
-    """The function, and the URI of a jar with its class for the executors."""
-    compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
-    compiler.cook(resources.files(__package__).joinpath("DecodeImage.java").read_text())
-    jar = artifact_folder() / "lesionlake-decoder.jar"
-    with zipfile.ZipFile(jar, "w") as archive:
-        archive.writestr(f"{_CLASS.replace('.', '/')}.class", compiler.getBytecodes()[_CLASS])
-    return compiler.getClassLoader().loadClass(_CLASS).newInstance(), jar.as_uri()
-
-
-def _register_function(spark: SparkSession) -> None:
-    application, session = spark.sparkContext.applicationId, spark._jsparkSession
-    with _registering:
-        if application not in _compiled:
-            _compiled[application] = _compile(spark)
-        if session.sessionUUID() not in _registered:
-            function, jar = _compiled[application]
-            spark.sql(f"ADD JAR {literal(jar)}")
-            picture = StructType.fromDDL("height int, width int, pixels binary")
-            session.udf().register(_FUNCTION, function, session.parseDataType(picture.json()))
-            _registered.add(session.sessionUUID())
-
 
 def decode_images(files: DataFrame, for_size: tuple[int, int] = _ANY_SIZE) -> DataFrame:
     """Replace ``content`` by ``format``, ``height``, ``width`` and RGB ``pixels``, row by row from the top.
@@ -62,8 +27,8 @@ def decode_images(files: DataFrame, for_size: tuple[int, int] = _ANY_SIZE) -> Da
     never because it is large. If the pictures are to be resized, give ``for_size``: longer axes then come resized
     already, which leads to the same pixels and keeps most of a large photograph from ever reaching Python.
     """
-    _register_function(files.sparkSession)
-    call = f"{_FUNCTION}(_format, content, {for_size[0]}, {for_size[1]}, {STRIP_PIXELS})"
+    decode = java_function(files.sparkSession, "DecodeImage", "height int, width int, pixels binary")
+    call = f"{decode}(_format, content, {for_size[0]}, {for_size[1]}, {STRIP_PIXELS})"
     files = files.selectExpr("*", f"{_FORMAT} AS _format")
     decoded = files.selectExpr("* EXCEPT (content)", f"{once(call)} AS _picture")
     return decoded.selectExpr(

@@ -97,6 +97,10 @@ class TileExtractor(Extractor):
     def _bias(self) -> np.ndarray:
         return self.layer.bias + self.offset * self.layer.kernel.sum(axis=0)
 
+    def packed_layer(self) -> bytes:
+        """The kernel and bias for inputs from 0 to 255, and then the ceiling, as little-endian floats."""
+        return np.concatenate([self._kernel.ravel(), self._bias, [ACTIVATION_CEILING]]).astype("<f4").tobytes()
+
     def _activations(self, planes: np.ndarray, run: int, kernel: np.ndarray) -> np.ndarray:
         """A row per channel and a column per tile. One line of a tile is ``run`` adjacent values of a plane."""
         # Seen as single items, the lines are rearranged many times faster than their values would be.

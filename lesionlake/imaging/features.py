@@ -9,7 +9,8 @@ from lesionlake.functions.expressions import array
 from lesionlake.imaging import pixels
 from lesionlake.imaging.augmentation import draws
 from lesionlake.imaging.decoding import decode_images
-from lesionlake.imaging.extractors import PICTURES_PER_CALL, Extractor
+from lesionlake.imaging.extractors import PICTURES_PER_CALL, Extractor, TileExtractor
+from lesionlake.imaging.java_functions import java_function
 from lesionlake.imaging.pictures import Output, Pictures
 from lesionlake.learning.classifier import Classifier
 from lesionlake.operators.splits import SEED
@@ -39,9 +40,14 @@ def with_augmented_features(
 ) -> DataFrame:
     """A row per picture and ``epoch`` with the ``features`` of that epoch's training view.
 
-    These are the views of ``augmentation.training_views``, in single precision. Each picture crosses into
-    Python once for all the epochs.
+    These are the views of ``augmentation.training_views``, in single precision. The tile network is applied in
+    the JVM while a view is sampled. For any other, each picture crosses into Python once for all the epochs.
     """
+    if isinstance(extractor, TileExtractor):
+        pool = java_function(pictures.sparkSession, "TrainingView$TileFeatures", "array<double>")
+        view = f"struct(height, width, pixels, {extractor.size[0]}, {extractor.size[1]}), {draws(key, 'epoch', seed)}"
+        features = f"IF(pixels IS NULL, NULL, {pool}({view}, X'{extractor.packed_layer().hex()}')) AS features"
+        return pictures.selectExpr("*", f"explode({array(epochs)}) AS epoch").selectExpr("* EXCEPT (pixels)", features)
 
     def pool_views(picture: np.ndarray, row: dict) -> np.ndarray:
         resampler = pixels.Resampler(picture)

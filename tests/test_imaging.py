@@ -12,6 +12,7 @@ from lesionlake.imaging.decoding import decode_images
 from lesionlake.imaging.extractors import OnnxExtractor, TileExtractor
 from lesionlake.imaging.features import classify_files, with_augmented_features, with_features
 from lesionlake.imaging.pictures import Pictures
+from lesionlake.learning.network import Layer
 from lesionlake.queries import images, inputs, models, streams
 from lesionlake.sources.tables import read_table
 from tests import plain_pictures as plain
@@ -184,6 +185,22 @@ def test_training_views_follow_from_their_own_draws(spark, awkward, stored, netw
         assert features[view[:2]] == pytest.approx(network.features(expected), abs=1e-4)
 
 
+def test_tile_features_of_views_are_made_in_the_jvm_for_pictures_of_any_size(spark):
+    chance = np.random.default_rng(3)
+    layer = Layer(chance.normal(0, 0.5, (192, 5)), chance.normal(size=5))
+    shapes = [(1, 1), (12, 16), (20, 23), (37, 30), (70, 56), (3, 200), (224, 224), (300, 451)]
+    sources = {str(shape): chance.integers(0, 256, (*shape, 3), np.uint8) for shape in shapes}
+    rows = frame(spark, [(name, *each.shape[:2], each.tobytes()) for name, each in sources.items()], "bitmaps")
+    views = with_augmented_features(rows, TileExtractor(layer), "image_id", range(1, 7))
+    assert "MapInArrow" not in views._jdf.queryExecution().executedPlan().toString()
+    found = views.selectExpr("image_id", "features", augmentation.draws("image_id", "epoch")).collect()
+    assert len(found) == 6 * len(shapes)
+    for name, features, drawn in found:
+        tiles = plain.warped(plain.resized(sources[name]), *drawn).reshape(28, 8, 28, 24).swapaxes(1, 2)
+        expected = (tiles.reshape(-1, 192) / 255 @ layer.kernel + layer.bias).clip(0, 6).mean(axis=0)
+        assert features == pytest.approx(expected, abs=1e-5)
+
+
 def test_draws_are_uniform_and_independent(spark):
     both = f"array({augmentation.draws('string(id)', '1')}, {augmentation.draws('string(id)', '2')})"
     drawn = np.array([row[0] for row in spark.range(4000).selectExpr(both).collect()], float)
