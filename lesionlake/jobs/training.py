@@ -59,13 +59,14 @@ def split_class_files(images: Tree, validation_share: float = splits.VALIDATION_
     Only names are sorted. The files meet one small row per class, so their bytes stay where they are read.
     """
     listing, keys = images.current_keys(), ("class_name", splits.IMAGE_ORDER)
-    classes, boundaries = concurrently(
+    classes, boundaries, n_images = concurrently(
         images.bucket.spark,
         lambda: number_classes(listing, images.prefix),
         lambda: splits.split_boundaries(class_images(listing, images.prefix), *keys, validation_share),
+        class_images(listing, images.prefix).count,
     )
     per_class = broadcast_if_small(classes.join(boundaries, "class_name", "left"))
-    files = lookup(spread(images.read_images(), "path"), per_class, "class_name")
+    files = lookup(spread(images.read_images(), "path", n_images), per_class, "class_name")
     split = f"{splits.split_at_boundary(*keys)} AS split"
     return files.selectExpr("path", "class_name", "class_index", split, "content"), classes.select("class_name")
 

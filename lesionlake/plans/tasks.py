@@ -1,6 +1,7 @@
 """Python work inside tasks, on Arrow batches: file access, pixels and matrix products."""
 
 import itertools
+import math
 import threading
 import uuid
 import zipfile
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SMALL_SCAN_BYTES_PER_CORE = 32 << 20
+SMALL_SCAN_BYTES_PER_TASK = 32 << 20
+COSTLY_ROWS_PER_TASK = 8192
 OUTPUT_BATCH_BYTES = 32 << 20
 VECTORS_PER_SUM = 32
 
@@ -50,11 +52,16 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small scan to all cores before costly work per row. A large scan is not shuffled."""
+def spread(rows: DataFrame, key: str, n_rows: int = 0) -> DataFrame:
+    """Deal a small scan to all cores before costly work per row. A large scan is not shuffled.
+
+    A scan is cut by bytes, so small rows crowd into few tasks. Given ``n_rows``, they are dealt to tasks of about
+    ``COSTLY_ROWS_PER_TASK`` at most, however many there are.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * max(1, math.ceil(n_rows / (cores * COSTLY_ROWS_PER_TASK)))
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, key) if estimated_bytes <= cores * SMALL_SCAN_BYTES_PER_CORE else rows
+    return rows.repartition(n_tasks, key) if estimated_bytes <= n_tasks * SMALL_SCAN_BYTES_PER_TASK else rows
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
