@@ -4,6 +4,7 @@ The trapezoid area equals the share of positive-negative combinations that the p
 counting half. That needs only the number of negatives below each score.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,15 @@ from lesionlake.functions import scores
 from lesionlake.functions.expressions import listed, named
 
 SLICES_PER_OCTAVE = 16
+CELLS_PER_TASK = 1_000_000
+
+_TIES = "0.5D * n_positive * n_negative AS wins"
 
 
 def _count_cells(pairs: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
     """Count positives and negatives per score. A pair's cell at its label is positive, the others are not."""
-    cells = pairs.selectExpr("run_id", "label", "posexplode(probabilities) AS (class_index, probability)")
-    positives, negatives = "count_if(class_index = label)", "count_if(class_index != label)"
-    counts = named(n_positive=positives, n_negative=negatives, wins=f"0.5D * {positives} * {negatives}")
+    cells = pairs.selectExpr("*", "posexplode(probabilities) AS (class_index, probability)")
+    counts = named(n_positive="count_if(class_index = label)", n_negative="count_if(class_index != label)")
     return cells.groupBy(*groups, *named(score=score)).agg(*counts)
 
 
@@ -34,7 +37,8 @@ _AREA = "try_divide(wins, double(n_positive) * n_negative) AS auc"
 
 def pooled_auc(pairs: DataFrame) -> DataFrame:
     """Each run's area over all samples and classes together, at the fixed thresholds that training uses."""
-    buckets = _count_cells(pairs, ["run_id"], scores.threshold_bucket("probability"))
+    scored = pairs.select("run_id", "label", "probabilities")
+    buckets = _count_cells(scored, ["run_id"], scores.threshold_bucket("probability")).selectExpr("*", _TIES)
     return _merge_ranges(buckets, ["run_id"], "score").selectExpr("run_id", "n_positive AS n_samples", _AREA)
 
 
@@ -43,10 +47,28 @@ def auc_per_class(pairs: DataFrame) -> DataFrame:
 
     Scores are merged first within narrow slices on a logarithmic scale. A slice has room for under a million
     distinct single-precision numbers, which bounds every window however large a run is.
+
+    Nearly every score may be distinct, so counting them takes memory in proportion to a task's share. The cells are
+    therefore counted now, and each step gets a task for every ``CELLS_PER_TASK``. Counting block by block first
+    keeps a very common score from flooding one task.
     """
     groups = ["run_id", "class_index"]
-    sliced = _count_cells(pairs, groups, "probability").selectExpr(
-        "*", f"IF(score > 0, floor(ln(score) / ln(2) * {SLICES_PER_OCTAVE}), NULL) AS slice"
+    n_cells = pairs.selectExpr("coalesce(sum(size(probabilities)), 0)").first()[0]
+    n_tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_cells / CELLS_PER_TASK))
+
+    def deal(rows: DataFrame, *keys: str) -> DataFrame:
+        block = f"int(pmod(xxhash64({listed(keys)}), {n_tasks})) AS block"
+        return rows.selectExpr("*", block).repartitionById(n_tasks, "block")
+
+    def merge(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        return _merge_ranges(ranges.repartition(n_tasks, *keys), keys, order)
+
+    blocks = deal(pairs.select("run_id", "image_id", "label", "probabilities"), "run_id", "image_id", "probabilities")
+    counts = _count_cells(blocks.select("block", "run_id", "label", "probabilities"), ["block", *groups], "probability")
+    by_score = deal(counts.drop("block"), *groups, "score").groupBy("block", *groups, "score")
+    totals = by_score.agg(*named(n_positive="sum(n_positive)", n_negative="sum(n_negative)"))
+    sliced = totals.selectExpr(
+        "*", _TIES, f"IF(score > 0, floor(ln(score) / ln(2) * {SLICES_PER_OCTAVE}), NULL) AS slice"
     )
-    merged = _merge_ranges(_merge_ranges(sliced, [*groups, "slice"], "score"), groups, "slice NULLS FIRST")
+    merged = merge(merge(sliced, [*groups, "slice"], "score"), groups, "slice NULLS FIRST")
     return merged.selectExpr(*groups, "n_positive", "n_negative", _AREA)
