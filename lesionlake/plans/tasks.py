@@ -12,7 +12,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -124,6 +124,13 @@ def with_computed(
     return map_batches(rows, extend, StructType(kept.fields + added.fields))
 
 
+def in_tasks(
+    spark: SparkSession, n_tasks: int, work: Callable[[int], tuple | None], outputs: str = "nothing boolean"
+) -> list[Row]:
+    """Call ``work`` with each number below ``n_tasks`` in a task of its own, and return its small results in order."""
+    return with_computed(spark.range(n_tasks, numPartitions=max(n_tasks, 1)), work, ["id"], outputs).collect()
+
+
 def _vector_batch(vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array([vector.astype(np.float64).tobytes()])], names=["vector"])
 

@@ -15,7 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lesionlake.plans.tasks import with_computed
+from lesionlake.plans.tasks import in_tasks
+from lesionlake.sources.csv_pieces import readable_in_parallel
 from lesionlake.sources.filesystem import child_names, is_inside, put_in_place, qualify, resolve, write_file
 
 RECORDS_PER_FILE = 250_000
@@ -78,7 +79,25 @@ def _append_parts(spark: SparkSession, drafts: str, header: bytes) -> str:
                     shutil.copyfileobj(source, target)
         return (whole,)
 
-    return with_computed(spark.range(1, numPartitions=1), append, ["id"], "whole string").collect()[0].whole
+    return in_tasks(spark, 1, append, "whole string")[0].whole
+
+
+def _join_parts(spark: SparkSession, drafts: str, header: bytes) -> str:
+    """Like ``_append_parts``, but with a task for each part where a file can be written at any offset."""
+    filesystem, path = resolve(drafts)
+    if filesystem.type_name != "local":
+        return _append_parts(spark, drafts, header)
+    parts, whole = _parts(drafts), f"{path}/whole"
+    offsets = list(itertools.accumulate((part.size for part in filesystem.get_file_info(parts)), initial=len(header)))
+    write_file(filesystem, whole, header)
+
+    def insert(number: int) -> None:
+        with open(parts[number], "rb") as source, open(whole, "r+b") as target:
+            target.seek(offsets[number])
+            shutil.copyfileobj(source, target)
+
+    in_tasks(spark, len(parts), insert)
+    return whole
 
 
 def write_csv(table: DataFrame, folder: str, single_file: bool = False) -> None:
@@ -86,7 +105,7 @@ def write_csv(table: DataFrame, folder: str, single_file: bool = False) -> None:
 
     Spark's own overwrite mode would wipe the folder with whatever else is in it. Here the new parts take
     the place of the old ones instead, and old parts beyond their number keep only a header. A folder with
-    any other CSV file is refused. For ``single_file``, all tasks format records and one appends their bytes, so
+    any other CSV file is refused. For ``single_file``, all tasks format records and their bytes are then joined, so
     that the first part holds them all.
     """
     folder = qualify(table.sparkSession, folder)
@@ -99,7 +118,7 @@ def write_csv(table: DataFrame, folder: str, single_file: bool = False) -> None:
     writer.options(header=not single_file, maxRecordsPerFile=0 if single_file else RECORDS_PER_FILE).csv(drafts)
 
     filesystem, path = resolve(folder)
-    written = [_append_parts(table.sparkSession, drafts, header)] if single_file else _parts(drafts)
+    written = [_join_parts(table.sparkSession, drafts, header)] if single_file else _parts(drafts)
     parts = [f"{path}/part-{number:05d}.csv" for number in range(len(written))]
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
         list(pool.map(put_in_place, itertools.repeat(filesystem), written, parts))
@@ -109,6 +128,9 @@ def write_csv(table: DataFrame, folder: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read an export back. A header that does not match the schema is an error."""
+    """Read an export back. A header that does not match the schema is an error.
+
+    A large file is first copied to the shared folder in pieces, so that many tasks parse it.
+    """
     options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "pathGlobFilter": "*.csv"}
-    return spark.read.schema(schema).options(**options).csv(folder)
+    return spark.read.schema(schema).options(**options).csv(readable_in_parallel(spark, folder))

@@ -11,7 +11,7 @@ import pytest
 from lesionlake.functions import json_text
 from lesionlake.jobs.cleaning import export_table, load_records
 from lesionlake.operators.summary import summary_document, summary_leaves
-from lesionlake.sources import buckets, folder_bucket
+from lesionlake.sources import buckets, csv_folder, csv_pieces, folder_bucket
 from lesionlake.sources.csv_exports import read_exports
 from lesionlake.sources.csv_folder import read_csv, write_csv
 from lesionlake.sources.csv_tree import read_csv_tree
@@ -114,6 +114,22 @@ def test_an_export_reads_back_without_loss(spark, tmp_path):
         assert_same_rows(read_csv(spark, f"{tmp_path}/{layout}", schema), expected, tolerance=0)
 
 
+def test_a_large_single_file_is_joined_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 2000)
+    monkeypatch.delattr(csv_folder, "_append_parts")
+    pieces = ["a", " ", ",", '"', "\n", "\r", "\\", "\0", "﻿", "\U0001f600", "first,key,last\n"]
+    texts = [*scrambles(pieces, 900, 4), '"\n' * 2500]
+    rows = [(text or None, key, text or None) for key, text in enumerate(texts)]
+    schema = "first string, key int, last string"
+    write_csv(frame(spark, rows, schema).repartition(5), str(tmp_path), single_file=True)
+    assert [path.name for path in tmp_path.iterdir()] == ["part-00000.csv"]
+    table = read_csv(spark, str(tmp_path), schema)
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert_same_rows(table, rows)
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), "other string, key int, last string").collect()
+
+
 def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path):
     folder = lay_out(tmp_path, {"img/0/precious.png": b"x"})
     write_csv(spark.range(0, 9, numPartitions=3), folder)
