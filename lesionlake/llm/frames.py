@@ -42,6 +42,15 @@ def with_expressions(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def lookup_hash(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """``lookup`` by an integer ``hash`` that is never null, with a single sort key that Spark can sort by radix.
+
+    Comparing complements gives the join its own shuffles, so a hot hash can still be split.
+    """
+    entries = table.withColumnRenamed("hash", "_lookup_hash")
+    return rows.join(entries, F.expr("~hash = ~_lookup_hash"), how).drop("_lookup_hash")
+
+
 def attach(rows: DataFrame, key: str, findings: DataFrame, columns: Callable[[str], dict[str, str]]) -> DataFrame:
     """Give each row the ``columns`` that follow from its finding, a struct that is null if it has none.
 

@@ -11,7 +11,7 @@ searched once more, word by word (``passages``).
 from pyspark.sql import DataFrame
 
 from lesionlake.functions.expressions import literal, named, once, struct
-from lesionlake.llm.frames import DOCUMENT_KEY, WORD, attach, let, unused_name, with_expressions
+from lesionlake.llm.frames import DOCUMENT_KEY, WORD, attach, let, lookup_hash, unused_name, with_expressions
 from lesionlake.llm.passages import repeated_spans, without_passages
 from lesionlake.llm.workspace import Store, workspace
 from lesionlake.plans.joins import lookup
@@ -49,7 +49,7 @@ def _chunks(windows: DataFrame, store: Store) -> DataFrame:
     """``(key, first, last)`` for the chunks that may occur elsewhere too."""
     windows = store(windows)
     repeats = windows.groupBy("hash").count().where("count > 1").select("hash")
-    repeated = store(lookup(windows, repeats, "hash", "left_semi"))
+    repeated = store(lookup_hash(windows, repeats, "left_semi"))
     along = "OVER (PARTITION BY key ORDER BY first)"
     is_boundary = (
         f"lead(first) {along} - lag(first) {along} <=> 2 AND hash < lag(hash) {along} AND hash < lead(hash) {along}"

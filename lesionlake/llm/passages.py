@@ -13,12 +13,20 @@ Places are counted in words, from ``start`` to just before ``stop``.
 from pyspark.sql import DataFrame
 
 from lesionlake.functions.expressions import named, struct
-from lesionlake.llm.frames import WORD, attach, let
+from lesionlake.llm.frames import WORD, attach, let, lookup_hash
 from lesionlake.llm.workspace import Store
 from lesionlake.plans.joins import lookup
+from lesionlake.plans.ordering import with_running
 
-_WORDS = f"regexp_extract_all(text, {WORD}, 0)"
+# The matches of WORD. Splitting at one character is much faster than any pattern, and few texts need one.
+_HAS_RARE_SPACE = " OR ".join(f"contains(text, chr({ord(space)}))" for space in "\t\v\f\r")
+_SPACED = rf"IF({_HAS_RARE_SPACE}, regexp_replace(text, r'[\x09-\x0D]', ' '), array_join(split(text, '\n'), ' '))"
+_WORDS = f"array_remove(split({_SPACED}, ' '), '')"
 _EXCERPT = "array_join(slice(words, start + 1, stop - start), ' ')"
+# More words than a text of 2 GB can hold, so a stretch's number and a start in it fit into one integer.
+_STRETCH_WORDS = 1 << 30
+# A word is compared with so many others one by one, which rules out most words, before the whole window is searched.
+_FIRST_COMPARISONS = 12
 
 
 def _each_window(values: str, width: int) -> str:
@@ -29,7 +37,7 @@ def _each_window(values: str, width: int) -> str:
 def _recurring(hashed: DataFrame, store: Store) -> DataFrame:
     """The rows whose ``hash`` another row has too."""
     hashed = store(hashed)
-    return lookup(hashed, hashed.groupBy("hash").count().where("count > 1").select("hash"), "hash", "left_semi")
+    return lookup_hash(hashed, hashed.groupBy("hash").count().where("count > 1").select("hash"), "left_semi")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -46,61 +54,72 @@ def _anchors(docs: DataFrame, width: int) -> DataFrame:
     """The ``hash`` of each anchor, and a span that covers the windows which choose it."""
     length = max(width // 3, 1)
     n_choices = width - length + 1
-    worded = docs.selectExpr("key", f"{_WORDS} AS words")
-    ranked = worded.selectExpr("*", "transform(words, word -> hash(word)) AS ranks")
+    ranked = docs.selectExpr("key", f"transform({_WORDS}, word -> hash(word)) AS ranks")
     # The choice changes when the chosen word drops out, which wins ties, or when a lower one comes in.
     outer = f"least(get(ranks, start - 1) - 1L, ranks[start + {n_choices - 1}])"
-    is_new = f"start = 0 OR coalesce({outer} < array_min(slice(ranks, start + 1, {n_choices - 1})), true)"
+    inner = [f"ranks[start + {step}]" for step in range(min(_FIRST_COMPARISONS, n_choices - 1))]
+    lowest = [f"least({', '.join(some)})" for some in (inner[:3], inner[3:]) if len(some) > 1]
+    lowest.append(f"array_min(slice(ranks, start + 1, {n_choices - 1}))")
+    is_new = f"start = 0 OR coalesce({' AND '.join(f'{outer} < {rank}' for rank in lowest)}, true)"
     firsts = ranked.selectExpr("*", _each_window("ranks", width)).where(is_new)
     choices = f"slice(ranks, start + 1, {n_choices})"
     placed = firsts.selectExpr("*", f"start + int(array_position({choices}, array_min({choices}))) - 1 AS place")
-    anchor = named(stop=f"least(place + {width}, size(words))", hash=f"xxhash64(slice(words, place + 1, {length}))")
+    anchor = named(stop=f"least(place + {width}, size(ranks))", hash=f"xxhash64(slice(ranks, place + 1, {length}))")
     return placed.select("key", "start", *anchor)
 
 
 def _surroundings(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The ``text`` of each ``stretch`` that the anchors' windows cover. Stretches sort by document, nulls last."""
-    marked = attach(docs, "key", _merged(anchors), lambda found: {"spans": f"{found}.spans"})
-    worded = marked.where("spans IS NOT NULL").selectExpr("key", "spans", f"{_WORDS} AS words")
-    stretch = struct(document=struct(is_last="isnull(key.doc_id)", key="key"), origin="start")
-    return worded.selectExpr("key", "words", "inline(spans)").select(*named(stretch=stretch, text=_EXCERPT))
+    """The ``text`` of each ``stretch`` that the anchors' windows cover, and its ``origin`` in the document.
+
+    Stretches are numbered by document, nulls last, and a ``document`` has the number of its first stretch. There are
+    so many windows that they should carry and compare such plain numbers only.
+    """
+    counted = with_running(_merged(anchors), "n_so_far", "sum", "size(spans)", ["isnull(key.doc_id)", "key"])
+    numbered = counted.selectExpr("key", "spans", "n_so_far - size(spans) AS document")
+    marked = attach(docs, "key", numbered, lambda found: {name: f"{found}.{name}" for name in ("spans", "document")})
+    worded = marked.where("spans IS NOT NULL").selectExpr("key", "document", "spans", f"{_WORDS} AS words")
+    spans = worded.selectExpr("*", "posexplode(spans) AS (nth, span)").select("*", "span.*")
+    return spans.select("key", "document", *named(stretch="document + nth", origin="start", text=_EXCERPT))
 
 
 def _hashed_windows(stretches: DataFrame, width: int) -> DataFrame:
-    """``(stretch, start, hash)`` for every window."""
-    hashed = stretches.selectExpr("stretch", "transform(split(text, ' '), word -> xxhash64(word)) AS hashes")
-    windows = hashed.selectExpr("*", _each_window("hashes", width))
-    return windows.selectExpr("stretch", "start", f"xxhash64(slice(hashes, start + 1, {width})) AS hash")
+    """``(document, position, hash)`` for every window. Positions sort by stretch and then by start."""
+    hashes = "transform(split(text, ' '), word -> xxhash64(word)) AS hashes"
+    windows = stretches.selectExpr("document", "stretch", hashes).selectExpr("*", _each_window("hashes", width))
+    position = f"stretch * {_STRETCH_WORDS} + start AS position"
+    return windows.selectExpr("document", position, f"xxhash64(slice(hashes, start + 1, {width})) AS hash")
 
 
 def _likely_matches(windows: DataFrame, width: int) -> DataFrame:
     """Per stretch, the ``spans`` whose window hashes an earlier document has, and those that they seem to repeat."""
-    earliest = windows.groupBy("hash").agg(*named(earliest="min(struct(stretch, start))"))
-    later = lookup(windows, earliest, "hash", "inner").where("stretch.document > earliest.stretch.document")
-    pairs = later.selectExpr("stretch", "start", "earliest.stretch AS source", "earliest.start - start AS shift")
-    run = "start - row_number() OVER (PARTITION BY stretch ORDER BY source, shift, start) AS run"
-    runs = pairs.selectExpr("*", run).groupBy("stretch", "source", "shift", "run")
-    joined = runs.agg(*named(start="min(start)", stop=f"max(start) + {width}"))
-    original = struct(stretch="source", start="start + shift", stop="stop + shift")
-    sides = joined.selectExpr(f"inline(array(struct(stretch, start, stop), {original}))")
-    return sides.groupBy("stretch").agg(*named(spans="collect_set(struct(start, stop))"))
+    is_later = f"document > earliest DIV {_STRETCH_WORDS}"
+    holders = windows.groupBy("hash").agg(*named(earliest="min(position)", document="max(document)"))
+    later = lookup_hash(windows, holders.where(is_later).drop("document"), "inner").where(is_later)
+    pairs = later.selectExpr("document", "position", "earliest - position AS shift")
+    run = "position - row_number() OVER (PARTITION BY document ORDER BY shift, position) AS run"
+    runs = pairs.selectExpr("*", run).groupBy("document", "shift", "run")
+    joined = runs.agg(*named(first="min(position)", length=f"int(max(position) - min(position)) + {width}"))
+    sides = joined.selectExpr("explode(array(first, first + shift)) AS position", "length")
+    start = f"int(position % {_STRETCH_WORDS})"
+    spans = named(spans=f"collect_set({struct(start=start, stop=f'{start} + length')})")
+    return sides.groupBy(*named(stretch=f"position DIV {_STRETCH_WORDS}")).agg(*spans)
 
 
 def _matches(stretches: DataFrame, likely: DataFrame, store: Store) -> DataFrame:
     """``(key, start, stop)`` for the likely matches whose very words an earlier document has."""
-    worded = stretches.join(likely, "stretch").selectExpr("stretch", "spans", "split(text, ' ') AS words")
-    places = named(document="stretch.document", start="stretch.origin + start", stop="stretch.origin + stop")
-    contents = store(worded.selectExpr("stretch", "words", "inline(spans)").select(*named(content=_EXCERPT), *places))
+    worded = stretches.join(likely, "stretch").selectExpr("* EXCEPT (text)", "split(text, ' ') AS words")
+    excerpt = named(content=_EXCERPT, start="origin + start", stop="origin + stop")
+    contents = store(worded.selectExpr("*", "inline(spans)").select("key", "document", *excerpt))
     earliest = contents.groupBy("content").agg(*named(earliest="min(document)"))
     later = lookup(contents, earliest, "content", "inner").where("document > earliest")
-    return later.select("document.key", "start", "stop")
+    return later.select("key", "start", "stop")
 
 
 def repeated_spans(docs: DataFrame, more_words_than: int, store: Store) -> DataFrame:
     """For the documents ``(key, text)``, the sorted ``spans`` of the long runs of words that earlier ones hold."""
     width = more_words_than + 1
     stretches = store(_surroundings(docs, _recurring(_anchors(docs, width), store)))
-    windows = store(_recurring(_hashed_windows(stretches, width), store))
+    windows = store(_hashed_windows(stretches, width))
     return _merged(_matches(stretches, _likely_matches(windows, width), store))
 
 

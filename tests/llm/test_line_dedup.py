@@ -3,8 +3,9 @@
 import random
 
 from lesionlake.llm import line_dedup
+from lesionlake.llm.frames import DOCUMENT_KEY
 from lesionlake.llm.line_dedup import SENTENCES, remove_repeated_chunks
-from lesionlake.llm.passages import _hashed_windows
+from lesionlake.llm.passages import _hashed_windows, repeated_spans
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, in_order, prose, split, words
 
@@ -125,3 +126,17 @@ def test_equal_window_hashes_are_not_enough(spark, monkeypatch):
     monkeypatch.setattr(target, lambda *given: _hashed_windows(*given).selectExpr(*clashing))
     texts = [f"<{key} {prose(1, 50)} {key}>" for key in range(3)]
     assert [row.text for row in in_order(remove_repeated_chunks(documents(spark, texts)))] == texts
+
+
+def test_windows_are_stored_once_and_as_plain_numbers(spark):
+    gaps, stored = " \t\n\v\f\r", []
+    texts = [f"{gap}<{key}{gap * 2}{gap.join(prose(1, 500).split())} {key}>" for key, gap in enumerate(gaps)]
+
+    def store(rows):
+        stored.append(rows.localCheckpoint())
+        return stored[-1]
+
+    found = repeated_spans(documents(spark, texts).selectExpr(f"{DOCUMENT_KEY} AS key", "text"), 50, store)
+    assert_same_rows(found.selectExpr("key.doc_id", "inline(spans)"), [(key, 1, 501) for key in range(1, 6)])
+    per_window = [table for table in stored if table.count() >= len(texts) * 450]
+    assert [{kind for _, kind in table.dtypes} for table in per_window] == [{"bigint"}]
