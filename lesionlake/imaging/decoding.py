@@ -27,7 +27,8 @@ def decode_images(files: DataFrame, for_size: tuple[int, int] = _ANY_SIZE) -> Da
     never because it is large. If the pictures are to be resized, give ``for_size``: longer axes then come resized
     already, which leads to the same pixels and keeps most of a large photograph from ever reaching Python.
     """
-    decode = java_function(files.sparkSession, "DecodeImage", "height int, width int, pixels binary")
+    picture = "height int, width int, pixels binary"
+    decode = java_function(files.sparkSession, "lesionlake_decode_image", "DecodeImage", picture)
     call = f"{decode}(_format, content, {for_size[0]}, {for_size[1]}, {STRIP_PIXELS})"
     files = files.selectExpr("*", f"{_FORMAT} AS _format")
     decoded = files.selectExpr("* EXCEPT (content)", f"{once(call)} AS _picture")

@@ -44,7 +44,8 @@ def with_augmented_features(
     the JVM while a view is sampled. For any other, each picture crosses into Python once for all the epochs.
     """
     if isinstance(extractor, TileExtractor):
-        pool = java_function(pictures.sparkSession, "TrainingView$TileFeatures", "array<double>")
+        spark = pictures.sparkSession
+        pool = java_function(spark, "lesionlake_tile_features", "TrainingView$TileFeatures", "array<double>")
         view = f"struct(height, width, pixels, {extractor.size[0]}, {extractor.size[1]}), {draws(key, 'epoch', seed)}"
         features = f"IF(pixels IS NULL, NULL, {pool}({view}, X'{extractor.packed_layer().hex()}')) AS features"
         return pictures.selectExpr("*", f"explode({array(epochs)}) AS epoch").selectExpr("* EXCEPT (pixels)", features)

@@ -31,10 +31,9 @@ def _compile(spark: SparkSession) -> tuple[dict[str, JavaObject], str]:
     return classes, jar.as_uri()
 
 
-def java_function(spark: SparkSession, class_name: str, returns: str) -> str:
-    """The SQL name under which the session knows a class's function. ``returns`` is the DDL of its result."""
+def java_function(spark: SparkSession, name: str, class_name: str, returns: str) -> str:
+    """Register a class's function under an SQL name, and return that. ``returns`` is the DDL of its result."""
     application, session = spark.sparkContext.applicationId, spark._jsparkSession
-    name = f"lesionlake_{class_name.replace('$', '_').lower()}"
     with _registering:
         if application not in _compiled:
             _compiled[application] = _compile(spark)
