@@ -2,9 +2,8 @@
 
 import functools
 import io
-import itertools
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -182,13 +181,26 @@ class OnnxExtractor(Extractor):
     def n_features(self) -> int:
         return self.pool([np.zeros((*self.size, 3))])[0].size
 
+    def _batches(self, views: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """The scaled views, in one buffer that each batch overwrites. A view is copied while it is still cached."""
+        shape = (3, *self.size) if self.colours_first else (*self.size, 3)
+        batch, filled = np.empty((self.batch_size, *shape), np.float32), 0
+        for view in views:
+            picture = batch[filled]
+            pixels.copy_into(picture.transpose(1, 2, 0) if self.colours_first else picture, view)
+            picture *= self.scale
+            if self.offset:
+                picture += self.offset
+            filled = (filled + 1) % self.batch_size
+            if not filled:
+                yield batch
+        if filled:
+            yield batch[:filled]
+
     def pool(self, views: Iterable[np.ndarray]) -> list[np.ndarray]:
         session, pooled = _onnx_session(self.location, self.version), []
-        for some in itertools.batched(views, self.batch_size):
-            batch = np.array([view.transpose(2, 0, 1) if self.colours_first else view for view in some], np.float32)
-            batch *= self.scale
-            batch += self.offset
-            for feature_map in session.run(None, {session.get_inputs()[0].name: batch})[0]:
-                by_channel = feature_map if self.colours_first else feature_map.T
-                pooled.append(by_channel.reshape(len(by_channel), -1).mean(axis=1, dtype=np.float64))
+        for batch in self._batches(views):
+            maps = session.run(None, {session.get_inputs()[0].name: batch})[0]
+            by_channel = maps if self.colours_first else np.moveaxis(maps.T, -1, 0)
+            pooled.extend(by_channel.reshape(*by_channel.shape[:2], -1).mean(axis=2, dtype=np.float64))
         return pooled

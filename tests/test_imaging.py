@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import weakref
 
 import numpy as np
 import onnxruntime
@@ -251,6 +252,22 @@ def test_the_supplied_network_gives_in_batches_what_it_gives_for_single_pictures
             assert row.features == pytest.approx(maps.mean(axis=(0, 1, 2)), abs=1e-4)
 
 
+def test_views_reach_the_network_unchanged_without_piling_up(spark, tiny):
+    session = onnxruntime.InferenceSession(stored_rows(tiny, "pretrained_networks")[0]["onnx"])
+    by_colour = np.random.default_rng(4).uniform(0, 255, (35, 3, 40, 72)).astype(np.float32)
+    alive, counts = weakref.WeakValueDictionary(), []
+
+    def views():
+        for number, planes in enumerate(by_colour):
+            counts.append(len(alive))
+            yield alive.setdefault(number, planes.transpose(1, 2, 0).copy(order="CK"[number % 2]))
+
+    pooled = inputs.pretrained_extractor(spark, tiny, (40, 72)).pool(views())
+    (maps,) = session.run(None, {"images": by_colour.transpose(0, 2, 3, 1) / 255})
+    assert np.array(pooled) == pytest.approx(maps.mean(axis=(1, 2)), abs=1e-4)
+    assert max(counts) == 1
+
+
 def test_a_setting_names_another_network(spark, tiny, tmp_path, settings):
     (tmp_path / "relu.onnx").write_bytes(relu_network(1, 2, 4, 3))
     settings({inputs.NETWORK_SETTING: f"{tmp_path}/relu.onnx"})
