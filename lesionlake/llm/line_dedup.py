@@ -28,21 +28,25 @@ def _lines(pattern: str | None) -> str:
     return let(f"array_remove({ended}, '')", bare=r"split(text, '\n')")
 
 
+def _without_last_break(text: str) -> str:
+    """Cutting off a byte is much faster than ``trim`` or a pattern, which go through all the characters."""
+    return rf"IF(endswith({text}, '\n'), string(substring(binary({text}), 1, octet_length({text}) - 1)), {text})"
+
+
 def _without_break(text: str) -> str:
-    return rf"trim(TRAILING '\n' FROM {text})"
+    return rf"IF(endswith({text}, '\n\n'), trim(TRAILING '\n' FROM {text}), {_without_last_break(text)})"
 
 
 def _hashed_windows(docs: DataFrame, lines: str, paragraph_words: int) -> DataFrame:
     """``(key, first, last, hash)`` for each line with its successor, and by itself if it may be a paragraph."""
-    is_long = rf"substring_index(line, ' ', {paragraph_words}) != line OR contains(line, '\t')"
-    seam = struct(first="i", last="i + 1", hash="IF(i + 1 < size(lines), xxhash64(hashes[i], hashes[i + 1]), NULL)")
+    has_many_gaps = rf"substring_index(line, ' ', {paragraph_words}) != line OR contains(line, '\t')"
+    is_long = f"octet_length(line) > {2 * paragraph_words} AND ({has_many_gaps})"
+    seam = struct(first="i", last="i + 1", hash="IF(i + 1 < size(hashes), xxhash64(hashes[i], hashes[i + 1]), NULL)")
     paragraph = struct(first="i", last="i", hash=f"IF({is_long}, hashes[i], NULL)")
-    windows = let(
-        f"flatten(transform(lines, (line, i) -> array({seam}, {paragraph})))",
-        lines=lines,
-        hashes=f"transform(lines, line -> xxhash64({_without_break('line')}))",
-    )
-    return docs.selectExpr("key", f"inline({windows})").where("hash IS NOT NULL")
+    hashes = f"transform(lines, line -> xxhash64({_without_break('line')})) AS hashes"
+    hashed = docs.selectExpr("key", f"{once(lines)} AS lines").selectExpr("*", hashes)
+    each_line = hashed.selectExpr("key", "hashes", "posexplode(lines) AS (i, line)")
+    return each_line.selectExpr("key", f"inline(array({seam}, {paragraph}))").where("hash IS NOT NULL")
 
 
 def _chunks(windows: DataFrame, store: Store) -> DataFrame:
@@ -71,10 +75,11 @@ def _later_copies(
         struct(
             first="chunk.first",
             last="chunk.last",
-            content=_without_break("array_join(own, '')"),
+            content=_without_break("joined"),
             counts=f"IF(size(own) = 1, own[0] RLIKE {is_paragraph}, size(filter(own, line -> line RLIKE {WORD})) > 1)",
         ),
         own="transform(sequence(chunk.first, chunk.last), i -> lines[i])",
+        joined="array_join(own, '')",
     )
     contents = store(
         marked.where("chunks IS NOT NULL")
@@ -88,7 +93,7 @@ def _later_copies(
 
 def _without_lines(lines: str, removed: str) -> str:
     shorter = let(
-        r"IF(endswith(text, '\n'), rest, regexp_replace(rest, '\n\\z', ''))",
+        rf"IF(endswith(text, '\n'), rest, {_without_last_break('rest')})",
         lines=lines,
         kept=f"array_except(sequence(0, size(lines) - 1), {removed})",
         rest="array_join(transform(kept, i -> lines[i]), '')",

@@ -4,8 +4,9 @@ A window is a run of just enough words to be a passage. Its anchor is the third
 word hash, the leftmost if there are several (winnowing). That depends on the window's words alone, so equal windows
 have equal anchors, however they are punctuated. Neighbours mostly share theirs, so there are few to count.
 
-Every window whose anchor recurs is hashed and paired with the earliest one of that hash. Successive pairs are joined
-and their words compared byte for byte, so equal hashes alone cut nothing. Matches that overlap or touch make a passage.
+Every window whose anchor another document has too is hashed and paired with the earliest one of that hash. Enough
+pairs to cover all their words are compared byte for byte, so equal hashes alone cut nothing. Matches that overlap or
+touch make a passage.
 
 Places are counted in words, from ``start`` to just before ``stop``.
 """
@@ -13,31 +14,31 @@ Places are counted in words, from ``start`` to just before ``stop``.
 from pyspark.sql import DataFrame
 
 from lesionlake.functions.expressions import named, struct
-from lesionlake.llm.frames import WORD, attach, let, lookup_hash
+from lesionlake.llm.frames import attach, let, lookup_hash
 from lesionlake.llm.workspace import Store
 from lesionlake.plans.joins import lookup
 from lesionlake.plans.ordering import with_running
 
-# The matches of WORD. Splitting at one character is much faster than any pattern, and few texts need one.
+# The matches of frames.WORD. Splitting at one character is much faster than any pattern, and few texts need one.
 _HAS_RARE_SPACE = " OR ".join(f"contains(text, chr({ord(space)}))" for space in "\t\v\f\r")
-_SPACED = rf"IF({_HAS_RARE_SPACE}, regexp_replace(text, r'[\x09-\x0D]', ' '), array_join(split(text, '\n'), ' '))"
+_SPACED = rf"IF({_HAS_RARE_SPACE}, regexp_replace(text, r'[\x09-\x0D]', ' '), replace(text, '\n', ' '))"
 _WORDS = f"array_remove(split({_SPACED}, ' '), '')"
 _EXCERPT = "array_join(slice(words, start + 1, stop - start), ' ')"
 # More words than a text of 2 GB can hold, so a stretch's number and a start in it fit into one integer.
 _STRETCH_WORDS = 1 << 30
-# A word is compared with so many others one by one, which rules out most words, before the whole window is searched.
-_FIRST_COMPARISONS = 12
 
 
-def _each_window(values: str, width: int) -> str:
-    """A row for each window's ``start``. Unlike a lambda, rows keep the work on a window in generated code."""
-    return f"explode(IF(size({values}) >= {width}, sequence(0, size({values}) - {width}), NULL)) AS start"
+def _window_starts(values: str, width: int, step: int = 1) -> str:
+    """A row for the start of every ``step``-th window. Unlike a lambda, rows keep the work in generated code."""
+    return f"explode(IF(size({values}) >= {width}, sequence(0, size({values}) - {width}, {step}), NULL))"
 
 
-def _recurring(hashed: DataFrame, store: Store) -> DataFrame:
-    """The rows whose ``hash`` another row has too."""
+def _shared(hashed: DataFrame, store: Store) -> DataFrame:
+    """The rows whose ``hash`` another document has too."""
     hashed = store(hashed)
-    return lookup_hash(hashed, hashed.groupBy("hash").count().where("count > 1").select("hash"), "left_semi")
+    holders = hashed.selectExpr("hash", "xxhash64(key) AS holder").groupBy("hash")
+    shared = holders.agg(*named(is_shared="min(holder) < max(holder)")).where("is_shared")
+    return lookup_hash(hashed, shared.select("hash"), "left_semi")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -55,13 +56,17 @@ def _anchors(docs: DataFrame, width: int) -> DataFrame:
     length = max(width // 3, 1)
     n_choices = width - length + 1
     ranked = docs.selectExpr("key", f"transform({_WORDS}, word -> hash(word)) AS ranks")
-    # The choice changes when the chosen word drops out, which wins ties, or when a lower one comes in.
+    # The choice changes when the chosen word drops out, which wins ties, or when a lower one comes in. Either is below
+    # all words that stay. Most of those stay for a whole block of windows, and their lowest is found once per block.
+    step = max(n_choices // 4, 1)
+    blocks = ranked.selectExpr("*", f"{_window_starts('ranks', width, step)} AS block")
+    cored = blocks.selectExpr("*", f"array_min(slice(ranks, block + {step}, {n_choices - step})) AS core")
+    starts = f"explode(sequence(block, least(block + {step - 1}, size(ranks) - {width}))) AS start"
     outer = f"least(get(ranks, start - 1) - 1L, ranks[start + {n_choices - 1}])"
-    inner = [f"ranks[start + {step}]" for step in range(min(_FIRST_COMPARISONS, n_choices - 1))]
-    lowest = [f"least({', '.join(some)})" for some in (inner[:3], inner[3:]) if len(some) > 1]
-    lowest.append(f"array_min(slice(ranks, start + 1, {n_choices - 1}))")
-    is_new = f"start = 0 OR coalesce({' AND '.join(f'{outer} < {rank}' for rank in lowest)}, true)"
-    firsts = ranked.selectExpr("*", _each_window("ranks", width)).where(is_new)
+    fringes = [f"array_min(slice(ranks, start + {first}, {step - 1}))" for first in (1, n_choices - step + 1)]
+    beats_core = f"(get(ranks, start - 1) <= core OR ranks[start + {n_choices - 1}] < core)"
+    is_new = f"start = 0 OR coalesce({beats_core} AND {outer} < least({', '.join(fringes)}), true)"
+    firsts = cored.selectExpr("*", starts).where(is_new)
     choices = f"slice(ranks, start + 1, {n_choices})"
     placed = firsts.selectExpr("*", f"start + int(array_position({choices}, array_min({choices}))) - 1 AS place")
     anchor = named(stop=f"least(place + {width}, size(ranks))", hash=f"xxhash64(slice(ranks, place + 1, {length}))")
@@ -85,7 +90,8 @@ def _surroundings(docs: DataFrame, anchors: DataFrame) -> DataFrame:
 def _hashed_windows(stretches: DataFrame, width: int) -> DataFrame:
     """``(document, position, hash)`` for every window. Positions sort by stretch and then by start."""
     hashes = "transform(split(text, ' '), word -> xxhash64(word)) AS hashes"
-    windows = stretches.selectExpr("document", "stretch", hashes).selectExpr("*", _each_window("hashes", width))
+    starts = f"{_window_starts('hashes', width)} AS start"
+    windows = stretches.selectExpr("document", "stretch", hashes).selectExpr("*", starts)
     position = f"stretch * {_STRETCH_WORDS} + start AS position"
     return windows.selectExpr("document", position, f"xxhash64(slice(hashes, start + 1, {width})) AS hash")
 
@@ -95,13 +101,12 @@ def _likely_matches(windows: DataFrame, width: int) -> DataFrame:
     is_later = f"document > earliest DIV {_STRETCH_WORDS}"
     holders = windows.groupBy("hash").agg(*named(earliest="min(position)", document="max(document)"))
     later = lookup_hash(windows, holders.where(is_later).drop("document"), "inner").where(is_later)
-    pairs = later.selectExpr("document", "position", "earliest - position AS shift")
-    run = "position - row_number() OVER (PARTITION BY document ORDER BY shift, position) AS run"
-    runs = pairs.selectExpr("*", run).groupBy("document", "shift", "run")
-    joined = runs.agg(*named(first="min(position)", length=f"int(max(position) - min(position)) + {width}"))
-    sides = joined.selectExpr("explode(array(first, first + shift)) AS position", "length")
+    # Of windows that start less than their width apart, the first and the last cover all the others.
+    ends = "array(min(position), min_by(earliest, position), max(position), max_by(earliest, position))"
+    covers = later.groupBy(*named(block=f"position DIV {width}")).agg(*named(ends=ends))
+    sides = covers.selectExpr("explode(ends) AS position")
     start = f"int(position % {_STRETCH_WORDS})"
-    spans = named(spans=f"collect_set({struct(start=start, stop=f'{start} + length')})")
+    spans = named(spans=f"collect_set({struct(start=start, stop=f'{start} + {width}')})")
     return sides.groupBy(*named(stretch=f"position DIV {_STRETCH_WORDS}")).agg(*spans)
 
 
@@ -118,7 +123,7 @@ def _matches(stretches: DataFrame, likely: DataFrame, store: Store) -> DataFrame
 def repeated_spans(docs: DataFrame, more_words_than: int, store: Store) -> DataFrame:
     """For the documents ``(key, text)``, the sorted ``spans`` of the long runs of words that earlier ones hold."""
     width = more_words_than + 1
-    stretches = store(_surroundings(docs, _recurring(_anchors(docs, width), store)))
+    stretches = store(_surroundings(docs, _shared(_anchors(docs, width), store)))
     windows = store(_hashed_windows(stretches, width))
     return _merged(_matches(stretches, _likely_matches(windows, width), store))
 
@@ -133,16 +138,16 @@ def without_passages(text: str, spans: str) -> str:
         rest=r"IF(i = 0 OR endswith(get(parts, i - 1), ' '), part, regexp_replace(part, '^\\s+', ''))",
     )
     kept = let(
-        "array_join(transform(sequence(since, upto), j -> IF(j < upto, gaps[j] || words[j], gaps[j])), '')",
+        r"concat_ws('', slice(gapped, since + 1, upto - since), regexp_extract(get(gapped, upto), '^\\s*', 0))",
         since="coalesce(get(cuts, i - 1).stop, 0)",
-        upto="coalesce(get(cuts, i).start, size(words))",
+        upto="coalesce(get(cuts, i).start, size(gapped))",
     )
     shortened = let(
         struct(text=f"array_join(transform(parts, (part, i) -> {tidied}), '')", n_cut="size(cuts)"),
         whole=text,
         cuts=spans,
-        words=f"regexp_extract_all(whole, {WORD}, 0)",
-        gaps=f"split(whole, {WORD})",
+        # Each word with the white space before it, and then what is left after the last.
+        gapped=r"regexp_extract_all(whole, '\\s*+\\S*+', 0)",
         parts=f"transform(sequence(0, size(cuts)), i -> {kept})",
     )
     return f"IF({spans} IS NULL, {struct(text=text, n_cut='0')}, {shortened})"

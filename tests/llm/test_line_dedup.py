@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
+
 from lesionlake.llm import line_dedup
 from lesionlake.llm.frames import DOCUMENT_KEY
 from lesionlake.llm.line_dedup import SENTENCES, remove_repeated_chunks
-from lesionlake.llm.passages import _hashed_windows, repeated_spans
+from lesionlake.llm.passages import _anchors, _hashed_windows, repeated_spans
 from tests.compare import assert_same_rows
 from tests.llm.texts import documents, in_order, prose, split, words
 
@@ -140,3 +142,41 @@ def test_windows_are_stored_once_and_as_plain_numbers(spark):
     assert_same_rows(found.selectExpr("key.doc_id", "inline(spans)"), [(key, 1, 501) for key in range(1, 6)])
     per_window = [table for table in stored if table.count() >= len(texts) * 450]
     assert [{kind for _, kind in table.dtypes} for table in per_window] == [{"bigint"}]
+
+
+def search(spark, texts: list[str]) -> tuple[list, dict[str, int]]:
+    """The repeated spans of the texts, and how many windows were hashed and excerpts compared to find them."""
+    n_rows = {}
+
+    def store(rows):
+        stored = rows.localCheckpoint()
+        n_rows.update(dict.fromkeys(stored.columns, stored.count()))
+        return stored
+
+    found = repeated_spans(documents(spark, texts).selectExpr(f"{DOCUMENT_KEY} AS key", "text"), 50, store)
+    spans = found.selectExpr("key.doc_id", "inline(spans)").collect()
+    return spans, {"hashed": n_rows["position"], "compared": n_rows["content"]}
+
+
+def test_no_window_is_hashed_for_what_only_one_text_repeats(spark):
+    texts = [" ".join([prose(1, 20)] * 50), " ".join(["la"] * 1000)]
+    assert search(spark, texts) == ([], {"hashed": 0, "compared": 0})
+
+
+def test_a_shared_refrain_is_not_compared_window_by_window(spark):
+    spans, work = search(spark, [f"<{key} {'la ' * 1020}{key}>" for key in range(3)])
+    assert_same_rows(spans, [(1, 1, 1021), (2, 1, 1021)])
+    assert work["compared"] < 100
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 7, 12, 51])
+def test_an_anchor_starts_wherever_the_lowest_word_of_the_window_changes(spark, width):
+    chance, n_choices = random.Random(5), width - max(width // 3, 1) + 1
+    texts = [" ".join(some) for n in (*range(49, 62), 400) for some in (words(chance, n), chance.choices("abc", k=n))]
+    docs, expected = documents(spark, texts).selectExpr("doc_id AS key", "text"), []
+    for key, ranks in docs.selectExpr("key", "transform(split(text, ' '), word -> hash(word))").collect():
+        firsts = {}
+        for start in range(len(ranks) - width + 1):
+            firsts.setdefault(min(range(start, start + n_choices), key=ranks.__getitem__), start)
+        expected += [(key, start, min(place + width, len(ranks))) for place, start in firsts.items()]
+    assert_same_rows(_anchors(docs, width).drop("hash"), expected)
